@@ -1,0 +1,83 @@
+"""Fill a vault from past data run by run, so that its load times show when each delivery came."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokehouse.functions.times import utc
+from spokehouse.operators.vault import VaultModel
+from spokehouse.session import run_together
+from spokehouse.sources.datasets import TRIPS, Sources, dataset
+from spokehouse.sources.scratch import materialize
+from spokehouse.sources.warehouse import Warehouse
+from spokehouse.staging.models import STG_INFORMATION, stage
+from spokehouse.staging.trips import CUTOFF
+from spokehouse.vault.models import load_models
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Two runs: an initial load on the first of a month, and one that catches up with everything since."""
+
+    initial_load: datetime = utc(2023, 12, 1)
+    catch_up: datetime = utc(2024, 2, 1)
+
+    def initial_sources(self, sources: Sources) -> Sources:
+        """What had come by the initial load: earlier snapshots, and the trip files of earlier months."""
+
+        def delivered(name: str) -> DataFrame:
+            if name == TRIPS:
+                return sources(name).where(F.col("source_file") < f"{self.initial_load:%Y%m}")
+            return sources(name).where(F.col("ts") < F.lit(self.initial_load))
+
+        return delivered
+
+    def catch_up_sources(self, sources: Sources) -> Sources:
+        """The later snapshots, and all trips, since a redelivery moves a trip to a later file."""
+
+        def delivered(name: str) -> DataFrame:
+            return sources(name) if name == TRIPS else sources(name).where(F.col("ts") >= F.lit(self.initial_load))
+
+        return delivered
+
+
+def backfill(
+    warehouse: Warehouse, models: Sequence[VaultModel], sources: Sources, schedule: Schedule = Schedule()
+) -> None:
+    """Load the models in full as of the initial load, then append what came later."""
+    load_from_raw(warehouse, models, schedule.initial_sources(sources), schedule.initial_load)
+    load_from_raw(warehouse, models, schedule.catch_up_sources(sources), schedule.catch_up)
+
+
+def load_from_raw(
+    warehouse: Warehouse, models: Sequence[VaultModel], sources: Sources, load_time: datetime, cutoff: date = CUTOFF
+) -> None:
+    """Stage just what the models read and load them, without the tests and marts of a full build."""
+
+    def load_readers_of(source: str) -> None:
+        readers = [model for model in models if model.source == source]
+        needed = list(dict.fromkeys(column for model in readers for column in model.inputs))
+        staged = stage(source, sources, cutoff, needed)
+        if source == STG_INFORMATION and len(readers) > 1:
+            staged = first_sightings(staged)
+        load_models(warehouse, readers, {source: staged}, load_time)
+
+    run_together(warehouse.spark, [partial(load_readers_of, name) for name in {model.source for model in models}])
+
+
+def temporary_vault(spark: SparkSession, folder: str, models: Sequence[VaultModel]) -> Warehouse:
+    """A temporary warehouse with the models loaded in one run from a dataset folder."""
+    warehouse = Warehouse.temporary(spark)
+    load_from_raw(warehouse, models, dataset(spark, folder), Schedule.catch_up)
+    return warehouse
+
+
+def first_sightings(staged: DataFrame) -> DataFrame:
+    """Parse a feed once for several models: each distinct row at its earliest `ts`, all that a vault keeps."""
+    return materialize(staged.groupBy(*staged.drop("ts").columns).agg(F.min("ts").alias("ts")))
