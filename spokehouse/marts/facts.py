@@ -55,7 +55,7 @@ def expose_trip_fact(warehouse: Warehouse) -> DataFrame:
 def current_trip_fact(raw_trips: DataFrame, stations: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Exactly one row per staged trip, with the names that `current_stations` gives its two ends."""
     names = lookup_table(stations.select("station_code", "station_name", "region_name"))
-    trips = with_station_codes(raw_trips.where(is_staged(cutoff)))
+    trips = with_station_codes(raw_trips.where(is_staged(cutoff))).drop("start_station_name", "end_station_name")
     station_columns = []
     for side in _SIDES:
         role = names.toDF(*(f"{side}_{name}" for name in names.columns))
