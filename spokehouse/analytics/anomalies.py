@@ -9,56 +9,63 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.availability import reading_intervals
 from spokehouse.functions.times import HOUR, seconds_between
+from spokehouse.operators.merge import greatest_per_key
 from spokehouse.operators.sequences import runs
 from spokehouse.sources.scratch import checkpoint, materialize
-from spokehouse.staging.feeds import coded_status, station_listings
+
+# For normal noise, a standard deviation is this many mean absolute deviations.
+_SIGMA_PER_MEAN_DEVIATION = 1.25
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Where ordinary noise ends and a fault begins."""
+    """Where ordinary noise ends and a fault begins. Shares of a station's size let large ones move more."""
 
-    stuck_readings: int = 10
-    stuck_hours: float = 12
+    stuck_readings: int = 20
+    stuck_hours: float = 24
     stuck_trips: int = 5
     jump_bikes: int = 8
+    jump_share_of_size: float = 1 / 3
     jump_deviations: float = 5
-    off_trips_ratio: float = 1.5
+    off_trips_ratio: float = 2
+    off_trips_bikes: float = 1
     stale_hours: float = 24
     faulty_share: float = 0.1
     comparable_hours: float = 1
     """Over a longer gap in polling, any change may be honest work by staff."""
 
 
-def status_anomalies(
-    trips: DataFrame, status_documents: DataFrame, information_documents: DataFrame, limits: Limits = Limits()
-) -> DataFrame:
+def status_anomalies(trips: DataFrame, reports: DataFrame, listings: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per reporting station: its measures, the list of its `anomalies`, and `is_anomalous`.
 
+    `reports` are status reports by station code, and `listings` give the codes' capacities.
+
     - 'stuck': the count stood still for many readings and hours while trips came and went.
-    - 'jumping': a change that trips don't explain lies far outside the station's own usual ones.
-    - 'off_trips': its usual unexplained change is well above that of the median station.
+    - 'jumping': a large change that trips don't explain lies far outside the station's own usual ones.
+    - 'off_trips': for its size, its usual unexplained change is well above that of the median station.
     - 'impossible': counts are often negative or above any capacity the station was ever listed with.
     - 'stale': reports are often much older than the poll that carries them.
     """
-    reports = coded_status(status_documents, information_documents, "num_bikes_available", "last_reported")
     readings = reports.groupBy("station_code", "ts").agg(
-        F.min("num_bikes_available").alias("bikes"), F.max("last_reported").alias("last_reported")
+        F.min("num_bikes_available").alias("bikes"),
+        (seconds_between(F.max("last_reported"), "ts") > limits.stale_hours * HOUR).alias("is_stale"),
     )
     readings = materialize(readings.where("bikes IS NOT NULL"))
-    intervals = reading_intervals(trips, readings.drop("last_reported"))
-    intervals = materialize(intervals.withColumn("hours", seconds_between("ts", "next_ts") / HOUR))
+    intervals = reading_intervals(trips, readings.drop("is_stale"))
+    intervals = materialize(intervals.withColumn("hours", seconds_between("ts", "next_ts") / HOUR).drop("next_ts"))
 
-    stations = _implausible_reports(readings, information_documents, limits)
-    for measures in (_longest_standstill(intervals, limits), _unexplained_changes(intervals, limits)):
+    stations = checkpoint(_plausibility(readings, listings))
+    for measures in (_longest_standstill(intervals, limits), _unexplained_changes(intervals, stations, limits)):
         stations = stations.join(measures, "station_code", "left")
     stations = checkpoint(stations.fillna(0, ["stuck_readings", "stuck_hours", "stuck_trips", "n_jumps"]))
 
-    usual_change = stations.agg(F.percentile_approx("typical_unexplained", 0.5)).first()[0] or 0.0
+    typical = F.col("typical_unexplained")
+    usual_share = stations.agg(F.percentile_approx(typical / F.col("size"), 0.5)).first()[0] or 0.0
+    tolerated = F.greatest(limits.off_trips_ratio * usual_share * F.col("size"), F.lit(limits.off_trips_bikes))
     faults = {
         "stuck": F.col("stuck_readings") > 0,
         "jumping": F.col("n_jumps") > 0,
-        "off_trips": F.col("typical_unexplained") > limits.off_trips_ratio * max(usual_change, 1.0),
+        "off_trips": typical > tolerated,
         "impossible": F.col("impossible_share") > limits.faulty_share,
         "stale": F.col("stale_share") > limits.faulty_share,
     }
@@ -66,35 +73,48 @@ def status_anomalies(
     return stations.withColumn("anomalies", anomalies).withColumn("is_anomalous", F.size("anomalies") > 0)
 
 
-def _implausible_reports(readings: DataFrame, information_documents: DataFrame, limits: Limits) -> DataFrame:
-    listings = station_listings(information_documents, "capacity")
+def _plausibility(readings: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per station, its `size` in bikes and the shares of its readings that are impossible or stale."""
     capacities = listings.groupBy("station_code").agg(F.max("capacity").alias("capacity"))
-    is_stale = seconds_between("last_reported", "ts") > limits.stale_hours * HOUR
-    counts = readings.groupBy("station_code", "bikes").agg(F.count("*").alias("n"), F.count_if(is_stale).alias("n_stale"))
-    sized = counts.join(capacities, "station_code", "left")
-    return sized.groupBy("station_code").agg(
-        F.expr("sum(n) AS n_readings"),
-        F.expr("sum(IF(bikes < 0 OR bikes > capacity, n, 0)) / sum(n) AS impossible_share"),
-        F.expr("sum(n_stale) / sum(n) AS stale_share"),
+    counts = readings.groupBy("station_code", "bikes", "is_stale").count().join(capacities, "station_code", "left")
+    return counts.groupBy("station_code").agg(
+        F.expr("greatest(max(capacity), max(bikes), 1) AS size"),
+        F.expr("sum(count) AS n_readings"),
+        F.expr("sum(IF(bikes < 0 OR bikes > capacity, count, 0)) / sum(count) AS impossible_share"),
+        F.expr("sum(IF(is_stale, count, 0)) / sum(count) AS stale_share"),
     )
 
 
 def _longest_standstill(intervals: DataFrame, limits: Limits) -> DataFrame:
     steps = intervals.selectExpr("*", "bikes = next_bikes AS is_still", "arrivals + departures AS n_trips")
     stretches = runs(steps, ["station_code"], "ts", ["is_still"], totals=["hours", "n_trips"]).where("is_still")
-    stuck = stretches.where(
-        f"n_rows + 1 >= {limits.stuck_readings} AND hours >= {limits.stuck_hours} AND n_trips >= {limits.stuck_trips}"
+    standstills = stretches.selectExpr(
+        "station_code",
+        "n_rows + 1 AS stuck_readings",
+        "first_ts AS stuck_from",
+        "round(hours, 3) AS stuck_hours",
+        "n_trips AS stuck_trips",
+    )
+    stuck = standstills.where(
+        (F.col("stuck_readings") >= limits.stuck_readings)
+        & (F.col("stuck_hours") >= limits.stuck_hours)
+        & (F.col("stuck_trips") >= limits.stuck_trips)
     )
-    longest = "max(struct(n_rows + 1 AS stuck_readings, round(hours, 3) AS stuck_hours, n_trips AS stuck_trips))"
-    return stuck.groupBy("station_code").agg(F.expr(f"{longest} AS longest")).select("station_code", "longest.*")
+    return greatest_per_key(stuck, ["station_code"], standstills.columns[1:])
 
 
-def _unexplained_changes(intervals: DataFrame, limits: Limits) -> DataFrame:
-    """The station's yardstick is its mean absolute change, which a few jumps can't inflate as they would a variance."""
+def _unexplained_changes(intervals: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
+    """A station's yardstick is its mean absolute change, which a few jumps inflate less than a variance."""
     close = intervals.where(F.col("hours") <= limits.comparable_hours)
-    sizes = close.groupBy("station_code", F.abs("unexplained").alias("change")).count()
-    typical = sizes.groupBy("station_code").agg(F.expr("sum(change * count) / sum(count) AS typical_unexplained"))
-    # For normal noise, a standard deviation is 1.25 mean absolute deviations.
-    is_jump = f"change >= {limits.jump_bikes} AND change > {limits.jump_deviations} * 1.25 * typical_unexplained"
-    stations = sizes.join(typical, "station_code").groupBy("station_code", "typical_unexplained")
-    return stations.agg(F.max("change").alias("largest_unexplained"), F.expr(f"sum(IF({is_jump}, count, 0)) AS n_jumps"))
+    histogram = close.groupBy("station_code", F.abs("unexplained").alias("change")).count()
+    typical = histogram.groupBy("station_code").agg(F.expr("sum(change * count) / sum(count) AS typical_unexplained"))
+    smallest_jump = F.greatest(
+        F.lit(limits.jump_bikes),
+        limits.jump_share_of_size * F.col("size"),
+        limits.jump_deviations * _SIGMA_PER_MEAN_DEVIATION * F.col("typical_unexplained"),
+    )
+    changes = histogram.join(typical, "station_code").join(stations.select("station_code", "size"), "station_code")
+    return changes.groupBy("station_code", "typical_unexplained").agg(
+        F.max("change").alias("largest_unexplained"),
+        F.sum(F.when(F.col("change") >= smallest_jump, F.col("count"))).alias("n_jumps"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.parsing import is_numbered
 from spokehouse.functions.times import DAY, HOUR, floor_time, seconds_between
-from spokehouse.operators.sequences import with_previous
+from spokehouse.operators.sequences import EVENT_SLICE, with_previous
 from spokehouse.sources.scratch import lookup_table
 from spokehouse.staging.trips import movements, route_counts, with_station_codes
 
@@ -57,8 +57,10 @@ def region_flows(trips: DataFrame, station_regions: DataFrame) -> DataFrame:
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """The trips of numbered bikes that start elsewhere than the bike's previous trip ended."""
     numbered = with_station_codes(trips.where("started_at IS NOT NULL").where(is_numbered("rideable_type")))
-    rides = numbered.selectExpr("rideable_type AS bike_no", "started_at", "trip_id", "start_code", "end_code", "ended_at")
-    pairs = with_previous(rides, ["bike_no"], ["started_at", "trip_id"], ["end_code", "ended_at"])
+    rides = numbered.selectExpr(
+        "rideable_type AS bike_no", "started_at", "trip_id", "start_code", "end_code", "ended_at"
+    )
+    pairs = with_previous(rides, ["bike_no"], ["started_at", "trip_id"], ["end_code", "ended_at"], EVENT_SLICE)
     return pairs.where("previous.end_code != start_code").select(
         "trip_id",
         "bike_no",

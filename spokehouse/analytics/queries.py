@@ -9,7 +9,7 @@ from spokehouse.ingest.weather import city_weather
 from spokehouse.marts.dimensions import current_regions
 from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, dataset, read_source
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.staging.feeds import readings_by_code, readings_by_feed_id
+from spokehouse.staging.feeds import coded_status, readings_by_code, readings_by_feed_id, station_listings
 
 
 def ridership_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,8 @@ def station_rebalancing_estimate(spark: SparkSession, folder: str) -> DataFrame:
 def station_status_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's signs of stuck, jumping, impossible or stale counts."""
     source = dataset(spark, folder)
-    return anomalies.status_anomalies(source(TRIPS), source(STATUS.table), source(INFORMATION.table))
+    reports = coded_status(source(STATUS.table), source(INFORMATION.table), "num_bikes_available", "last_reported")
+    return anomalies.status_anomalies(source(TRIPS), reports, station_listings(source(INFORMATION.table), "capacity"))
 
 
 def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_m, is_place
 from spokehouse.functions.times import HOUR, MINUTE, seconds_between, utc_hour, utc_weekday
-from spokehouse.operators.merge import greatest_per_key
+from spokehouse.operators.merge import latest_per_key
 from spokehouse.operators.proximity import join_within
 from spokehouse.operators.quantiles import exact_percentiles
 from spokehouse.staging.feeds import station_listings
@@ -39,7 +39,7 @@ def distances_and_speeds(trips: DataFrame, max_speed_kmh: float = 45) -> DataFra
 def nearest_stations(trips: DataFrame, information_documents: DataFrame, radius_m: float = 500) -> DataFrame:
     """For each trip that ended away from a dock, the nearest station within the radius, if there is one."""
     placed = station_listings(information_documents, "lat", "lon").where(is_place("lat", "lon"))
-    latest = greatest_per_key(placed, ["station_code"], ["ts", "lat", "lon"])
+    latest = latest_per_key(placed, "station_code", ["lat", "lon"])
     # Of stations in one spot only the smallest code can win, so the others needn't be compared.
     stations = latest.groupBy("lat", "lon").agg(F.min("station_code").alias("station_code"))
 

@@ -21,7 +21,8 @@ _MONTH_FIRST_TIME = r"^(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)(:\d\d)?\z"
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
-_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# A quoted or plain field with its comma, right where the previous one ended.
+_CSV_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
@@ -74,20 +75,12 @@ def is_numbered(text: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a CSV line, still in their quotes, or null if its quoting is broken.
+    """The unquoted fields of a CSV line, followed by its unread rest, which is empty unless quoting is broken.
 
     Spark's CSV reader needs one schema for all files and repairs broken quoting silently; here the
     number of fields is data, so files of any layout are read in a single scan.
     """
-    line = as_column(line)
     terminated = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"^(?:(?:{_CSV_FIELD}),)*+\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),")),
-    )
-
-
-def csv_unquote(field: Column) -> Column:
-    """The text of one field from `csv_fields`."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    # A line holds no line break, so that can take the place of the commas between fields.
+    unquoted = F.replace(F.regexp_replace(terminated, _CSV_FIELD, "$1$2\n"), F.lit('""'), F.lit('"'))
+    return F.when(as_column(line).contains('"'), F.split(unquoted, "\n")).otherwise(F.split(terminated, ","))

@@ -31,6 +31,11 @@ def shift_time(time: ColumnOrName, seconds: float) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + round(seconds * MICROS))
 
 
+def hour_starts(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The starts of all UTC hours from the one that holds `first` to the one that holds `last`."""
+    return F.sequence(floor_time(first, HOUR), floor_time(last, HOUR), F.expr("INTERVAL 1 HOUR"))
+
+
 def utc_date(time: ColumnOrName) -> Column:
     """UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))

@@ -25,9 +25,16 @@ log = logging.getLogger(__name__)
 QUARANTINE = "feed_quarantine"
 
 # Snapshots compress so well that a row group of the usual size would unpack to gigabytes in one task.
-DOCUMENT_LAYOUT = Layout(write_options={"parquet.block.row.count.limit": "256"})
+DOCUMENT_LAYOUT = Layout(
+    write_options={"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "256"}
+)
 
 _FILE = ["snapshot_dir", "feed"]
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 
 def document_table(warehouse: Warehouse, feed: Feed) -> Table:
@@ -57,7 +64,7 @@ def stamp_documents(feed_files: DataFrame, fallback_time: Column) -> DataFrame:
     envelope = F.from_json(
         F.concat(F.lit('{"doc":'), "doc", F.lit(',"is_whole":true}')),
         "doc struct<last_updated: string>, is_whole boolean, _corrupt_record string",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt_record"},
+        _STRICT_JSON,
     )
     is_readable = F.expr("envelope.is_whole IS TRUE AND envelope.doc IS NOT NULL AND envelope._corrupt_record IS NULL")
     ts = F.when(is_readable, F.coalesce(epoch_to_time("envelope.doc.last_updated"), fallback_time))
@@ -82,9 +89,10 @@ def load_newest_snapshot(warehouse: Warehouse, landing: Landing, run_time: datet
     for feed in FEEDS:
         document_table(warehouse, feed)
     if snapshot := landing.newest_snapshot():
-        documents = checkpoint(stamp_documents(landing.feed_files(snapshot), F.lit(run_time)))
-        for feed, is_readable in documents.select("feed", "is_readable").collect():
-            outcomes[feed] = "loaded" if is_readable else "unreadable"
+        files = landing.feed_files(snapshot)
+        documents = stamp_documents(files, F.lit(run_time))
+        outcomes |= {row.feed: "unreadable" for row in listed_feed_files(files).collect()}
+        outcomes |= {row.feed: "loaded" for row in documents.select("feed", "is_readable").collect() if row.is_readable}
         append_documents(warehouse, documents, [feed for feed in FEEDS if outcomes[feed.name] == "loaded"])
     for feed, outcome in outcomes.items():
         log.log(logging.INFO if outcome == "loaded" else logging.WARNING, "%s in poll %s: %s", feed, snapshot, outcome)

@@ -17,6 +17,7 @@ from spokehouse.session import small_frame
 from spokehouse.sources.files import FileInfo
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.scratch import scratch_scope
+from spokehouse.sources.table import Progress
 from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def load_new_trip_files(
     step = trips.last_step(LEDGER)
     if step > ledger.last_step(LEDGER):
         log.warning("Completing the ledger for step %d, whose trips were already stored", step)
-        ledger.append(pending.read(), (LEDGER, step))
+        ledger.append(pending.read(), Progress(LEDGER, step))
 
     waiting = _waiting_files(landing, ledger.read())[:max_files]
     if not waiting:
@@ -48,10 +49,10 @@ def load_new_trip_files(
     for start in range(0, len(waiting), files_per_step):
         files, step = waiting[start : start + files_per_step], step + 1
         with scratch_scope(warehouse.spark):
-            batch = TripBatch.from_lines(trips, landing.trip_lines(file.name for file in files))
+            batch = TripBatch.from_scan(trips, landing.scan_lines(file.name for file in files))
             pending.replace(batch.report(files).withColumn("run_no", F.lit(run_no)))
-            batch.apply((LEDGER, step))
-        ledger.append(pending.read(), (LEDGER, step))
+            batch.apply(Progress(LEDGER, step))
+        ledger.append(pending.read(), Progress(LEDGER, step))
         log.info("Run %d has loaded %d of %d files", run_no, start + len(files), len(waiting))
     return ledger.read()
 

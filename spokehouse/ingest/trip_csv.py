@@ -1,15 +1,18 @@
 """Trip CSV lines of any layout, read into one set of typed columns, and reports on what that reading loses.
 
-All functions take `lines`: `file_path`, `line_no` (from 1, the header) and `line_text`. A header becomes a
-row of field positions that is joined to its file's lines, so one plan serves any number of layouts.
+`lines` have `file_path`, `line_no` (from 1, the header) and `line_text`. A header becomes a row of field
+positions that is joined to its file's lines, so one plan serves any number of layouts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.parsing import csv_fields, csv_unquote, to_double, to_time
+from spokehouse.functions.parsing import csv_fields, to_double, to_time
 from spokehouse.sources.landing import TRIPS_FOLDER, is_trip_file
 from spokehouse.sources.scratch import lookup_table
 
@@ -40,71 +43,72 @@ _COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
 
 def harmonise(lines: DataFrame) -> DataFrame:
-    """One typed trip per line, with its `file_path` and `line_no`.
+    """One typed trip per line after the header, with its `file_path` and `line_no`.
 
-    Reading is lenient: a missing or unreadable value is null, and only malformed lines are dropped. Ids
-    stay text, since '6140.10' and '6140.1' are different stations.
+    Reading is lenient: a missing or unreadable value is null, and only empty and malformed lines are dropped.
+    Ids stay text, since '6140.10' and '6140.1' are different stations.
     """
-    typed = _texts(lines, keep_malformed=False).withColumns(_typed_values())
+    parsed = parse_lines(lines.where("line_no > 1"), lines.where("line_no = 1"))
+    # A generator does the filtering, because a plain filter is pushed down and would split each line again.
+    trips = parsed.withColumn("kept", F.explode(F.when(F.col("is_trip"), F.array("is_trip"))))
+    return trips.select(*TRIP_COLUMNS, *LINE_ORDER)
+
+
+def parse_lines(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
+    """Replace each line's text by the trip columns, and `is_trip`, which is false if it is empty or malformed."""
+    typed = _texts(lines, header_lines).withColumns(_typed_values()).replace(LEGACY_RIDERS, subset="member_casual")
     whole_seconds = "coalesce((unix_micros(ended_at) - unix_micros(started_at)) div 1000000, 0)"
-    return typed.replace(LEGACY_RIDERS, subset="member_casual").selectExpr(
+    return typed.selectExpr(
+        *lines.drop("line_text").columns,
         *LEGACY_HEADERS,
         f"IF(has_both_times, try_cast({whole_seconds} AS int), NULL) AS duration_seconds",
         "substring_index(file_path, '/', -1) AS source_file",
-        *LINE_ORDER,
+        "line_text != '' AND NOT is_malformed AS is_trip",
     )
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that `harmonise` drops, blanks in part or should doubt: one row per line and reason."""
-    typed = {f"{name}_value": value for name, value in _typed_values().items()}
 
-    def any_unreadable(names: tuple[str, ...]) -> str:
-        return " OR ".join(f"{name} IS NOT NULL AND {name}_value IS NULL" for name in names)
+    def any_unreadable(names: tuple[str, ...]) -> Column:
+        return reduce(or_, (_is_filled(name) & F.isnull(f"{name}_value") for name in names))
 
-    reasons = {
-        "malformed": "fields IS NULL",
-        "short": "array_size(fields) < n_headers",
-        "bad_time": any_unreadable(_TIMES),
-        "bad_coordinate": any_unreadable(_COORDINATES),
-        "ends_before_start": "ended_at_value < started_at_value",
-    }
-    applying = F.array(*(F.expr(f"IF({test}, '{reason}', NULL)") for reason, test in reasons.items()))
-    judged = _texts(lines, keep_malformed=True).withColumns(typed)
-    return judged.select(*LINE_ORDER, F.explode(applying).alias("reason"), "line_text").where("reason IS NOT NULL")
+    flaws = F.array(
+        F.when(F.col("n_fields") < F.col("n_headers"), "short"),
+        F.when(any_unreadable(_TIMES), "bad_time"),
+        F.when(any_unreadable(_COORDINATES), "bad_coordinate"),
+        F.when(F.col("ended_at_value") < F.col("started_at_value"), "ends_before_start"),
+    )
+    reasons = F.when(F.col("is_malformed"), F.lit(["malformed"])).otherwise(flaws)
+    texts = _texts(lines.where("line_no > 1 AND line_text != ''"), lines.where("line_no = 1"))
+    judged = texts.withColumns({f"{name}_value": value for name, value in _typed_values().items()})
+    return judged.select(*LINE_ORDER, F.explode(reasons).alias("reason"), "line_text").where("reason IS NOT NULL")
 
 
 def audit_headers(lines: DataFrame, trips_folder: str = TRIPS_FOLDER) -> DataFrame:
     """Per file: whether the loader takes it, and the columns its header lacks, renames or wastes."""
-
-    def columns_where(test: str) -> Column:
-        cases = [
-            f"IF({test.format(name=name, legacy=legacy)}, '{name}', NULL)"
-            for name, legacy in sorted(LEGACY_HEADERS.items())
-        ]
-        return F.expr(f"array_compact(array({', '.join(cases)}))")
-
-    lacks_name = "NOT array_contains(headers, '{name}')"
-    has_legacy = "array_contains(headers, '{legacy}')"
-    used = F.array(*(F.expr(_supplier(name)) for name in LEGACY_HEADERS))
     sizes = lines.groupBy("file_path").agg(F.expr("count_if(line_no > 1 AND line_text != '') AS n_lines"))
-    files = sizes.join(_headers(lines), "file_path", "left").withColumn("headers", F.coalesce("headers", F.array()))
-    return files.select(
+    files = sizes.join(_headers(lines.where("line_no = 1")), "file_path", "left")
+    unnamed = F.array_except(F.lit(sorted(LEGACY_HEADERS)), "headers")
+    with_alias = F.array(*(F.when(F.array_contains("headers", old), name) for name, old in LEGACY_HEADERS.items()))
+    suppliers = F.array(*(F.expr(_supplier(name)) for name in LEGACY_HEADERS))
+    return files.withColumn("headers", F.coalesce("headers", F.array())).select(
         "file_path",
         is_trip_file("file_path", trips_folder).alias("accepted"),
         "n_lines",
-        columns_where(f"{lacks_name} AND NOT {has_legacy}").alias("missing_columns"),
-        columns_where(f"{lacks_name} AND {has_legacy}").alias("aliased_columns"),
-        F.sort_array(F.array_except("headers", used)).alias("ignored_headers"),
+        F.array_except(unnamed, with_alias).alias("missing_columns"),
+        F.array_intersect(unnamed, with_alias).alias("aliased_columns"),
+        F.sort_array(F.array_except("headers", suppliers)).alias("ignored_headers"),
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(header_lines: DataFrame) -> DataFrame:
     """Each file's header names, trimmed and lower-cased. Padding outside the quotes is forgiven here."""
-    unpadded = F.regexp_replace("line_text", r'^\uFEFF?\s*|(?<=,)\s+(?=")|(?<=")\s+(?=,|\z)', "")
-    fields = F.coalesce(csv_fields(unpadded), F.split("line_text", ","))
-    names = F.transform(fields, lambda field: F.lower(F.regexp_replace(csv_unquote(field), r"^\s+|\s+\z", "")))
-    return lines.where("line_no = 1").select("file_path", names.alias("headers"))
+    unpadded = F.regexp_replace("line_text", r'^﻿?\s*|(?<=,)\s+(?=")|(?<=")\s+(?=,|\z)', "")
+    split = header_lines.withColumn("fields", csv_fields(unpadded))
+    fields = F.expr("IF(element_at(fields, -1) = '', slice(fields, 1, size(fields) - 1), split(line_text, ','))")
+    names = F.transform(fields, lambda field: F.lower(F.regexp_replace(field, r"^\s+|\s+\z", "")))
+    return split.select("file_path", names.alias("headers"))
 
 
 def _supplier(column: str) -> str:
@@ -112,29 +116,36 @@ def _supplier(column: str) -> str:
     return f"IF(array_contains(headers, '{column}'), '{column}', '{LEGACY_HEADERS[column]}')"
 
 
-def _texts(lines: DataFrame, keep_malformed: bool) -> DataFrame:
-    """The text of each trip column in each non-empty line after the header; `fields` is null if malformed."""
-    positions = {name: f"nullif(int(array_position(headers, {_supplier(name)})), 0)" for name in LEGACY_HEADERS}
-    layouts = _headers(lines).selectExpr(
+def _layouts(header_lines: DataFrame) -> DataFrame:
+    """Per file, the index of each trip column among its fields, which is -1 if no header supplies the column."""
+    indexes = _headers(header_lines).selectExpr(
         "file_path",
-        "array_size(headers) AS n_headers",
-        *(f"{position} AS {name}_position" for name, position in positions.items()),
+        "size(headers) AS n_headers",
+        *(f"int(array_position(headers, {_supplier(name)})) - 1 AS {name}_index" for name in LEGACY_HEADERS),
     )
-    layouts = layouts.withColumn("has_both_times", F.expr("started_at_position + ended_at_position IS NOT NULL"))
-    body = lines.where("line_no > 1 AND line_text != ''").join(lookup_table(layouts), "file_path")
+    return indexes.selectExpr("*", "started_at_index >= 0 AND ended_at_index >= 0 AS has_both_times")
+
+
+def _texts(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
+    """Add the text of each trip column, the line's `n_fields`, and whether it `is_malformed`."""
+    split = lines.join(lookup_table(_layouts(header_lines)), "file_path").withColumn("fields", csv_fields("line_text"))
+    return split.selectExpr(
+        "*",
+        "size(fields) - 1 AS n_fields",
+        "size(fields) - 1 > n_headers OR element_at(fields, -1) != '' AS is_malformed",
+        *(f"get(fields, {name}_index) AS {name}" for name in LEGACY_HEADERS),
+    )
+
 
-    # A generator does the filtering, because a plain filter is pushed down and would split each line twice.
-    well_formed = F.expr("IF(array_size(split) <= n_headers, array(split), NULL)")
-    fields = (F.explode_outer if keep_malformed else F.explode)(well_formed)
-    split = body.withColumn("split", csv_fields("line_text")).withColumn("fields", fields)
-    quoted = split.selectExpr("*", *(f"try_element_at(fields, {name}_position) AS {name}" for name in positions))
-    texts = quoted.withColumns({name: csv_unquote(F.col(name)) for name in positions})
-    return texts.withColumns({name: F.expr(f"IF({name} IN ('', 'NULL'), NULL, {name})") for name in positions})
+def _is_filled(text: str) -> Column:
+    return ~F.col(text).isin("", "NULL")
 
 
 def _typed_values() -> dict[str, Column]:
+    texts = {name: F.when(_is_filled(name), F.col(name)) for name in LEGACY_HEADERS}
     return {
+        **texts,
         **{name: to_time(name) for name in _TIMES},
         **{name: to_double(name) for name in _COORDINATES},
-        "member_casual": F.lower("member_casual"),
+        "member_casual": F.lower(texts["member_casual"]),
     }

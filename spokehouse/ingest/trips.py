@@ -11,20 +11,22 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import trip_id
 from spokehouse.functions.times import utc_date
-from spokehouse.ingest.trip_csv import LINE_ORDER, harmonise
+from spokehouse.ingest.trip_csv import LINE_ORDER, harmonise, parse_lines
 from spokehouse.operators.merge import collapse_deliveries, upsert
 from spokehouse.session import small_frame, union_all
 from spokehouse.sources.datasets import TRIP_SCHEMA, TRIPS
 from spokehouse.sources.files import FileInfo
 from spokehouse.sources.landing import Landing
+from spokehouse.sources.lines import first_lines, number_lines
 from spokehouse.sources.scratch import materialize
-from spokehouse.sources.table import Layout, Progress, Table
+from spokehouse.sources.table import Layout, Progress, Table, distinct_dates
 from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,16 +51,18 @@ class TripBatch:
     stored: DataFrame
 
     @classmethod
-    def from_lines(cls, table: Table, lines: DataFrame) -> TripBatch:
+    def from_scan(cls, table: Table, scan: DataFrame) -> TripBatch:
+        """Parse whole trip files, given as a scan of their lines."""
+        lines = number_lines(scan, partial(parse_lines, header_lines=first_lines(scan)))
         identified = {"trip_id": trip_id(), TRIP_DAY: utc_date("started_at")}
-        deliveries = materialize(harmonise(lines).withColumns(identified))
-        days = [None, *(row[0] for row in deliveries.select(TRIP_DAY).dropna().distinct().collect())]
+        deliveries = lines.where("line_no > 1 AND is_trip").drop("is_trip").withColumns(identified)
+        days = [None, *distinct_dates(deliveries, TRIP_DAY)]
         return cls(table, deliveries, days, table.read(days))
 
     def apply(self, progress: Progress | None = None) -> None:
         """Upsert the lines in order of file path and line number, all of them or none."""
         batch = collapse_deliveries(self.deliveries, "trip_id", LINE_ORDER, UPDATABLE)
-        self.table.replace_partitions(upsert(self.stored, batch, "trip_id", UPDATABLE), progress)
+        self.table.replace_partitions(self.days, upsert(self.stored, batch, "trip_id", UPDATABLE), progress)
 
     def report(self, files: list[FileInfo]) -> DataFrame:
         """Per file, the trips read from it, and how many of them were new."""
@@ -82,8 +86,7 @@ class TripBatch:
     def start_dates(self) -> list[date]:
         """The start dates of all trips that the batch inserts or updates."""
         met = self.stored.where(f"{TRIP_DAY} IS NULL").join(self.deliveries.hint("merge"), "trip_id", "left_semi")
-        imported = [row[0] for row in met.select(utc_date("started_at")).distinct().collect()]
-        return sorted({*self.days, *imported} - {None})
+        return sorted({*self.days, *distinct_dates(met, utc_date("started_at"))} - {None})
 
 
 def trips_table(warehouse: Warehouse) -> Table:
@@ -109,7 +112,7 @@ def load_trip_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
     if not files:
         log.info("No trip files in %s", landing.root)
         return small_frame(warehouse.spark, [], FILE_REPORT_SCHEMA)
-    batch = TripBatch.from_lines(table, landing.trip_lines(file.name for file in files))
+    batch = TripBatch.from_scan(table, landing.scan_lines(file.name for file in files))
     batch.apply()
     log.info("Upserted %d trip files into %d days", len(files), len(batch.days) - 1)
     return batch.report(files)
@@ -122,9 +125,10 @@ def redelivery_conflicts(raw_trips: DataFrame, lines: DataFrame) -> DataFrame:
         F.struct("start_station_name", "end_station_name").alias("names"),
         F.struct("start_lat", "start_lng", "end_lat", "end_lng").alias("places"),
     ]
-    landed = harmonise(lines).withColumn("trip_id", trip_id()).select(*described, "file_path")
-    variants = union_all([landed, raw_trips.select(*described)]).groupBy(*landed.columns).count()
+    landed = materialize(harmonise(lines).withColumn("trip_id", trip_id()).select(*described, "file_path"))
+    stored = raw_trips.select(*described).join(landed.select("trip_id").distinct(), "trip_id", "left_semi")
     # Once copies are collapsed, one shuffle by trip serves all three distinct counts.
+    variants = union_all([landed.groupBy(*landed.columns).count(), stored])
     per_trip = variants.repartition("trip_id").groupBy("trip_id")
     per_trip = per_trip.agg(
         F.expr("bool_or(file_path IS NULL) AS already_stored"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from spokehouse.functions.keys import key_code
 from spokehouse.functions.parsing import blank_to_null
-from spokehouse.operators.merge import greatest_per_key
+from spokehouse.operators.merge import latest_per_key
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_listings, system_regions
 from spokehouse.vault.models import (
@@ -60,9 +60,9 @@ def current_stations(information_documents: DataFrame, region_documents: DataFra
     """
     attributes = ["name", "lat", "lon", "capacity", "region_id"]
     listings = station_listings(information_documents, *attributes).withColumn("region_id", key_code("region_id"))
-    stations = greatest_per_key(listings, ["station_code"], ["ts", *attributes])
+    stations = latest_per_key(listings, "station_code", attributes)
     regions = system_regions(region_documents).withColumn("region_id", key_code("region_id"))
-    names = greatest_per_key(regions, ["region_id"], ["ts", "region_name"]).drop("ts")
+    names = latest_per_key(regions, "region_id", ["region_name"]).drop("ts")
     return stations.join(names, "region_id", "left").selectExpr(
         f"md5(station_code) AS {STATION_KEY}",
         "station_code",
@@ -76,5 +76,5 @@ def current_stations(information_documents: DataFrame, region_documents: DataFra
 def current_regions(information_documents: DataFrame) -> DataFrame:
     """`station_code` and the `region` code of the station's latest listing, null if that names none."""
     listings = station_listings(information_documents, "region_id")
-    latest = greatest_per_key(listings, ["station_code"], ["ts", "region_id"])
+    latest = latest_per_key(listings, "station_code", ["region_id"])
     return latest.select("station_code", blank_to_null(key_code("region_id")).alias("region"))

@@ -49,7 +49,7 @@ def expose_trip_fact(warehouse: Warehouse) -> DataFrame:
         "member_casual",
     )
     fact.createOrReplaceTempView(FCT_TRIPS)
-    return warehouse.spark.table(FCT_TRIPS)
+    return fact
 
 
 def current_trip_fact(raw_trips: DataFrame, stations: DataFrame, cutoff: date = CUTOFF) -> DataFrame:

@@ -8,7 +8,7 @@ from spokehouse.marts import dimensions, facts
 from spokehouse.sources.datasets import INFORMATION, REGIONS, STATUS, TRIPS, dataset, read_source
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import readings_by_feed_id
-from spokehouse.vault.backfill import temporary_vault
+from spokehouse.vault.loading import temporary_vault
 
 
 def dim_region(spark: SparkSession, folder: str) -> DataFrame:

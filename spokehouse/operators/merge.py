@@ -1,4 +1,4 @@
-"""Ways to bring new rows into stored ones: pick one per key, upsert, and insert once."""
+"""Ways to bring new rows into stored ones: pick one per key, upsert, insert once, and follow new columns."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.sources.table import Table
 
@@ -18,6 +19,15 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("greatest")).select(*keys, "greatest.*")
 
 
+def latest_per_key(snapshots: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Per key, its latest `ts` and the `values` it had then; of several the greatest, with null lowest.
+
+    Snapshots mostly repeat each other. A hash aggregate drops the repeats, so few rows are left to be sorted.
+    """
+    last_seen = snapshots.groupBy(key, *values).agg(F.max("ts").alias("ts"))
+    return greatest_per_key(last_seen, [key], ["ts", *values])
+
+
 def collapse_deliveries(rows: DataFrame, key: str, order: Sequence[str], updatable: Sequence[str]) -> DataFrame:
     """One row per key, as if the rows had been upserted one by one in `order`.
 
@@ -46,27 +56,19 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, updatable: Sequence[st
     return pairs.selectExpr(*map(merged, stored.columns))
 
 
-def append_new(table: Table, rows: DataFrame, identity: Sequence[str], sync_columns: bool = False) -> None:
-    """Append the rows whose `identity` the table lacks; the first load takes them all. Null equals null.
+def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
+    """Append the rows whose `identity` the table lacks; the first load takes them all. Null equals null."""
+    if table.exists():
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
+        rows = rows.alias("new").join(table.read().hint("merge").alias("old"), same, "left_anti")
+    table.append(rows)
 
-    By default the table keeps its columns whatever the rows have. With `sync_columns` it takes the rows'
-    columns first: new ones are null in stored rows, and vanished ones are dropped.
 
-    This is an anti join, not NOT IN, which Spark can only run by broadcasting the whole table.
-    """
+def sync_columns(table: Table, schema: StructType) -> None:
+    """Give a stored table these columns and keep all its rows: new columns are null, vanished ones dropped."""
     if not table.exists():
-        table.append(rows)
         return
     stored = table.read()
-    if sync_columns and stored.dtypes != rows.dtypes:
-        kept = [F.col(name) if name in stored.columns else F.lit(None) for name in rows.columns]
-        table.replace(stored.select(*(old.cast(kind).alias(name) for old, (name, kind) in zip(kept, rows.dtypes))))
-        stored = table.read()
-    if bucket_key := table.layout.bucket_by:
-        # Spark joins buckets in place only if the bucket key is the sole equality of the condition.
-        others = [f"new.{name} BETWEEN old.{name} AND old.{name}" for name in identity if name != bucket_key]
-        same = [f"new.{bucket_key} = old.{bucket_key}", *others]
-    else:
-        same = [f"new.{name} <=> old.{name}" for name in identity]
-    known = stored.hint("merge").alias("old")
-    table.append(rows.alias("new").join(known, F.expr(" AND ".join(same)), "left_anti"))
+    if stored.schema.simpleString() != schema.simpleString():
+        values = {field: F.col(field.name) if field.name in stored.columns else F.lit(None) for field in schema}
+        table.replace(stored.select(*(value.cast(field.dataType).alias(field.name) for field, value in values.items())))

@@ -12,7 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import DAY, floor_time
+from spokehouse.functions.times import DAY, MINUTE, floor_time
+
+# A day suits snapshots, of which a key has one per second at most. Events have no such limit.
+EVENT_SLICE = 15 * MINUTE
 
 
 def with_previous(

@@ -1,7 +1,7 @@
 """The three kinds of Data Vault table, and the insert-only load that they share.
 
-A model is loaded from staged rows that carry a `load_dts`. One batch may hold many load times: the result
-is as if each of them had been a run of its own, oldest first.
+A model is loaded from staged rows that carry a `load_dts`. One batch may hold many load times: the result is
+as if each of them had been a run of its own, oldest first.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import exact_hash, hash_key, link_key, text_hash
-from spokehouse.operators.merge import append_new
+from spokehouse.operators.merge import sync_columns
 from spokehouse.sources.table import Layout, Table
 from spokehouse.sources.warehouse import Warehouse
 
@@ -27,6 +27,8 @@ class VaultModel(ABC):
     `bucket_by` names a hash key for tables with a row per event. Those bucketed alike join each other, and
     take new rows, without a shuffle of what is stored. Models without it are fed by snapshots, which mostly
     repeat each other, so their rows are collapsed before anything is hashed.
+
+    A stored table keeps its columns when the model's change, unless the model `syncs_columns`.
     """
 
     name: str
@@ -34,7 +36,7 @@ class VaultModel(ABC):
     hash_key: str
     _: KW_ONLY
     bucket_by: str | None = None
-    sync_columns: bool = False
+    syncs_columns: bool = False
 
     @property
     @abstractmethod
@@ -43,36 +45,60 @@ class VaultModel(ABC):
 
     @property
     def identity(self) -> tuple[str, ...]:
-        """The columns that tell whether a row is stored already."""
+        """The columns, never null, that tell whether a row is stored already."""
         return (self.hash_key,)
 
     def create(self, warehouse: Warehouse, staged: DataFrame) -> None:
         """Create the table empty if it is missing. Only the columns of `staged` matter, so it may be a stream."""
-        self._table(warehouse).create(self._hashed(staged).schema.toNullable().toDDL())
+        self._table(warehouse, staged).create(self._hashed(staged).schema.toNullable().toDDL())
 
     def load(self, warehouse: Warehouse, staged: DataFrame) -> None:
         """Append what is new. Stored rows never change, so a rerun or a replayed batch adds nothing."""
-        table = self._table(warehouse)
+        table = self._table(warehouse, staged)
+        # One shuffle of the hashed rows serves the de-duplication, the anti join and the write.
         if self.bucket_by:
-            # One shuffle into the table's buckets serves the de-duplication, the anti join and the write.
-            rows = self._hashed(staged).repartition(table.layout.n_buckets, self.bucket_by)
+            hashed = self._hashed(staged).repartition(table.layout.n_buckets, self.bucket_by)
         else:
-            rows = self._hashed(staged.groupBy(*self.inputs).agg(F.min("load_dts").alias("load_dts")))
-        append_new(table, self._earliest(rows), self.identity, self.sync_columns)
+            first_sightings = staged.groupBy(*self.inputs).agg(F.min("load_dts").alias("load_dts"))
+            hashed = self._hashed(first_sightings).repartition(*self.identity)
+        rows = self._earliest(hashed)
+        if table.exists():
+            if self.syncs_columns:
+                sync_columns(table, rows.schema)
+            rows = self._not_among(table.read(), rows)
+        table.append(rows)
+
+    @property
+    def _keys(self) -> tuple[str, ...]:
+        """The identity, led by the bucket key that it implies."""
+        return self.identity if self.bucket_by in (None, *self.identity) else (self.bucket_by, *self.identity)
 
-    def _table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(self.name, Layout(bucket_by=self.bucket_by))
+    def _table(self, warehouse: Warehouse, staged: DataFrame) -> Table:
+        table = warehouse.table(self.name)
+        if self.bucket_by and not table.exists():
+            return warehouse.table(self.name, Layout(bucket_by=self.bucket_by, n_buckets=warehouse.buckets_for(staged)))
+        return table
 
     @abstractmethod
     def _hashed(self, staged: DataFrame) -> DataFrame:
         """A row in the table's columns for each staged row that has one."""
 
     def _earliest(self, rows: DataFrame) -> DataFrame:
-        keys = dict.fromkeys(filter(None, (self.bucket_by, *self.identity)))
-        others = [name for name in rows.columns if name not in (*keys, "load_dts", "record_source")]
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("load_dts", *others))
+        others = [name for name in rows.columns if name not in (*self._keys, "load_dts", "record_source")]
+        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy("load_dts", *others))
         return rows.withColumn("place", place).where("place = 1").drop("place")
 
+    def _not_among(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """An anti join rather than NOT IN, which Spark can only run by broadcasting the whole table."""
+
+        def agree_on(name: str) -> Column:
+            new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
+            # Spark joins buckets in place only if the bucket key is the sole equality of the condition.
+            return new == old if self.bucket_by in (None, name) else new.between(old, old)
+
+        known = stored.hint("merge").alias("old")
+        return rows.alias("new").join(known, list(map(agree_on, self._keys)), "left_anti")
+
     def _stamps(self) -> list[Column]:
         return [F.col("load_dts"), F.lit(self.source).alias("record_source")]
 
@@ -89,7 +115,7 @@ class Hub(VaultModel):
         return (self.column,)
 
     def _hashed(self, staged: DataFrame) -> DataFrame:
-        return staged.dropna(subset=self.column).select(
+        return staged.where(F.col(self.column).isNotNull()).select(
             hash_key(self.column).alias(self.hash_key),
             F.col(self.column).alias(self.business_key),
             *self._stamps(),
@@ -117,7 +143,7 @@ class NewWhen(Enum):
 
     KEY_IS_NEW = "one row per key; later changes are ignored"
     VERSION_IS_NEW_TO_KEY = "each key keeps each of its distinct versions once"
-    VERSION_IS_NEW_TO_TABLE = "a version is stored for the keys that had it first, and never again"
+    VERSION_IS_NEW_TO_TABLE = "a version is stored for the keys that had it first, null included, and never again"
 
 
 @dataclass(frozen=True)
@@ -136,16 +162,18 @@ class Satellite(VaultModel):
     def identity(self) -> tuple[str, ...]:
         return {
             NewWhen.KEY_IS_NEW: (self.hash_key,),
-            NewWhen.VERSION_IS_NEW_TO_KEY: (self.hash_key, "hash_diff"),
+            NewWhen.VERSION_IS_NEW_TO_KEY: ("hash_diff", self.hash_key),
             NewWhen.VERSION_IS_NEW_TO_TABLE: ("hash_diff",),
         }[self.new_when]
 
     def _hashed(self, staged: DataFrame) -> DataFrame:
         columns = [hash_key(self.column).alias(self.hash_key), *self.attributes, *self._stamps()]
-        if self.new_when is NewWhen.KEY_IS_NEW:
-            return staged.dropna(subset=self.column).select(*columns)
-        digest = exact_hash if self.new_when is NewWhen.VERSION_IS_NEW_TO_KEY else text_hash
-        return staged.select(*columns, digest(*(staged.schema[name] for name in self.attributes)).alias("hash_diff"))
+        fields = [staged.schema[name] for name in self.attributes]
+        if self.new_when is NewWhen.VERSION_IS_NEW_TO_TABLE:
+            return staged.select(*columns, text_hash(*fields).alias("hash_diff"))
+        if self.new_when is NewWhen.VERSION_IS_NEW_TO_KEY:
+            columns.append(exact_hash(*fields).alias("hash_diff"))
+        return staged.where(F.col(self.column).isNotNull()).select(*columns)
 
     def _earliest(self, rows: DataFrame) -> DataFrame:
         if self.new_when is not NewWhen.VERSION_IS_NEW_TO_TABLE:

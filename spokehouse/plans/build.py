@@ -1,13 +1,14 @@
 """Build or update a warehouse from raw sources: staging views, tests, vault, dimensions, fact view.
 
-Every write is all or nothing and every vault load skips what is stored, so a build that stopped anywhere is
-finished by running it again.
+Trips and feeds meet only in the fact, so they are tested and loaded as two strands side by side. Every write is
+all or nothing and every vault load skips what is stored, so a build that stopped anywhere is finished by
+running it again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -15,17 +16,18 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from spokehouse.marts import dimensions, facts
-from spokehouse.quality.column_tests import columns_under_test, run_tests
+from spokehouse.quality.column_tests import STAGING_TESTS, columns_under_test, run_tests
 from spokehouse.session import run_together, small_frame
 from spokehouse.sources.datasets import Sources
 from spokehouse.sources.warehouse import Warehouse, row_counts
-from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, STG_STATUS, stage
+from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS, Staging
 from spokehouse.staging.trips import CUTOFF
-from spokehouse.vault.backfill import load_from_raw
+from spokehouse.vault.loading import information_inputs, load_vault
 from spokehouse.vault.models import CORE_MODELS, SAT_STATUS
 
 log = logging.getLogger(__name__)
 
+_STRANDS = ((STG_INFORMATION, STG_STATUS, STG_REGIONS), (STG_TRIPS,))
 _VAULT_MODELS = (*CORE_MODELS, SAT_STATUS)
 _DIMENSIONS = {
     dimensions.DIM_REGION: dimensions.rebuild_region_dimension,
@@ -35,7 +37,8 @@ _DIMENSIONS = {
 # Every model in build order, with the staging models that it reads, directly or not.
 UPSTREAM: dict[str, set[str]] = {
     **{name: {STG_INFORMATION} if name == STG_STATUS else set() for name in STAGING_MODELS},
-    **{model.name: {model.source} for model in _VAULT_MODELS},
+    **{model.name: {model.source} for model in CORE_MODELS},
+    SAT_STATUS.name: {STG_STATUS, STG_INFORMATION},
     dimensions.DIM_REGION: {model.source for model in dimensions.REGION_INPUTS},
     dimensions.DIM_STATION: {model.source for model in dimensions.STATION_INPUTS},
     facts.FCT_TRIPS: {model.source for model in (*facts.TRIP_INPUTS, *dimensions.STATION_INPUTS)},
@@ -49,8 +52,8 @@ class BuildReport:
     """What a build did. `outputs` shows each model as the build left it, whatever is loaded later."""
 
     spark: SparkSession
+    models: Sequence[str]
     tests: list[Row]
-    blocked_by: Mapping[str, list[str]]
     outputs: Mapping[str, DataFrame]
 
     @property
@@ -60,11 +63,14 @@ class BuildReport:
     def statuses(self) -> DataFrame:
         """Per model: 'skipped' if an upstream model blocked it, 'failed' if its own tests did, else 'built'."""
         failed = _failed_models(self.tests)
-        rows = [
-            (model, "skipped" if blockers else "failed" if model in failed else "built", blockers)
-            for model, blockers in self.blocked_by.items()
-        ]
-        return small_frame(self.spark, rows, "model string, status string, blocked_by array<string>")
+
+        def status(model: str) -> tuple[str, str, list[str]]:
+            if model not in self.outputs:
+                return model, "skipped", sorted(UPSTREAM[model] & failed)
+            return model, "failed" if model in failed else "built", []
+
+        columns = "model string, status string, blocked_by array<string>"
+        return small_frame(self.spark, map(status, self.models), columns)
 
     def sizes(self, models: Collection[str] = tuple(UPSTREAM)) -> DataFrame:
         """`model` and `n_rows` of those of the models that weren't skipped."""
@@ -89,43 +95,50 @@ def build_warehouse(
     if unknown := set(models) - set(UPSTREAM):
         raise ValueError(f"Unknown models: {sorted(unknown)}")
     chosen = [name for name in UPSTREAM if name in models]
-    test = partial(_test_staging, sources, cutoff)
-    build = partial(_build_models, warehouse, sources, load_time, cutoff)
-    if gate:
+
+    def run_strand(strand: Sequence[str]) -> tuple[list[Row], dict[str, DataFrame]]:
+        names = [name for name in chosen if (UPSTREAM[name] or {name}) <= set(strand)]
+        staging = Staging(sources, cutoff)
+        if STG_INFORMATION in strand:
+            needed = [*columns_under_test(STG_INFORMATION), *information_inputs(_VAULT_MODELS)]
+            staging = staging.sharing_information(needed)
+        test, build = partial(_test_models, staging, strand), partial(_build_models, warehouse, staging, load_time)
+        if not gate:
+            return tuple(run_together(warehouse.spark, [test, partial(build, names)]))
         tests = test()
-        blocked_by = {name: sorted(UPSTREAM[name] & _failed_models(tests)) for name in chosen}
-        outputs = build([name for name in chosen if not blocked_by[name]])
-    else:
-        blocked_by = {name: [] for name in chosen}
-        tests, outputs = run_together(warehouse.spark, [test, partial(build, chosen)])
-    report = BuildReport(warehouse.spark, tests, blocked_by, outputs)
-    if not report.passed:
-        failures = [f"{t.model}.{t.column_name} {t.test} ({t.n_failures})" for t in tests if not t.passed]
-        log.warning("The build failed its tests: %s", ", ".join(failures))
-    return report
+        return tests, build([name for name in names if not UPSTREAM[name] & _failed_models(tests)])
 
+    tests, outputs = [], {}
+    for strand_tests, strand_outputs in run_together(warehouse.spark, [partial(run_strand, s) for s in _STRANDS]):
+        tests += strand_tests
+        outputs |= strand_outputs
+    if facts.FCT_TRIPS in chosen and not (gate and UPSTREAM[facts.FCT_TRIPS] & _failed_models(tests)):
+        outputs[facts.FCT_TRIPS] = facts.expose_trip_fact(warehouse)
+    return BuildReport(warehouse.spark, chosen, tests, outputs)
 
-def _test_staging(sources: Sources, cutoff: date) -> list[Row]:
-    tested = {name: stage(name, sources, cutoff, columns_under_test(name)) for name in STAGING_MODELS}
-    return sorted(run_tests(tested).collect())
+
+def _test_models(staging: Staging, models: Collection[str]) -> list[Row]:
+    tested = {name: staging.shared_rows(name, columns_under_test(name)) for name in models}
+    outcomes = sorted(run_tests(tested, [test for test in STAGING_TESTS if test.model in models]).collect())
+    for model, column, test, n_failures, passed in outcomes:
+        if not passed:
+            log.warning("Test %s of %s.%s has %d failures", test, model, column, n_failures)
+    return outcomes
 
 
 def _build_models(
-    warehouse: Warehouse, sources: Sources, load_time: datetime, cutoff: date, names: Collection[str]
+    warehouse: Warehouse, staging: Staging, load_time: datetime, names: Collection[str]
 ) -> dict[str, DataFrame]:
-    outputs = {name: stage(name, sources, cutoff) for name in STAGING_MODELS if name in names}
-    for name, view in outputs.items():
-        view.createOrReplaceTempView(name)
-
     vault = [model for model in _VAULT_MODELS if model.name in names]
-    load_from_raw(warehouse, vault, sources, load_time, cutoff)
-    outputs.update((model.name, warehouse.read(model.name)) for model in vault)
+    load_vault(warehouse, vault, staging, load_time)
+    outputs = {model.name: warehouse.read(model.name) for model in vault}
 
     rebuilds = {name: partial(rebuild, warehouse) for name, rebuild in _DIMENSIONS.items() if name in names}
     outputs.update(zip(rebuilds, run_together(warehouse.spark, rebuilds.values())))
 
-    if facts.FCT_TRIPS in names:
-        outputs[facts.FCT_TRIPS] = facts.expose_trip_fact(warehouse)
+    for name in STAGING_MODELS.keys() & set(names):
+        outputs[name] = staging.rows(name)
+        outputs[name].createOrReplaceTempView(name)
     return outputs
 
 

@@ -34,6 +34,6 @@ def load_and_refresh_ridership(warehouse: Warehouse, landing: Landing) -> DataFr
         rebuild_ridership(warehouse)
     if not files:
         return refresh_ridership(warehouse, [])
-    batch = TripBatch.from_lines(trips, landing.trip_lines(file.name for file in files))
+    batch = TripBatch.from_scan(trips, landing.scan_lines(file.name for file in files))
     batch.apply()
     return refresh_ridership(warehouse, batch.start_dates())

@@ -8,15 +8,16 @@ from spokehouse.plans.build import build_warehouse
 from spokehouse.sources.datasets import dataset
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.models import newest_snapshots
-from spokehouse.vault.backfill import Schedule
+from spokehouse.vault.loading import DEFAULT_SCHEDULE
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's status and size after a build from all trips and the newest snapshot of each feed."""
-    report = build_warehouse(Warehouse.temporary(spark), newest_snapshots(dataset(spark, folder)), Schedule.catch_up)
+    sources = newest_snapshots(dataset(spark, folder))
+    report = build_warehouse(Warehouse.temporary(spark), sources, DEFAULT_SCHEDULE.catch_up)
     return report.statuses().drop("blocked_by").join(report.sizes(), "model", "left")
 
 
 def dq_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Which models a build from all snapshots publishes, and which failed model blocks each of the others."""
-    return build_warehouse(Warehouse.temporary(spark), dataset(spark, folder), Schedule.catch_up).statuses()
+    return build_warehouse(Warehouse.temporary(spark), dataset(spark, folder), DEFAULT_SCHEDULE.catch_up).statuses()

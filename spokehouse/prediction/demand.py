@@ -1,4 +1,4 @@
-"""Expected departures per station and hour: as a forecast, and as the demand that outages turned away.
+"""Expected departures per station and hour.
 
 The expectation is the network's trips that day, times the station's share of them, times the hour's share of
 the station's day. The first factor is a Poisson regression on weekend and weather. The last leans on the
@@ -13,16 +13,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import HOUR, MINUTE, floor_time, seconds_between, shift_time, utc_date, utc_hour
+from spokehouse.functions.times import HOUR, floor_time, hour_starts, utc_date, utc_hour
 from spokehouse.operators.regression import fit_linear
-from spokehouse.operators.sequences import with_following
-from spokehouse.operators.temporal_joins import as_of_join
-from spokehouse.session import union_all
-from spokehouse.sources.scratch import checkpoint, lookup_table, materialize
+from spokehouse.session import run_together
+from spokehouse.sources.scratch import checkpoint, lookup_table
 from spokehouse.staging.trips import departures
 
 _WEATHER = ("tavg_c", "prcp_mm", "wind_kph")
-_DAY_TERMS = ("is_weekend", "tavg_c", "pow(tavg_c, 2)", "prcp_mm", "sqrt(greatest(prcp_mm, 0))", "wind_kph")
+
+# The hours of a working day are the slots 0 to 23, and those of a weekend day 24 to 47.
+_DAY_SLOTS = (range(24), range(24, 48))
 
 # The network's rhythm counts as much as this many trips of the station's own.
 _PRIOR_TRIPS = 100
@@ -40,13 +40,15 @@ class DemandModel:
         measures = [F.nanvl(name, F.lit(None)).alias(name) for name in _WEATHER]
         weather = lookup_table(weather.select("date_key", *measures))
         hourly = _with_calendar(hourly)
-        days = hourly.groupBy("date_key", "is_weekend").agg(F.sum("actual").alias("n_trips"))
-        return cls(_fit_days(checkpoint(days.join(weather, "date_key", "left"))), weather, _fit_shares(hourly))
+        network_trips, shares = run_together(
+            hourly.sparkSession, [lambda: _fit_network_trips(hourly, weather), lambda: _fit_shares(hourly)]
+        )
+        return cls(network_trips, weather, shares)
 
     def predict(self, hours: DataFrame) -> DataFrame:
         """Add `predicted` to rows with a `station_code` and an `hour_start`; 0 for a station without trips."""
         joined = _with_calendar(hours).join(self.weather, "date_key", "left")
-        joined = joined.join(self.shares, ["station_code", "is_weekend", "hour"], "left").fillna({"share": 0.0})
+        joined = joined.join(self.shares, ["station_code", "slot"], "left").fillna({"share": 0.0})
         return joined.select(*hours.columns, (self.network_trips * F.col("share")).alias("predicted"))
 
 
@@ -60,97 +62,51 @@ def forecast_departures(trips: DataFrame, weather: DataFrame, start: datetime, n
     """Forecast each known station's hours from `start` on, from earlier trips only, beside what happened."""
     hourly = hourly_departures(trips)
     past = hourly.where(F.col("hour_start") < F.lit(start))
-    seconds = [F.lit(int(time.timestamp())) for time in (start, start + timedelta(hours=n_hours - 1))]
-    grid = past.select("station_code").distinct().withColumn("second", F.explode(F.sequence(*seconds, F.lit(HOUR))))
-    grid = grid.select("station_code", F.timestamp_seconds("second").alias("hour_start"))
+    horizon = hour_starts(F.lit(start), F.lit(start + timedelta(hours=n_hours - 1)))
+    grid = past.select("station_code").distinct().withColumn("hour_start", F.explode(horizon))
     observed = grid.join(hourly, grid.columns, "left").fillna({"actual": 0})
     return DemandModel.fit(past, weather).predict(observed)
 
 
-def lost_demand(trips: DataFrame, reports: DataFrame, weather: DataFrame, max_age_minutes: int = 30) -> DataFrame:
-    """Per station, the trips it lost while it was seen to be empty or closed.
-
-    A report holds until the next, but for `max_age_minutes` at most: nothing is assumed about gaps in polling.
-    Outages depress the very counts that the model learns from, so each station's expectation is rescaled to its
-    departures while it was open. `expected_trips` is that demand over its outages, `served_trips` those who got
-    a bike nonetheless, and `lost_trips` the rest. `lost_share` relates them to the demand of all observed time.
-    """
-    states = reports.groupBy("station_code", "ts").agg(
-        F.expr(
-            """CASE WHEN NOT bool_and(is_renting) OR NOT bool_and(is_installed) THEN 'closed'
-                    WHEN min(num_bikes_available) = 0 THEN 'empty'
-                    WHEN min(num_bikes_available) > 0 THEN 'open' END AS condition"""
-        )
-    )
-    states = materialize(states.dropna())
-    max_age = max_age_minutes * MINUTE
-    spans = with_following(states, ["station_code"], ["ts"], ["ts"])
-    spans = spans.withColumn("until", F.least("following.ts", shift_time("ts", max_age)))
-    exposure = DemandModel.fit(hourly_departures(trips), weather).predict(_split_by_hour(spans))
-    exposure = exposure.selectExpr("station_code", "condition", "hours", "hours * predicted AS expected")
-
-    starts = departures(trips).select("station_code", "started_at")
-    starts = as_of_join(starts, states, "station_code", "started_at", "ts")
-    starts = starts.where(seconds_between("state.ts", "started_at") < max_age)
-
-    def total(column: str, *conditions: str) -> str:
-        return f"coalesce(sum({column}) FILTER (WHERE condition IN ({', '.join(map(repr, conditions))})), 0)"
-
-    # Ten trips on either side keep the scale near 1 for a station that was rarely seen open.
-    scale = f"({total('served', 'open')} + 10) / ({total('expected', 'open')} + 10)"
-    stations = union_all([exposure, starts.selectExpr("station_code", "state.condition", "1 AS served")])
-    stations = stations.groupBy("station_code").agg(
-        F.expr("sum(hours) AS observed_hours"),
-        F.expr(f"{total('hours', 'empty')} AS empty_hours"),
-        F.expr(f"{total('hours', 'closed')} AS closed_hours"),
-        F.expr(f"{scale} * {total('expected', 'empty', 'closed')} AS expected_trips"),
-        F.expr(f"{total('served', 'empty', 'closed')} AS served_trips"),
-        F.expr(f"{scale} * sum(expected) AS demand"),
-    )
-    stations = stations.selectExpr("*", "greatest(expected_trips - served_trips, 0) AS lost_trips")
-    return stations.selectExpr("*", "coalesce(try_divide(lost_trips, demand), 0) AS lost_share").drop("demand")
-
-
 def _with_calendar(hours: DataFrame) -> DataFrame:
     day = utc_date("hour_start")
-    return hours.withColumns({"date_key": day, "is_weekend": F.weekday(day) >= 5, "hour": utc_hour("hour_start")})
+    is_weekend = F.weekday(day) >= 5
+    slot = 24 * is_weekend.cast("int") + utc_hour("hour_start")
+    return hours.withColumns({"date_key": day, "is_weekend": is_weekend, "slot": slot})
 
 
-def _fit_days(days: DataFrame) -> Column:
+def _fit_network_trips(hourly: DataFrame, weather: DataFrame) -> Column:
     """The network's expected trips on a day.
 
     A missing measure counts as the training mean, and one beyond the training range as the end of that range.
     """
-    summary = days.selectExpr(*(f"array(min({name}), round(avg({name}), 6), max({name}))" for name in _WEATHER)).first()
-    terms = list(_DAY_TERMS)
-    for name, values in zip(_WEATHER, summary):
-        low, mean, high = (f"{value or 0.0:.17e}" for value in values)
-        terms = [term.replace(name, f"least(greatest(coalesce({name}, {mean}), {low}), {high})") for term in terms]
+    days = hourly.groupBy("date_key", "is_weekend").agg(F.sum("actual").alias("n_trips"))
+    days = checkpoint(days.join(weather, "date_key", "left"))
+    ranges = days.selectExpr(*(f"array(min({name}), round(avg({name}), 6), max({name}))" for name in _WEATHER)).first()
+
+    def within_range(name: str, summary: list[float | None]) -> str:
+        low, mean, high = (f"{value or 0.0:.17e}" for value in summary)
+        return f"least(greatest(coalesce({name}, {mean}), {low}), {high})"
+
+    warmth, rain, wind = map(within_range, _WEATHER, ranges)
+    terms = ["is_weekend", warmth, f"pow({warmth}, 2)", rain, f"sqrt(greatest({rain}, 0))", wind]
     return fit_linear(days, "n_trips", ["is_weekend", *_WEATHER], terms, "poisson", default=0.0)
 
 
 def _fit_shares(hourly: DataFrame) -> DataFrame:
-    """The `share` of a day's trips for each station, kind of day and hour."""
-    slot = ["is_weekend", "hour"]
-    counts = hourly.groupBy("station_code", *slot).agg(F.sum("actual").alias("n"))
+    """The `share` of a day's trips for each station and slot."""
+    counts = hourly.groupBy("station_code", "slot").agg(F.sum("actual").alias("n_trips"))
     slots = hourly.select("station_code").distinct().selectExpr("*", "explode(sequence(0, 47)) AS slot")
-    slots = slots.selectExpr("station_code", "slot >= 24 AS is_weekend", "slot % 24 AS hour")
-    counts = checkpoint(slots.join(counts, slots.columns, "left").fillna({"n": 0}))
-
-    network = {(weekend, hour): n for weekend, hour, n in counts.groupBy(*slot).sum("n").collect()}
-    days = [[network.get((weekend, hour), 0) + 1 for hour in range(24)] for weekend in (False, True)]
-    rhythm = F.lit([n / sum(day) for day in days for n in day])[F.expr("24 * int(is_weekend) + hour")]
-    station = Window.partitionBy("station_code")
-    in_day = F.sum("n").over(station.orderBy("is_weekend").rangeBetween(Window.currentRow, Window.currentRow))
-    station_share = F.sum("n").over(station) / max(sum(network.values()), 1)
-    hour_share = (F.col("n") + _PRIOR_TRIPS * rhythm) / (in_day + _PRIOR_TRIPS)
-    return lookup_table(counts.select("station_code", *slot, (station_share * hour_share).alias("share")))
-
-
-def _split_by_hour(spans: DataFrame) -> DataFrame:
-    """One row for each clock hour that a span `ts` to `until` touches, with the `hours` spent in it."""
-    bounds = [F.unix_seconds(floor_time(time, HOUR)) for time in ("ts", "until")]
-    pieces = spans.withColumn("second", F.explode(F.sequence(*bounds, F.lit(HOUR))))
-    pieces = pieces.withColumn("hour_start", F.timestamp_seconds("second"))
-    overlap = seconds_between(F.greatest("ts", "hour_start"), F.least("until", shift_time("hour_start", HOUR)))
-    return pieces.select("station_code", "condition", "hour_start", (overlap / HOUR).alias("hours"))
+    counts = slots.join(counts, slots.columns, "left").fillna({"n_trips": 0})
+
+    network = dict(hourly.groupBy("slot").sum("actual").collect())
+    smoothed_days = [[network.get(slot, 0) + 1 for slot in day] for day in _DAY_SLOTS]
+    network_rhythm = F.get(F.lit([n_trips / sum(day) for day in smoothed_days for n_trips in day]), "slot")
+
+    of_station = Window.partitionBy("station_code")
+    of_same_kind_of_day = Window.partitionBy("station_code", F.col("slot") >= 24)
+    station_share = F.sum("n_trips").over(of_station) / max(sum(network.values()), 1)
+    hour_share = (F.col("n_trips") + _PRIOR_TRIPS * network_rhythm) / (
+        F.sum("n_trips").over(of_same_kind_of_day) + _PRIOR_TRIPS
+    )
+    return lookup_table(counts.select("station_code", "slot", (station_share * hour_share).alias("share")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.times import utc
 from spokehouse.ingest.weather import city_weather
-from spokehouse.prediction import demand, rides, stockouts
+from spokehouse.prediction import demand, outages, rides, stockouts
 from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, dataset, read_source
 from spokehouse.staging.feeds import coded_status, readings_by_feed_id
 
@@ -28,7 +28,7 @@ def lost_demand_estimate(spark: SparkSession, folder: str) -> DataFrame:
     weather = city_weather(source("weather_stations"), source("weather_daily"))
     columns = ("num_bikes_available", "is_installed", "is_renting")
     reports = coded_status(source(STATUS.table), source(INFORMATION.table), *columns)
-    return demand.lost_demand(source(TRIPS), reports, weather)
+    return outages.lost_demand(source(TRIPS), reports, weather)
 
 
 def trip_duration_model(spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Declarative not-null, unique and relationship tests, with one scan per model however many it has."""
+"""Declarative not-null, unique and relationship tests, with one scan per model however many it has.
+
+A model may come condensed, each row standing for `n_copies` equal ones.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.session import small_frame, union_all
+from spokehouse.staging.feeds import N_COPIES
 from spokehouse.staging.models import STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS
 
 
@@ -78,10 +82,12 @@ def _value_counts(model: str, rows: DataFrame, tests: Sequence[ColumnTest]) -> D
     """Rows per column and value. Of a column that is only tested for nulls, no other value is counted."""
     compared = columns_under_test(model, [test for test in tests if test.test != "not_null"])
     columns = columns_under_test(model, tests)
-    texts = rows.select(*(F.col(column).cast("string") for column in columns))
-    values = texts.unpivot([], columns, "column_name", "value")
+    copies = F.col(N_COPIES) if N_COPIES in rows.columns else F.lit(1)
+    texts = rows.select(copies.alias(N_COPIES), *(F.col(column).cast("string") for column in columns))
+    values = texts.unpivot(N_COPIES, columns, "column_name", "value")
     needed = values.where(F.col("value").isNull() | F.col("column_name").isin(compared))
-    return needed.groupBy("column_name", "value").agg(F.count("*").alias("n_rows")).withColumn("model", F.lit(model))
+    counts = needed.groupBy("column_name", "value").agg(F.sum(N_COPIES).alias("n_rows"))
+    return counts.withColumn("model", F.lit(model))
 
 
 def _failure_condition(test: ColumnTest) -> str:

@@ -10,8 +10,8 @@ from spokehouse.functions.times import utc
 from spokehouse.marts.dimensions import STATION_INPUTS, rebuild_station_dimension
 from spokehouse.quality import column_tests, keys, sources, vault
 from spokehouse.sources.datasets import INFORMATION, TRIPS, dataset, read_source
-from spokehouse.staging.models import STAGING_MODELS, stage
-from spokehouse.vault.backfill import temporary_vault
+from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, Staging
+from spokehouse.vault.loading import temporary_vault
 from spokehouse.vault.models import CORE_MODELS
 
 
@@ -69,5 +69,6 @@ def dq_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tested_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    source = dataset(spark, folder)
-    return {name: stage(name, source, needed=column_tests.columns_under_test(name)) for name in STAGING_MODELS}
+    columns = {model: column_tests.columns_under_test(model) for model in STAGING_MODELS}
+    staging = Staging(dataset(spark, folder)).sharing_information(columns[STG_INFORMATION])
+    return {model: staging.shared_rows(model, columns[model]) for model in STAGING_MODELS}

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import is_place
 from spokehouse.functions.keys import key_code
-from spokehouse.functions.times import HOUR, seconds_between, utc_month
+from spokehouse.functions.times import seconds_between, utc_month
 from spokehouse.operators.proximity import join_within
-from spokehouse.operators.sequences import with_following
+from spokehouse.operators.sequences import EVENT_SLICE, with_following
 from spokehouse.session import small_frame, union_all
 from spokehouse.sources.datasets import FEEDS, TRIPS, Sources
 from spokehouse.sources.scratch import checkpoint
@@ -27,7 +27,7 @@ def freshness(sources: Sources, checked_at: datetime, max_age: timedelta = timed
         sources(name).select(F.lit(name).alias("source"), F.col(column).alias("time"))
         for name, column in _TIME_COLUMNS.items()
     )
-    steps = with_following(times.dropna().distinct(), ["source"], ["time"], ["time"], slice_seconds=HOUR)
+    steps = with_following(times.dropna().distinct(), ["source"], ["time"], ["time"], EVENT_SLICE)
     gap = seconds_between("time", "following.time")
     longest_first = F.when(gap.isNotNull(), F.struct((-gap).alias("minus_seconds"), "time"))
     found = steps.groupBy("source").agg(F.max("time").alias("newest"), F.min(longest_first).alias("gap"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -59,10 +59,20 @@ def dataset(spark: SparkSession, folder: str) -> Sources:
     return cache(partial(read_source, spark, folder))
 
 
+def overriding(sources: Sources, replacements: Mapping[str, DataFrame]) -> Sources:
+    """The same sources, except for those replaced by name."""
+    return lambda name: replacements[name] if name in replacements else sources(name)
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source of a dataset folder."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return use_all_cores(rows) if SCHEMAS[name] == DOCUMENT_SCHEMA else rows
+    """One source of a dataset folder, ready to be parsed."""
+    rows = scan_source(spark, folder, name)
+    return use_all_cores(rows) if name in (INFORMATION.table, STATUS.table) else rows
+
+
+def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One source of a dataset folder as it lies there, for jobs that only copy it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

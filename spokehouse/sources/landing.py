@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,15 +22,16 @@ from spokehouse.session import small_frame
 from spokehouse.sources import files
 from spokehouse.sources.datasets import FEEDS
 from spokehouse.sources.files import FileInfo
-from spokehouse.sources.scratch import lookup_table, materialize
 
 TRIPS_FOLDER = "trips"
 FEEDS_FOLDER = "feeds"
 
+# A stream works off a backlog in batches of about two splits per core.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 _SNAPSHOT_FOLDERS = "[0-9]" * 8 + "T" + "[0-9]" * 6 + "Z"
 _FEED_FILES = "{" + ",".join(feed.name for feed in FEEDS) + "}.json"
 _FEED_FILE_SCHEMA = "snapshot_dir string, feed string, doc string"
-_STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def is_trip_file(file_path: ColumnOrName, trips_folder: str = TRIPS_FOLDER) -> Column:
@@ -46,6 +47,7 @@ class Landing:
     root: str
     trips_folder: str = TRIPS_FOLDER
     feeds_folder: str = FEEDS_FOLDER
+    batch_bytes_per_core: int | None = BATCH_BYTES_PER_CORE
 
     def trip_files(self) -> list[FileInfo]:
         """The accepted trip files in path order, named relative to the root."""
@@ -55,15 +57,16 @@ class Landing:
             for found in files.list_files(self.spark, f"{self.root}/{prefix}", "[!._]*.csv")
         )
 
-    def trip_lines(self, file_paths: Iterable[str]) -> DataFrame:
-        """`file_path`, `line_no` and `line_text` of the given files. Large files are read in parallel."""
+    def scan_lines(self, file_paths: Iterable[str]) -> DataFrame:
+        """`file_path`, `split_start` and `line_text` of the given files. Large files are read in parallel."""
         paths = [files.literal_glob(f"{self.root}/{path}") for path in file_paths]
-        return number_lines(self._locate_lines(self.spark.read.text(paths)))
+        return self._locate_lines(self.spark.read.text(paths))
 
     def trip_line_stream(self) -> DataFrame:
-        """The lines of trip files as they land; pass each micro-batch through `number_lines`."""
+        """The rows of `scan_lines` for the accepted trip files, as they land."""
         files.make_folder(self.spark, self.root)
-        text = file_stream_reader(self.spark).text(self.root, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        reader = file_stream_reader(self.spark, self.batch_bytes_per_core)
+        text = reader.text(self.root, recursiveFileLookup=True, pathGlobFilter="*.csv")
         return self._locate_lines(text).where(is_trip_file("file_path", self.trips_folder))
 
     def newest_snapshot(self) -> str | None:
@@ -79,7 +82,7 @@ class Landing:
     def feed_file_stream(self) -> DataFrame:
         """The rows of `feed_files`, as the files land."""
         files.make_folder(self.spark, self._feeds)
-        return _read_feed_files(file_stream_reader(self.spark), self._feeds)
+        return _read_feed_files(file_stream_reader(self.spark, self.batch_bytes_per_core), self._feeds)
 
     @property
     def _feeds(self) -> str:
@@ -95,33 +98,21 @@ class Landing:
         )
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1 without bringing a file into one task or shuffling it.
-
-    A task reads its split in order, so a line's number is its place in the split plus the lengths of the
-    file's earlier splits. The places are written down first, because a second scan may be split otherwise.
-    """
-    split = ["file_path", "split_start"]
-    placed = materialize(scan.withColumn("place", F.monotonically_increasing_id()))
-    sizes = placed.groupBy(*split).agg(F.max("place").alias("last_place"), F.count("*").alias("n_lines"))
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = lookup_table(sizes.select(*split, (last_line_no - F.col("last_place")).alias("shift")))
-    return placed.join(shifts, split).selectExpr("file_path", "place + shift AS line_no", "line_text")
-
-
 def listed_feed_files(feed_files: DataFrame) -> DataFrame:
     """`snapshot_dir` and `feed` of every file behind `Landing.feed_files`, the empty ones included."""
     paths = small_frame(feed_files.sparkSession, [(path,) for path in feed_files.inputFiles()], "path string")
     return paths.select(*_feed_file_names("path"))
 
 
-def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that works off a backlog in batches of about two splits per core, and skips no file.
+def file_stream_reader(spark: SparkSession, batch_bytes_per_core: int | None) -> DataStreamReader:
+    """A reader that skips no file. Without a batch size, each batch takes all files that are waiting.
 
     By default a file stream ignores files dated a week before its newest, as copied files may well be.
     """
-    max_bytes = spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
-    return spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if batch_bytes_per_core is None:
+        return reader
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * batch_bytes_per_core)
 
 
 def decode_uri(uri_part: Column) -> Column:

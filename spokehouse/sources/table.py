@@ -1,11 +1,12 @@
 """Parquet tables whose writes take effect whole or not at all.
 
-Spark writes each batch of rows to a fresh folder; a small version file then names the folders that make up
-the table. A job that stops before that file appears has changed nothing, and a DataFrame keeps showing the
-version it was read from. No file is ever rewritten or removed. A table has one writer at a time.
+A plain Parquet append or partition overwrite that stops midway leaves half a batch behind. So Spark writes each
+batch to a fresh folder, and a small version file then names the folders that make up the table. A job that
+stops before that file appears has changed nothing, and a DataFrame keeps showing the version it was read from.
+No file is ever rewritten or removed. A table has one writer at a time.
 
     <table>/versions/0000000007.json
-    <table>/data/batch=<name>/[<partition column>=<date>/]part-*.parquet
+    <table>/data/batch=<name>/[<partition column>=<value>/]part-*.parquet
 """
 
 from __future__ import annotations
@@ -16,23 +17,31 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokehouse.functions import ColumnOrName
 from spokehouse.session import small_frame
 from spokehouse.sources import files
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+Partition = date | str | None
 
-Progress = tuple[str, int]
-"""A writer's name and the number of its step. Recorded with a write, it makes a repeated step a no-op."""
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Progress(NamedTuple):
+    """Recorded together with a write, this makes a repeat of the writer's step a no-op."""
+
+    writer: str
+    step: int
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged: by a date column, or hashed into buckets. Fixed at creation."""
+    """How a table's rows are arranged: by a partition column, or hashed into buckets. Fixed at creation."""
 
     partition_by: str | None = None
     bucket_by: str | None = None
@@ -48,6 +57,10 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in self.folders if _last_value(folder) in wanted]
+
 
 class Table:
     """One stored table. It comes into being with `create` or with its first write."""
@@ -59,11 +72,10 @@ class Table:
 
     @property
     def layout(self) -> Layout:
-        version = self._current()
-        return version.layout if version else self._new_layout
+        return self._current().layout
 
     def exists(self) -> bool:
-        return self._newest_file() is not None
+        return self._current().number > 0
 
     def create(self, columns: str) -> Table:
         """Create the table empty if it is missing; an existing one stays as it is."""
@@ -73,19 +85,15 @@ class Table:
 
     def last_step(self, writer: str) -> int:
         """The last step that a writer recorded here, or -1."""
-        version = self._current()
-        return version.steps.get(writer, -1) if version else -1
+        return self._current().steps.get(writer, -1)
 
-    def read(self, partitions: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they stand now; with `partitions`, no other partition is even listed."""
         version = self._current()
-        if version is None:
+        if version.number == 0:
             raise FileNotFoundError(f"There is no table at {self.path}")
         schema = StructType.fromDDL(version.columns)
-        folders = version.folders
-        if partitions is not None:
-            wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
-            folders = [folder for folder in folders if _last_value(folder) in wanted]
+        folders = version.folders if partitions is None else version.folders_of(partitions)
         if not folders:
             return small_frame(self.spark, [], schema)
         if version.layout.bucket_by:
@@ -96,37 +104,42 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows. Columns that the table lacks are left out, and those the rows lack are null."""
-        self._write(rows, progress, keep="all")
+        self._add(rows, self._current(), progress)
 
-    def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace the partitions in which `rows` fall and leave the others' files alone."""
-        self._write(rows, progress, keep="other partitions")
+    def replace_partitions(
+        self, partitions: Iterable[Partition], rows: DataFrame, progress: Progress | None = None
+    ) -> None:
+        """Drop the rows of the partitions and add `rows` in one step. The other partitions' files stay."""
+        version = self._current()
+        version.folders = sorted(set(version.folders) - set(version.folders_of(partitions)))
+        self._add(rows, version, progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows, and the columns too. `rows` may be computed from the table itself."""
-        self._write(rows, progress, keep="none")
+        version = self._current()
+        version.columns, version.folders = "", []
+        self._add(rows, version, progress)
+
+    def compact(self) -> None:
+        """Rewrite the many small batches that frequent appends leave as one."""
+        self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never published, for the storage's retention rule to remove."""
         version, data = self._current(), f"{self.path}/data"
         present = files.list_names(self.spark, data, "batch=*")
-        if version and version.layout.partition_by:
+        if version.layout.partition_by:
             present = [folder for batch in present for folder in self._partition_folders(batch)]
-        return [f"{data}/{folder}" for folder in sorted(set(present) - set(version.folders if version else ()))]
+        return [f"{data}/{folder}" for folder in sorted(set(present) - set(version.folders))]
 
-    def _write(self, rows: DataFrame, progress: Progress | None, keep: str) -> None:
-        columns = rows.schema.toNullable().toDDL()
-        version = self._current() or _Version(0, columns, self._new_layout)
+    def _add(self, rows: DataFrame, version: _Version, progress: Progress | None) -> None:
+        """Publish the version's folders, with the rows in a new one, unless the step has been done."""
         if progress:
-            writer, step = progress
-            if version.steps.get(writer, -1) >= step:
+            if version.steps.get(progress.writer, -1) >= progress.step:
                 return
-            version.steps[writer] = step
-        if keep == "none":
-            version.columns, version.folders = columns, []
-        written = self._write_batch(rows.to(StructType.fromDDL(version.columns)), version)
-        replaced = set(map(_last_value, written)) if keep == "other partitions" else set()
-        version.folders = [old for old in version.folders if _last_value(old) not in replaced] + written
+            version.steps[progress.writer] = progress.step
+        version.columns = version.columns or rows.schema.toNullable().toDDL()
+        version.folders += self._write_batch(rows.to(StructType.fromDDL(version.columns)), version)
         self._publish(version)
 
     def _write_batch(self, rows: DataFrame, version: _Version) -> list[str]:
@@ -138,7 +151,7 @@ class Table:
             rows.sparkSession.sql(insert + " SELECT * FROM {rows}", rows=in_buckets)
             return [batch] if files.exists(self.spark, f"{self.path}/data/{batch}") else []
         if layout.partition_by:
-            # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             writer = rows.hint("rebalance", layout.partition_by).write.partitionBy(layout.partition_by)
             writer.options(**layout.write_options).parquet(f"{self.path}/data/{batch}")
             return self._partition_folders(batch)
@@ -167,13 +180,11 @@ class Table:
             )
         return name
 
-    def _newest_file(self) -> str | None:
-        return files.greatest_name(self.spark, f"{self.path}/versions", "[0-9]*.json")
-
-    def _current(self) -> _Version | None:
-        newest = self._newest_file()
+    def _current(self) -> _Version:
+        """The newest version, or for a missing table an empty one numbered 0."""
+        newest = files.greatest_name(self.spark, f"{self.path}/versions", "[0-9]*.json")
         if newest is None:
-            return None
+            return _Version(0, "", self._new_layout)
         fields = json.loads(files.read_text(self.spark, f"{self.path}/versions/{newest}"))
         return _Version(**{**fields, "layout": Layout(**fields["layout"])})
 
@@ -183,5 +194,10 @@ class Table:
         files.write_new_text(self.spark, path, json.dumps(asdict(version)))
 
 
+def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[date]:
+    """The dates that occur in the rows, such as the partitions that a batch touches."""
+    return sorted(row[0] for row in rows.select(day).dropna().distinct().collect())
+
+
 def _last_value(folder: str) -> str:
     return folder.rsplit("=", 1)[1]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,31 +12,28 @@ from spokehouse.session import small_frame, union_all
 from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.table import Layout, Table
 
+_SPLITS_PER_BUCKET = 8
+_MAX_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Tables by name under `root`.
 
-    `n_buckets` applies to bucketed tables when they are created. Aim at a few gigabytes of trips per
-    bucket; the default is one bucket per core of the cluster.
+    `n_buckets` applies to bucketed tables when they are created. By default it follows the size of their first
+    load; set it if that load is small beside what is to come, aiming at a few gigabytes of trips per bucket.
     """
 
     spark: SparkSession
     root: str
     n_buckets: int | None = None
 
-    def __post_init__(self) -> None:
-        if self.n_buckets is None:
-            object.__setattr__(self, "n_buckets", self.spark.sparkContext.defaultParallelism)
-
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in shared scratch space, which lasts as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
-        if layout and layout.bucket_by:
-            layout = replace(layout, n_buckets=self.n_buckets)
         return Table(self.spark, f"{self.root}/tables/{name}", layout)
 
     def read(self, name: str) -> DataFrame:
@@ -48,6 +45,13 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def buckets_for(self, first_load: DataFrame) -> int:
+        """How many buckets a new table gets: about one per gigabyte of its first load, and at least one per core."""
+        if self.n_buckets:
+            return self.n_buckets
+        n_splits = 0 if first_load.isStreaming else first_load.rdd.getNumPartitions()
+        return min(max(n_splits // _SPLITS_PER_BUCKET, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+
     def checkpoint_folder(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import key_code
 from spokehouse.functions.parsing import blank_to_null, epoch_to_time, to_count, to_double, to_flag
-from spokehouse.operators.merge import greatest_per_key
+from spokehouse.operators.merge import latest_per_key
 from spokehouse.sources.datasets import INFORMATION, REGIONS, STATUS, Feed
 from spokehouse.sources.scratch import lookup_table
 
@@ -61,6 +61,7 @@ _STATUS_COLUMNS = {
 _REGION_COLUMNS = {"region_id": _Field(), "region_name": _Field(json_name="name")}
 
 STATUS_ATTRIBUTES = tuple(_STATUS_COLUMNS)
+N_COPIES = "n_copies"
 
 
 def elements(documents: DataFrame, feed: Feed, *fields: str) -> DataFrame:
@@ -103,25 +104,32 @@ def status_reports(documents: DataFrame, *columns: str) -> DataFrame:
     return _typed(documents, STATUS, _STATUS_COLUMNS, columns, required="station_id")
 
 
-def station_status(documents: DataFrame, information: DataFrame, *columns: str) -> DataFrame:
-    """Status reports under the short name that trips use; those of unknown stations are dropped.
-
-    `information` holds staged information rows. Only a station's latest name counts, so more snapshots of
-    it never multiply the reports.
-    """
+def short_names(information: DataFrame) -> DataFrame:
+    """A lookup from the feeds' `station_id` to the latest `short_name` that staged information rows give it."""
     named = information.where("station_id IS NOT NULL AND short_name IS NOT NULL")
-    names = lookup_table(greatest_per_key(named, ["station_id"], ["ts", "short_name"]).drop("ts"))
+    return lookup_table(latest_per_key(named, "station_id", ["short_name"]).drop("ts"))
+
+
+def station_status(documents: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    """Status reports under their `short_names`, which trips use; those of unknown stations are dropped."""
     read = [name for name in STATUS_ATTRIBUTES if not columns or name in ("station_id", *columns)]
     return status_reports(documents, *read).join(names, "station_id").select("ts", "short_name", *read)
 
 
 def coded_status(status_documents: DataFrame, information_documents: DataFrame, *columns: str) -> DataFrame:
     """Status reports by `station_code`, ready to be set beside trips."""
-    information = station_information(information_documents, "station_id", "short_name")
-    reports = station_status(status_documents, information, *columns)
+    names = short_names(station_information(information_documents, "station_id", "short_name"))
+    reports = station_status(status_documents, names, *columns)
     return reports.select(key_code("short_name").alias("station_code"), "ts", *columns)
 
 
+def condense(staged: DataFrame) -> DataFrame:
+    """Each distinct row of a feed once: at its earliest `ts`, with its `last_ts` and its number of copies."""
+    return staged.groupBy(*staged.drop("ts").columns).agg(
+        F.min("ts").alias("ts"), F.max("ts").alias("last_ts"), F.count("*").alias(N_COPIES)
+    )
+
+
 def bike_readings(reports: DataFrame, station: str) -> DataFrame:
     """One readable count of `bikes` per station and `ts`; of repeated ones the lowest."""
     lowest = reports.groupBy(station, "ts").agg(F.min("num_bikes_available").alias("bikes"))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.session import run_together
-from spokehouse.sources.datasets import FEEDS, INFORMATION, REGIONS, STATUS, TRIPS, Sources
-from spokehouse.sources.scratch import checkpoint
+from spokehouse.sources.datasets import FEEDS, INFORMATION, REGIONS, STATUS, TRIPS, Sources, overriding
+from spokehouse.sources.scratch import checkpoint, materialize
 from spokehouse.staging import feeds
 from spokehouse.staging.trips import CUTOFF, stage_trips
 
@@ -19,21 +20,53 @@ STG_TRIPS = "stg_trips"
 STG_INFORMATION = "stg_station_information"
 STG_STATUS = "stg_station_status"
 STG_REGIONS = "stg_system_regions"
-STAGING_MODELS = (STG_TRIPS, STG_INFORMATION, STG_STATUS, STG_REGIONS)
 
+# Each staging model, with the raw source whose rows it stages.
+STAGING_MODELS = {
+    STG_TRIPS: TRIPS,
+    STG_INFORMATION: INFORMATION.table,
+    STG_STATUS: STATUS.table,
+    STG_REGIONS: REGIONS.table,
+}
 
-def stage(model: str, sources: Sources, cutoff: date = CUTOFF, needed: Sequence[str] = ()) -> DataFrame:
-    """A staging model's rows. Naming the `needed` columns lets it leave others out to save parsing."""
-    if model == STG_TRIPS:
-        return stage_trips(sources(TRIPS), cutoff)
-    if model == STG_INFORMATION:
-        return feeds.station_information(sources(INFORMATION.table), *needed)
-    if model == STG_STATUS:
-        information = stage(STG_INFORMATION, sources, needed=("station_id", "short_name"))
-        return feeds.station_status(sources(STATUS.table), information, *needed)
-    if model == STG_REGIONS:
-        return feeds.system_regions(sources(REGIONS.table))
-    raise ValueError(f"Unknown staging model: {model}")
+_NAME_COLUMNS = ("station_id", "short_name")
+
+
+@dataclass(frozen=True)
+class Staging:
+    """The staging models over one set of raw sources."""
+
+    sources: Sources
+    cutoff: date = CUTOFF
+    condensed_information: DataFrame | None = None
+
+    def rows(self, model: str, columns: Iterable[str] = ()) -> DataFrame:
+        """A model's rows. Naming the needed `columns` lets it leave others out, to save parsing."""
+        raw = self.sources(STAGING_MODELS[model])
+        if model == STG_TRIPS:
+            return stage_trips(raw, self.cutoff)
+        if model == STG_INFORMATION:
+            return feeds.station_information(raw, *columns)
+        if model == STG_STATUS:
+            return feeds.station_status(raw, self._short_names, *columns)
+        return feeds.system_regions(raw)
+
+    def sharing_information(self, columns: Iterable[str]) -> Staging:
+        """Parse these columns of the information feed now, once for all the tests and loads that read it."""
+        information = self.rows(STG_INFORMATION, (*_NAME_COLUMNS, *columns))
+        return replace(self, condensed_information=materialize(feeds.condense(information)))
+
+    def shared_rows(self, model: str, columns: Iterable[str] = ()) -> DataFrame:
+        """Like `rows`, for readers that can do with the condensed information feed if it has been shared."""
+        if model == STG_INFORMATION and self.condensed_information is not None:
+            return self.condensed_information
+        return self.rows(model, columns)
+
+    @cached_property
+    def _short_names(self) -> DataFrame:
+        if self.condensed_information is None:
+            return feeds.short_names(self.rows(STG_INFORMATION, _NAME_COLUMNS))
+        return feeds.short_names(self.condensed_information.withColumn("ts", F.col("last_ts")))
 
 
 def newest_snapshots(sources: Sources) -> Sources:
@@ -48,6 +81,6 @@ def newest_snapshots(sources: Sources) -> Sources:
         at_latest = documents.where(F.col("ts") == F.timestamp_micros(F.lit(latest).cast("long")))
         return checkpoint(at_latest.orderBy(F.desc("doc")).limit(1))
 
-    trips = sources(TRIPS)
-    picked = run_together(trips.sparkSession, [partial(newest, sources(feed.table)) for feed in FEEDS])
-    return {TRIPS: trips, **{feed.table: rows for feed, rows in zip(FEEDS, picked)}}.__getitem__
+    names = [feed.table for feed in FEEDS]
+    picked = run_together(sources(TRIPS).sparkSession, [partial(newest, sources(name)) for name in names])
+    return overriding(sources, dict(zip(names, picked)))

@@ -4,31 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.sources.datasets import INFORMATION, REGIONS, STATUS, TRIPS, dataset, read_source
-from spokehouse.staging import feed_profiles, feeds
-from spokehouse.staging.trips import stage_trips
+from spokehouse.sources.datasets import INFORMATION, dataset, read_source
+from spokehouse.staging import feed_profiles
+from spokehouse.staging.models import STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS, Staging
 
 
 def stg_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Typed trips started before the cut-off."""
-    return stage_trips(read_source(spark, folder, TRIPS))
+    return Staging(dataset(spark, folder)).rows(STG_TRIPS)
 
 
 def stg_station_information(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per station and information snapshot."""
-    return feeds.station_information(read_source(spark, folder, INFORMATION.table))
+    return Staging(dataset(spark, folder)).rows(STG_INFORMATION)
 
 
 def stg_station_status(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per station and status snapshot, with the short name that trips use."""
-    source = dataset(spark, folder)
-    information = feeds.station_information(source(INFORMATION.table), "station_id", "short_name")
-    return feeds.station_status(source(STATUS.table), information)
+    return Staging(dataset(spark, folder)).rows(STG_STATUS)
 
 
 def stg_system_regions(spark: SparkSession, folder: str) -> DataFrame:
     """One row per region and snapshot."""
-    return feeds.system_regions(read_source(spark, folder, REGIONS.table))
+    return Staging(dataset(spark, folder)).rows(STG_REGIONS)
 
 
 def station_rental_methods(spark: SparkSession, folder: str) -> DataFrame:

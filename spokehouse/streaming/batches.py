@@ -9,16 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.sources import files
 from spokehouse.sources.datasets import SCHEMAS
-from spokehouse.sources.landing import file_stream_reader
+from spokehouse.sources.landing import BATCH_BYTES_PER_CORE, file_stream_reader
 from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.table import Progress
 from spokehouse.sources.warehouse import Warehouse
 
 
-def source_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def source_stream(
+    spark: SparkSession, folder: str, name: str, batch_bytes_per_core: int | None = BATCH_BYTES_PER_CORE
+) -> DataFrame:
     """The rows of a raw source, as Parquet files with them appear anywhere below a folder."""
     files.make_folder(spark, folder)
-    return file_stream_reader(spark).schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
+    reader = file_stream_reader(spark, batch_bytes_per_core).schema(SCHEMAS[name])
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def start_job(
@@ -33,7 +36,7 @@ def start_job(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            apply(batch, (job, batch_id))
+            apply(batch, Progress(job, batch_id))
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", warehouse.checkpoint_folder(job))
     return (writer.trigger(availableNow=True) if once else writer).start()

@@ -13,13 +13,13 @@ from spokehouse.ingest.feeds import append_documents, document_table, quarantine
 from spokehouse.ingest.trips import TripBatch, trips_table
 from spokehouse.session import run_together
 from spokehouse.sources.datasets import FEEDS, use_all_cores
-from spokehouse.sources.landing import Landing, number_lines
+from spokehouse.sources.landing import Landing
 from spokehouse.sources.table import Progress
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_information
-from spokehouse.staging.models import STG_TRIPS
 from spokehouse.streaming.batches import start_job
-from spokehouse.vault.models import SAT_STATION, TRIP_MODELS, load_models, stamped
+from spokehouse.vault.loading import stamped
+from spokehouse.vault.models import SAT_STATION, TRIP_MODELS
 
 
 def stream_trip_files(warehouse: Warehouse, landing: Landing, once: bool = False) -> StreamingQuery:
@@ -27,7 +27,7 @@ def stream_trip_files(warehouse: Warehouse, landing: Landing, once: bool = False
     table = trips_table(warehouse)
 
     def upsert(lines: DataFrame, progress: Progress) -> None:
-        TripBatch.from_lines(table, number_lines(lines)).apply(progress)
+        TripBatch.from_scan(table, lines).apply(progress)
 
     return start_job(landing.trip_line_stream(), warehouse, "trip_files", upsert, once)
 
@@ -71,7 +71,8 @@ def stream_trip_vault(warehouse: Warehouse, staged_trips: DataFrame, once: bool
     """
 
     def load(batch: DataFrame, _: Progress) -> None:
-        load_models(warehouse, TRIP_MODELS, {STG_TRIPS: batch}, datetime.now(timezone.utc))
+        trips = stamped(batch, datetime.now(timezone.utc))
+        run_together(warehouse.spark, [partial(model.load, warehouse, trips) for model in TRIP_MODELS])
 
     for model in TRIP_MODELS:
         model.create(warehouse, stamped(staged_trips))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spokehouse.operators.merge import greatest_per_key
 from spokehouse.sources.datasets import use_all_cores
-from spokehouse.sources.scratch import checkpoint
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.table import Progress
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import status_reports
@@ -71,6 +71,6 @@ def stream_empty_alerts(warehouse: Warehouse, documents: DataFrame, once: bool =
 
     def append(batch: DataFrame, progress: Progress) -> None:
         # A repeated batch must be computed even though its write is skipped, or the state would fall behind.
-        table.append(checkpoint(batch), progress)
+        table.append(materialize(batch), progress)
 
     return start_job(alerts, warehouse, EMPTY_ALERTS, append, once)

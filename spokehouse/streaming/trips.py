@@ -1,22 +1,22 @@
 """Live tables computed from a stream of trips.
 
-Trips come up to a month late and every one of them counts. A watermark would drop some, and without one the
-state store would grow for ever. So the stored table is the state, and a batch rewrites the part it touches.
+Trips come up to a month late and every one of them counts. A watermark would drop some and hold back the
+newest, and without one the state store would grow for ever. So the stored table is the state, and a batch
+rewrites only the part that can still change.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.functions.times import HOUR, seconds_between, shift_time, utc_date
+from spokehouse.functions import ColumnOrName
+from spokehouse.functions.times import HOUR, MICROS, seconds_between, shift_time, utc_date
 from spokehouse.operators.temporal_joins import trailing_summary
 from spokehouse.session import union_all
-from spokehouse.sources.scratch import checkpoint
-from spokehouse.sources.table import Layout, Progress
+from spokehouse.sources.scratch import materialize
+from spokehouse.sources.table import Layout, Progress, Table, distinct_dates
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import coded_status
 from spokehouse.staging.trips import departures
@@ -26,10 +26,15 @@ DEPARTURES = "station_departures_sliding"
 TRIP_SUPPLY = "trip_supply"
 SUPPLY_REPORTS = "trip_supply_reports"
 
+_BY_MONTH = Layout(partition_by="month")
+
 
 def stream_sliding_departures(warehouse: Warehouse, trips: DataFrame, once: bool = False) -> StreamingQuery:
-    """Keep each station's departures for the hours that start at every quarter of an hour."""
-    table = warehouse.table(DEPARTURES, Layout(partition_by="month")).create(
+    """Keep each station's departures for the hours that start at every quarter of an hour.
+
+    A batch rewrites the months it touches, whose size depends on the number of stations and not of trips.
+    """
+    table = warehouse.table(DEPARTURES, _BY_MONTH).create(
         "station_code string, window_start timestamp, departures bigint, casual_departures bigint, month date"
     )
 
@@ -38,10 +43,11 @@ def stream_sliding_departures(warehouse: Warehouse, trips: DataFrame, once: bool
             F.count("*").alias("departures"), F.expr("count_if(member_casual = 'casual') AS casual_departures")
         )
         counts = windows.withColumn("window_start", F.col("window.start")).drop("window")
-        counts = checkpoint(counts.withColumn("month", F.trunc(utc_date("window_start"), "month")))
-        both = table.read(_dates(counts, F.col("month"))).unionByName(counts)
-        sums = [F.sum(name).alias(name) for name in ("departures", "casual_departures")]
-        table.replace_partitions(both.groupBy("station_code", "window_start", "month").agg(*sums), progress)
+        counts = materialize(counts.withColumn("month", _month("window_start")))
+        months = distinct_dates(counts, "month")
+        both = table.read(months).unionByName(counts).groupBy("station_code", "window_start", "month")
+        sums = both.agg(*(F.sum(name).alias(name) for name in ("departures", "casual_departures")))
+        table.replace_partitions(months, sums, progress)
 
     stream = departures(trips).select("station_code", "started_at", "member_casual")
     return start_job(stream, warehouse, DEPARTURES, add_counts, once)
@@ -56,37 +62,48 @@ def stream_trip_supply(
 ) -> StreamingQuery:
     """Keep, per trip, the number of status reports of its start station in the hour before, and their low.
 
-    Trips and status documents are streams, and either may run ahead: a batch answers its own trips, and
-    answers again the stored trips of the days that its reports bear on. A report counts only if it was
-    polled within an hour of being made.
+    Trips and status documents are streams, the latter in time order, and either may run ahead. A report counts
+    only if it was polled within an hour of being made, so a trip's answer is 'final' once the polls are an
+    hour past its start. Until then it is 'open', and each batch works it out anew.
     """
-    by_day = Layout(partition_by="day")
-    reports = warehouse.table(SUPPLY_REPORTS, by_day).create("station_code string, time timestamp, bikes int, day date")
-    supply = warehouse.table(TRIP_SUPPLY, by_day).create(
-        "trip_id string, station_code string, time timestamp, n_reports bigint, min_bikes int, day date"
+    reports = warehouse.table(SUPPLY_REPORTS, _BY_MONTH).create(
+        "station_code string, last_reported timestamp, num_bikes_available int, month date"
+    )
+    supply = warehouse.table(TRIP_SUPPLY, Layout(partition_by="state")).create(
+        "trip_id string, station_code string, started_at timestamp, n_reports bigint, min_bikes int, state string"
     )
+    starts = departures(trips).select("trip_id", "station_code", "started_at")
+    status = coded_status(status_documents, information_documents, "last_reported", "num_bikes_available").dropna()
 
     def match(batch: DataFrame, progress: Progress) -> None:
-        batch = checkpoint(batch.distinct().withColumn("day", utc_date("time")))
-        reports.append(batch.where("trip_id IS NULL"), progress)
-        last_day = F.when(F.isnull("trip_id"), utc_date(shift_time("time", HOUR)))
-        days = _dates(batch, F.explode(F.array("day", last_day)))
-        trip_columns = ["trip_id", "station_code", "time", "day"]
-        asked = supply.read(days).select(*trip_columns).union(batch.where("trip_id IS NOT NULL").select(*trip_columns))
-        known = reports.read([*days, *(day - timedelta(days=1) for day in days)]).distinct()
-        answers = trailing_summary(asked, known, "station_code", "time", "time", "bikes", HOUR)
-        supply.replace_partitions(answers.withColumnsRenamed({"n_samples": "n_reports", "lowest": "min_bikes"}), progress)
-
-    status = coded_status(status_documents, information_documents, "num_bikes_available", "last_reported").dropna()
+        batch = materialize(batch)
+        polled = batch.where("trip_id IS NULL").select(*status.columns)
+        reports.append(polled.drop("ts").distinct().withColumn("month", _month("last_reported")), progress)
+
+        asked = union_all(rows.select(*starts.columns) for rows in (supply.read(["open"]), batch.where("ts IS NULL")))
+        answers = trailing_summary(
+            asked, _reports_near(asked, reports), "station_code", "started_at", "last_reported", "num_bikes_available"
+        )
+        newest_poll = polled.agg(F.max(F.unix_micros("ts"))).first()[0]
+        state = F.when(F.unix_micros("started_at") + HOUR * MICROS < F.lit(newest_poll), "final").otherwise("open")
+        rows = answers.withColumnsRenamed({"n_samples": "n_reports", "lowest": "min_bikes"}).withColumn("state", state)
+        supply.replace_partitions(["open"], rows, progress)
+
     timely = status.where(seconds_between("last_reported", "ts") <= HOUR)
-    stream = union_all(
-        [
-            departures(trips).selectExpr("station_code", "started_at AS time", "trip_id"),
-            timely.selectExpr("station_code", "last_reported AS time", "num_bikes_available AS bikes"),
-        ]
-    )
-    return start_job(stream, warehouse, TRIP_SUPPLY, match, once)
+    return start_job(union_all([starts, timely]), warehouse, TRIP_SUPPLY, match, once)
+
+
+def _reports_near(trips: DataFrame, reports: Table) -> DataFrame:
+    """The distinct stored reports from an hour before the earliest of the trips up to the latest."""
+    earliest, latest = shift_time("started_at", -HOUR), F.col("started_at")
+    first, last, months = trips.agg(
+        F.unix_micros(F.min(earliest)),
+        F.unix_micros(F.max(latest)),
+        F.array_union(F.collect_set(_month(earliest)), F.collect_set(_month(latest))),
+    ).first()
+    bounds = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
+    return reports.read(months).where(F.col("last_reported").between(*bounds)).distinct()
 
 
-def _dates(rows: DataFrame, day: Column) -> list[date]:
-    return [row[0] for row in rows.select(day).dropna().distinct().collect()]
+def _month(time: ColumnOrName) -> Column:
+    return F.trunc(utc_date(time), "month")

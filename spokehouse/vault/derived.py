@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import key_code
 from spokehouse.functions.times import utc_date
-from spokehouse.operators.merge import append_new
+from spokehouse.operators.merge import append_new, sync_columns
 from spokehouse.session import union_all
 from spokehouse.sources.scratch import lookup_table
 from spokehouse.sources.table import Table
@@ -45,7 +45,8 @@ def load_station_attributes(
     """
     combinations = station_listings(information_documents, *attributes).drop("ts").distinct()
     rows = combinations.select(F.md5("station_code").alias(STATION_KEY), *attributes, F.lit(load_no).alias("load_no"))
-    append_new(table, rows, [STATION_KEY, *attributes], sync_columns=True)
+    sync_columns(table, rows.schema)
+    append_new(table, rows, [STATION_KEY, *attributes])
 
 
 def daily_point_in_time(hub: DataFrame, key: str, satellites: Mapping[str, DataFrame], polls: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.operators.merge import greatest_per_key
 from spokehouse.operators.sequences import runs, with_following, with_row_number
 from spokehouse.sources.scratch import lookup_table, materialize
+from spokehouse.sources.table import Progress
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_listings
 
@@ -38,7 +39,7 @@ def merge_station_history(warehouse: Warehouse, information_documents: DataFrame
     sightings, history = warehouse.table(SIGHTINGS), warehouse.table(HISTORY)
     load_no = sightings.last_step(HISTORY) + 1
     listings = station_listings(information_documents, *TRACKED)
-    sightings.append(listings.withColumn("load_no", F.lit(load_no)), progress=(HISTORY, load_no))
+    sightings.append(listings.withColumn("load_no", F.lit(load_no)), Progress(HISTORY, load_no))
 
     replayed = sightings.read()
     if history.exists():
@@ -54,7 +55,7 @@ def merge_station_history(warehouse: Warehouse, information_documents: DataFrame
     versions = materialize(station_versions(replayed, TRACKED))
     numbered = with_row_number(versions, ["station_code"], "valid_from", "version_no")
     columns = ["station_code", "CAST(version_no AS int) AS version_no", "valid_from", "valid_to", *TRACKED]
-    history.replace(numbered.selectExpr(*columns), progress=(HISTORY, load_no))
+    history.replace(numbered.selectExpr(*columns), Progress(HISTORY, load_no))
     return history.read()
 
 

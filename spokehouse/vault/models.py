@@ -2,16 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from datetime import datetime
-from functools import partial
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from spokehouse.operators.vault import Hub, Link, NewWhen, Satellite, VaultModel
-from spokehouse.session import run_together
-from spokehouse.sources.warehouse import Warehouse
+from spokehouse.operators.vault import Hub, Link, NewWhen, Satellite
 from spokehouse.staging.feeds import STATUS_ATTRIBUTES
 from spokehouse.staging.models import STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS
 
@@ -76,7 +67,7 @@ SAT_STATION = Satellite(
         "rental_methods",
     ),
     new_when=NewWhen.VERSION_IS_NEW_TO_TABLE,
-    sync_columns=True,
+    syncs_columns=True,
 )
 SAT_REGION = Satellite(
     "sat_region_information",
@@ -101,20 +92,3 @@ REGION_MODELS = (HUB_REGION, SAT_REGION)
 
 CORE_MODELS = (*TRIP_MODELS, *STATION_MODELS, *REGION_MODELS)
 """What a build loads unless told otherwise. No mart reads the large status satellite."""
-
-
-def load_models(
-    warehouse: Warehouse,
-    models: Iterable[VaultModel],
-    staged: Mapping[str, DataFrame],
-    load_time: datetime,
-) -> None:
-    """Load models side by side from their staging models; hash keys make them independent of each other."""
-    loads = [partial(model.load, warehouse, stamped(staged[model.source], load_time)) for model in models]
-    run_together(warehouse.spark, loads)
-
-
-def stamped(staged: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """Add `load_dts`. A feed row gets its snapshot's time, so that a backfill equals a live history."""
-    from_feed = "ts" in staged.columns
-    return staged.withColumn("load_dts", F.col("ts") if from_feed else F.lit(load_time).cast("timestamp"))

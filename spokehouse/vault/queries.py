@@ -8,7 +8,7 @@ from spokehouse.operators.vault import VaultModel
 from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, dataset, read_source
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.vault import derived, history, models
-from spokehouse.vault.backfill import Schedule, backfill, temporary_vault
+from spokehouse.vault.loading import DEFAULT_SCHEDULE, backfill, temporary_vault
 
 
 def hub_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,10 +105,10 @@ def pit_station_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def _backfilled(spark: SparkSession, folder: str, model: VaultModel) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    backfill(warehouse, [model], dataset(spark, folder))
+    backfill(warehouse, model, dataset(spark, folder))
     return warehouse.read(model.name)
 
 
 def _information_by_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    source, schedule = dataset(spark, folder), Schedule()
-    return schedule.initial_sources(source)(INFORMATION.table), schedule.catch_up_sources(source)(INFORMATION.table)
+    source, schedule = dataset(spark, folder), DEFAULT_SCHEDULE
+    return schedule.initial_rows(source, INFORMATION.table), schedule.catch_up_rows(source, INFORMATION.table)
