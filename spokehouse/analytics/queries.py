@@ -21,8 +21,7 @@ def ridership_cube(spark: SparkSession, folder: str) -> DataFrame:
 def ridership_weather_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily ridership and its trend beside the weather."""
     source = dataset(spark, folder)
-    weather = city_weather(source("weather_stations"), source("weather_daily"))
-    return ridership.ridership_with_weather(source(TRIPS), weather)
+    return ridership.ridership_with_weather(source(TRIPS), city_weather(source))
 
 
 def trips_under_way_peak(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,8 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     fully described by its net change and by its highest point above its opening level. Instants are summed up
     to minutes and minutes to days, and only the days, one row each, are put in a single order.
     """
-    changes = trips.where("ended_at > started_at").selectExpr("stack(2, started_at, 1, ended_at, -1) AS (period, change)")
+    rides = trips.where("ended_at > started_at")
+    changes = rides.selectExpr("stack(2, started_at, 1, ended_at, -1) AS (period, change)")
     periods = changes.groupBy("period").agg(F.sum("change").alias("net"), F.expr("count_if(change > 0) AS n_started"))
     periods = periods.selectExpr("*", "IF(n_started > 0, net, NULL) AS peak", "period AS peak_at")
     for seconds in (MINUTE, DAY):
@@ -71,7 +72,9 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
             highest["peak_at"].alias("peak_at"),
         )
     days = _raise_peaks(periods, Window.partitionBy()).where("n_started > 0")
-    return days.select(utc_date("period").alias("start_date"), "n_started", F.col("peak").alias("peak_trips"), "peak_at")
+    return days.select(
+        utc_date("period").alias("start_date"), "n_started", F.col("peak").alias("peak_trips"), "peak_at"
+    )
 
 
 def _raise_peaks(periods: DataFrame, among: WindowSpec) -> DataFrame:

@@ -66,6 +66,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS
 
 
+def whole_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds from one instant to another, truncated toward zero: 0 if one is missing, null beyond an int."""
+    return F.coalesce(seconds_between(start, end), F.lit(0.0)).try_cast("int")
+
+
 def wall_clock_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Unrounded minutes between two zone-less times."""
     return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double") / MINUTE

@@ -6,6 +6,8 @@ any is written, which is how a damaged archive leaves nothing behind.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from spokehouse.sources.scratch import checkpoint
 
 SUPERSEDED_FOLDER = "superseded"
 
+_MAX_NAME_BYTES = 255
+
 # The task functions travel with the job, so the executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(zip_members)
 
@@ -28,7 +32,7 @@ def unpack_archives(download_folder: str, landing: Landing) -> DataFrame:
     n_tasks = spark.sparkContext.defaultParallelism
     found = files.exists(spark, download_folder)
     uris = spark.read.format("binaryFile").load(files.literal_glob(download_folder)).inputFiles() if found else []
-    archives = small_frame(spark, [(uri,) for uri in uris], "archive string")
+    archives = small_frame(spark, [(files.for_arrow(uri),) for uri in uris], "archive string")
 
     listed = "archive string, member_path string"
     members = archives.repartition(n_tasks).mapInPandas(zip_members.list_members, listed).repartition(n_tasks)
@@ -37,8 +41,8 @@ def unpack_archives(download_folder: str, landing: Landing) -> DataFrame:
 
     damaged = members.where("content_md5 IS NULL").select("archive_name").distinct()
     sound = members.join(damaged, "archive_name", "left_anti")
-    placed = _with_targets(sound).withColumn("landing", F.lit(files.as_uri(spark, landing.root)))
-    placed.repartition(n_tasks).mapInPandas(zip_members.write_members, "target string").count()
+    write = partial(zip_members.write_members, files.for_arrow(files.as_uri(spark, landing.root)))
+    _with_targets(sound).repartition(n_tasks).mapInPandas(write, "target string").count()
 
     return sound.selectExpr("archive_name", "member_path", "'ok' AS status", "n_bytes", "content_md5").union(
         damaged.selectExpr("archive_name", "''", "'damaged'", "NULL", "NULL")
@@ -48,14 +52,20 @@ def unpack_archives(download_folder: str, landing: Landing) -> DataFrame:
 def _with_targets(members: DataFrame) -> DataFrame:
     """Add `target`, the member's path below the landing folder.
 
-    Parts that could lead out of the folder are dropped. If several archives hold a path, the last by name
-    gets it, and the others' copies are kept where the loader doesn't look.
+    Parts that could lead out of the folder are dropped. If several members want a path, one that needs it as a
+    folder gets it, or else the last by archive name. The others, and those whose names no file system would
+    take, are kept where the loader doesn't look, under the MD5 of their path.
     """
     parts = F.filter(F.split("member_path", r"[/\\]"), lambda part: ~part.isin("", ".", ".."))
-    wanted = members.withColumn("target", F.coalesce(F.nullif(F.array_join(parts, "/"), F.lit("")), F.lit("unnamed")))
-    claim = F.struct("archive_name", "member_path")
-    owners = wanted.groupBy("target").agg(F.max(claim).alias("owner"))
-    aside = F.concat_ws("/", F.lit(SUPERSEDED_FOLDER), "archive_name", "target")
-    return wanted.join(owners, "target").select(
-        "archive", "member_path", F.when(claim == F.col("owner"), F.col("target")).otherwise(aside).alias("target")
+    steps = members.withColumn("parts", parts).selectExpr("*", "explode(sequence(0, size(parts))) AS depth")
+    claims = steps.selectExpr(
+        "archive",
+        "array_join(slice(parts, 1, depth), '/') AS target",
+        "struct(depth < size(parts) AS is_folder, archive_name, member_path) AS claim",
+        f"depth > 0 AND forall(parts, part -> octet_length(part) <= {_MAX_NAME_BYTES}) AS is_valid",
     )
+    owners = claims.groupBy("target").agg(F.max("claim").alias("owner"))
+    aside = F.concat_ws("/", F.lit(SUPERSEDED_FOLDER), "claim.archive_name", F.md5("claim.member_path"))
+    target = F.when(F.expr("is_valid AND claim = owner"), F.col("target")).otherwise(aside)
+    placed = claims.where("NOT claim.is_folder").join(owners, "target")
+    return placed.select("archive", "claim.member_path", target.alias("target"))

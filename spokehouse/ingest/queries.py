@@ -27,7 +27,8 @@ def trip_csv_header_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table: lines that the lenient loader would drop or blank, with the reason."""
-    return Warehouse.temporary(spark).publish("trip_quarantine", trip_csv.bad_lines(_accepted_lines(spark, folder)))
+    bad_lines = trip_csv.bad_lines(_accepted_lines(spark, folder))
+    return Warehouse.temporary(spark).publish(trip_csv.QUARANTINE, bad_lines)
 
 
 def trip_redelivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +40,7 @@ def weather_daily_extract(
     spark: SparkSession, folder: str, first_day: date = date(2024, 1, 1), last_day: date = date(2024, 12, 31)
 ) -> DataFrame:
     """The city's daily weather for a range of dates, exported to CSV and read back."""
-    source = dataset(spark, folder)
-    weather = city_weather(source("weather_stations"), source("weather_daily"))
+    weather = city_weather(dataset(spark, folder))
     return export_weather(weather, f"{scratch_path(spark, 'export')}/weather_daily.csv", first_day, last_day)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.parsing import csv_fields, to_double, to_time
+from spokehouse.functions.times import whole_seconds
 from spokehouse.sources.landing import TRIPS_FOLDER, is_trip_file
 from spokehouse.sources.scratch import lookup_table
 
@@ -35,6 +36,7 @@ LEGACY_HEADERS = {
 # The legacy rider types and what they are called today.
 LEGACY_RIDERS = {"subscriber": "member", "customer": "casual"}
 
+QUARANTINE = "trip_quarantine"
 TRIP_COLUMNS = (*LEGACY_HEADERS, "duration_seconds", "source_file")
 LINE_ORDER = ("file_path", "line_no")
 
@@ -57,13 +59,12 @@ def harmonise(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
     """Replace each line's text by the trip columns, and `is_trip`, which is false if it is empty or malformed."""
     typed = _texts(lines, header_lines).withColumns(_typed_values()).replace(LEGACY_RIDERS, subset="member_casual")
-    whole_seconds = "coalesce((unix_micros(ended_at) - unix_micros(started_at)) div 1000000, 0)"
-    return typed.selectExpr(
+    return typed.select(
         *lines.drop("line_text").columns,
         *LEGACY_HEADERS,
-        f"IF(has_both_times, try_cast({whole_seconds} AS int), NULL) AS duration_seconds",
-        "substring_index(file_path, '/', -1) AS source_file",
-        "line_text != '' AND NOT is_malformed AS is_trip",
+        F.when(F.col("has_both_times"), whole_seconds(*_TIMES)).alias("duration_seconds"),
+        F.substring_index("file_path", "/", -1).alias("source_file"),
+        F.expr("line_text != '' AND NOT is_malformed AS is_trip"),
     )
 
 
@@ -104,7 +105,7 @@ def audit_headers(lines: DataFrame, trips_folder: str = TRIPS_FOLDER) -> DataFra
 
 def _headers(header_lines: DataFrame) -> DataFrame:
     """Each file's header names, trimmed and lower-cased. Padding outside the quotes is forgiven here."""
-    unpadded = F.regexp_replace("line_text", r'^﻿?\s*|(?<=,)\s+(?=")|(?<=")\s+(?=,|\z)', "")
+    unpadded = F.regexp_replace("line_text", r'^\uFEFF?\s*|(?<=,)\s+(?=")|(?<=")\s+(?=,|\z)', "")
     split = header_lines.withColumn("fields", csv_fields(unpadded))
     fields = F.expr("IF(element_at(fields, -1) = '', slice(fields, 1, size(fields) - 1), split(line_text, ','))")
     names = F.transform(fields, lambda field: F.lower(F.regexp_replace(field, r"^\s+|\s+\z", "")))

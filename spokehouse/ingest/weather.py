@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_m
 from spokehouse.sources import files
+from spokehouse.sources.datasets import Sources
 from spokehouse.sources.scratch import scratch_path
 
 # Latitude and longitude of the city centre.
@@ -18,8 +19,9 @@ CITY_CENTRE = (40.7128, -74.0060)
 WAREHOUSE_NAMES = {"obs_date": "date_key", "tavg": "tavg_c", "prcp": "prcp_mm", "wspd": "wind_kph"}
 
 
-def city_weather(sites: DataFrame, daily: DataFrame, centre: tuple[float, float] = CITY_CENTRE) -> DataFrame:
+def city_weather(sources: Sources, centre: tuple[float, float] = CITY_CENTRE) -> DataFrame:
     """One row per day that the site nearest the centre has observed. Its gaps stay gaps."""
+    sites, daily = sources("weather_stations"), sources("weather_daily")
     distance = distance_m("latitude", "longitude", *map(F.lit, centre))
     nearest = sites.dropna(subset=["latitude", "longitude"]).orderBy(distance, "wx_station_id").limit(1)
     observed = daily.join(F.broadcast(nearest), "wx_station_id", "left_semi")

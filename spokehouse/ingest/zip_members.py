@@ -20,53 +20,66 @@ _BLOCK_BYTES = 1 << 20
 # What zipfile raises for a broken directory, broken data, a wrong checksum, a password or an unknown method.
 _DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError)
 
+# Broken bzip2 data is told from a failing file system, whose task must be tried again, only by this message.
+_BZIP2_DAMAGE = "Invalid data stream"
+
 
 def list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The files in each `archive`, or one null member if its directory can't be read."""
     for batch in batches:
-        for archive in batch["archive"]:
-            try:
-                with _open(archive) as packed:
-                    entries = packed.infolist()
-                    if any(entry.header_offset < 0 for entry in entries):
-                        raise BadZipFile("The start of the archive is missing")
-                    members = sorted({entry.filename for entry in entries if not entry.is_dir()})
-            except _DAMAGE:
-                members = [None]
-            yield pd.DataFrame({"archive": archive, "member_path": pd.Series(members, dtype=object)})
+        members = [(archive, path) for archive in batch["archive"] for path in _member_paths(archive)]
+        yield pd.DataFrame(members, columns=["archive", "member_path"], dtype=object)
 
 
 def digest_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add `n_bytes` and `content_md5`; the digest is null if the member can't be unpacked in full."""
+    """Add `n_bytes` and `content_md5`; a null digest means that the archive can't be unpacked in full."""
     for batch in batches:
-        sizes, digests = zip(*map(_digest, batch["archive"], batch["member_path"]))
-        yield batch.assign(n_bytes=sizes, content_md5=digests)
+        by_archive = batch.groupby("archive")["member_path"]
+        digests = [(archive, *digest) for archive, paths in by_archive for digest in _digests(archive, list(paths))]
+        yield pd.DataFrame(digests, columns=["archive", "member_path", "n_bytes", "content_md5"])
 
 
-def write_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Write each member to `target` under the `landing` URI. It appears whole, however often a task is tried."""
+def write_members(landing_uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Write each member to its `target` in the landing folder. It appears whole, however often a task is tried."""
+    system, root = FileSystem.from_uri(landing_uri)
     for batch in batches:
-        for member in batch.itertuples():
-            system, root = FileSystem.from_uri(member.landing)
-            path = f"{root}/{member.target}"
-            draft = f"{posixpath.dirname(path)}/.unpacking-{uuid.uuid4().hex}"
-            system.create_dir(posixpath.dirname(path))
-            with _open(member.archive) as packed, packed.open(member.member_path) as content:
-                with system.open_output_stream(draft, compression=None) as output:
-                    shutil.copyfileobj(content, output, _BLOCK_BYTES)
-            system.move(draft, path)
+        for archive, members in batch.groupby("archive"):
+            with _open(archive) as packed:
+                for member_path, target in zip(members["member_path"], members["target"]):
+                    _extract(packed, member_path, system, f"{root}/{target}")
         yield batch[["target"]]
 
 
-def _digest(archive: str, member_path: str | None) -> tuple[int, str | None]:
-    if member_path is None:
-        return 0, None
-    try:
-        with _open(archive) as packed, packed.open(member_path) as content:
-            digest = hashlib.file_digest(content, "md5")
-            return content.tell(), digest.hexdigest()
-    except _DAMAGE:
-        return 0, None
+def _member_paths(archive: str) -> list[str | None]:
+    with _ignoring_damage(), _open(archive) as packed:
+        entries = packed.infolist()
+        if all(entry.header_offset >= 0 for entry in entries):
+            return sorted({entry.filename for entry in entries if not entry.is_dir()})
+    return [None]
+
+
+def _digests(archive: str, member_paths: list[str | None]) -> list[tuple[str | None, int, str | None]]:
+    if None not in member_paths:
+        with _ignoring_damage(), _open(archive) as packed:
+            return [_digest(packed, path) for path in member_paths]
+    return [(None, 0, None)]
+
+
+def _digest(packed: ZipFile, member_path: str) -> tuple[str, int, str]:
+    with packed.open(member_path) as content:
+        digest = hashlib.file_digest(content, "md5")
+        if content.tell() != packed.getinfo(member_path).file_size:
+            raise BadZipFile(f"{member_path} is shorter than its directory entry says")
+        return member_path, content.tell(), digest.hexdigest()
+
+
+def _extract(packed: ZipFile, member_path: str, system: FileSystem, path: str) -> None:
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.unpacking-{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with packed.open(member_path) as content, system.open_output_stream(draft, compression=None) as output:
+        shutil.copyfileobj(content, output, _BLOCK_BYTES)
+    system.move(draft, path)
 
 
 @contextmanager
@@ -74,3 +87,14 @@ def _open(archive: str) -> Iterator[ZipFile]:
     system, path = FileSystem.from_uri(archive)
     with system.open_input_file(path) as stream, ZipFile(stream) as packed:
         yield packed
+
+
+@contextmanager
+def _ignoring_damage() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE:
+        pass
+    except OSError as error:
+        if str(error) != _BZIP2_DAMAGE:
+            raise

@@ -80,8 +80,14 @@ def trips_with_stations_of_their_time(raw_trips: DataFrame, information_document
     versions = checkpoint(station_versions(station_listings(information_documents, *tracked), tracked))
     probes = {"at_start": ("start_code", "started_at"), "at_end": ("end_code", "ended_at")}
     matched = period_join(with_station_codes(raw_trips), versions, "station_code", probes)
-    templates = ("at_{0} IS NOT NULL AS {0}_known", "at_{0}.name AS {0}_station_name", "at_{0}.capacity AS {0}_capacity")
-    return matched.selectExpr("trip_id", *(template.format(side) for side in _SIDES for template in templates))
+    columns = ["trip_id"]
+    for side in _SIDES:
+        columns += [
+            f"at_{side} IS NOT NULL AS {side}_known",
+            f"at_{side}.name AS {side}_station_name",
+            f"at_{side}.capacity AS {side}_capacity",
+        ]
+    return matched.selectExpr(*columns)
 
 
 def hourly_availability(readings: DataFrame) -> DataFrame:

@@ -56,12 +56,15 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, updatable: Sequence[st
     return pairs.selectExpr(*map(merged, stored.columns))
 
 
+def not_among(stored: DataFrame, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows whose `identity` no stored row has. Null equals null."""
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
+    return rows.alias("new").join(stored.hint("merge").alias("old"), same, "left_anti")
+
+
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
-    """Append the rows whose `identity` the table lacks; the first load takes them all. Null equals null."""
-    if table.exists():
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
-        rows = rows.alias("new").join(table.read().hint("merge").alias("old"), same, "left_anti")
-    table.append(rows)
+    """Append the rows whose `identity` the table lacks; the first load takes them all."""
+    table.append(not_among(table.read(), rows, identity) if table.exists() else rows)
 
 
 def sync_columns(table: Table, schema: StructType) -> None:

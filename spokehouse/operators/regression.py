@@ -29,7 +29,8 @@ def fit_linear(
 
     Returns the expected label, or `default` if there are no rows to learn from.
     """
-    cells = checkpoint(rows.groupBy(*inputs).agg(F.expr(f"avg(double({label})) AS label"), F.expr("count(*) AS weight")))
+    cells = rows.groupBy(*inputs).agg(F.expr(f"avg(double({label})) AS label"), F.count("*").alias("weight"))
+    cells = checkpoint(cells)
     varies = (f"min({term}) < max({term})" for term in ("label", *terms))
     mean, label_varies, *term_varies = cells.selectExpr("sum(label * weight) / sum(weight)", *varies).first()
     terms = [f"double({term})" for term, is_varying in zip(terms, term_varies) if is_varying]

@@ -65,7 +65,7 @@ class VaultModel(ABC):
         if table.exists():
             if self.syncs_columns:
                 sync_columns(table, rows.schema)
-            rows = self._not_among(table.read(), rows)
+            rows = self._unknown_to(table.read(), rows)
         table.append(rows)
 
     @property
@@ -88,7 +88,7 @@ class VaultModel(ABC):
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy("load_dts", *others))
         return rows.withColumn("place", place).where("place = 1").drop("place")
 
-    def _not_among(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    def _unknown_to(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """An anti join rather than NOT IN, which Spark can only run by broadcasting the whole table."""
 
         def agree_on(name: str) -> Column:

@@ -19,6 +19,10 @@ judged AS (
 )
 SELECT
     model,
-    CASE WHEN list_has_any(upstream, failed) THEN 'skipped' WHEN model IN failed THEN 'failed' ELSE 'built' END AS status,
+    CASE
+        WHEN list_has_any(upstream, failed) THEN 'skipped'
+        WHEN model IN failed THEN 'failed'
+        ELSE 'built'
+    END AS status,
     list_sort(list_intersect(upstream, failed)) AS blocked_by
 FROM judged

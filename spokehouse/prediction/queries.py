@@ -18,17 +18,15 @@ TRAIN_BEFORE = utc(2023, 12, 25)
 def demand_forecast_hourly(spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Departures per station and hour for the two weeks after the training period."""
     source = dataset(spark, folder)
-    weather = city_weather(source("weather_stations"), source("weather_daily"))
-    return demand.forecast_departures(source(TRIPS), weather, train_before)
+    return demand.forecast_departures(source(TRIPS), city_weather(source), train_before)
 
 
 def lost_demand_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The trips that each station lost while it was empty or closed."""
     source = dataset(spark, folder)
-    weather = city_weather(source("weather_stations"), source("weather_daily"))
     columns = ("num_bikes_available", "is_installed", "is_renting")
     reports = coded_status(source(STATUS.table), source(INFORMATION.table), *columns)
-    return outages.lost_demand(source(TRIPS), reports, weather)
+    return outages.lost_demand(source(TRIPS), reports, city_weather(source))
 
 
 def trip_duration_model(spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:

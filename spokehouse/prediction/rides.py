@@ -68,7 +68,8 @@ def score_casual_riders(trips: DataFrame, train_before: datetime) -> DataFrame:
     terms = [*features, "pow(log_pace, 2)", "is_electric AND has_pace"]
     terms += [f"working_hour = {hour}" for hour in range(1, 24)]
     rides = rides.selectExpr("*", "IF(is_weekend, 0, hour) AS working_hour")
-    chance = fit_linear(rides.where(is_training), "is_casual", [*features, "working_hour"], terms, "binomial", default=0.5)
+    inputs = [*features, "working_hour"]
+    chance = fit_linear(rides.where(is_training), "is_casual", inputs, terms, "binomial", default=0.5)
     return rides.where(~is_training).select("trip_id", "is_casual", chance.alias("p_casual"))
 
 

@@ -32,25 +32,12 @@ def orphan_keys(sources: Sources) -> DataFrame:
 
     Uses and definitions of all relations are counted in one aggregate, so each source is read once.
     """
-
-    def mentions(origin: Feed | str) -> DataFrame:
-        roles = [
-            (relation, field, is_definition)
-            for relation, ends in _RELATIONS.items()
-            for (source, field), is_definition in zip(ends, (False, True))
-            if source == origin
-        ]
-        fields = [field for _, field, _ in roles]
-        rows = sources(TRIPS) if origin == TRIPS else elements(sources(origin.table), origin, *fields)
-        stacked = ", ".join(f"'{relation}', {field}, {is_definition}" for relation, field, is_definition in roles)
-        return rows.selectExpr(f"stack({len(roles)}, {stacked}) AS (relation, spelling, is_definition)")
-
-    named = union_all(map(mentions, (TRIPS, *_FEED_KEYS))).where("is_definition OR spelling != ''")
+    mentions = union_all(_mentions(sources, origin) for origin in (TRIPS, *_FEED_KEYS))
     # The feeds' own station ids are opaque, so they compare verbatim.
     key = F.when(F.col("relation") == "status_station", F.col("spelling")).otherwise(key_code("spelling"))
-    counts = named.groupBy("relation", key.alias("key_value"))
+    counts = mentions.groupBy("relation", key.alias("key_value"))
     counts = counts.agg(F.count("*").alias("n_rows"), F.bool_or("is_definition").alias("is_defined"))
-    return counts.where("NOT is_defined").drop("is_defined")
+    return counts.where("key_value != '' AND NOT is_defined").drop("is_defined")
 
 
 def key_spellings(trips: DataFrame, information_documents: DataFrame) -> DataFrame:
@@ -67,6 +54,20 @@ def key_spellings(trips: DataFrame, information_documents: DataFrame) -> DataFra
     return uses.withColumn("n_spellings", n_spellings).where("n_spellings > 1")
 
 
+def _mentions(sources: Sources, origin: Feed | str) -> DataFrame:
+    """A `spelling` for each row of a source and each `relation` in which it uses or defines a key."""
+    roles = [
+        (relation, field, is_definition)
+        for relation, ends in _RELATIONS.items()
+        for (source, field), is_definition in zip(ends, (False, True))
+        if source == origin
+    ]
+    fields = [field for _, field, _ in roles]
+    rows = sources(TRIPS) if origin == TRIPS else elements(sources(origin.table), origin, *fields)
+    stacked = ", ".join(f"'{relation}', {field}, {is_definition}" for relation, field, is_definition in roles)
+    return rows.selectExpr(f"stack({len(roles)}, {stacked}) AS (relation, spelling, is_definition)")
+
+
 def _duplicates(documents: DataFrame, feed: Feed, fields: tuple[str, ...]) -> DataFrame:
     keys = elements(documents.select("ts", "doc").distinct(), feed, *fields).unpivot("ts", fields, "field", "key_value")
     counts = keys.where("key_value != ''").groupBy("field", "ts", "key_value").agg(F.count("*").alias("n_elements"))

@@ -10,9 +10,10 @@ from spokehouse.functions.times import utc
 from spokehouse.marts.dimensions import STATION_INPUTS, rebuild_station_dimension
 from spokehouse.quality import column_tests, keys, sources, vault
 from spokehouse.sources.datasets import INFORMATION, TRIPS, dataset, read_source
+from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, Staging
-from spokehouse.vault.loading import temporary_vault
-from spokehouse.vault.models import CORE_MODELS
+from spokehouse.vault.loading import stamped, temporary_vault
+from spokehouse.vault.models import CORE_MODELS, SAT_STATION
 
 
 def dq_staging_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +52,11 @@ def dq_trip_profile(spark: SparkSession, folder: str) -> DataFrame:
     return sources.monthly_profile(read_source(spark, folder, TRIPS))
 
 
+def dq_trip_derivations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file, the trips whose stored id or duration doesn't follow from their values."""
+    return sources.derivation_faults(read_source(spark, folder, TRIPS))
+
+
 def dq_trip_station_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, the trips whose name or place for it the feed never gave."""
     source = dataset(spark, folder)
@@ -62,6 +68,14 @@ def dq_vault_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return vault.vault_integrity(temporary_vault(spark, folder, CORE_MODELS))
 
 
+def dq_unstored_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The station versions that the feed listed and the satellite passed over."""
+    warehouse, staging = Warehouse.temporary(spark), Staging(dataset(spark, folder))
+    listed = staging.sharing_information(SAT_STATION.inputs).condensed_information
+    SAT_STATION.load(warehouse, stamped(listed))
+    return vault.unstored_versions(SAT_STATION, warehouse.read(SAT_STATION.name), listed)
+
+
 def dq_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each source file's trips, accounted for from the raw layer to the fact."""
     stations = rebuild_station_dimension(temporary_vault(spark, folder, STATION_INPUTS))

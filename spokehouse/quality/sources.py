@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import is_place
-from spokehouse.functions.keys import key_code
-from spokehouse.functions.times import seconds_between, utc_month
+from spokehouse.functions.keys import key_code, trip_id
+from spokehouse.functions.times import seconds_between, utc_month, whole_seconds
 from spokehouse.operators.proximity import join_within
 from spokehouse.operators.sequences import EVENT_SLICE, with_following
 from spokehouse.session import small_frame, union_all
@@ -66,30 +66,46 @@ def monthly_profile(trips: DataFrame) -> DataFrame:
     )
 
 
+def derivation_faults(trips: DataFrame) -> DataFrame:
+    """Per source file, the trips whose id or duration isn't what the loader would derive from their values.
+
+    Such trips were edited or loaded by other means, and a redelivery may store them a second time.
+    """
+    by_file = trips.fillna({"source_file": ""}).groupBy("source_file")
+    return by_file.agg(
+        F.count("*").alias("n_trips"),
+        F.count_if(F.col("trip_id") != trip_id()).alias("n_foreign_ids"),
+        F.count_if(F.isnull("duration_seconds")).alias("n_missing_durations"),
+        F.count_if(F.col("duration_seconds") != whole_seconds("started_at", "ended_at")).alias("n_wrong_durations"),
+    )
+
+
 def station_mismatches(trips: DataFrame, information_documents: DataFrame, tolerance_m: float = 500) -> DataFrame:
     """Per listed station, the trips starting there under a name or at a place that the feed never gave it."""
-    listings = station_listings(information_documents, "name", "lat", "lon")
-    known = checkpoint(listings.select("station_code", key_code("name").alias("name"), "lat", "lon").distinct())
+    listings = station_listings(information_documents, "name", "lat", "lon").drop("ts").distinct()
+    known = checkpoint(listings.withColumn("name", key_code("name")))
     starts = trips.withColumn("station_code", key_code("start_station_id"))
 
-    by_name = starts.groupBy("station_code", key_code("start_station_name").alias("name")).count()
-    names = known.select("station_code", "name", F.lit(True).alias("is_known")).distinct()
-    by_name = by_name.join(names, ["station_code", "name"], "left").selectExpr(
-        "station_code", "count AS n_trips", "IF(name IS NULL OR is_known, 0, count) AS n_name_mismatch"
+    stations = known.groupBy("station_code").agg(F.bool_or(is_place("lat", "lon")).alias("has_place"))
+    compared = stations.join(_name_mismatches(starts, known), "station_code")
+    compared = compared.join(_far_starts(starts, known, tolerance_m), "station_code", "left")
+    return compared.selectExpr(
+        "station_code", "n_trips", "n_name_mismatch", "IF(has_place, coalesce(n_far, 0), 0) AS n_place_mismatch"
     )
 
-    places = known.where(is_place("lat", "lon")).select("station_code", "lat", "lon").distinct()
-    by_place = starts.where(is_place("start_lat", "start_lng")).select("station_code", "start_lat", "start_lng")
-    far_off = join_within(
-        by_place, places, ("start_lat", "start_lng"), ("lat", "lon"), tolerance_m, "left_anti", ["station_code"]
-    )
 
-    stations = known.select("station_code", F.coalesce(is_place("lat", "lon"), F.lit(False)).alias("has_place"))
-    totals = union_all([stations, by_name, far_off.selectExpr("station_code", "true AS is_far")]).groupBy("station_code")
-    totals = totals.agg(
-        F.sum("n_trips").alias("n_trips"),
-        F.sum("n_name_mismatch").alias("n_name_mismatch"),
-        F.expr("count(is_far) * int(bool_or(has_place)) AS n_place_mismatch"),
+def _name_mismatches(starts: DataFrame, known: DataFrame) -> DataFrame:
+    spellings = starts.groupBy("station_code", "start_station_name").count()
+    names = known.select("station_code", "name", F.lit(True).alias("is_known")).distinct()
+    checked = spellings.withColumn("name", key_code("start_station_name")).join(names, ["station_code", "name"], "left")
+    return checked.groupBy("station_code").agg(
+        F.expr("sum(count) AS n_trips"), F.expr("sum(IF(name IS NULL OR is_known, 0, count)) AS n_name_mismatch")
     )
-    # A station without trips has no trip count, and one without a listing no place count.
-    return totals.dropna()
+
+
+def _far_starts(starts: DataFrame, known: DataFrame, tolerance_m: float) -> DataFrame:
+    start, site = ("start_lat", "start_lng"), ("lat", "lon")
+    places = known.where(is_place(*site)).select("station_code", *site).distinct()
+    placed = starts.where(is_place(*start)).select("station_code", *start)
+    far = join_within(placed, places, start, site, tolerance_m, "left_anti", keys=["station_code"])
+    return far.groupBy("station_code").agg(F.count("*").alias("n_far"))

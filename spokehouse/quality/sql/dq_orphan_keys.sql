@@ -1,12 +1,12 @@
 WITH used AS (
-    SELECT 'trip_start' AS relation, start_code AS key_value FROM coded_trips WHERE start_station_id != ''
+    SELECT 'trip_start' AS relation, start_code AS key_value FROM coded_trips
     UNION ALL
-    SELECT 'trip_end', end_code FROM coded_trips WHERE end_station_id != ''
+    SELECT 'trip_end', end_code FROM coded_trips
     UNION ALL
     SELECT 'station_region', upper(trim(element ->> 'region_id', ' '))
-    FROM feed_elements WHERE feed = 'station_information' AND (element ->> 'region_id') != ''
+    FROM feed_elements WHERE feed = 'station_information'
     UNION ALL
-    SELECT 'status_station', station_id FROM status_reports WHERE station_id != ''
+    SELECT 'status_station', station_id FROM status_reports
 ),
 defined AS (
     SELECT unnest(['trip_start', 'trip_end']) AS relation, upper(trim(element ->> 'short_name', ' ')) AS key_value
@@ -16,4 +16,7 @@ defined AS (
     UNION
     SELECT 'status_station', element ->> 'station_id' FROM feed_elements WHERE feed = 'station_information'
 )
-SELECT relation, key_value, count(*) AS n_rows FROM used ANTI JOIN defined USING (relation, key_value) GROUP BY ALL
+SELECT relation, key_value, count(*) AS n_rows
+FROM used ANTI JOIN defined USING (relation, key_value)
+WHERE key_value != ''
+GROUP BY ALL

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import hash_key
-from spokehouse.operators.vault import VaultModel
+from spokehouse.operators.merge import not_among
+from spokehouse.operators.vault import Satellite, VaultModel
 from spokehouse.session import union_all
 from spokehouse.sources.scratch import lookup_table
 from spokehouse.sources.warehouse import Warehouse
+from spokehouse.staging.feeds import N_COPIES
 from spokehouse.staging.trips import CUTOFF, is_staged
 from spokehouse.vault import models
 
@@ -55,6 +57,19 @@ def vault_integrity(warehouse: Warehouse) -> DataFrame:
     return union_all(check(*relation) for relation in _RELATIONS)
 
 
+def unstored_versions(satellite: Satellite, stored: DataFrame, condensed: DataFrame) -> DataFrame:
+    """The versions in a condensed feed that a satellite lacks under their key, and when they were listed.
+
+    A satellite that stores each change hash once passes over a version that another key had first.
+    """
+    keyed = condensed.withColumn(satellite.hash_key, hash_key(satellite.column)).dropna(subset=satellite.hash_key)
+    identity = [satellite.hash_key, *satellite.attributes]
+    versions = keyed.groupBy(*identity).agg(
+        F.min("ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum(N_COPIES).alias("n_listings")
+    )
+    return not_among(stored, versions, identity)
+
+
 def reconcile_layers(raw_trips: DataFrame, station_dimension: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Follow each source file's trips through staging and the links into the fact.
 

@@ -32,6 +32,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def for_arrow(uri: str) -> str:
+    """The URI as Arrow's file systems know it, through which Python tasks read and write."""
+    return re.sub(r"^s3a:", "s3:", uri)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)

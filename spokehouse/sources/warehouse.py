@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.session import small_frame, union_all
+from spokehouse.sources import files
 from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.table import Layout, Table
 
@@ -36,6 +37,10 @@ class Warehouse:
     def table(self, name: str, layout: Layout | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", layout)
 
+    def table_names(self) -> list[str]:
+        folders = files.list_names(self.spark, f"{self.root}/tables", "*")
+        return [name for name in folders if self.table(name).exists()]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -21,10 +21,14 @@ class SqlTwins:
         return name in self._texts
 
     def statement(self, name: str) -> str:
-        """A complete statement over the raw sources."""
-        steps = ",\n".join(f"{step} AS (\n{self._texts[step]})" for step in dict.fromkeys(self._steps(name)))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        """The named statement, complete."""
+        return self.complete(f"SELECT * FROM {name}")
 
-    def _steps(self, name: str) -> list[str]:
-        used = [word for word in re.findall(r"\b(?:FROM|JOIN) (\w+)", self._texts[name]) if word in self._texts]
-        return [*(step for word in used for step in self._steps(word)), name]
+    def complete(self, query: str) -> str:
+        """Put the statements that a query selects from in front of it, so that it needs only the raw sources."""
+        steps = ",\n".join(f"{step} AS (\n{self._texts[step]})" for step in dict.fromkeys(self._steps(query)))
+        return f"WITH {steps}\nSELECT * FROM ({query})" if steps else query
+
+    def _steps(self, query: str) -> list[str]:
+        used = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", query) if name in self]
+        return [step for name in used for step in (*self._steps(self._texts[name]), name)]

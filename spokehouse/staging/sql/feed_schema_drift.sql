@@ -9,5 +9,7 @@ SELECT
     count(*) AS n_elements,
     min(ts) AS first_ts,
     max(ts) AS last_ts
-FROM (SELECT feed, ts, unnest(json_keys(element)) AS field, unnest(json_type(element, '$.*')) AS kind FROM feed_elements)
+FROM (
+    SELECT feed, ts, unnest(json_keys(element)) AS field, unnest(json_type(element, '$.*')) AS kind FROM feed_elements
+)
 GROUP BY ALL

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.keys import hash_key, key_code, link_key
 from spokehouse.operators.merge import greatest_per_key
 from spokehouse.operators.sequences import runs, with_following, with_row_number
 from spokehouse.sources.scratch import lookup_table, materialize
 from spokehouse.sources.table import Progress
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_listings
+from spokehouse.vault.models import LINK_STATION_REGION, REGION_KEY, STATION_KEY
 
 HISTORY = "sat_station_history"
 SIGHTINGS = "station_sightings"
@@ -59,6 +61,15 @@ def merge_station_history(warehouse: Warehouse, information_documents: DataFrame
     return history.read()
 
 
+def region_memberships(information_documents: DataFrame) -> DataFrame:
+    """The effectivity satellite of the station-region link: the periods in which each of its pairs held."""
+    listings = station_listings(information_documents, "region_id").withColumn("region_id", key_code("region_id"))
+    periods = station_versions(listings, ["region_id"]).where("region_id IS NOT NULL")
+    keyed = periods.withColumns({STATION_KEY: hash_key("station_code"), REGION_KEY: hash_key("region_id")})
+    link = link_key(STATION_KEY, REGION_KEY).alias(LINK_STATION_REGION.hash_key)
+    return keyed.select(link, STATION_KEY, REGION_KEY, "valid_from", "valid_to")
+
+
 def listing_periods(information_documents: DataFrame) -> DataFrame:
     """Each stretch of consecutive snapshots that list a station, and the snapshot from which it was missing.
 

@@ -78,6 +78,12 @@ def sat_station_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.merge_station_history(warehouse, later)
 
 
+def sat_station_region_effectivity(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each station belonged to each of its regions."""
+    memberships = history.region_memberships(read_source(spark, folder, INFORMATION.table))
+    return Warehouse.temporary(spark).publish("sat_station_region_effectivity", memberships)
+
+
 def station_listing_periods(spark: SparkSession, folder: str) -> DataFrame:
     """When each station appeared in, vanished from and returned to the information feed."""
     return history.listing_periods(read_source(spark, folder, INFORMATION.table))

@@ -2,75 +2,63 @@
 
 from __future__ import annotations
 
-import math
-from datetime import datetime, timezone
-
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokehouse.sources.datasets import SCHEMAS
+from spokehouse.sql_twins import SqlTwins
 
-
-def duckdb_over(folder: str, **replacements: pa.Table) -> duckdb.DuckDBPyConnection:
-    """A connection with a view per source of a dataset folder; `replacements` stand in for some of them."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        if name in replacements:
-            connection.register(name, replacements[name])
-        else:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return connection
-
-
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal column names and types, and equal rows in any order, with numbers equal to nine digits."""
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert _columns(actual) == _columns(expected)
-    found, wanted = _sorted_rows(actual), _sorted_rows(expected)
-    if len(found) != len(wanted) or not all(map(_are_close, found, wanted)):
-        surplus, missing = _only_in(found, wanted), _only_in(wanted, found)
-        raise AssertionError(f"{len(found)} rows for {len(wanted)}\nsurplus: {surplus[:3]}\nmissing: {missing[:3]}")
+TWINS = SqlTwins()
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The sorted rows of a frame, with instants in UTC whatever the machine's time zone."""
-    return _sorted_rows(frame.select(*columns or frame.columns).toArrow())
+def run_sql(folder: str, statement: str, **replacements: pa.Table) -> pa.Table:
+    """Run a statement on the sources of a dataset folder; `replacements` stand in for some of them."""
+    with _connect() as connection:
+        for name in SCHEMAS:
+            if name in replacements:
+                connection.register(name, replacements[name])
+            else:
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        return connection.sql(statement).to_arrow_table()
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    def kind(data_type: pa.DataType) -> str:
-        if pa.types.is_timestamp(data_type):
-            return "instant" if data_type.tz else "wall clock"
-        return f"list of {kind(data_type.value_type)}" if pa.types.is_list(data_type) else str(data_type)
+def select(folder: str, statement: str, **replacements: pa.Table) -> pa.Table:
+    """Like `run_sql`, for a statement that may also select from the library's SQL files by their names."""
+    return run_sql(folder, TWINS.complete(statement), **replacements)
 
-    return [(field.name, kind(field.type)) for field in table.schema]
 
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Equal column names and types, and equal rows in any order, with numbers equal to nine digits."""
+    found, wanted = _sorted(actual), _sorted(expected)
+    assert found.schema == wanted.schema, f"Columns\n{found.schema}\ninstead of\n{wanted.schema}"
+    if len(found) != len(wanted) or not all(map(_are_close, found.columns, wanted.columns)):
+        found_rows, wanted_rows = (set(map(str, rows_of(table))) for table in (found, wanted))
+        surplus, missing = sorted(found_rows - wanted_rows), sorted(wanted_rows - found_rows)
+        raise AssertionError(f"{len(found)} rows for {len(wanted)}\nsurplus: {surplus[:3]}\nmissing: {missing[:3]}")
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
+def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """Sorted rows with nulls last, and with instants in UTC whatever the machine's time zone."""
+    table = _sorted(rows.select(list(columns)) if columns else rows)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
-def _sort_key(value: object) -> tuple:
-    if isinstance(value, list | tuple):
-        return (1, tuple(map(_sort_key, value)))
-    if isinstance(value, float):
-        return (2,) if math.isnan(value) else (1, round(value, 6))
-    if isinstance(value, datetime) and value.tzinfo:
-        return (1, value.astimezone(timezone.utc))
-    return (0,) if value is None else (1, value)
 
+def _connect() -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    return connection
 
-def _are_close(found: tuple, wanted: tuple) -> bool:
-    def is_close(left: object, right: object) -> bool:
-        if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-        return left == right
 
-    return found == wanted or all(map(is_close, found, wanted))
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    with _connect() as connection:
+        connection.register("unsorted", rows.toArrow() if isinstance(rows, DataFrame) else rows)
+        return connection.sql("SELECT * FROM unsorted ORDER BY ALL").to_arrow_table()
 
 
-def _only_in(rows: list[tuple], others: list[tuple]) -> list[tuple]:
-    known = set(map(_sort_key, others))
-    return [row for row in rows if _sort_key(row) not in known]
+def _are_close(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> bool:
+    if not pa.types.is_floating(found.type):
+        return found.equals(wanted)
+    same_nulls = found.is_null().equals(wanted.is_null())
+    return same_nulls and np.allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)

@@ -50,6 +50,12 @@ def documents_frame(spark: SparkSession, *documents: tuple[datetime, str]) -> Da
     return small_frame(spark, documents, DOCUMENT_SCHEMA)
 
 
+def trip_file(*trips: tuple[int, str, str]) -> str:
+    """A CSV file of ten-minute trips, each given by its day in January 2024 and its start station's id and name."""
+    lines = [f"2024-01-{day:02} 08:00:00,1/{day}/2024 8:10,{station},{name}\n" for day, station, name in trips]
+    return "".join(["started_at,ended_at,start_station_id,start_station_name\n", *lines])
+
+
 def csv_lines(files: dict[str, Sequence[str]]) -> list[tuple[str, int, str]]:
     return [(path, number, text) for path, lines in files.items() for number, text in enumerate(lines, 1)]
 
