@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import key_code
 from spokehouse.functions.parsing import is_numbered
-from spokehouse.functions.times import DAY, MINUTE, floor_time, seconds_between, utc_date, utc_month
+from spokehouse.functions.times import MINUTE, floor_time, seconds_between, utc_date, utc_month
+from spokehouse.sources.scratch import checkpoint, lookup_table
 from spokehouse.staging.trips import rider
 
 _CUBE_DIMENSIONS = ("start_month", "region", "rider", "bike")
@@ -53,30 +54,37 @@ def ridership_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
 def daily_peaks(trips: DataFrame) -> DataFrame:
     """Each day's greatest number of trips under way at once, and when it was first reached.
 
-    This is a running sum over all starts and ends, yet no task orders more than a minute of them: a period is
-    fully described by its net change and by its highest point above its opening level. Instants are summed up
-    to minutes and minutes to days, and only the days, one row each, are put in a single order.
+    This is a running sum over all starts and ends. Counts per minute tell in which few minutes a day's peak
+    can lie, and only the instants of those are shuffled and put in order.
     """
     rides = trips.where("ended_at > started_at")
-    changes = rides.selectExpr("stack(2, started_at, 1, ended_at, -1) AS (period, change)")
-    periods = changes.groupBy("period").agg(F.sum("change").alias("net"), F.expr("count_if(change > 0) AS n_started"))
-    periods = periods.selectExpr("*", "IF(n_started > 0, net, NULL) AS peak", "period AS peak_at")
-    for seconds in (MINUTE, DAY):
-        nested = periods.withColumn("outer", floor_time("period", seconds))
-        raised = _raise_peaks(nested, Window.partitionBy("outer"))
-        highest = F.min(F.expr("IF(peak IS NULL, NULL, struct(-peak AS depth, peak_at))"))
-        periods = raised.groupBy(F.col("outer").alias("period")).agg(
-            F.sum("net").alias("net"),
-            F.sum("n_started").alias("n_started"),
-            (-highest["depth"]).alias("peak"),
-            highest["peak_at"].alias("peak_at"),
-        )
-    days = _raise_peaks(periods, Window.partitionBy()).where("n_started > 0")
-    return days.select(
-        utc_date("period").alias("start_date"), "n_started", F.col("peak").alias("peak_trips"), "peak_at"
+    changes = rides.selectExpr("stack(2, started_at, 1, ended_at, -1) AS (instant, change)")
+    changes = changes.withColumn("minute", floor_time("instant", MINUTE))
+    totals = [F.sum("change").alias("net"), F.expr("count_if(change > 0) AS n_starts")]
+    minutes = lookup_table(_possible_peak_minutes(changes.groupBy("minute").agg(*totals)))
+
+    instants = changes.join(minutes, "minute").groupBy(*minutes.columns, "instant").agg(*totals)
+    level = F.col("opening") + F.sum("net").over(Window.partitionBy("minute").orderBy("instant"))
+    at_starts = instants.withColumn("level", level).where("n_starts > 0")
+    return at_starts.groupBy("start_date", "n_started").agg(
+        F.max("level").alias("peak_trips"), F.min_by("instant", F.struct(-F.col("level"), "instant")).alias("peak_at")
     )
 
 
-def _raise_peaks(periods: DataFrame, among: WindowSpec) -> DataFrame:
-    """Add to each period's peak the net change of the periods before it."""
-    return periods.withColumn("peak", F.col("peak") + F.sum("net").over(among.orderBy("period")) - F.col("net"))
+def _possible_peak_minutes(minutes: DataFrame) -> DataFrame:
+    """The minutes that may hold their day's peak, with the trips under way at their `opening`.
+
+    A minute's peak is at least its closing level, and at most its opening level plus its starts.
+    """
+    minutes = checkpoint(minutes.withColumn("start_date", utc_date("minute")))
+    days = minutes.groupBy("start_date").agg(F.sum("net").alias("net"), F.sum("n_starts").alias("n_started"))
+    # The only window without partitions has one row per day of the calendar.
+    carried_over = F.sum("net").over(Window.orderBy("start_date")) - F.col("net")
+    dated = minutes.join(days.select("start_date", "n_started", carried_over.alias("carried_over")), "start_date")
+
+    day = Window.partitionBy("start_date")
+    closed = dated.withColumn("closing", F.col("carried_over") + F.sum("net").over(day.orderBy("minute")))
+    bounded = closed.where("n_starts > 0").withColumns(
+        {"opening": F.col("closing") - F.col("net"), "surely_reached": F.max("closing").over(day)}
+    )
+    return bounded.where("opening + n_starts >= surely_reached").select("start_date", "n_started", "minute", "opening")

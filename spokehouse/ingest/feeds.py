@@ -57,6 +57,12 @@ def stored_documents(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stored_snapshots(warehouse: Warehouse) -> DataFrame:
+    """Per feed and time, how many documents and elements are stored, repeats included."""
+    per_time = stored_documents(warehouse).groupBy("feed", "ts")
+    return per_time.agg(F.count("*").alias("n_docs"), F.sum("n_elements").alias("n_elements"))
+
+
 def stamp_documents(feed_files: DataFrame, fallback_time: Column) -> DataFrame:
     """Add `is_readable`, true for a valid JSON object, and its `ts`: `last_updated`, else the fallback."""
     # The parser ignores whatever follows a document. Inside an envelope, a cut or surplus text keeps it from

@@ -91,7 +91,8 @@ class TripBatch:
 
 def trips_table(warehouse: Warehouse) -> Table:
     """The raw trips table, created empty if it is missing."""
-    return warehouse.table(TRIPS, Layout(partition_by=TRIP_DAY)).create(f"{TRIP_SCHEMA}, {TRIP_DAY} date")
+    layout = Layout(partition_by=TRIP_DAY, rebalance=True)
+    return warehouse.table(TRIPS, layout).create(f"{TRIP_SCHEMA}, {TRIP_DAY} date")
 
 
 def stored_trips(warehouse: Warehouse) -> DataFrame:
@@ -127,12 +128,10 @@ def redelivery_conflicts(raw_trips: DataFrame, lines: DataFrame) -> DataFrame:
     ]
     landed = materialize(harmonise(lines).withColumn("trip_id", trip_id()).select(*described, "file_path"))
     stored = raw_trips.select(*described).join(landed.select("trip_id").distinct(), "trip_id", "left_semi")
-    # Once copies are collapsed, one shuffle by trip serves all three distinct counts.
-    variants = union_all([landed.groupBy(*landed.columns).count(), stored])
-    per_trip = variants.repartition("trip_id").groupBy("trip_id")
+    per_trip = union_all([landed, stored]).groupBy("trip_id")
     per_trip = per_trip.agg(
-        F.expr("bool_or(file_path IS NULL) AS already_stored"),
-        F.expr("sum(IF(file_path IS NULL, 0, count)) AS n_lines"),
+        F.bool_or(F.isnull("file_path")).alias("already_stored"),
+        F.count("file_path").alias("n_lines"),
         F.count_distinct("file_path").alias("n_files"),
         F.count_distinct("names").alias("n_name_versions"),
         F.count_distinct("places").alias("n_place_versions"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import lzma
 import posixpath
 import shutil
@@ -85,8 +86,10 @@ def _extract(packed: ZipFile, member_path: str, system: FileSystem, path: str) -
 @contextmanager
 def _open(archive: str) -> Iterator[ZipFile]:
     system, path = FileSystem.from_uri(archive)
-    with system.open_input_file(path) as stream, ZipFile(stream) as packed:
-        yield packed
+    with system.open_input_file(path) as stream:
+        # In a tiny archive zipfile seeks before the start, and expects that to fail otherwise than in Arrow.
+        with ZipFile(stream if stream.size() > _BLOCK_BYTES else io.BytesIO(stream.read())) as packed:
+            yield packed
 
 
 @contextmanager

@@ -106,9 +106,12 @@ def _with_neighbour(
     direction: Callable[[str], Column],
 ) -> DataFrame:
     ordering = [direction(column) for column in order]
-    in_slice = Window.partitionBy(*keys, floor_time(order[0], slice_seconds)).orderBy(*ordering)
-    marked = rows.withColumns({name: F.lag(values).over(in_slice), "_after": F.lead(order[0]).over(in_slice)})
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
+    # Spelled out, this shuffle is the same for the inner rows and the edges, so it happens once.
+    sliced = rows.withColumns({"_slice": floor_time(order[0], slice_seconds), "_values": values})
+    sliced = sliced.repartition(*keys, "_slice")
+    marked = sliced.withColumns({name: F.lag("_values").over(in_slice), "_after": F.lead(order[0]).over(in_slice)})
     edges = marked.where(f"{name} IS NULL OR _after IS NULL")
-    stitched = edges.withColumn("_across", F.lag(values).over(Window.partitionBy(*keys).orderBy(*ordering)))
+    stitched = edges.withColumn("_across", F.lag("_values").over(Window.partitionBy(*keys).orderBy(*ordering)))
     inner_rows = marked.where(f"{name} IS NOT NULL").select(*rows.columns, name)
     return inner_rows.union(stitched.where(f"{name} IS NULL").select(*rows.columns, "_across"))

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 
 from spokehouse.marts import dimensions, facts
 from spokehouse.quality.column_tests import STAGING_TESTS, columns_under_test, run_tests
-from spokehouse.session import run_together, small_frame
+from spokehouse.session import run_together, small_frame, union_all
 from spokehouse.sources.datasets import Sources
 from spokehouse.sources.warehouse import Warehouse, row_counts
 from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS, Staging
@@ -117,6 +118,16 @@ def build_warehouse(
     return BuildReport(warehouse.spark, chosen, tests, outputs)
 
 
+def growth(reports: Sequence[BuildReport]) -> DataFrame:
+    """For successive builds, numbered from 1: each vault and mart model's size, and what the build added to it."""
+    models = UPSTREAM.keys() - STAGING_MODELS.keys()
+    sizes = union_all(
+        report.sizes(models).select(F.lit(run_no).alias("run_no"), "*") for run_no, report in enumerate(reports, 1)
+    )
+    before = F.lag("n_rows", default=0).over(Window.partitionBy("model").orderBy("run_no"))
+    return sizes.withColumn("n_added", F.col("n_rows") - before)
+
+
 def _test_models(staging: Staging, models: Collection[str]) -> list[Row]:
     tested = {name: staging.shared_rows(name, columns_under_test(name)) for name in models}
     outcomes = sorted(run_tests(tested, [test for test in STAGING_TESTS if test.model in models]).collect())

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import is_place
 from spokehouse.functions.keys import key_code, trip_id
-from spokehouse.functions.times import seconds_between, utc_month, whole_seconds
+from spokehouse.functions.times import HOUR, MICROS, MINUTE, seconds_between, utc_month, whole_seconds
 from spokehouse.operators.proximity import join_within
-from spokehouse.operators.sequences import EVENT_SLICE, with_following
+from spokehouse.operators.sequences import with_following
 from spokehouse.session import small_frame, union_all
 from spokehouse.sources.datasets import FEEDS, TRIPS, Sources
 from spokehouse.sources.scratch import checkpoint
@@ -27,10 +27,10 @@ def freshness(sources: Sources, checked_at: datetime, max_age: timedelta = timed
         sources(name).select(F.lit(name).alias("source"), F.col(column).alias("time"))
         for name, column in _TIME_COLUMNS.items()
     )
-    steps = with_following(times.dropna().distinct(), ["source"], ["time"], ["time"], EVENT_SLICE)
-    gap = seconds_between("time", "following.time")
-    longest_first = F.when(gap.isNotNull(), F.struct((-gap).alias("minus_seconds"), "time"))
-    found = steps.groupBy("source").agg(F.max("time").alias("newest"), F.min(longest_first).alias("gap"))
+    found = _longest_gaps(times.dropna(), MINUTE * MICROS)
+    if doubtful := found.where("widest_tick > 0 AND (widest_tick < gap) IS NOT TRUE").select("gap").collect():
+        # A gap that was found is real, so ticks no wider than it can hide no rival.
+        found = _longest_gaps(times.dropna(), min(row.gap or 1 for row in doubtful))
 
     expected = small_frame(times.sparkSession, [(name,) for name in _TIME_COLUMNS], "source string")
     age = seconds_between("newest", F.lit(checked_at))
@@ -39,8 +39,8 @@ def freshness(sources: Sources, checked_at: datetime, max_age: timedelta = timed
         "newest",
         age.alias("age_seconds"),
         F.coalesce(age <= max_age.total_seconds(), F.lit(False)).alias("is_fresh"),
-        F.expr("-gap.minus_seconds AS longest_gap_seconds"),
-        F.expr("gap.time AS gap_start"),
+        (F.col("gap") / MICROS).alias("longest_gap_seconds"),
+        "gap_start",
     )
 
 
@@ -94,6 +94,26 @@ def station_mismatches(trips: DataFrame, information_documents: DataFrame, toler
     )
 
 
+def _longest_gaps(times: DataFrame, tick_micros: int) -> DataFrame:
+    """Per source, its `newest` time and the longest `gap`, in microseconds, from one tick of time to the next.
+
+    Only the first and last time of each tick are shuffled, so a gap within a tick goes unseen. It can't be
+    longer than the `widest_tick`.
+    """
+    micros = F.unix_micros("time")
+    ticks = times.groupBy("source", micros - F.pmod(micros, F.lit(tick_micros)))
+    ticks = ticks.agg(F.min("time").alias("first"), F.max("time").alias("last")).select("source", "first", "last")
+    steps = with_following(ticks, ["source"], ["first"], ["first"], HOUR)
+    gap = F.unix_micros("following.first") - F.unix_micros("last")
+    gaps = steps.groupBy("source").agg(
+        F.max("last").alias("newest"),
+        F.max(gap).alias("gap"),
+        F.min_by("last", F.when(gap.isNotNull(), F.struct(-gap, "last"))).alias("gap_start"),
+        F.max(F.unix_micros("last") - F.unix_micros("first")).alias("widest_tick"),
+    )
+    return checkpoint(gaps)
+
+
 def _name_mismatches(starts: DataFrame, known: DataFrame) -> DataFrame:
     spellings = starts.groupBy("station_code", "start_station_name").count()
     names = known.select("station_code", "name", F.lit(True).alias("is_known")).distinct()

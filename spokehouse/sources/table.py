@@ -41,9 +41,14 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged: by a partition column, or hashed into buckets. Fixed at creation."""
+    """How a table's rows are arranged: by a partition column, or hashed into buckets. Fixed at creation.
+
+    Where a batch spans many partitions, `rebalance` spends a shuffle to give a small partition one file and to
+    spread a large one over many tasks.
+    """
 
     partition_by: str | None = None
+    rebalance: bool = False
     bucket_by: str | None = None
     n_buckets: int | None = None
     write_options: Mapping[str, str] = field(default_factory=dict)
@@ -150,13 +155,10 @@ class Table:
             insert = f"INSERT INTO {self._catalog_table(version)} PARTITION (batch = '{name}')"
             rows.sparkSession.sql(insert + " SELECT * FROM {rows}", rows=in_buckets)
             return [batch] if files.exists(self.spark, f"{self.path}/data/{batch}") else []
-        if layout.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", layout.partition_by).write.partitionBy(layout.partition_by)
-            writer.options(**layout.write_options).parquet(f"{self.path}/data/{batch}")
-            return self._partition_folders(batch)
-        rows.write.options(**layout.write_options).parquet(f"{self.path}/data/{batch}")
-        return [batch]
+        if layout.rebalance:
+            rows = rows.hint("rebalance", layout.partition_by)
+        rows.write.options(**layout.write_options).parquet(f"{self.path}/data/{batch}", partitionBy=layout.partition_by)
+        return self._partition_folders(batch) if layout.partition_by else [batch]
 
     def _partition_folders(self, batch: str) -> list[str]:
         return [f"{batch}/{name}" for name in files.list_names(self.spark, f"{self.path}/data/{batch}", "*=*")]

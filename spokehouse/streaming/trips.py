@@ -18,7 +18,6 @@ from spokehouse.session import union_all
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.table import Layout, Progress, Table, distinct_dates
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.staging.feeds import coded_status
 from spokehouse.staging.trips import departures
 from spokehouse.streaming.batches import start_job
 
@@ -54,17 +53,13 @@ def stream_sliding_departures(warehouse: Warehouse, trips: DataFrame, once: bool
 
 
 def stream_trip_supply(
-    warehouse: Warehouse,
-    trips: DataFrame,
-    status_documents: DataFrame,
-    information_documents: DataFrame,
-    once: bool = False,
+    warehouse: Warehouse, trips: DataFrame, status_reports: DataFrame, once: bool = False
 ) -> StreamingQuery:
     """Keep, per trip, the number of status reports of its start station in the hour before, and their low.
 
-    Trips and status documents are streams, the latter in time order, and either may run ahead. A report counts
-    only if it was polled within an hour of being made, so a trip's answer is 'final' once the polls are an
-    hour past its start. Until then it is 'open', and each batch works it out anew.
+    Both inputs are streams, and either may run ahead. The reports come from `coded_status`, in order of their
+    polls. One counts only if it was polled within an hour of being made, so a trip's answer is 'final' once the
+    polls are an hour past its start. Until then it is 'open', and each batch works it out anew.
     """
     reports = warehouse.table(SUPPLY_REPORTS, _BY_MONTH).create(
         "station_code string, last_reported timestamp, num_bikes_available int, month date"
@@ -73,7 +68,7 @@ def stream_trip_supply(
         "trip_id string, station_code string, started_at timestamp, n_reports bigint, min_bikes int, state string"
     )
     starts = departures(trips).select("trip_id", "station_code", "started_at")
-    status = coded_status(status_documents, information_documents, "last_reported", "num_bikes_available").dropna()
+    status = status_reports.select("station_code", "ts", "last_reported", "num_bikes_available").dropna()
 
     def match(batch: DataFrame, progress: Progress) -> None:
         batch = materialize(batch)

@@ -1,4 +1,4 @@
-"""Vault tables beyond the core models: a hub over all sources, an evolving satellite, a point-in-time table."""
+"""Vault tables beyond the core models: a wider hub, an evolving satellite, a bridge, a point-in-time table."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from spokehouse.operators.merge import append_new, sync_columns
 from spokehouse.session import union_all
 from spokehouse.sources.scratch import lookup_table
 from spokehouse.sources.table import Table
+from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_listings
-from spokehouse.vault.models import STATION_KEY
+from spokehouse.vault.models import HUB_TRIP, LINK_TRIP_END, LINK_TRIP_START, SAT_TRIP, STATION_KEY, TRIP_KEY
 
 _KEY_SOURCES = ("feed", "trip_start", "trip_end")
 
@@ -49,6 +50,15 @@ def load_station_attributes(
     append_new(table, rows, [STATION_KEY, *attributes])
 
 
+def trip_bridge(warehouse: Warehouse) -> DataFrame:
+    """Each hub trip with its link keys and the two attributes by which trips are usually picked."""
+    bridge = warehouse.read(HUB_TRIP.name)
+    for model in (LINK_TRIP_START, LINK_TRIP_END, SAT_TRIP):
+        bridge = bridge.join(warehouse.read(model.name).hint("merge"), TRIP_KEY, "left")
+    keys = [TRIP_KEY, HUB_TRIP.business_key, LINK_TRIP_START.hash_key, LINK_TRIP_END.hash_key]
+    return bridge.select(*keys, "started_at", "member_casual")
+
+
 def daily_point_in_time(hub: DataFrame, key: str, satellites: Mapping[str, DataFrame], polls: DataFrame) -> DataFrame:
     """Per hub key and polled day, the `load_dts` of each satellite's newest row at the end of that day.
 

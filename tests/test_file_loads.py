@@ -5,6 +5,7 @@ import zipfile
 from datetime import date
 from itertools import product
 from pathlib import Path
+from random import Random
 
 import pandas as pd
 import pytest
@@ -79,9 +80,9 @@ def test_a_second_raw_load_repeats_documents_but_no_trips(warehouse, landing):
 
 
 def test_unpacked_files_equal_the_packed_ones_also_after_a_rerun(landing, tmp_path):
-    members = {"trips/a é.csv": bytes(range(256)) * 5000, "empty.csv": b"", "notes.csv.gz": b"kept as it is"}
+    members = {"trips/a é.csv": Random(0).randbytes(1_500_000), "empty.csv": b"", "notes.csv.gz": b"kept as it is"}
     archive = zip_archive(("trips/", b""), ("empty.csv", b"replaced by the later entry"), *members.items())
-    write_files(tmp_path, {"downloads/may +1.zip": archive})
+    write_files(tmp_path, {"downloads/may +1.zip": archive, "downloads/no members.zip": zip_archive()})
     for _ in range(2):
         report = unpack_archives(f"{tmp_path}/downloads", landing)
         assert files_below(landing.root) == members

@@ -13,6 +13,7 @@ from spokehouse.ingest.trips import stored_trips
 from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, read_source
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.table import Table
+from spokehouse.staging.feeds import coded_status
 from spokehouse.staging.trips import stage_trips
 from spokehouse.streaming import loads, stations, trips
 from spokehouse.streaming.batches import source_stream
@@ -130,7 +131,8 @@ def test_a_trip_counts_in_four_windows_once_however_late_it_is(spark, warehouse,
 
 def test_a_trips_supply_stays_open_until_no_later_poll_can_change_it(spark, warehouse, tmp_path):
     information = documents_frame(spark, (at(0), document({"station_id": "1", "short_name": "a"})))
-    streams = [source_stream(spark, f"{tmp_path}/{name}", name) for name in (TRIPS, STATUS.table)]
+    trip_stream, documents = (source_stream(spark, f"{tmp_path}/{name}", name) for name in (TRIPS, STATUS.table))
+    reports = coded_status(documents, information, "last_reported", "num_bikes_available")
     starts = {"early": at(0, 30), "ahead": at(9), "late": at(0, 10)}
     early, ahead, late = (trip(trip_id=name, started_at=time, start_station_id="A") for name, time in starts.items())
     rides = arriving(tmp_path / TRIPS, trips_frame(spark, early, ahead), trips_frame(spark, late))
@@ -141,7 +143,7 @@ def test_a_trips_supply_stays_open_until_no_later_poll_can_change_it(spark, ware
         status(spark, (at(0, 20), hour_before, 4), (at(1, 30), at(0, 30), 2), (at(2), at(0), 0), (at(3), at(3), 9)),
     )
     table = warehouse.table(trips.TRIP_SUPPLY)
-    feed(partial(trips.stream_trip_supply, warehouse, *streams, information), [rides[0], *polls, rides[1]], table)
+    feed(partial(trips.stream_trip_supply, warehouse, trip_stream, reports), [rides[0], *polls, rides[1]], table)
     answers = rows_of(table.read(), "trip_id", "n_reports", "min_bikes")
     assert answers == [("ahead", 0, None), ("early", 2, 2), ("late", 1, 4)]
     assert rows_of(table.read(["final"]), "trip_id") == [("early",)]
