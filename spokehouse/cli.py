@@ -11,17 +11,18 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.catalog import dataset_queries
-from spokehouse.ingest import archives, feeds, ledger, raw_layer, trip_csv, weather
+from spokehouse.ingest import archives, feeds, ledger, raw_layer, trip_csv, trips, weather
 from spokehouse.plans.build import DEFAULT_MODELS, UPSTREAM, BuildReport, build_warehouse
 from spokehouse.plans.landing import load_and_build
 from spokehouse.plans.views import define_views
 from spokehouse.session import build_session
-from spokehouse.sources.datasets import dataset
+from spokehouse.sources.datasets import TRIPS, dataset, overriding
 from spokehouse.sources.landing import FEEDS_FOLDER, TRIPS_FOLDER, Landing
 from spokehouse.sources.lines import number_lines
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.models import newest_snapshots
 from spokehouse.staging.trips import CUTOFF
+from spokehouse.streaming.inbox import INBOX_JOBS, Inbox
 from spokehouse.streaming.loads import stream_feed_files, stream_trip_files
 
 TESTS_FAILED = 1
@@ -79,6 +80,13 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         job.awaitTermination()
 
 
+def follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a vault or live table current from raw rows that arrive as Parquet files."""
+    warehouse, inbox = Warehouse(spark, options.warehouse, options.buckets), Inbox(spark, options.inbox, options.cutoff)
+    start, inputs = INBOX_JOBS[options.job]
+    start(warehouse, *(read(inbox) for read in inputs), once=options.once).awaitTermination()
+
+
 def migrate(spark: SparkSession, options: Namespace) -> None:
     """Start a warehouse from Parquet exports of raw tables."""
     raw_layer.import_raw_tables(Warehouse(spark, options.warehouse), dataset(spark, options.dataset))
@@ -87,7 +95,9 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
 def build(spark: SparkSession, options: Namespace) -> int:
     """Test the staging models, append to the vault and replace the dimensions."""
     warehouse = Warehouse(spark, options.warehouse, options.buckets)
-    sources = newest_snapshots(warehouse.read) if options.newest_only else warehouse.read
+    sources = overriding(warehouse.read, {TRIPS: trips.stored_trips(warehouse, options.since)})
+    if options.newest_only:
+        sources = newest_snapshots(sources)
     gate = not options.no_gate
     report = build_warehouse(warehouse, sources, _now(), gate=gate, models=options.models, cutoff=options.cutoff)
     return _conclude(report, gate)
@@ -147,9 +157,14 @@ def _parser() -> ArgumentParser:
     for command in (audit, load, catch_up):
         add(command, landing, warehouse)
     add(stream, landing, warehouse).add_argument("--once", action="store_true", help="stop after what has landed")
+    following = add(follow, warehouse, cutoff, buckets)
+    following.add_argument("job", choices=INBOX_JOBS)
+    following.add_argument("--inbox", required=True, help="folder with one subfolder per raw source")
+    following.add_argument("--once", action="store_true", help="stop after what has arrived")
     add(migrate, folder, warehouse)
     building = add(build, warehouse, cutoff, buckets)
     building.add_argument("--models", nargs="+", choices=UPSTREAM, default=DEFAULT_MODELS, metavar="MODEL")
+    building.add_argument("--since", type=date.fromisoformat, help="stage only the trips started from this date on")
     building.add_argument("--newest-only", action="store_true", help="stage only the newest snapshot of each feed")
     building.add_argument("--no-gate", action="store_true", help="report failing tests, but let them block nothing")
     add(run, landing, warehouse, cutoff, buckets)

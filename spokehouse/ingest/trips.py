@@ -95,8 +95,12 @@ def trips_table(warehouse: Warehouse) -> Table:
     return warehouse.table(TRIPS, layout).create(f"{TRIP_SCHEMA}, {TRIP_DAY} date")
 
 
-def stored_trips(warehouse: Warehouse) -> DataFrame:
-    return trips_table(warehouse).read().drop(TRIP_DAY)
+def stored_trips(warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    """All raw trips, or those started on or after a UTC date, for which no earlier day's files are read."""
+    trips = trips_table(warehouse).read()
+    if since:
+        trips = trips.where(F.isnull(TRIP_DAY) | (F.col(TRIP_DAY) >= since)).where(utc_date("started_at") >= since)
+    return trips.drop(TRIP_DAY)
 
 
 def import_trips(warehouse: Warehouse, raw_trips: DataFrame) -> None:

@@ -11,8 +11,7 @@ from spokehouse.functions.keys import key_code
 from spokehouse.functions.times import utc_date
 from spokehouse.operators.merge import append_new, sync_columns
 from spokehouse.session import union_all
-from spokehouse.sources.scratch import lookup_table
-from spokehouse.sources.table import Table
+from spokehouse.sources.table import Table, distinct_dates
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_listings
 from spokehouse.vault.models import HUB_TRIP, LINK_TRIP_END, LINK_TRIP_START, SAT_TRIP, STATION_KEY, TRIP_KEY
@@ -66,15 +65,14 @@ def daily_point_in_time(hub: DataFrame, key: str, satellites: Mapping[str, DataF
     satellites, and the days are the UTC dates of `polls.ts`. Satellites are reduced to a row per key and day
     first, so a key's window is no longer than the calendar.
     """
-    days = lookup_table(polls.select(utc_date("ts").alias("snapshot_date")).distinct())
-    first_day, last_day = utc_date("load_dts"), days.agg(F.max("snapshot_date")).first()[0]
-    calendar = F.sequence(first_day, F.greatest(first_day, F.lit(last_day)))
-    grid = hub.select(key, F.explode(calendar).alias("snapshot_date"), F.lit(True).alias("is_wanted"))
+    days = F.lit(distinct_dates(polls, utc_date("ts"))).cast("array<date>")
+    grid = hub.withColumn("snapshot_date", F.explode(days)).where(F.col("snapshot_date") >= utc_date("load_dts"))
+    wanted = grid.select(key, "snapshot_date", F.lit(True).alias("is_wanted"))
     loads = [
         satellite.select(key, utc_date("load_dts").alias("snapshot_date"), F.col("load_dts").alias(name))
         for name, satellite in satellites.items()
     ]
-    daily = union_all([grid.join(days, "snapshot_date", "left_semi"), *loads]).groupBy(key, "snapshot_date")
+    daily = union_all([wanted, *loads]).groupBy(key, "snapshot_date")
     daily = daily.agg(*(F.max(name).alias(name) for name in ("is_wanted", *satellites)))
     so_far = Window.partitionBy(key).orderBy("snapshot_date")
     carried = daily.withColumns({name: F.max(name).over(so_far) for name in satellites})

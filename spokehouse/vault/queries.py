@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.vault import VaultModel
-from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, dataset, read_source
+from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, dataset, read_source, scan_source
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.vault import derived, history, models
 from spokehouse.vault.loading import DEFAULT_SCHEDULE, backfill, temporary_vault
@@ -97,14 +97,13 @@ def hub_station_all_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def pit_station_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Which row of each station satellite was the newest at the end of each polled day."""
-    source = dataset(spark, folder)
     satellites = {"information_load_dts": models.SAT_STATION, "status_load_dts": models.SAT_STATUS}
     warehouse = temporary_vault(spark, folder, [models.HUB_STATION, *satellites.values()])
     rows = derived.daily_point_in_time(
         warehouse.read(models.HUB_STATION.name),
         models.STATION_KEY,
         {column: warehouse.read(model.name) for column, model in satellites.items()},
-        polls=source(INFORMATION.table).union(source(STATUS.table)),
+        polls=scan_source(spark, folder, INFORMATION.table).union(scan_source(spark, folder, STATUS.table)),
     )
     return warehouse.publish("pit_station_daily", rows)
 

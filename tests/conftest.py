@@ -18,6 +18,8 @@ from tests.support.rough_city import write_rough_city
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # Every sort would otherwise clear a page of many megabytes for its few rows.
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Half an hour off the UTC grid and with clock changes, to expose any reliance on the session's zone.

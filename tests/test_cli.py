@@ -3,6 +3,7 @@
 import pytest
 
 from spokehouse.cli import TESTS_FAILED, main
+from spokehouse.streaming.inbox import INBOX_JOBS
 from tests.support.compare import assert_same_rows, rows_of, select
 from tests.support.inputs import document, trip_file, write_files, zip_archive
 
@@ -39,11 +40,19 @@ def test_each_way_of_loading_fills_the_raw_tables(warehouse, landing, places, co
     assert [warehouse.read(name).count() for name in ("raw_trips", "raw_station_information")] == [2, n_documents]
 
 
-def test_a_gated_build_of_migrated_tables_fails_with_its_tests(warehouse, rough_city, capsys):
+def test_a_gated_build_of_recent_migrated_trips_fails_with_its_tests(warehouse, rough_city, capsys):
     assert main(["migrate", "--dataset", rough_city, "--warehouse", warehouse.root]) == 0
-    assert main(["build", "--warehouse", warehouse.root, "--models", "hub_trip", "hub_station"]) == TESTS_FAILED
+    choice = ["--models", "hub_trip", "hub_station", "--since", "2023-12-24"]
+    assert main(["build", "--warehouse", warehouse.root, *choice]) == TESTS_FAILED
     assert "skipped" in capsys.readouterr().out
-    assert warehouse.read("hub_trip").count() == len(select(rough_city, "FROM hub_trip"))
+    recent = select(rough_city, "SELECT trip_id FROM stg_trips WHERE started_at >= DATE '2023-12-24'")
+    assert rows_of(warehouse.read("hub_trip"), "bk_trip_id") == rows_of(recent)
+
+
+def test_every_job_can_follow_an_inbox_in_which_nothing_has_arrived(warehouse, tmp_path):
+    for job in INBOX_JOBS:
+        assert main(["follow", job, "--inbox", f"{tmp_path}/inbox", "--warehouse", warehouse.root, "--once"]) == 0
+    assert [warehouse.read(name).count() for name in warehouse.table_names()] == [0] * 10
 
 
 def test_queries_and_exports_write_their_results(spark, rough_city, tmp_path):
