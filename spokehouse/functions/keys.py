@@ -30,6 +30,7 @@ def link_key(first: ColumnOrName, *others: ColumnOrName) -> Column:
 
 def trip_id() -> Column:
     """Content-derived id of a trip: the same ride gets the same id in whichever file it comes."""
+    # The values that identify a trip, in the order in which they are hashed.
     parts = [
         _instant_text("started_at"),
         _instant_text("ended_at"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokehouse.ingest import zip_members
 from spokehouse.session import small_frame
 from spokehouse.sources import files
-from spokehouse.sources.landing import Landing, decode_uri
+from spokehouse.sources.landing import Landing
 from spokehouse.sources.scratch import checkpoint
 
 SUPERSEDED_FOLDER = "superseded"
@@ -27,17 +27,17 @@ cloudpickle.register_pickle_by_value(zip_members)
 
 
 def unpack_archives(download_folder: str, landing: Landing) -> DataFrame:
-    """Unpack every archive in a folder. Returns one row per file, or a single one for a damaged archive."""
+    """Unpack every archive below a folder. Returns one row per file, or a single one for a damaged archive."""
     spark = landing.spark
     n_tasks = spark.sparkContext.defaultParallelism
-    found = files.exists(spark, download_folder)
-    uris = spark.read.format("binaryFile").load(files.literal_glob(download_folder)).inputFiles() if found else []
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    uris = reader.load(files.literal_glob(download_folder)).inputFiles() if files.exists(spark, download_folder) else []
     archives = small_frame(spark, [(files.for_arrow(uri),) for uri in uris], "archive string")
 
     listed = "archive string, member_path string"
     members = archives.repartition(n_tasks).mapInPandas(zip_members.list_members, listed).repartition(n_tasks)
     members = members.mapInPandas(zip_members.digest_members, f"{listed}, n_bytes bigint, content_md5 string")
-    members = checkpoint(members.withColumn("archive_name", decode_uri(F.substring_index("archive", "/", -1))))
+    members = checkpoint(members.withColumn("archive_name", files.path_below(spark, download_folder, "archive")))
 
     damaged = members.where("content_md5 IS NULL").select("archive_name").distinct()
     sound = members.join(damaged, "archive_name", "left_anti")

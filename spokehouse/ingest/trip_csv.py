@@ -50,7 +50,7 @@ def harmonise(lines: DataFrame) -> DataFrame:
     Reading is lenient: a missing or unreadable value is null, and only empty and malformed lines are dropped.
     Ids stay text, since '6140.10' and '6140.1' are different stations.
     """
-    parsed = parse_lines(lines.where("line_no > 1"), lines.where("line_no = 1"))
+    parsed = parse_lines(lines.where("line_no > 1"), _header_lines(lines))
     # A generator does the filtering, because a plain filter is pushed down and would split each line again.
     trips = parsed.withColumn("kept", F.explode(F.when(F.col("is_trip"), F.array("is_trip"))))
     return trips.select(*TRIP_COLUMNS, *LINE_ORDER)
@@ -81,7 +81,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("ended_at_value") < F.col("started_at_value"), "ends_before_start"),
     )
     reasons = F.when(F.col("is_malformed"), F.lit(["malformed"])).otherwise(flaws)
-    texts = _texts(lines.where("line_no > 1 AND line_text != ''"), lines.where("line_no = 1"))
+    texts = _texts(lines.where("line_no > 1 AND line_text != ''"), _header_lines(lines))
     judged = texts.withColumns({f"{name}_value": value for name, value in _typed_values().items()})
     return judged.select(*LINE_ORDER, F.explode(reasons).alias("reason"), "line_text").where("reason IS NOT NULL")
 
@@ -103,6 +103,11 @@ def audit_headers(lines: DataFrame, trips_folder: str = TRIPS_FOLDER) -> DataFra
     )
 
 
+def _header_lines(lines: DataFrame) -> DataFrame:
+    """Gathered from the scan's many tasks, each of which would otherwise write a lookup file for one row."""
+    return lines.where("line_no = 1").hint("rebalance")
+
+
 def _headers(header_lines: DataFrame) -> DataFrame:
     """Each file's header names, trimmed and lower-cased. Padding outside the quotes is forgiven here."""
     unpadded = F.regexp_replace("line_text", r'^\uFEFF?\s*|(?<=,)\s+(?=")|(?<=")\s+(?=,|\z)', "")

@@ -37,6 +37,7 @@ def relationships(model: str, *columns: str, parent: str) -> list[ColumnTest]:
     return [ColumnTest(model, column, "relationships", parent) for column in columns]
 
 
+# The tests that a build runs on the staging models.
 STAGING_TESTS = (
     *not_null(STG_INFORMATION, "station_id", "short_name", "lat", "lon"),
     *unique(STG_INFORMATION, "station_id", "short_name"),

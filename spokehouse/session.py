@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default batch of 4096 rows would hold most of a gigabyte of snapshots.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # By default each of thousands of small snapshot folders is listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 from typing import NamedTuple
+from urllib.parse import quote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class FileInfo(NamedTuple):
@@ -34,7 +36,18 @@ def as_uri(spark: SparkSession, path: str) -> str:
 
 def for_arrow(uri: str) -> str:
     """The URI as Arrow's file systems know it, through which Python tasks read and write."""
-    return re.sub(r"^s3a:", "s3:", uri)
+    return quote(re.sub(r"^s3a:", "s3:", uri), safe="%/:@")
+
+
+def path_below(spark: SparkSession, folder: str, uri: str) -> Column:
+    """The plain path, relative to a folder, of the files in a column of URIs."""
+    depth = urlsplit(as_uri(spark, folder)).path.rstrip("/").count("/")
+    return decode_uri(F.regexp_replace(uri, f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", ""))
+
+
+def decode_uri(uri_part: Column) -> Column:
+    """The plain text of a part of a file's URI, in which a plus sign is no space."""
+    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +88,8 @@ class Landing:
         return f"{self.root}/{self.feeds_folder}"
 
     def _locate_lines(self, text: DataFrame) -> DataFrame:
-        depth = urlsplit(files.as_uri(self.spark, self.root)).path.rstrip("/").count("/")
-        below_root = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
         return text.select(
-            decode_uri(below_root).alias("file_path"),
+            files.path_below(self.spark, self.root, "_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),
         )
@@ -115,11 +112,6 @@ def file_stream_reader(spark: SparkSession, batch_bytes_per_core: int | None) ->
     return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * batch_bytes_per_core)
 
 
-def decode_uri(uri_part: Column) -> Column:
-    """The plain text of a part of a file's URI, in which a plus sign is no space."""
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
-
-
 def _read_feed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     text = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_FEED_FILES)
     return text.select(*_feed_file_names("_metadata.file_path"), F.col("value").alias("doc"))
@@ -128,6 +120,6 @@ def _read_feed_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
 def _feed_file_names(path: str) -> list[Column]:
     folder_and_file = F.substring_index(path, "/", -2)
     return [
-        decode_uri(F.substring_index(folder_and_file, "/", 1)).alias("snapshot_dir"),
+        files.decode_uri(F.substring_index(folder_and_file, "/", 1)).alias("snapshot_dir"),
         F.substring_index(F.substring_index(path, "/", -1), ".", 1).alias("feed"),
     ]

@@ -51,8 +51,8 @@ class Staging:
             return feeds.station_status(raw, self._short_names, *columns)
         return feeds.system_regions(raw)
 
-    def sharing_information(self, columns: Iterable[str]) -> Staging:
-        """Parse these columns of the information feed now, once for all the tests and loads that read it."""
+    def sharing_information(self, columns: Iterable[str] = ()) -> Staging:
+        """Parse the information feed's keys and these columns now, once for all tests and loads that read it."""
         information = self.rows(STG_INFORMATION, (*_NAME_COLUMNS, *columns))
         return replace(self, condensed_information=materialize(feeds.condense(information)))
 

@@ -11,6 +11,7 @@ from spokehouse.functions.geo import distance_m, is_place
 from spokehouse.functions.keys import key_code
 from spokehouse.functions.times import utc, wall_clock
 
+# Trips that start on or after this UTC date are not staged, unless a job is given another.
 CUTOFF = date(2024, 1, 3)
 
 _COPIED_COLUMNS = (

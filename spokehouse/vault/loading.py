@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -36,6 +36,7 @@ class Schedule:
         return sources(name) if name == TRIPS else sources(name).where(F.col("ts") >= F.lit(self.initial_load))
 
 
+# The runs by which the ready-made queries load a dataset folder.
 DEFAULT_SCHEDULE = Schedule(initial_load=utc(2023, 12, 1), catch_up=utc(2024, 2, 1))
 
 
@@ -60,13 +61,15 @@ def backfill(warehouse: Warehouse, model: VaultModel, sources: Sources, schedule
 
     Only the model's own source is divided between the runs. What it merely looks up is known in full to both.
     """
-    own_source = STAGING_MODELS[model.source]
+    own_source, staging = STAGING_MODELS[model.source], Staging(sources)
+    if model.source == STG_STATUS:
+        staging = staging.sharing_information()
     runs = {
         schedule.initial_load: schedule.initial_rows(sources, own_source),
         schedule.catch_up: schedule.catch_up_rows(sources, own_source),
     }
     for load_time, rows in runs.items():
-        load_vault(warehouse, [model], Staging(overriding(sources, {own_source: rows})), load_time)
+        load_vault(warehouse, [model], replace(staging, sources=overriding(sources, {own_source: rows})), load_time)
 
 
 def temporary_vault(spark: SparkSession, folder: str, models: Sequence[VaultModel]) -> Warehouse:

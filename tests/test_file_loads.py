@@ -82,12 +82,12 @@ def test_a_second_raw_load_repeats_documents_but_no_trips(warehouse, landing):
 def test_unpacked_files_equal_the_packed_ones_also_after_a_rerun(landing, tmp_path):
     members = {"trips/a é.csv": Random(0).randbytes(1_500_000), "empty.csv": b"", "notes.csv.gz": b"kept as it is"}
     archive = zip_archive(("trips/", b""), ("empty.csv", b"replaced by the later entry"), *members.items())
-    write_files(tmp_path, {"downloads/may +1.zip": archive, "downloads/no members.zip": zip_archive()})
+    write_files(tmp_path, {"downloads/4/é +1.zip": archive, "downloads/no members.zip": zip_archive()})
     for _ in range(2):
         report = unpack_archives(f"{tmp_path}/downloads", landing)
         assert files_below(landing.root) == members
     assert rows_of(report) == sorted(
-        ("may +1.zip", path, "ok", len(content), hashlib.md5(content).hexdigest()) for path, content in members.items()
+        ("4/é +1.zip", path, "ok", len(content), hashlib.md5(content).hexdigest()) for path, content in members.items()
     )
 
 
