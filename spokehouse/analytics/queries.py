@@ -13,7 +13,10 @@ from spokehouse.staging.feeds import coded_status, readings_by_code, readings_by
 
 
 def ridership_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips and ride time by month, region, rider and bike, with all subtotals."""
+    """Trips and ride time by month, region, rider and bike, with all subtotals.
+
+    A rolled-up dimension shows 'all', and `rolled_up` has a bit for each, the month's being the highest.
+    """
     source = dataset(spark, folder)
     return ridership.ridership_cube(source(TRIPS), current_regions(source(INFORMATION.table)))
 
@@ -30,7 +33,10 @@ def trips_under_way_peak(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_net_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Departures, arrivals and the day's running balance per station and hour."""
+    """Departures, arrivals and the day's running balance per station and hour.
+
+    The balance shows when a station drains or fills, and so when staff should come.
+    """
     return flows.hourly_net_flow(read_source(spark, folder, TRIPS))
 
 
@@ -46,7 +52,10 @@ def region_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Numbered bikes that were moved between two trips."""
+    """Numbered bikes that were moved between two trips.
+
+    A trip that starts elsewhere than the bike's last one ended shows that staff or someone else carried it.
+    """
     return flows.bike_relocations(read_source(spark, folder, TRIPS))
 
 
@@ -56,30 +65,45 @@ def trip_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_distance_speed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each trip's straight-line distance and speed."""
+    """Each trip's straight-line distance and speed.
+
+    A speed above 45 km/h is flagged, as it points to a wrong time or place.
+    """
     return rides.distances_and_speeds(read_source(spark, folder, TRIPS))
 
 
 def dockless_nearest_station(spark: SparkSession, folder: str) -> DataFrame:
-    """The nearest station for each trip that ended away from a dock."""
+    """The nearest station for each trip that ended away from a dock.
+
+    Station and distance are null if none lies within 500 metres.
+    """
     source = dataset(spark, folder)
     return rides.nearest_stations(source(TRIPS), source(INFORMATION.table))
 
 
 def station_empty_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """The periods in which each station had no bikes."""
+    """The periods in which each station had no bikes.
+
+    Only a reading with another count ends a period; a gap in polling doesn't.
+    """
     return availability.empty_episodes(readings_by_feed_id(read_source(spark, folder, STATUS.table)))
 
 
 def trip_start_availability(spark: SparkSession, folder: str) -> DataFrame:
-    """The last known number of bikes at each trip's start station."""
+    """The last known number of bikes at each trip's start station.
+
+    The reading may be of any age, which `age_seconds` tells.
+    """
     source = dataset(spark, folder)
     readings = readings_by_code(source(STATUS.table), source(INFORMATION.table))
     return availability.availability_at_start(source(TRIPS), readings)
 
 
 def station_rebalancing_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """The bikes that staff added or removed, per station and day."""
+    """The bikes that staff added or removed, per station and day.
+
+    Between two readings, that is the change in stock that arrivals and departures don't explain.
+    """
     source = dataset(spark, folder)
     readings = readings_by_code(source(STATUS.table), source(INFORMATION.table))
     return availability.rebalancing_estimate(source(TRIPS), readings)
@@ -109,25 +133,40 @@ def approx_busy_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The station codes that belong to one physical station."""
+    """The station codes that belong to one physical station.
+
+    Stations get renumbered and their docks replaced; a chain of shared feed ids ties the old code to the new.
+    """
     return network.identity_groups(read_source(spark, folder, INFORMATION.table))
 
 
 def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Stations ranked by how much of the network's traffic leads to them."""
+    """Stations ranked by how much of the network's traffic leads to them.
+
+    The score is the PageRank with damping 0.85 over routes weighted by their trips.
+    """
     return network.flow_rank(read_source(spark, folder, TRIPS))
 
 
 def station_travel_times(spark: SparkSession, folder: str) -> DataFrame:
-    """The shortest riding time from the busiest station to every other."""
+    """The shortest riding time from the busiest station to every other.
+
+    Paths follow routes with at least three trips, each taking its median duration.
+    """
     return network.travel_times(read_source(spark, folder, TRIPS))
 
 
 def station_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Service areas whose stations mostly exchange trips with each other."""
+    """Service areas whose stations mostly exchange trips with each other.
+
+    Bikes tend to stay within such an area, so one crew can keep it in balance.
+    """
     return network.service_areas(read_source(spark, folder, TRIPS))
 
 
 def station_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Morning, midday and evening stations."""
+    """Morning, midday and evening stations.
+
+    Stations with at least 20 departures are clustered by the shares of these in each hour of the day.
+    """
     return network.usage_clusters(read_source(spark, folder, TRIPS))

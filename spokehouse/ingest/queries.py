@@ -16,23 +16,35 @@ from spokehouse.sources.warehouse import Warehouse
 
 
 def trip_csv_harmonise(spark: SparkSession, folder: str) -> DataFrame:
-    """The trips of all accepted files in one typed layout, each file read by its own header."""
+    """The trips of all accepted files in one typed layout, each file read by its own header.
+
+    Recent and legacy files name and order their columns differently. What can't be read becomes null.
+    """
     return trip_csv.harmonise(_accepted_lines(spark, folder)).select(*trip_csv.TRIP_COLUMNS)
 
 
 def trip_csv_header_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that each landed file's header supplies, lacks or wastes."""
+    """The columns that each landed file's header supplies, lacks or wastes.
+
+    Run before a load, it shows the files whose trips would arrive with blank columns.
+    """
     return trip_csv.audit_headers(read_source(spark, folder, "trip_csv_lines"))
 
 
 def trip_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine table: lines that the lenient loader would drop or blank, with the reason."""
+    """The quarantine table: lines that the lenient loader would drop or blank, with the reason.
+
+    The reasons are 'malformed', 'short', 'bad_time', 'bad_coordinate' and 'ends_before_start'.
+    """
     bad_lines = trip_csv.bad_lines(_accepted_lines(spark, folder))
     return Warehouse.temporary(spark).publish(trip_csv.QUARANTINE, bad_lines)
 
 
 def trip_redelivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The trips delivered more than once, and where their deliveries disagree."""
+    """The trips delivered more than once, and where their deliveries disagree.
+
+    The upsert keeps a trip's first names and coordinates, so a correction in a later file would go unnoticed.
+    """
     return redelivery_conflicts(read_source(spark, folder, TRIPS), _accepted_lines(spark, folder))
 
 

@@ -97,7 +97,7 @@ def trips_table(warehouse: Warehouse) -> Table:
 
 def stored_trips(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """All raw trips, or those started on or after a UTC date, for which no earlier day's files are read."""
-    trips = trips_table(warehouse).read()
+    trips = warehouse.read(TRIPS)
     if since:
         trips = trips.where(F.isnull(TRIP_DAY) | (F.col(TRIP_DAY) >= since)).where(utc_date("started_at") >= since)
     return trips.drop(TRIP_DAY)

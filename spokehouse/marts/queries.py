@@ -17,7 +17,10 @@ def dim_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_station(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station with every stored version and region."""
+    """Each station with every stored version and region.
+
+    A station with a history has several rows; `dim_station_current` has one.
+    """
     return dimensions.rebuild_station_dimension(temporary_vault(spark, folder, dimensions.STATION_INPUTS))
 
 
@@ -29,7 +32,10 @@ def dim_station_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The trip fact: a view over the stored trip satellite, both station links and the station dimension."""
+    """The trip fact: a view over the stored trip satellite, both station links and the station dimension.
+
+    A trip has a row for each pair of dimension rows of its two stations, so sum over `fct_trips_current`.
+    """
     warehouse = temporary_vault(spark, folder, (*facts.TRIP_INPUTS, *dimensions.STATION_INPUTS))
     dimensions.rebuild_station_dimension(warehouse)
     return facts.expose_trip_fact(warehouse)
@@ -43,12 +49,18 @@ def fct_trips_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_trips_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Each trip with the name and capacity that its stations had at the time."""
+    """Each trip with the name and capacity that its stations had at the time.
+
+    Later snapshots never change a row, so reports on the past stay the same when stations are renamed.
+    """
     source = dataset(spark, folder)
     return facts.trips_with_stations_of_their_time(source(TRIPS), source(INFORMATION.table))
 
 
 def fct_station_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly availability per station."""
+    """Hourly availability per station.
+
+    Repeated documents count once, and hours without readings aren't filled in.
+    """
     readings = readings_by_feed_id(read_source(spark, folder, STATUS.table))
     return Warehouse.temporary(spark).publish("fct_station_status_hourly", facts.hourly_availability(readings))

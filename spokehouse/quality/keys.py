@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.keys import hash_key, key_code
 from spokehouse.session import union_all
 from spokehouse.sources.datasets import INFORMATION, REGIONS, STATUS, TRIPS, Feed, Sources
-from spokehouse.staging.feeds import elements
+from spokehouse.staging.feeds import element_array, elements
 
 # The fields that should identify an element within one snapshot.
 _FEED_KEYS = {INFORMATION: ("station_id", "short_name"), STATUS: ("station_id",), REGIONS: ("region_id",)}
@@ -69,6 +69,8 @@ def _mentions(sources: Sources, origin: Feed | str) -> DataFrame:
 
 
 def _duplicates(documents: DataFrame, feed: Feed, fields: tuple[str, ...]) -> DataFrame:
-    keys = elements(documents.select("ts", "doc").distinct(), feed, *fields).unpivot("ts", fields, "field", "key_value")
+    # Copies of a document are recognised by its digest, so only its keys are shuffled.
+    once = documents.select("ts", F.md5("doc"), element_array(feed, *fields).alias("elements")).distinct()
+    keys = once.select("ts", F.inline("elements")).unpivot("ts", fields, "field", "key_value")
     counts = keys.where("key_value != ''").groupBy("field", "ts", "key_value").agg(F.count("*").alias("n_elements"))
     return counts.where("n_elements > 1").select(F.lit(feed.name).alias("feed"), "*")

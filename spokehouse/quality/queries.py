@@ -27,28 +27,43 @@ def dq_staging_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys that a feed repeats within one snapshot."""
+    """Keys that a feed repeats within one snapshot.
+
+    Unlike the uniqueness tests, this passes over the harmless repeats from one snapshot to the next.
+    """
     return keys.duplicate_keys(dataset(spark, folder))
 
 
 def dq_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Station and region keys that are used but never defined."""
+    """Station and region keys that are used but never defined.
+
+    These are the trips that get no station details and the status reports that staging drops.
+    """
     return keys.orphan_keys(dataset(spark, folder))
 
 
 def dq_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
-    """Station keys that come in several spellings."""
+    """Station keys that come in several spellings.
+
+    Hash keys merge the spellings, but a join on the raw ids would not.
+    """
     source = dataset(spark, folder)
     return keys.key_spellings(source(TRIPS), source(INFORMATION.table))
 
 
 def dq_source_freshness(spark: SparkSession, folder: str, checked_at: datetime = utc(2024, 1, 8)) -> DataFrame:
-    """The age and the longest gap of each raw source."""
+    """The age and the longest gap of each raw source.
+
+    A source is fresh if its newest row is at most 36 hours old. The gap shows earlier outages.
+    """
     return sources.freshness(dataset(spark, folder), checked_at)
 
 
 def dq_trip_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, nulls and distinct values of each trip column, month by month."""
+    """Rows, nulls and distinct values of each trip column, month by month.
+
+    A jump from one month to the next usually means that the files changed their layout.
+    """
     return sources.monthly_profile(read_source(spark, folder, TRIPS))
 
 
@@ -58,7 +73,10 @@ def dq_trip_derivations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_trip_station_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    """Per station, the trips whose name or place for it the feed never gave."""
+    """Per station, the trips whose name or place for it the feed never gave.
+
+    Many of them suggest that a code was reused for another station. Places may be off by 500 metres.
+    """
     source = dataset(spark, folder)
     return sources.station_mismatches(source(TRIPS), source(INFORMATION.table))
 
@@ -77,7 +95,10 @@ def dq_unstored_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source file's trips, accounted for from the raw layer to the fact."""
+    """Each source file's trips, accounted for from the raw layer to the fact.
+
+    It explains why the fact's size differs from the raw table's: the cut-off drops trips, and history adds rows.
+    """
     stations = rebuild_station_dimension(temporary_vault(spark, folder, STATION_INPUTS))
     return vault.reconcile_layers(read_source(spark, folder, TRIPS), stations)
 

@@ -64,23 +64,26 @@ STATUS_ATTRIBUTES = tuple(_STATUS_COLUMNS)
 N_COPIES = "n_copies"
 
 
-def elements(documents: DataFrame, feed: Feed, *fields: str) -> DataFrame:
-    """`ts` and the verbatim text of the named fields, for every object in the feed's array."""
+def element_array(feed: Feed, *fields: str) -> Column:
+    """The feed's array in `doc`, with the verbatim text of the named fields; null in place of a non-object."""
     members = ", ".join(f"{name}: {_NESTED_TYPES.get(name, 'string')}" for name in dict.fromkeys(fields))
     array = f"array<struct<{members}>>"
     # The fast parser gives up on an array with a stray non-object; only then is the slower one asked.
-    parsed = F.coalesce(
+    return F.coalesce(
         F.expr(f"from_json(doc, 'data struct<{feed.array}: {array}>').data.{feed.array}"),
         F.try_variant_get(F.try_parse_json("doc"), f"$.data.{feed.array}", array),
     )
-    exploded = documents.select("ts", F.explode(parsed).alias("element"))
+
+
+def elements(documents: DataFrame, feed: Feed, *fields: str) -> DataFrame:
+    """`ts` and the verbatim text of the named fields, for every object in the feed's array."""
+    exploded = documents.select("ts", F.explode(element_array(feed, *fields)).alias("element"))
     return exploded.where("element IS NOT NULL").select("ts", "element.*")
 
 
 def element_count(feed: Feed) -> Column:
     """Length of the feed's array in `doc`, 0 if there is none."""
-    array = f"from_json(doc, 'data struct<{feed.array}: array<string>>').data.{feed.array}"
-    return F.expr(f"CAST(coalesce(array_size({array}), 0) AS bigint)")
+    return F.coalesce(F.array_size(element_array(feed, "name")), F.lit(0)).cast("bigint")
 
 
 def station_information(documents: DataFrame, *columns: str) -> DataFrame:

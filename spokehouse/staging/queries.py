@@ -20,7 +20,10 @@ def stg_station_information(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_station_status(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per station and status snapshot, with the short name that trips use."""
+    """One typed row per station and status snapshot, with the short name that trips use.
+
+    A station goes by its latest short name, and reports of stations that were never listed are left out.
+    """
     return Staging(dataset(spark, folder)).rows(STG_STATUS)
 
 
@@ -35,5 +38,8 @@ def station_rental_methods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and JSON types that each feed has delivered, and when."""
+    """The fields and JSON types that each feed has delivered, and when.
+
+    Staging ignores unknown fields and blanks retyped ones, so a change in a feed shows only here.
+    """
     return feed_profiles.schema_drift(dataset(spark, folder))

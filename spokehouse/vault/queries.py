@@ -17,7 +17,10 @@ def hub_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hub_station(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per station, keyed on the short name that trips use."""
+    """One row per station, keyed on the short name that trips use.
+
+    Spellings that differ in case or outer spaces share a row, and a station that leaves the feed stays.
+    """
     return _backfilled(spark, folder, models.HUB_STATION)
 
 
@@ -47,7 +50,10 @@ def sat_trip_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sat_station_information(spark: SparkSession, folder: str) -> DataFrame:
-    """Each version of the station attributes, from the snapshot that first showed it."""
+    """Each version of the station attributes, from the snapshot that first showed it.
+
+    A version is stored once. One that returns, or that merely gets another short name, adds no row.
+    """
     return _backfilled(spark, folder, models.SAT_STATION)
 
 
@@ -62,7 +68,10 @@ def sat_station_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sat_station_schema_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """A station satellite whose model trades `station_type` for `capacity` between its two loads."""
+    """A station satellite whose model trades `station_type` for `capacity` between its two loads.
+
+    The stored table follows the model. The first load's rows all stay, with a null capacity.
+    """
     table = Warehouse.temporary(spark).table("sat_station_attributes")
     earlier, later = _information_by_run(spark, folder)
     derived.load_station_attributes(table, earlier, ["name", "station_type"], load_no=1)
@@ -71,7 +80,10 @@ def sat_station_schema_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sat_station_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every change of every station, with validity periods."""
+    """Every change of every station, with validity periods.
+
+    A value that changes back starts a new version, and a station's periods have neither gaps nor overlaps.
+    """
     warehouse = Warehouse.temporary(spark)
     earlier, later = _information_by_run(spark, folder)
     history.merge_station_history(warehouse, earlier)
@@ -90,13 +102,19 @@ def station_listing_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hub_station_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """A station hub fed by the information feed and by trips alike."""
+    """A station hub fed by the information feed and by trips alike.
+
+    Trips use codes that no feed lists. These are marked as inferred, so that every trip link finds its station.
+    """
     source = dataset(spark, folder)
     return derived.stations_of_all_sources(source(INFORMATION.table), source(TRIPS))
 
 
 def pit_station_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Which row of each station satellite was the newest at the end of each polled day."""
+    """Which row of each station satellite was the newest at the end of each polled day.
+
+    Reports use it to reach the rows valid on a day by equi-joins instead of range joins.
+    """
     satellites = {"information_load_dts": models.SAT_STATION, "status_load_dts": models.SAT_STATUS}
     warehouse = temporary_vault(spark, folder, [models.HUB_STATION, *satellites.values()])
     rows = derived.daily_point_in_time(
