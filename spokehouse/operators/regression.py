@@ -23,7 +23,7 @@ _RIDGE = 1e-5
 
 
 def fit_linear(
-    rows: DataFrame, label: str, inputs: Sequence[str], terms: Sequence[str], family: str, default: float
+    rows: DataFrame, label: str, inputs: Sequence[str], terms: Sequence[str], family: str, default: Column | float
 ) -> Column:
     """Fit the `label` on `terms`, which are SQL expressions of the never-null columns `inputs`.
 

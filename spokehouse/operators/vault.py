@@ -40,8 +40,13 @@ class VaultModel(ABC):
 
     @property
     @abstractmethod
+    def hub_keys(self) -> Mapping[str, str]:
+        """The table's hub hash keys, each with the staged column that it is the hash of."""
+
+    @property
     def inputs(self) -> tuple[str, ...]:
         """The staged columns that the model reads."""
+        return tuple(self.hub_keys.values())
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -55,9 +60,10 @@ class VaultModel(ABC):
     def load(self, warehouse: Warehouse, staged: DataFrame) -> None:
         """Append what is new. Stored rows never change, so a rerun or a replayed batch adds nothing."""
         table = self._table(warehouse, staged)
-        # One shuffle of the hashed rows serves the de-duplication, the anti join and the write.
+        # One shuffle by hash serves the de-duplication, the anti join and the write.
         if self.bucket_by:
-            hashed = self._hashed(staged).repartition(table.layout.n_buckets, self.bucket_by)
+            keyed = staged.withColumn(self.bucket_by, hash_key(self.hub_keys[self.bucket_by]))
+            hashed = self._hashed(keyed.repartition(table.layout.n_buckets, self.bucket_by))
         else:
             first_sightings = staged.groupBy(*self.inputs).agg(F.min("load_dts").alias("load_dts"))
             hashed = self._hashed(first_sightings).repartition(*self.identity)
@@ -79,9 +85,13 @@ class VaultModel(ABC):
             return warehouse.table(self.name, Layout(bucket_by=self.bucket_by, n_buckets=warehouse.buckets_for(staged)))
         return table
 
-    @abstractmethod
     def _hashed(self, staged: DataFrame) -> DataFrame:
-        """A row in the table's columns for each staged row that has one."""
+        missing = {name: hash_key(column) for name, column in self.hub_keys.items() if name not in staged.columns}
+        return self._table_rows(staged.withColumns(missing))
+
+    @abstractmethod
+    def _table_rows(self, keyed: DataFrame) -> DataFrame:
+        """A row in the table's columns for each staged row that has one, given with its hub keys."""
 
     def _earliest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in (*self._keys, "load_dts", "record_source")]
@@ -99,6 +109,9 @@ class VaultModel(ABC):
         known = stored.hint("merge").alias("old")
         return rows.alias("new").join(known, list(map(agree_on, self._keys)), "left_anti")
 
+    def _with_all_keys(self, keyed: DataFrame) -> DataFrame:
+        return keyed.where(" AND ".join(f"{column} IS NOT NULL" for column in self.hub_keys.values()))
+
     def _stamps(self) -> list[Column]:
         return [F.col("load_dts"), F.lit(self.source).alias("record_source")]
 
@@ -111,15 +124,12 @@ class Hub(VaultModel):
     business_key: str
 
     @property
-    def inputs(self) -> tuple[str, ...]:
-        return (self.column,)
+    def hub_keys(self) -> Mapping[str, str]:
+        return {self.hash_key: self.column}
 
-    def _hashed(self, staged: DataFrame) -> DataFrame:
-        return staged.where(F.col(self.column).isNotNull()).select(
-            hash_key(self.column).alias(self.hash_key),
-            F.col(self.column).alias(self.business_key),
-            *self._stamps(),
-        )
+    def _table_rows(self, keyed: DataFrame) -> DataFrame:
+        business_key = F.col(self.column).alias(self.business_key)
+        return self._with_all_keys(keyed).select(self.hash_key, business_key, *self._stamps())
 
 
 @dataclass(frozen=True)
@@ -129,13 +139,11 @@ class Link(VaultModel):
     hubs: Mapping[str, str]
 
     @property
-    def inputs(self) -> tuple[str, ...]:
-        return tuple(self.hubs.values())
+    def hub_keys(self) -> Mapping[str, str]:
+        return self.hubs
 
-    def _hashed(self, staged: DataFrame) -> DataFrame:
-        hub_keys = {name: hash_key(column) for name, column in self.hubs.items()}
-        keyed = staged.dropna(subset=self.inputs).withColumns(hub_keys)
-        return keyed.select(*self.hubs, link_key(*self.hubs).alias(self.hash_key), *self._stamps())
+    def _table_rows(self, keyed: DataFrame) -> DataFrame:
+        return self._with_all_keys(keyed).select(*self.hubs, link_key(*self.hubs).alias(self.hash_key), *self._stamps())
 
 
 class NewWhen(Enum):
@@ -154,6 +162,10 @@ class Satellite(VaultModel):
     attributes: tuple[str, ...]
     new_when: NewWhen
 
+    @property
+    def hub_keys(self) -> Mapping[str, str]:
+        return {self.hash_key: self.column}
+
     @property
     def inputs(self) -> tuple[str, ...]:
         return (self.column, *self.attributes)
@@ -166,14 +178,14 @@ class Satellite(VaultModel):
             NewWhen.VERSION_IS_NEW_TO_TABLE: ("hash_diff",),
         }[self.new_when]
 
-    def _hashed(self, staged: DataFrame) -> DataFrame:
-        columns = [hash_key(self.column).alias(self.hash_key), *self.attributes, *self._stamps()]
-        fields = [staged.schema[name] for name in self.attributes]
+    def _table_rows(self, keyed: DataFrame) -> DataFrame:
+        columns = [self.hash_key, *self.attributes, *self._stamps()]
+        fields = [keyed.schema[name] for name in self.attributes]
         if self.new_when is NewWhen.VERSION_IS_NEW_TO_TABLE:
-            return staged.select(*columns, text_hash(*fields).alias("hash_diff"))
+            return keyed.select(*columns, text_hash(*fields).alias("hash_diff"))
         if self.new_when is NewWhen.VERSION_IS_NEW_TO_KEY:
             columns.append(exact_hash(*fields).alias("hash_diff"))
-        return staged.where(F.col(self.column).isNotNull()).select(*columns)
+        return self._with_all_keys(keyed).select(*columns)
 
     def _earliest(self, rows: DataFrame) -> DataFrame:
         if self.new_when is not NewWhen.VERSION_IS_NEW_TO_TABLE:

@@ -27,6 +27,9 @@ _DAY_SLOTS = (range(24), range(24, 48))
 # The network's rhythm counts as much as this many trips of the station's own.
 _PRIOR_TRIPS = 100
 
+# With fewer days than this, the weather terms would fit noise and then extrapolate it.
+_MIN_WEATHER_DAYS = 28
+
 
 @dataclass(frozen=True)
 class DemandModel:
@@ -82,14 +85,17 @@ def _fit_network_trips(hourly: DataFrame, weather: DataFrame) -> Column:
     """
     days = hourly.groupBy("date_key", "is_weekend").agg(F.sum("actual").alias("n_trips"))
     days = checkpoint(days.join(weather, "date_key", "left"))
-    ranges = days.selectExpr(*(f"array(min({name}), round(avg({name}), 6), max({name}))" for name in _WEATHER)).first()
+    summaries = (f"array(min({name}), round(avg({name}), 6), max({name}))" for name in _WEATHER)
+    n_days, *ranges = days.selectExpr("count(*)", *summaries).first()
 
     def within_range(name: str, summary: list[float | None]) -> str:
         low, mean, high = (f"{value or 0.0:.17e}" for value in summary)
         return f"least(greatest(coalesce({name}, {mean}), {low}), {high})"
 
     warmth, rain, wind = map(within_range, _WEATHER, ranges)
-    terms = ["is_weekend", warmth, f"pow({warmth}, 2)", rain, f"sqrt(greatest({rain}, 0))", wind]
+    terms = ["is_weekend"]
+    if n_days >= _MIN_WEATHER_DAYS:
+        terms += [warmth, f"pow({warmth}, 2)", rain, f"sqrt(greatest({rain}, 0))", wind]
     return fit_linear(days, "n_trips", ["is_weekend", *_WEATHER], terms, "poisson", default=0.0)
 
 

@@ -4,25 +4,33 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import HOUR, utc_hour
+from spokehouse.functions.times import HOUR, floor_time, seconds_between, shift_time, utc_hour
 from spokehouse.operators.regression import fit_linear, with_group_lean
-from spokehouse.operators.temporal_joins import trailing_summary
 from spokehouse.sources.scratch import materialize
 
+_HORIZONS_PER_SLICE = 24
+
 
 def stockout_cases(readings: DataFrame, horizon_seconds: int = HOUR) -> DataFrame:
     """The readings with bikes that another follows within the horizon, and whether any such one `ran_empty`."""
-    # With time mirrored, the span that trails a reading is the one that lies ahead of it.
-    mirrored = materialize(readings).withColumn("mirror", F.timestamp_micros(-F.unix_micros("ts")))
-    samples = mirrored.selectExpr("station_id", "mirror", "bikes != 0 AS has_bikes")
-    ahead = trailing_summary(
-        mirrored.where("bikes > 0"), samples, "station_id", "mirror", "mirror", "has_bikes", horizon_seconds
+    # Time is cut into slices, and a reading is also shown to the slice before if that one can see it.
+    own_slice, seen_from = (
+        floor_time(time, _HORIZONS_PER_SLICE * horizon_seconds) for time in ("ts", shift_time("ts", -horizon_seconds))
+    )
+    sliced = readings.withColumn("slice", F.explode(F.array_distinct(F.array(own_slice, seen_from))))
+    backwards = Window.partitionBy("station_id", "slice").orderBy(F.desc("ts"))
+    from_here_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = sliced.withColumns(
+        {
+            "to_next": seconds_between("ts", F.lag("ts").over(backwards)),
+            "to_empty": seconds_between("ts", F.min(F.expr("IF(bikes = 0, ts, NULL)")).over(from_here_on)),
+        }
     )
-    # The reading itself is always one of its samples.
-    return ahead.where("n_samples > 1").selectExpr("station_id", "ts", "bikes", "NOT lowest AS ran_empty")
+    cases = ahead.where((F.col("slice") == own_slice) & (F.col("bikes") > 0) & (F.col("to_next") <= horizon_seconds))
+    return cases.selectExpr("station_id", "ts", "bikes", f"(to_empty <= {horizon_seconds}) IS TRUE AS ran_empty")
 
 
 def score_stockouts(readings: DataFrame, train_before: datetime) -> DataFrame:
@@ -32,5 +40,6 @@ def score_stockouts(readings: DataFrame, train_before: datetime) -> DataFrame:
     cases = with_group_lean(cases, cases.where(is_past), "station_id", "ran_empty", "station_lean")
     cases = cases.withColumns({"stock": F.least("bikes", F.lit(40)), "day_part": F.floor(utc_hour("ts") / 4)})
     terms = ["stock", "ln(stock)", "station_lean", *(f"day_part = {part}" for part in range(1, 6))]
-    risk = fit_linear(cases.where(is_past), "ran_empty", ["stock", "station_lean", "day_part"], terms, "binomial", 0.5)
+    inputs, without_history = ["stock", "station_lean", "day_part"], 1 / (1 + F.col("stock"))
+    risk = fit_linear(cases.where(is_past), "ran_empty", inputs, terms, "binomial", default=without_history)
     return cases.where(~is_past).select("station_id", "ts", "ran_empty", risk.alias("p_empty"))

@@ -71,6 +71,7 @@ def _mentions(sources: Sources, origin: Feed | str) -> DataFrame:
 def _duplicates(documents: DataFrame, feed: Feed, fields: tuple[str, ...]) -> DataFrame:
     # Copies of a document are recognised by its digest, so only its keys are shuffled.
     once = documents.select("ts", F.md5("doc"), element_array(feed, *fields).alias("elements")).distinct()
-    keys = once.select("ts", F.inline("elements")).unpivot("ts", fields, "field", "key_value")
+    # From an inner generator Spark would infer a filter, push it down and parse each document again.
+    keys = once.select("ts", F.inline_outer("elements")).unpivot("ts", fields, "field", "key_value")
     counts = keys.where("key_value != ''").groupBy("field", "ts", "key_value").agg(F.count("*").alias("n_elements"))
     return counts.where("n_elements > 1").select(F.lit(feed.name).alias("feed"), "*")

@@ -39,19 +39,21 @@ _RELATIONS: tuple[tuple[VaultModel, str, VaultModel], ...] = (
 def vault_integrity(warehouse: Warehouse) -> DataFrame:
     """Per pair of child and parent table: the child's rows, its null keys, and keys that the parent lacks.
 
-    Both sides are counted per key before they are joined, so a busy station is a single row.
+    Trip keys are compared bucket by bucket. Other keys are counted first, so a busy station is a single row.
     """
     tables = {model.name: warehouse.read(model.name) for model in models.CORE_MODELS}
 
     def check(child: VaultModel, column: str, parent: VaultModel) -> DataFrame:
-        used = tables[child.name].groupBy(F.col(column).alias("key")).count()
-        known = tables[parent.name].selectExpr(f"{parent.hash_key} AS key", "true AS is_known").distinct()
-        return used.join(known.hint("merge"), "key", "left").selectExpr(
+        keys = tables[child.name].select(F.col(column).alias("key"))
+        used = keys.withColumn("count", F.lit(1)) if column == child.bucket_by else keys.groupBy("key").count()
+        known = tables[parent.name].select(F.col(parent.hash_key).alias("key"))
+        unmatched = used.join(known.hint("merge"), "key", "left_anti").withColumnRenamed("count", "n_unmatched")
+        return union_all([used.select("count"), unmatched]).selectExpr(
             f"'{child.name}' AS child",
             f"'{parent.name}' AS parent",
             "coalesce(sum(count), 0) AS n_rows",
-            "coalesce(sum(count) FILTER (WHERE key IS NULL), 0) AS n_null_keys",
-            "coalesce(sum(count) FILTER (WHERE key IS NOT NULL AND is_known IS NULL), 0) AS n_orphans",
+            "coalesce(sum(n_unmatched) FILTER (WHERE key IS NULL), 0) AS n_null_keys",
+            "coalesce(sum(n_unmatched) FILTER (WHERE key IS NOT NULL), 0) AS n_orphans",
         )
 
     return union_all(check(*relation) for relation in _RELATIONS)

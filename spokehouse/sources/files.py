@@ -42,7 +42,9 @@ def for_arrow(uri: str) -> str:
 def path_below(spark: SparkSession, folder: str, uri: str) -> Column:
     """The plain path, relative to a folder, of the files in a column of URIs."""
     depth = urlsplit(as_uri(spark, folder)).path.rstrip("/").count("/")
-    return decode_uri(F.regexp_replace(uri, f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", ""))
+    path = decode_uri(F.regexp_replace(uri, f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", ""))
+    # Unless the path is known not to be null, a join on it computes it a second time just to check.
+    return F.coalesce(path, F.lit(""))
 
 
 def decode_uri(uri_part: Column) -> Column:

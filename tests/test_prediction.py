@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from spokehouse.functions.times import utc
 from spokehouse.ingest.weather import city_weather
 from spokehouse.operators.regression import fit_linear
 from spokehouse.prediction import demand, queries, rides, stockouts
@@ -56,7 +57,14 @@ def test_the_forecast_knows_nothing_of_later_trips(spark, rough_city):
         for given in (trips, with_other_future(trips, "start_station_id", "B2"))
     )
     assert_same_rows(first, second)
-    assert to_pandas(first).predicted.between(0, trips.count()).all()
+
+
+def test_a_forecast_from_a_few_days_stays_within_what_they_saw(spark, rough_city):
+    days = "SELECT count(*) FROM coded_trips WHERE started_utc < DATE '2023-12-25' GROUP BY started_utc::DATE"
+    found = to_pandas(queries.demand_forecast_hourly(spark, rough_city))
+    (busiest_day,) = max(rows_of(select(rough_city, days)))
+    assert found.predicted.min() >= 0
+    assert found.predicted.groupby(found.hour_start.dt.date).sum().max() <= busiest_day
 
 
 def test_predicted_durations_beat_the_median(spark, sample_city):
@@ -105,6 +113,11 @@ def test_stations_that_run_empty_score_higher(spark, sample_city):
     assert area_under_roc(found.ran_empty, found.p_empty) >= 0.85
 
 
+def test_without_history_fewer_bikes_mean_more_risk(spark, sample_city):
+    found = to_pandas(queries.station_empty_risk_model(spark, sample_city, train_before=utc(2000, 1, 1)))
+    assert area_under_roc(found.ran_empty, found.p_empty) >= 0.85
+
+
 def test_stockout_cases_look_exactly_one_hour_ahead(spark, city):
     cases = """
         SELECT station_id, own.ts, own.bikes, bool_or(later.bikes = 0) AS ran_empty

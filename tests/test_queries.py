@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL, on ordinary data, on odd data and on none."""
 
+import re
 from functools import partial
 
 import pytest
@@ -22,6 +23,7 @@ def test_query_equals_its_sql(spark, sample_city, rough_city, empty_city, name):
     results = run_together(spark, [partial(check, folder) for folder in (sample_city, rough_city, empty_city)])
     plan = plan_of(results[0])
     assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert not re.search("^Condition : .*from_json", plan, re.MULTILINE), "A pushed-down filter parses documents again"
 
 
 def test_the_queries_without_sql_cope_with_empty_sources(spark, empty_city):

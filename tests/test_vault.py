@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import utc
 from spokehouse.sources.datasets import INFORMATION, read_source
+from spokehouse.sources.table import Table
 from spokehouse.staging import feeds
 from spokehouse.staging.queries import stg_trips
 from spokehouse.staging.trips import stage_trips
@@ -56,6 +57,17 @@ def test_trip_tables_take_each_key_once_and_never_change_a_row(spark, warehouse)
     assert rows_of(warehouse.read("link_trip_start_station"), "load_dts") == [(JANUARY,), (FEBRUARY,), (FEBRUARY,)]
 
 
+@pytest.mark.parametrize("model", models.TRIP_MODELS, ids=lambda model: model.name)
+def test_a_later_trip_load_shuffles_its_own_rows_once_and_the_stored_ones_never(spark, warehouse, monkeypatch, model):
+    staged = staged_trips(spark, JANUARY, ("a", "S1", "member"), ("b", "S2", "member"))
+    staged = staged.withColumn("end_station_id", F.lit("S3"))
+    model.load(warehouse, staged)
+    plans = []
+    monkeypatch.setattr(Table, "append", lambda _, rows: plans.append(plan_of(rows)))
+    model.load(warehouse, staged)
+    assert plans[0].count("hashpartitioning") == 1 and "Bucketed: true" in plans[0]
+
+
 def test_a_name_is_stored_only_for_the_regions_that_had_it_first(spark, warehouse):
     polls = {JANUARY: {"1": "Docks", "2": "Docks"}, FEBRUARY: {"1": "Quay", "3": "Docks"}, MARCH: {"1": "Docks"}}
     for ts, names in polls.items():
