@@ -116,7 +116,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on a dataset folder."""
+    """Run a named query on a warehouse or a folder of Parquet exports."""
     _deliver(dataset_queries()[options.name](spark, options.dataset), options.output)
 
 
@@ -139,7 +139,7 @@ def _parser() -> ArgumentParser:
     landing.add_argument("--landing", required=True, help="folder in which files land")
     landing.add_argument("--trips-folder", default=TRIPS_FOLDER, help="its subfolder with further trip files")
     landing.add_argument("--feeds-folder", default=FEEDS_FOLDER, help="its subfolder with one folder per poll")
-    folder.add_argument("--dataset", required=True, help="folder with one NAME.parquet per source")
+    folder.add_argument("--dataset", required=True, help="a warehouse, or a folder with one NAME.parquet per source")
     cutoff.add_argument("--cutoff", type=date.fromisoformat, default=CUTOFF, help="first start date not staged")
     buckets.add_argument("--buckets", type=int, help="number of buckets of newly created trip tables")
     output.add_argument("--output", help="new Parquet folder for the whole result; without it, the top is shown")

@@ -85,7 +85,8 @@ class TripBatch:
 
     def start_dates(self) -> list[date]:
         """The start dates of all trips that the batch inserts or updates."""
-        met = self.stored.where(f"{TRIP_DAY} IS NULL").join(self.deliveries.hint("merge"), "trip_id", "left_semi")
+        delivered = self.deliveries.select("trip_id").distinct().hint("merge")
+        met = self.stored.where(F.isnull(TRIP_DAY)).join(delivered, "trip_id", "left_semi")
         return sorted({*self.days, *distinct_dates(met, utc_date("started_at"))} - {None})
 
 
@@ -132,8 +133,8 @@ def redelivery_conflicts(raw_trips: DataFrame, lines: DataFrame) -> DataFrame:
     ]
     landed = materialize(harmonise(lines).withColumn("trip_id", trip_id()).select(*described, "file_path"))
     stored = raw_trips.select(*described).join(landed.select("trip_id").distinct(), "trip_id", "left_semi")
-    per_trip = union_all([landed, stored]).groupBy("trip_id")
-    per_trip = per_trip.agg(
+    deliveries = union_all([landed, stored])
+    per_trip = deliveries.groupBy("trip_id").agg(
         F.bool_or(F.isnull("file_path")).alias("already_stored"),
         F.count("file_path").alias("n_lines"),
         F.count_distinct("file_path").alias("n_files"),

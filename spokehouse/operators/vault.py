@@ -28,7 +28,7 @@ class VaultModel(ABC):
     take new rows, without a shuffle of what is stored. Models without it are fed by snapshots, which mostly
     repeat each other, so their rows are collapsed before anything is hashed.
 
-    A stored table keeps its columns when the model's change, unless the model `syncs_columns`.
+    When a model gains or loses columns, its stored table follows only if the model `syncs_columns`.
     """
 
     name: str

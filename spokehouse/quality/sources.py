@@ -27,11 +27,7 @@ def freshness(sources: Sources, checked_at: datetime, max_age: timedelta = timed
         sources(name).select(F.lit(name).alias("source"), F.col(column).alias("time"))
         for name, column in _TIME_COLUMNS.items()
     )
-    found = _longest_gaps(times.dropna(), MINUTE * MICROS)
-    if doubtful := found.where("widest_tick > 0 AND (widest_tick < gap) IS NOT TRUE").select("gap").collect():
-        # A gap that was found is real, so ticks no wider than it can hide no rival.
-        found = _longest_gaps(times.dropna(), min(row.gap or 1 for row in doubtful))
-
+    found = _longest_gaps(times.dropna())
     expected = small_frame(times.sparkSession, [(name,) for name in _TIME_COLUMNS], "source string")
     age = seconds_between("newest", F.lit(checked_at))
     return expected.join(found, "source", "left").select(
@@ -55,8 +51,9 @@ def monthly_profile(trips: DataFrame) -> DataFrame:
         for number, (name, kind) in enumerate(trips.dtypes)
     ]
     stacked = trips.select(
-        F.coalesce(utc_month("started_at"), F.lit("none")).alias("start_month"), "*"
-    ).selectExpr("start_month", f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, {', '.join(slots.values())})")
+        F.coalesce(utc_month("started_at"), F.lit("none")).alias("start_month"),
+        F.expr(f"stack({len(cells)}, {', '.join(cells)})").alias("column_no", *slots.values()),
+    )
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
     values = stacked.groupBy(*stacked.columns).count()
     return values.groupBy("start_month", F.get(F.lit(trips.columns), "column_no").alias("column_name")).agg(
@@ -94,7 +91,20 @@ def station_mismatches(trips: DataFrame, information_documents: DataFrame, toler
     )
 
 
-def _longest_gaps(times: DataFrame, tick_micros: int) -> DataFrame:
+def _longest_gaps(times: DataFrame) -> DataFrame:
+    """Per source, its exact longest gap. Ticks of a minute settle it, except for a source that never pauses."""
+    coarse = _gaps_between_ticks(times, MINUTE * MICROS)
+    is_settled = F.expr("(widest_tick = 0 OR widest_tick < gap) IS TRUE")
+    doubtful = dict(coarse.where(~is_settled).select("source", "gap").collect())
+    if not doubtful:
+        return coarse
+    # A gap that was found is real, so ticks no wider than it can hide no rival.
+    tick_micros = min(gap or 1 for gap in doubtful.values())
+    fine = _gaps_between_ticks(times.where(F.col("source").isin(*doubtful)), tick_micros)
+    return coarse.where(is_settled).union(fine)
+
+
+def _gaps_between_ticks(times: DataFrame, tick_micros: int) -> DataFrame:
     """Per source, its `newest` time and the longest `gap`, in microseconds, from one tick of time to the next.
 
     Only the first and last time of each tick are shuffled, so a gap within a tick goes unseen. It can't be

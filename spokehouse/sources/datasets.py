@@ -1,4 +1,7 @@
-"""The raw sources by name, with their fixed schemas, and a reader for a folder of Parquet exports of them."""
+"""The raw sources by name, with their fixed schemas, and readers for a dataset folder.
+
+A dataset folder holds each source as `<name>.parquet`. It may also be a warehouse, whose raw tables then serve.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,9 @@ from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from spokehouse.sources.warehouse import Warehouse
 
 Sources = Callable[[str], DataFrame]
 """Resolves a raw source by name. `dataset(...)` and `Warehouse.read` are both of this kind."""
@@ -55,7 +61,7 @@ SCHEMAS = {
 
 
 def dataset(spark: SparkSession, folder: str) -> Sources:
-    """The sources of a folder that holds each of them as `<name>.parquet`."""
+    """The sources of a dataset folder."""
     return cache(partial(read_source, spark, folder))
 
 
@@ -72,6 +78,9 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One source of a dataset folder as it lies there, for jobs that only copy it."""
+    table = Warehouse(spark, folder).table(name)
+    if table.exists():
+        return table.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -33,7 +33,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Progress(NamedTuple):
-    """Recorded together with a write, this makes a repeat of the writer's step a no-op."""
+    """Recorded together with a write, this makes a repeat of the writer's last step a no-op."""
 
     writer: str
     step: int
@@ -140,7 +140,10 @@ class Table:
     def _add(self, rows: DataFrame, version: _Version, progress: Progress | None) -> None:
         """Publish the version's folders, with the rows in a new one, unless the step has been done."""
         if progress:
-            if version.steps.get(progress.writer, -1) >= progress.step:
+            last_step = version.steps.get(progress.writer, -1)
+            if last_step > progress.step:
+                raise ValueError(f"{self.path} is at step {last_step}, past {progress}; was a checkpoint lost?")
+            if last_step == progress.step:
                 return
             version.steps[progress.writer] = progress.step
         version.columns = version.columns or rows.schema.toNullable().toDDL()

@@ -31,6 +31,9 @@ def test_from_an_archive_to_an_answer_in_sql(spark, warehouse, landing, places,
     assert main(["sql", statement, "--warehouse", warehouse.root, "--output", f"{tmp_path}/answer"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [("Quay", 20)]
 
+    assert main(["query", "fct_trips_current", "--dataset", warehouse.root, "--output", f"{tmp_path}/fact"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/fact"), "start_station_name") == [("Quay",)]
+
 
 @pytest.mark.parametrize(("command", "n_documents"), [(["load"], 1), (["catch-up"], 2), (["stream", "--once"], 2)])
 def test_each_way_of_loading_fills_the_raw_tables(warehouse, landing, places, command, n_documents):

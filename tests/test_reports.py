@@ -10,7 +10,7 @@ from spokehouse.functions.times import utc
 from spokehouse.quality import column_tests
 from spokehouse.quality.sources import freshness
 from spokehouse.session import small_frame
-from spokehouse.sources.datasets import TRIPS, dataset, overriding
+from spokehouse.sources.datasets import STATUS, TRIPS, dataset, overriding
 from tests.support.compare import rows_of
 from tests.support.inputs import document, documents_frame, trip, trips_frame
 
@@ -33,6 +33,13 @@ def test_the_longest_gap_is_found_wherever_it_lies(spark, empty_city, seconds, g
     assert rows_of(report, "is_fresh", "longest_gap_seconds", "gap_start") == expected
 
 
+def test_a_closer_look_at_one_source_loses_no_gap_of_another(spark, empty_city):
+    trips = trips_frame(spark, *(trip(started_at=after(second)) for second in (1, 50, 91)))
+    polls = documents_frame(spark, (after(59), "{}"), (after(60), "{}"))
+    report = freshness(overriding(dataset(spark, empty_city), {TRIPS: trips, STATUS.table: polls}), MIDNIGHT)
+    assert rows_of(report.dropna(), "source", "longest_gap_seconds") == [(STATUS.table, 1), (TRIPS, 49)]
+
+
 def test_a_peak_within_one_minute_beats_a_higher_level_at_the_end_of_another(spark):
     overnight, brief, handing_over = [(-60, 9000)], [(601, 610), (602, 610), (603, 610)], [(610, 620)]
     spans = [*overnight, *brief, *handing_over, (3000, 4000), (3000, 4000), (5000, 5000), (6000, 10)]

@@ -44,9 +44,11 @@ def test_a_write_that_dies_changes_nothing(spark, table):
     assert len(table.unused_folders()) == 1
 
 
-def test_a_recorded_step_is_not_applied_again(spark, table):
-    for step in (0, 0, 1, 0):
+def test_a_recorded_step_is_not_applied_again_and_an_older_one_is_refused(spark, table):
+    for step in (0, 0, 1):
         table.append(frame(spark, (f"step {step}", None)), Progress("job", step))
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.append(frame(spark, ("started over", None)), Progress("job", 0))
     assert table.read().count() == 4
     assert (table.last_step("job"), table.last_step("another job")) == (1, -1)
 
