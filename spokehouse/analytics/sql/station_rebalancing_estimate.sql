@@ -11,7 +11,7 @@ traffic AS (
 ),
 intervals AS (
     SELECT
-        *, bikes - lag(bikes) OVER (PARTITION BY station_code ORDER BY ts) - coalesce(n_in - n_out, 0) AS unexplained
+        *, bikes - coalesce(n_in - n_out, 0) - lag(bikes) OVER (PARTITION BY station_code ORDER BY ts) AS unexplained
     FROM readings_by_code LEFT JOIN traffic USING (station_code, ts)
 )
 SELECT

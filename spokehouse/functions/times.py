@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def utc(*fields: int) -> datetime:
     return datetime(*fields, tzinfo=timezone.utc)
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """The dates as a literal. They go by their text, since PySpark can't pass on those of the first centuries."""
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+
+
 def floor_time(time: ColumnOrName, seconds: int) -> Column:
     """Start of the UTC-aligned period of `seconds` that holds the instant."""
     micros = F.unix_micros(time)

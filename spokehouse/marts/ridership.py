@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import utc_date
+from spokehouse.functions.times import date_array, utc_date
 from spokehouse.sources.datasets import TRIPS
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.trips import rider
@@ -29,7 +29,7 @@ def rebuild_ridership(warehouse: Warehouse) -> DataFrame:
 def refresh_ridership(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
     """Recount the given start dates from their partitions alone. Returns the table with `n_added` per row."""
     before = warehouse.read(RIDERSHIP)
-    is_touched = F.col("start_date").isin(list(dates))
+    is_touched = F.array_contains(date_array(dates), F.col("start_date"))
     recounted = daily_ridership(warehouse.table(TRIPS).read([None, *dates])).where(is_touched)
     after = warehouse.publish(RIDERSHIP, before.where(~is_touched).union(recounted))
     earlier = before.selectExpr("start_date", "rider", "n_trips AS n_before")

@@ -68,12 +68,13 @@ def derivation_faults(trips: DataFrame) -> DataFrame:
 
     Such trips were edited or loaded by other means, and a redelivery may store them a second time.
     """
+    stored, derived = F.col("duration_seconds"), whole_seconds("started_at", "ended_at")
     by_file = trips.fillna({"source_file": ""}).groupBy("source_file")
     return by_file.agg(
         F.count("*").alias("n_trips"),
         F.count_if(F.col("trip_id") != trip_id()).alias("n_foreign_ids"),
-        F.count_if(F.isnull("duration_seconds")).alias("n_missing_durations"),
-        F.count_if(F.col("duration_seconds") != whole_seconds("started_at", "ended_at")).alias("n_wrong_durations"),
+        F.count_if(stored.isNull()).alias("n_missing_durations"),
+        F.count_if(stored.isNotNull() & ~stored.eqNullSafe(derived)).alias("n_wrong_durations"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import key_code
-from spokehouse.functions.times import utc_date
+from spokehouse.functions.times import date_array, utc_date
 from spokehouse.operators.merge import append_new, sync_columns
 from spokehouse.session import union_all
 from spokehouse.sources.table import Table, distinct_dates
@@ -65,7 +65,7 @@ def daily_point_in_time(hub: DataFrame, key: str, satellites: Mapping[str, DataF
     satellites, and the days are the UTC dates of `polls.ts`. Satellites are reduced to a row per key and day
     first, so a key's window is no longer than the calendar.
     """
-    days = F.lit(distinct_dates(polls, utc_date("ts"))).cast("array<date>")
+    days = date_array(distinct_dates(polls, utc_date("ts")))
     grid = hub.withColumn("snapshot_date", F.explode(days)).where(F.col("snapshot_date") >= utc_date("load_dts"))
     wanted = grid.select(key, "snapshot_date", F.lit(True).alias("is_wanted"))
     loads = [

@@ -25,6 +25,7 @@ PLACES = [
     *((40.7 + north * 0.003, -74.0 + east * 0.004) for north in range(3) for east in range(2)),
     *((0.0, 0.0), (0.0005, 179.999), (0.0, -179.999), (90.0, 10.0), (91.0, 0.0), (None, -74.0), (None, None)),
 ]
+ODD_COUNTS = ["0", "4", -1, -(2**31), 2**40, "", "n/a", None, ABSENT]
 FLAGS = [True, False, 1, 0, "true", "0", "", "n/a", None, ABSENT]
 
 HEADERS = {
@@ -94,7 +95,7 @@ def _ride(random: Random) -> dict:
     end = start + timedelta(seconds=random.choice([0, -90.5, 0.5, 300, 420, 900, 900, 3600, 200_000]))
     ride = {
         "started_at": random.choice([start] * 19 + [None]),
-        "ended_at": random.choice([end] * 19 + [None]),
+        "ended_at": random.choice([end] * 28 + [None, utc(9999, 12, 31)]),
         "start_station_id": random.choice([CODES[0]] * 12 + CODES * 2 + SPELLINGS),
         "end_station_id": random.choice(CODES * 3 + SPELLINGS + [None] * 4),
         "member_casual": random.choice(["member", "member", "casual", "casual", "unknown", "all", None]),
@@ -174,7 +175,7 @@ def _report(random: Random, number: int, ts: datetime) -> dict:
     reported = int(ts.timestamp()) - random.choice([0, 900, 3600, 4500, -900])
     return {
         "station_id": _mostly(random, f"id{number}", [f"ID{number}", number, "ghost", "", None, ABSENT]),
-        "num_bikes_available": _mostly(random, random.choice([0, 0, 1, 9]), ["0", "4", -1, "", "n/a", None, ABSENT]),
+        "num_bikes_available": _mostly(random, random.choice([0, 0, 1, 9]), ODD_COUNTS),
         "num_bikes_disabled": _mostly(random, 0, [1, None]),
         "num_docks_available": _mostly(random, 11, ["3", None]),
         "num_docks_disabled": _mostly(random, 0, [1, ABSENT]),

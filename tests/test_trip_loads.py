@@ -93,6 +93,12 @@ def test_an_imported_trip_is_found_by_its_id_even_if_its_start_was_edited(spark,
         import_trips(warehouse, trips_frame(spark, delivered))
 
 
+def test_placeholder_dates_are_loaded_and_counted_like_any(warehouse, landing):
+    write_files(landing.root, {"a.csv": "started_at,ended_at\n0001-01-01 00:00:00,9999-12-31 23:59:59\n"})
+    for n_added in (1, 0):
+        assert rows_of(load_and_refresh_ridership(warehouse, landing)) == [(date.min, "unknown", 1, 0, n_added)]
+
+
 def test_no_files_are_no_error(warehouse, landing):
     assert load_trip_files(warehouse, landing).count() == 0
     assert ledger.load_new_trip_files(warehouse, landing).count() == 0
