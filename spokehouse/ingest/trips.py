@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.keys import trip_id
 from spokehouse.functions.times import utc_date
 from spokehouse.ingest.trip_csv import LINE_ORDER, harmonise, parse_lines
-from spokehouse.operators.merge import collapse_deliveries, upsert
+from spokehouse.operators.merge import collapse_deliveries, not_among, upsert
 from spokehouse.session import small_frame, union_all
 from spokehouse.sources.datasets import TRIP_SCHEMA, TRIPS
 from spokehouse.sources.files import FileInfo
@@ -67,7 +67,7 @@ class TripBatch:
     def report(self, files: list[FileInfo]) -> DataFrame:
         """Per file, the trips read from it, and how many of them were new."""
         first_files = self.deliveries.groupBy("trip_id").agg(F.min("file_path").alias("file_path"))
-        inserted = first_files.join(self.stored.hint("merge"), "trip_id", "left_anti")
+        inserted = not_among(self.stored, first_files, ["trip_id"], nulls_match=False)
         tallies = union_all(
             [
                 small_frame(self.table.spark, files, "file_path string, n_bytes bigint, modified_ms bigint"),

@@ -56,10 +56,16 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, updatable: Sequence[st
     return pairs.selectExpr(*map(merged, stored.columns))
 
 
-def not_among(stored: DataFrame, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows whose `identity` no stored row has. Null equals null."""
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
-    return rows.alias("new").join(stored.hint("merge").alias("old"), same, "left_anti")
+def not_among(stored: DataFrame, rows: DataFrame, identity: Sequence[str], nulls_match: bool = True) -> DataFrame:
+    """The rows whose `identity` no stored row has.
+
+    This is an outer join, because Spark may push an anti join below the aggregate that produced `rows`, and
+    would then shuffle all copies of a hot key into one task.
+    """
+    equals = "<=>" if nulls_match else "="
+    same = [F.expr(f"new.{name} {equals} old.{name}") for name in identity]
+    known = stored.select(*identity, F.lit(True).alias("is_stored")).hint("merge")
+    return rows.alias("new").join(known.alias("old"), same, "left").where("old.is_stored IS NULL").select("new.*")
 
 
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:

@@ -47,7 +47,7 @@ def vault_integrity(warehouse: Warehouse) -> DataFrame:
         keys = tables[child.name].select(F.col(column).alias("key"))
         used = keys.withColumn("count", F.lit(1)) if column == child.bucket_by else keys.groupBy("key").count()
         known = tables[parent.name].select(F.col(parent.hash_key).alias("key"))
-        unmatched = used.join(known.hint("merge"), "key", "left_anti").withColumnRenamed("count", "n_unmatched")
+        unmatched = not_among(known, used, ["key"], nulls_match=False).withColumnRenamed("count", "n_unmatched")
         return union_all([used.select("count"), unmatched]).selectExpr(
             f"'{child.name}' AS child",
             f"'{parent.name}' AS parent",
