@@ -177,6 +177,7 @@ class Table:
         location, layout = files.absolute(self.spark, f"{self.path}/data"), version.layout
         name = "spokehouse_" + hashlib.md5(f"{location} {version.columns} {layout}".encode()).hexdigest()
         if not self.spark.catalog.tableExists(name):
+            files.make_folder(self.spark, location)
             escaped = location.replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({version.columns}, batch string) USING parquet "
