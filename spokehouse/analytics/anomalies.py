@@ -32,13 +32,14 @@ class Limits:
     stale_hours: float = 24
     faulty_share: float = 0.1
     comparable_hours: float = 1
-    """Over a longer gap in polling, any change may be honest work by staff."""
+    """Over a longer gap in polling staff do more, so a change is divided by the root of the gap in these units."""
 
 
 def status_anomalies(trips: DataFrame, reports: DataFrame, listings: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per reporting station: its measures, the list of its `anomalies`, and `is_anomalous`.
 
-    `reports` are status reports by station code, and `listings` give the codes' capacities.
+    `reports` are status reports by station code, and `listings` give the codes' capacities. Every interval between
+    two readings is judged; `closely_polled_share` is the part of the time that needed no allowance for a gap.
 
     - 'stuck': the count stood still for many readings and hours while trips came and went.
     - 'jumping': a large change that trips don't explain lies far outside the station's own usual ones.
@@ -105,8 +106,12 @@ def _longest_standstill(intervals: DataFrame, limits: Limits) -> DataFrame:
 
 def _unexplained_changes(intervals: DataFrame, stations: DataFrame, limits: Limits) -> DataFrame:
     """A station's yardstick is its mean absolute change, which a few jumps inflate less than a variance."""
-    close = intervals.where(F.col("hours") <= limits.comparable_hours)
-    histogram = close.groupBy("station_code", F.abs("unexplained").alias("change")).count()
+    leeway = F.sqrt(F.greatest(F.col("hours") / limits.comparable_hours, F.lit(1)))
+    histogram = intervals.groupBy("station_code", F.round(F.abs("unexplained") / leeway, 1).alias("change")).agg(
+        F.count("*").alias("count"),
+        F.sum("hours").alias("hours"),
+        F.sum(F.when(leeway == 1, F.col("hours")).otherwise(0)).alias("close_hours"),
+    )
     typical = histogram.groupBy("station_code").agg(F.expr("sum(change * count) / sum(count) AS typical_unexplained"))
     smallest_jump = F.greatest(
         F.lit(limits.jump_bikes),
@@ -117,4 +122,5 @@ def _unexplained_changes(intervals: DataFrame, stations: DataFrame, limits: Limi
     return changes.groupBy("station_code", "typical_unexplained").agg(
         F.max("change").alias("largest_unexplained"),
         F.sum(F.when(F.col("change") >= smallest_jump, F.col("count"))).alias("n_jumps"),
+        F.expr("sum(close_hours) / sum(hours) AS closely_polled_share"),
     )

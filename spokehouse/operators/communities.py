@@ -1,33 +1,39 @@
 """Communities of a weighted graph by the Louvain method (Blondel et al., 2008), with all nodes moving at once.
 
 Nodes move to the neighbouring community that raises modularity most; then communities become the nodes of a
-smaller graph, and so on. If all moved together, neighbours would swap places for ever, so a hash lets two in
-three of them move in each sweep. Weights are whole numbers and ties are broken by name, which makes the result
-independent of the order and partitioning of the rows.
+smaller graph, and so on. If all moved together, neighbours would swap places for ever, so a hash lets only a
+share of them move. A sweep that gains nothing is taken back and tried with fewer, down to the one best move, which
+always gains. Weights are whole numbers and ties are broken by name, which makes the result independent of the order
+and partitioning of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokehouse.operators.graphs import connected_components
 from spokehouse.sources.scratch import checkpoint, lookup_table
 
-_MAX_IDLE_SWEEPS = 3
+_MOVING_SHARE = 2 / 3
+
+# A gain below this part of a node's degree is an error of rounding.
+_ROUNDING = 1e-9
 
 
-def louvain_communities(edges: DataFrame, weight: str, min_gain: float = 0.005) -> DataFrame:
+def louvain_communities(edges: DataFrame, weight: str) -> DataFrame:
     """`node`, its total edge weight `degree`, and its `community`, named after the smallest member.
 
     Edges `src` to `dst` count as undirected. Every community is connected by its own edges. A level ends when
-    all possible moves together would add less than `min_gain` to the modularity.
+    no move would raise the modularity.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", f"{weight} AS weight")
     original = arcs = checkpoint(_merge_parallel(both_ways))
     total = original.agg(F.sum("weight")).first()[0] or 1
     members = _degrees(original).selectExpr("*", "node AS label")
-    while (labels := _move_nodes(arcs, total, min_gain)) is not None:
+    while (labels := _move_nodes(arcs, total)) is not None:
         relabelled = members.join(labels.toDF("label", "merged"), "label")
         members = checkpoint(relabelled.selectExpr("node", "degree", "merged AS label"))
         between_labels = _with_labels(arcs, labels).selectExpr("src_label AS src", "dst_label AS dst", "weight")
@@ -38,30 +44,43 @@ def louvain_communities(edges: DataFrame, weight: str, min_gain: float = 0.005)
     return connected_components(members.drop("label"), inner).withColumnRenamed("component", "community")
 
 
-def _move_nodes(arcs: DataFrame, total: int, min_gain: float) -> DataFrame | None:
-    """The best `node` and `label` assignment that sweeps find, or None if each node is best left alone."""
+def _move_nodes(arcs: DataFrame, total: int) -> DataFrame | None:
+    """A `node` and `label` assignment that no single move improves, or None if each node is best left alone."""
     degrees = _degrees(arcs)
     # A loop of no weight shows each node its own community, even when no neighbour is in it.
     looped = arcs.where("src != dst").union(degrees.selectExpr("node", "node", "0L"))
     links = lookup_table(looped.join(degrees.toDF("dst", "degree"), "dst"))
 
-    state, best, best_score, n_idle, sweep = degrees.selectExpr("*", "node AS next_label"), None, None, 0, 0
-    while n_idle < _MAX_IDLE_SWEEPS:
-        state = checkpoint(_sweep(state.selectExpr("node", "degree", "next_label AS label"), links, total, sweep))
-        sums = state.agg(*(F.sum(F.col(name).cast("decimal(38, 9)")) for name in ("fit", "gain"))).first()
-        score, gain = (float(value or 0) / total for value in sums)
-        if best_score is None or score > best_score:
-            best, best_score, n_idle = state.select("node", "label") if sweep else None, score, 0
-        else:
-            n_idle += 1
-        if gain < min_gain:
+    can_gain = F.col("gain") > _ROUNDING * F.col("degree")
+
+    def assess(labelled: DataFrame) -> tuple[DataFrame, Row]:
+        swept = checkpoint(_sweep(labelled, links, total))
+        summary = swept.agg(
+            F.sum(F.col("fit").cast("decimal(38, 12)")).alias("score"),
+            F.count_if(can_gain).alias("n_movable"),
+            F.max(F.when(can_gain, F.struct("gain", "node"))).node.alias("keenest"),
+        )
+        return swept, summary.first()
+
+    (state, summary), labels, share = assess(degrees.selectExpr("*", "node AS label")), None, _MOVING_SHARE
+    for sweep in count():
+        if not summary.n_movable:
+            break
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(str(sweep))), F.lit(1 << 30)) < F.lit(share * (1 << 30))
+        moves = can_gain & (is_drawn | (F.col("node") == F.lit(summary.keenest)))
+        label = F.when(moves, F.col("best_label")).otherwise(F.col("label"))
+        trial, outcome = assess(state.select("node", "degree", label.alias("label")))
+        if outcome.score > summary.score:
+            state, summary, labels, share = trial, outcome, trial.select("node", "label"), min(2 * share, _MOVING_SHARE)
+        elif not share:
             break
-        sweep += 1
-    return best
+        else:
+            share = share / 2 if share * summary.n_movable > 2 else 0.0
+    return labels
 
 
-def _sweep(nodes: DataFrame, links: DataFrame, total: int, sweep: int) -> DataFrame:
-    """Per node: its `fit` with its community, the `gain` of its best move, and its `next_label`.
+def _sweep(nodes: DataFrame, links: DataFrame, total: int) -> DataFrame:
+    """Per node: its `fit` with its community, the `gain` of its best move, and the `best_label` that this leads to.
 
     Fit is the weight that ties a node to a community beyond what chance would give. Summed over all nodes and
     divided by the total weight, it is the modularity up to a constant.
@@ -81,7 +100,7 @@ def _sweep(nodes: DataFrame, links: DataFrame, total: int, sweep: int) -> DataFr
         "degree",
         "own.*",
         "best.fit - own.fit AS gain",
-        f"IF(pmod(xxhash64(node, '{sweep}'), 3) > 0, best.label, own.label) AS next_label",
+        "best.label AS best_label",
     )
 
 

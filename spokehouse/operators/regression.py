@@ -23,11 +23,17 @@ _RIDGE = 1e-5
 
 
 def fit_linear(
-    rows: DataFrame, label: str, inputs: Sequence[str], terms: Sequence[str], family: str, default: Column | float
+    rows: DataFrame,
+    label: str,
+    inputs: Sequence[str],
+    terms: Sequence[str],
+    family: str,
+    default: Column | float,
+    ridge: float = _RIDGE,
 ) -> Column:
     """Fit the `label` on `terms`, which are SQL expressions of the never-null columns `inputs`.
 
-    Returns the expected label, or `default` if there are no rows to learn from.
+    Returns the expected label, or `default` if there are no rows to learn from. `ridge` pulls the coefficients to zero.
     """
     cells = rows.groupBy(*inputs).agg(F.expr(f"avg(double({label})) AS label"), F.count("*").alias("weight"))
     cells = checkpoint(cells)
@@ -41,7 +47,7 @@ def fit_linear(
     columns = cells.selectExpr("label", "weight", *(f"{term} AS {name}" for term, name in zip(terms, names)))
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(columns).drop(*names).persist()
     try:
-        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE).fit(vectors)
+        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge).fit(vectors)
     finally:
         vectors.unpersist()
     # Six decimals hide the order in which tasks added up their cells, so equal input gives equal output.

@@ -27,8 +27,11 @@ _DAY_SLOTS = (range(24), range(24, 48))
 # The network's rhythm counts as much as this many trips of the station's own.
 _PRIOR_TRIPS = 100
 
-# With fewer days than this, the weather terms would fit noise and then extrapolate it.
-_MIN_WEATHER_DAYS = 28
+# The belief that weather has no effect counts as much as this many days, so a short history doesn't fit noise.
+_PRIOR_DAYS = 3
+
+# How far each measure of `_WEATHER` commonly strays from its mean.
+_WEATHER_SCALES = (4.0, 4.0, 6.0)
 
 
 @dataclass(frozen=True)
@@ -88,15 +91,15 @@ def _fit_network_trips(hourly: DataFrame, weather: DataFrame) -> Column:
     summaries = (f"array(min({name}), round(avg({name}), 6), max({name}))" for name in _WEATHER)
     n_days, *ranges = days.selectExpr("count(*)", *summaries).first()
 
-    def within_range(name: str, summary: list[float | None]) -> str:
+    def standardised(name: str, summary: list[float | None], scale: float) -> str:
         low, mean, high = (f"{value or 0.0:.17e}" for value in summary)
-        return f"least(greatest(coalesce({name}, {mean}), {low}), {high})"
+        return f"(least(greatest(coalesce({name}, {mean}), {low}), {high}) - {mean}) / {scale}D"
 
-    warmth, rain, wind = map(within_range, _WEATHER, ranges)
-    terms = ["is_weekend"]
-    if n_days >= _MIN_WEATHER_DAYS:
-        terms += [warmth, f"pow({warmth}, 2)", rain, f"sqrt(greatest({rain}, 0))", wind]
-    return fit_linear(days, "n_trips", ["is_weekend", *_WEATHER], terms, "poisson", default=0.0)
+    warmth, rain, wind = map(standardised, _WEATHER, ranges, _WEATHER_SCALES)
+    # Its large scale all but frees the weekend term of the pull to zero. The first millimetres of rain count most.
+    terms = ["100 * double(is_weekend)", warmth, f"pow({warmth}, 2) / 2", rain, f"2 * tanh({rain})", wind]
+    inputs = ["is_weekend", *_WEATHER]
+    return fit_linear(days, "n_trips", inputs, terms, "poisson", default=0.0, ridge=_PRIOR_DAYS / max(n_days, 1))
 
 
 def _fit_shares(hourly: DataFrame) -> DataFrame:

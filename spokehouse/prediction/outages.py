@@ -31,12 +31,15 @@ def station_conditions(reports: DataFrame) -> DataFrame:
 
 
 def lost_demand(trips: DataFrame, reports: DataFrame, weather: DataFrame, max_age_minutes: int = 30) -> DataFrame:
-    """Per station, the trips it lost while it was seen to be empty or closed.
+    """Per station, the trips it lost while it was empty or closed.
 
-    A report holds until the next, but for `max_age_minutes` at most: nothing is assumed about gaps in polling.
+    A report holds until the next, but for `max_age_minutes` at most; all other time is a gap in polling.
     Outages depress the very counts that the model learns from, so each station's expectation is rescaled to its
     departures while it was open. `expected_trips` is that demand over its outages, `served_trips` those who got
     a bike nonetheless, and `lost_trips` the rest. `lost_share` relates them to the demand of all observed time.
+
+    In the gaps a station is taken to lose as many trips per departure as it did while observed, which gives
+    `gap_lost_trips` and `total_lost_trips`. `observed_share` is the part of its polled span that was observed.
     """
     conditions, model = run_together(
         trips.sparkSession,
@@ -48,14 +51,15 @@ def lost_demand(trips: DataFrame, reports: DataFrame, weather: DataFrame, max_ag
 
     starts = departures(trips).select("station_code", "started_at")
     starts = as_of_join(starts, conditions, "station_code", "started_at", "ts")
-    served = starts.where(seconds_between("state.ts", "started_at") < max_age).selectExpr(
-        "station_code", "state.condition", "1 AS served"
-    )
+    condition = F.when(seconds_between("state.ts", "started_at") < max_age, F.col("state.condition")).otherwise("gap")
+    served = starts.select("station_code", condition.alias("condition"), F.lit(1).alias("served"))
 
     scale = (_total("served", "open") + _PRIOR_TRIPS) / (_total("expected", "open") + _PRIOR_TRIPS)
     lost = F.greatest(scale * _total("expected", *_OUTAGES) - _total("served", *_OUTAGES), F.lit(0.0))
-    stations = union_all([expected, served]).groupBy("station_code")
-    return stations.agg(
+    gap_lost = _total("served", "gap") * lost / (_total("served", "open", *_OUTAGES) + _PRIOR_TRIPS)
+    span_hours = (seconds_between(F.min("ts"), F.max("ts")) + max_age) / HOUR
+    stations = union_all([expected, served, conditions.select("station_code", "ts")]).groupBy("station_code")
+    estimates = stations.agg(
         F.sum("hours").alias("observed_hours"),
         _total("hours", "empty").alias("empty_hours"),
         _total("hours", "closed").alias("closed_hours"),
@@ -63,7 +67,11 @@ def lost_demand(trips: DataFrame, reports: DataFrame, weather: DataFrame, max_ag
         _total("served", *_OUTAGES).alias("served_trips"),
         lost.alias("lost_trips"),
         F.coalesce(F.try_divide(lost, scale * F.sum("expected")), F.lit(0.0)).alias("lost_share"),
+        (F.sum("hours") / span_hours).alias("observed_share"),
+        gap_lost.alias("gap_lost_trips"),
+        (lost + gap_lost).alias("total_lost_trips"),
     )
+    return estimates.where("observed_hours IS NOT NULL")
 
 
 def _hours_in_condition(conditions: DataFrame, max_age: int) -> DataFrame:

@@ -128,3 +128,34 @@ def test_lost_demand_recovers_the_trips_that_an_outage_removed(spark):
         ("EMPTY", 4, 0, pytest.approx(24, rel=0.1)),
         ("STEADY", 0, 0, 0),
     ]
+
+
+def test_lost_demand_is_carried_over_into_the_gaps_in_polling(spark):
+    """The station is empty for the first six hours of every other day, and polled for half of the time."""
+    minutes = range(0, 16 * 1440, 10)
+    rides = [trip(start_station_id="A", started_at=after(minute)) for minute in minutes if minute % 2880 >= 360]
+    polled = [minute for minute in minutes[::3] if not 4 <= minute // 1440 < 12]
+    columns = "station_code string, ts timestamp, num_bikes_available int, is_installed boolean, is_renting boolean"
+    reports = small_frame(spark, [("A", after(m), int(m % 2880 >= 360), True, True) for m in polled], columns)
+    no_weather = small_frame(spark, [], "date_key date, tavg_c double, prcp_mm double, wind_kph double")
+    found = lost_demand(trips_frame(spark, *rides), reports, no_weather).first()
+    assert found.observed_share == pytest.approx(0.5) and found.lost_trips > 0
+    assert found.total_lost_trips == pytest.approx(2 * found.lost_trips, rel=0.01)
+
+
+def test_a_change_across_a_gap_in_polling_is_judged_with_more_leeway(spark):
+    gaps = {"SHORT GAP": 2 * 60, "LONG GAP": 48 * 60}
+    reports = [
+        (code, time, 5 if poll < 40 else 25, time)
+        for code, gap in gaps.items()
+        for poll in range(80)
+        for time in [after(30 * poll + (gap - 30) * (poll >= 40))]
+    ]
+    columns = "station_code string, ts timestamp, num_bikes_available int, last_reported timestamp"
+    found = status_anomalies(
+        trips_frame(spark),
+        small_frame(spark, reports, columns),
+        small_frame(spark, [(code, 30) for code in gaps], "station_code string, capacity int"),
+    )
+    expected = [("LONG GAP", [], 39 / 87), ("SHORT GAP", ["jumping"], 39 / 41)]
+    assert rows_of(found, "station_code", "anomalies", "closely_polled_share") == expected

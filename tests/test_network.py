@@ -87,3 +87,9 @@ def test_unused_clusters_are_restarted_as_long_as_points_differ(spark):
     points = small_frame(spark, [([0.0],), ([0.0],), ([5.0],), ([9.0],)], "vector array<double>")
     found = rows_of(refine_clusters(points, "vector", F.lit(0), k=4), "cluster", "distance")
     assert len(set(found)) == 3 and all(distance == 0 for _, distance in found)
+
+
+def test_louvain_goes_on_until_no_merger_gains_anything(spark):
+    edges = [(0, 1, 5000), (2, 3, 5000), *((node, node + 1, 1) for node in range(4, 12))]
+    found = louvain_communities(small_frame(spark, edges, "src int, dst int, weight bigint"), "weight")
+    assert dict(rows_of(found, "node", "community")) == {0: 0, 1: 0, 2: 2, 3: 2, **dict.fromkeys(range(4, 13), 4)}
