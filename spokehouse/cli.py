@@ -9,23 +9,28 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.catalog import dataset_queries
 from spokehouse.ingest import archives, feeds, ledger, raw_layer, trip_csv, trips, weather
-from spokehouse.plans.build import DEFAULT_MODELS, UPSTREAM, BuildReport, build_warehouse
-from spokehouse.plans.landing import load_and_build
+from spokehouse.plans.build import BuildReport, build_warehouse
+from spokehouse.plans.landing import load_and_build, scheduled_run
+from spokehouse.plans.layers import layer_sizes, publish_layers
+from spokehouse.plans.models import DEFAULT_MODELS, READS, select_models
+from spokehouse.plans.updates import update_warehouse
 from spokehouse.plans.views import define_views
+from spokehouse.plans.withdrawal import withdraw_trip_files
 from spokehouse.session import build_session
 from spokehouse.sources.datasets import TRIPS, dataset, overriding
 from spokehouse.sources.landing import FEEDS_FOLDER, TRIPS_FOLDER, Landing
 from spokehouse.sources.lines import number_lines
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.models import newest_snapshots
-from spokehouse.staging.trips import CUTOFF
 from spokehouse.streaming.inbox import INBOX_JOBS, Inbox
 from spokehouse.streaming.loads import stream_feed_files, stream_trip_files
 
 TESTS_FAILED = 1
+SOURCES_STALE = 3
 
 _SHOWN_ROWS = 100
 
@@ -93,20 +98,40 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
 
 
 def build(spark: SparkSession, options: Namespace) -> int:
-    """Test the staging models, append to the vault and replace the dimensions."""
-    warehouse = Warehouse(spark, options.warehouse, options.buckets)
+    """Test the raw rows that are new since the last build, append to the vault and replace the dimensions."""
+    warehouse, gate = Warehouse(spark, options.warehouse, options.buckets), not options.no_gate
+    choices = {"gate": gate, "models": _models(options), "cutoff": options.cutoff}
+    if not (options.full or options.since or options.newest_only):
+        return _conclude(update_warehouse(warehouse, _now(), **choices), gate)
     sources = overriding(warehouse.read, {TRIPS: trips.stored_trips(warehouse, options.since)})
     if options.newest_only:
         sources = newest_snapshots(sources)
-    gate = not options.no_gate
-    report = build_warehouse(warehouse, sources, _now(), gate=gate, models=options.models, cutoff=options.cutoff)
-    return _conclude(report, gate)
+    return _conclude(build_warehouse(warehouse, sources, _now(), **choices), gate)
 
 
 def run(spark: SparkSession, options: Namespace) -> int:
     """Go from the landing folder to the marts. Failing tests are reported and don't block."""
-    warehouse = Warehouse(spark, options.warehouse, options.buckets)
-    return _conclude(load_and_build(warehouse, _landing(spark, options), _now(), options.cutoff), gate=False)
+    warehouse, landing = Warehouse(spark, options.warehouse, options.buckets), _landing(spark, options)
+    return _conclude(load_and_build(warehouse, landing, _now(), options.cutoff, _models(options)), gate=False)
+
+
+def refresh(spark: SparkSession, options: Namespace) -> int:
+    """Load all that is new, and update every model whose sources are fresh. This is the job to schedule."""
+    warehouse, landing = Warehouse(spark, options.warehouse, options.buckets), _landing(spark, options)
+    report = scheduled_run(warehouse, landing, options.checked_at or _now(), options.cutoff)
+    _show(report.summary())
+    return 0 if report.passed else SOURCES_STALE
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Name the tables and views in the catalog, as the databases raw, staging, vault and marts."""
+    relations = publish_layers(Warehouse(spark, options.warehouse), options.prefix, options.cutoff)
+    _show(layer_sizes(spark, relations).orderBy("layer", "relation"))
+
+
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the trips of faulty files back out of the raw table, the vault and the fact."""
+    _show(withdraw_trip_files(Warehouse(spark, options.warehouse), F.col("source_file").isin(options.files)))
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -117,7 +142,9 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a warehouse or a folder of Parquet exports."""
-    _deliver(dataset_queries()[options.name](spark, options.dataset), options.output)
+    function = dataset_queries()[options.name]
+    stages_trips = "cutoff" in inspect.signature(function).parameters
+    _deliver(function(spark, options.dataset, **({"cutoff": options.cutoff} if stages_trips else {})), options.output)
 
 
 def export_weather(spark: SparkSession, options: Namespace) -> None:
@@ -134,14 +161,18 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, landing, folder, cutoff, buckets, output = (ArgumentParser(add_help=False) for _ in range(6))
+    warehouse, landing, folder, cutoff, buckets, models, output = (ArgumentParser(add_help=False) for _ in range(7))
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     landing.add_argument("--landing", required=True, help="folder in which files land")
     landing.add_argument("--trips-folder", default=TRIPS_FOLDER, help="its subfolder with further trip files")
     landing.add_argument("--feeds-folder", default=FEEDS_FOLDER, help="its subfolder with one folder per poll")
     folder.add_argument("--dataset", required=True, help="a warehouse, or a folder with one NAME.parquet per source")
-    cutoff.add_argument("--cutoff", type=date.fromisoformat, default=CUTOFF, help="first start date not staged")
+    cutoff.add_argument("--cutoff", type=date.fromisoformat, help="first start date not staged (default: none)")
     buckets.add_argument("--buckets", type=int, help="number of buckets of newly created trip tables")
+    models.add_argument(
+        "--models", nargs="+", metavar="SELECTOR", help="NAME or tag:T; +X adds what X reads, and X+ what reads X"
+    )
+    models.add_argument("--with-status", action="store_true", help="build the large status satellite as well")
     output.add_argument("--output", help="new Parquet folder for the whole result; without it, the top is shown")
 
     parser = ArgumentParser(prog="spokehouse", description=__doc__)
@@ -162,14 +193,20 @@ def _parser() -> ArgumentParser:
     following.add_argument("--inbox", required=True, help="folder with one subfolder per raw source")
     following.add_argument("--once", action="store_true", help="stop after what has arrived")
     add(migrate, folder, warehouse)
-    building = add(build, warehouse, cutoff, buckets)
-    building.add_argument("--models", nargs="+", choices=UPSTREAM, default=DEFAULT_MODELS, metavar="MODEL")
+    building = add(build, warehouse, cutoff, buckets, models)
+    building.add_argument("--full", action="store_true", help="test and offer all raw rows, not only the new ones")
     building.add_argument("--since", type=date.fromisoformat, help="stage only the trips started from this date on")
     building.add_argument("--newest-only", action="store_true", help="stage only the newest snapshot of each feed")
     building.add_argument("--no-gate", action="store_true", help="report failing tests, but let them block nothing")
-    add(run, landing, warehouse, cutoff, buckets)
+    add(run, landing, warehouse, cutoff, buckets, models)
+    add(refresh, landing, warehouse, cutoff, buckets).add_argument(
+        "--checked-at", type=_instant, help="the time by which freshness is judged (default: now)"
+    )
+    add(publish, warehouse, cutoff).add_argument("--prefix", default="", help="put before each layer's name")
+    add(withdraw, warehouse).add_argument("files", nargs="+", metavar="FILE", help="a trip file's base name")
     add(sql, warehouse, cutoff, output).add_argument("statement")
-    add(query, folder, output).add_argument("name", choices=dataset_queries(), metavar="NAME", help="%(choices)s")
+    querying = add(query, folder, cutoff, output)
+    querying.add_argument("name", choices=dataset_queries(), metavar="NAME", help="%(choices)s")
     exporting = add(export_weather, folder)
     exporting.add_argument("--output", required=True, help="the CSV file, replaced if it exists")
     exporting.add_argument("--first-day", type=date.fromisoformat, required=True)
@@ -182,6 +219,17 @@ def _landing(spark: SparkSession, options: Namespace) -> Landing:
     return Landing(spark, options.landing, options.trips_folder, options.feeds_folder)
 
 
+def _models(options: Namespace) -> Sequence[str]:
+    among = tuple(READS) if options.with_status else DEFAULT_MODELS
+    return select_models(options.models, among) if options.models else among
+
+
+def _instant(text: str) -> datetime:
+    """An ISO time, in UTC unless it names a zone."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 

@@ -28,12 +28,12 @@ def link_key(first: ColumnOrName, *others: ColumnOrName) -> Column:
     return hash_key(F.concat(first, *(F.concat(F.lit("-"), other) for other in others)))
 
 
-def trip_id() -> Column:
+def trip_id(started_at: ColumnOrName = "started_at", ended_at: ColumnOrName = "ended_at") -> Column:
     """Content-derived id of a trip: the same ride gets the same id in whichever file it comes."""
     # The values that identify a trip, in the order in which they are hashed.
     parts = [
-        _instant_text("started_at"),
-        _instant_text("ended_at"),
+        _instant_text(started_at),
+        _instant_text(ended_at),
         "start_station_id",
         "end_station_id",
         "member_casual",

@@ -21,8 +21,9 @@ _MONTH_FIRST_TIME = r"^(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)(:\d\d)?\z"
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
-# A quoted or plain field with its comma, right where the previous one ended.
-_CSV_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
+# A quoted or plain field with its comma, right where the previous one ended. A quote is special only at its start.
+_CSV_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|(?!")([^,]*+)),'
+_DOUBLED_QUOTE_OR_MARK = r'"(")(?=[^\r\n]*+\r)|\r'
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
@@ -81,6 +82,6 @@ def csv_fields(line: ColumnOrName) -> Column:
     number of fields is data, so files of any layout are read in a single scan.
     """
     terminated = F.concat(line, F.lit(","))
-    # A line holds no line break, so that can take the place of the commas between fields.
-    unquoted = F.replace(F.regexp_replace(terminated, _CSV_FIELD, "$1$2\n"), F.lit('""'), F.lit('"'))
+    # A line holds no line breaks. One kind takes the place of the commas, and the other marks where quoted text ends.
+    unquoted = F.regexp_replace(F.regexp_replace(terminated, _CSV_FIELD, "$1\r$2\n"), _DOUBLED_QUOTE_OR_MARK, "$1")
     return F.when(as_column(line).contains('"'), F.split(unquoted, "\n")).otherwise(F.split(terminated, ","))

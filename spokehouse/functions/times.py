@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def utc(*fields: int) -> datetime:
     return datetime(*fields, tzinfo=timezone.utc)
 
 
+def date_of_micros(micros: int) -> date:
+    """The UTC date of an instant given in microseconds since 1970."""
+    return date(1970, 1, 1) + timedelta(days=micros // (DAY * MICROS))
+
+
 def date_array(days: Iterable[date]) -> Column:
     """The dates as a literal. They go by their text, since PySpark can't pass on those of the first centuries."""
     return F.lit([day.isoformat() for day in days]).cast("array<date>")
@@ -67,6 +72,11 @@ def wall_clock(time: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("timestamp_ntz '1970-01-01'"))
 
 
+def from_wall_clock(time: ColumnOrName) -> Column:
+    """The instant at which a UTC clock shows a zone-less time."""
+    return F.timestamp_seconds((as_column(time) - F.expr("timestamp_ntz '1970-01-01'")).cast("decimal(18, 6)"))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Unrounded seconds from one instant to another."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS

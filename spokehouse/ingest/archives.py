@@ -30,9 +30,8 @@ def unpack_archives(download_folder: str, landing: Landing) -> DataFrame:
     """Unpack every archive below a folder. Returns one row per file, or a single one for a damaged archive."""
     spark = landing.spark
     n_tasks = spark.sparkContext.defaultParallelism
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    uris = reader.load(files.literal_glob(download_folder)).inputFiles() if files.exists(spark, download_folder) else []
-    archives = small_frame(spark, [(files.for_arrow(uri),) for uri in uris], "archive string")
+    folder = small_frame(spark, [(files.for_arrow(files.as_uri(spark, download_folder)),)], "folder string")
+    archives = folder.mapInPandas(zip_members.list_archives, "archive string")
 
     listed = "archive string, member_path string"
     members = archives.repartition(n_tasks).mapInPandas(zip_members.list_members, listed).repartition(n_tasks)

@@ -65,15 +65,18 @@ def stored_snapshots(warehouse: Warehouse) -> DataFrame:
 
 def stamp_documents(feed_files: DataFrame, fallback_time: Column) -> DataFrame:
     """Add `is_readable`, true for a valid JSON object, and its `ts`: `last_updated`, else the fallback."""
-    # The parser ignores whatever follows a document. Inside an envelope, a cut or surplus text keeps it from
-    # reaching the closing flag.
+    # The parser ignores whatever follows a document. So the text goes between two seals made from its own hash, which
+    # it can't forge: only if it is exactly one value does the parser find three, with the seals at both ends.
+    seal = F.xxhash64("doc").cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"doc":'), "doc", F.lit(',"is_whole":true}')),
-        "doc struct<last_updated: string>, is_whole boolean, _corrupt_record string",
+        F.concat(F.lit('{"parts":[{"seal":'), seal, F.lit("},"), "doc", F.lit(',{"seal":'), seal, F.lit("}]}")),
+        "parts array<struct<seal: string, last_updated: string>>, _corrupt_record string",
         _STRICT_JSON,
     )
-    is_readable = F.expr("envelope.is_whole IS TRUE AND envelope.doc IS NOT NULL AND envelope._corrupt_record IS NULL")
-    ts = F.when(is_readable, F.coalesce(epoch_to_time("envelope.doc.last_updated"), fallback_time))
+    before, document, after = (F.get("envelope.parts", place) for place in range(3))
+    is_sealed = (F.array_size("envelope.parts") == 3) & (before.seal == seal) & (after.seal == seal)
+    is_readable = F.coalesce(is_sealed, F.lit(False)) & document.isNotNull() & F.isnull("envelope._corrupt_record")
+    ts = F.when(is_readable, F.coalesce(epoch_to_time(document.last_updated), fallback_time))
     parsed = feed_files.withColumn("envelope", envelope)
     return parsed.withColumns({"is_readable": is_readable, "ts": ts}).drop("envelope")
 

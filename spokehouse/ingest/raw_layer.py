@@ -38,7 +38,7 @@ def create_raw_tables(warehouse: Warehouse) -> None:
 
 
 def import_raw_tables(warehouse: Warehouse, sources: Sources, names: Iterable[str] = LOADED_TABLES) -> None:
-    """Start a warehouse from the raw tables of another, such as the Parquet exports of a database."""
+    """Add the rows of another warehouse's raw tables, such as the Parquet exports of a database."""
     importers = {feed.table: document_table(warehouse, feed).append for feed in FEEDS}
     importers[TRIPS] = partial(import_trips, warehouse)
     run_together(warehouse.spark, [partial(importers[name], sources(name)) for name in names])

@@ -1,9 +1,9 @@
 """The raw trips table and the upsert of trip files into it.
 
 The table is partitioned by `trip_day`. A trip's id is a hash of its start time among other things, so a
-redelivered trip can only be in the partition of its own start date, and an upsert reads and rewrites just
-the days that its files touch. Trips without a start, and imported ones whose id is not the hash of their
-values, are kept in the null partition, which every upsert searches as well.
+redelivered trip can only be in the partition of its own start date, and an upsert reads just the days that its
+files touch. It rewrites only the folders in which a trip changes. Trips without a start, and imported ones whose
+id is not the hash of their values, are kept in the null partition, which every upsert searches as well.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.keys import trip_id
 from spokehouse.functions.times import utc_date
 from spokehouse.ingest.trip_csv import LINE_ORDER, harmonise, parse_lines
-from spokehouse.operators.merge import collapse_deliveries, not_among, upsert
+from spokehouse.operators.merge import collapse_deliveries, not_among, upsert_into
 from spokehouse.session import small_frame, union_all
 from spokehouse.sources.datasets import TRIP_SCHEMA, TRIPS
 from spokehouse.sources.files import FileInfo
@@ -36,6 +36,9 @@ TRIP_DAY = "trip_day"
 # What a redelivery may change; every other column keeps the value it was first stored with.
 UPDATABLE = ("duration_seconds", "source_file")
 
+# The file and line of a trip's first and last delivery; null for an imported trip.
+_PLACES = ("first_line", "last_line")
+
 FILE_REPORT_SCHEMA = (
     "file_path string, n_bytes bigint, modified_ms bigint, n_rows bigint, n_inserted bigint, n_updated bigint"
 )
@@ -59,10 +62,15 @@ class TripBatch:
         days = [None, *distinct_dates(deliveries, TRIP_DAY)]
         return cls(table, deliveries, days, table.read(days))
 
-    def apply(self, progress: Progress | None = None) -> None:
-        """Upsert the lines in order of file path and line number, all of them or none."""
-        batch = collapse_deliveries(self.deliveries, "trip_id", LINE_ORDER, UPDATABLE)
-        self.table.replace_partitions(self.days, upsert(self.stored, batch, "trip_id", UPDATABLE), progress)
+    def apply(self, progress: Progress | None = None, by_path: bool = False) -> None:
+        """Upsert the lines in order of file path and line number, all of them or none.
+
+        They count as later than all stored lines, or `by_path` take their places among these.
+        """
+        placed = self.deliveries.withColumns(dict.fromkeys(_PLACES, F.struct(*LINE_ORDER)))
+        updatable = (*UPDATABLE, _PLACES[1])
+        batch = collapse_deliveries(placed, "trip_id", LINE_ORDER, updatable).drop(*LINE_ORDER)
+        upsert_into(self.table, self.days, batch, "trip_id", updatable, _PLACES if by_path else None, progress)
 
     def report(self, files: list[FileInfo]) -> DataFrame:
         """Per file, the trips read from it, and how many of them were new."""
@@ -92,8 +100,9 @@ class TripBatch:
 
 def trips_table(warehouse: Warehouse) -> Table:
     """The raw trips table, created empty if it is missing."""
-    layout = Layout(partition_by=TRIP_DAY, rebalance=True)
-    return warehouse.table(TRIPS, layout).create(f"{TRIP_SCHEMA}, {TRIP_DAY} date")
+    layout = Layout(partition_by=TRIP_DAY, rebalance=True, hidden=_PLACES)
+    places = ", ".join(f"{name} struct<file_path: string, line_no: bigint>" for name in _PLACES)
+    return warehouse.table(TRIPS, layout).create(f"{TRIP_SCHEMA}, {places}, {TRIP_DAY} date")
 
 
 def stored_trips(warehouse: Warehouse, since: date | None = None) -> DataFrame:
@@ -105,10 +114,10 @@ def stored_trips(warehouse: Warehouse, since: date | None = None) -> DataFrame:
 
 
 def import_trips(warehouse: Warehouse, raw_trips: DataFrame) -> None:
-    """Start a warehouse's trips table from rows that were loaded elsewhere, one per `trip_id`."""
+    """Add trips that were loaded elsewhere, one row per `trip_id`. If any of them is stored already, none is added."""
     table = trips_table(warehouse)
-    if not table.read().isEmpty():
-        raise ValueError(f"{table.path} already holds trips")
+    if not table.is_blank() and not raw_trips.join(table.read(), "trip_id", "left_semi").isEmpty():
+        raise ValueError(f"{table.path} already holds trips with these ids")
     table.append(raw_trips.withColumn(TRIP_DAY, F.when(F.col("trip_id") == trip_id(), utc_date("started_at"))))
 
 

@@ -6,15 +6,17 @@ import hashlib
 import io
 import lzma
 import posixpath
+import re
 import shutil
 import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 from zipfile import BadZipFile, ZipFile
 
 import pandas as pd
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
 _BLOCK_BYTES = 1 << 20
 
@@ -24,6 +26,17 @@ _DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, Runtime
 # Broken bzip2 data is told from a failing file system, whose task must be tried again, only by this message.
 _BZIP2_DAMAGE = "Invalid data stream"
 
+_HADOOP_MARK = re.compile(r"_SUCCESS|\..*\.crc")
+
+
+def list_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The URI of every file below each `folder`, whatever its name, but for the marks that Hadoop leaves."""
+    for folder in (folder.rstrip("/") for batch in batches for folder in batch["folder"]):
+        system, path = FileSystem.from_uri(folder)
+        entries = system.get_file_info(FileSelector(path, allow_not_found=True, recursive=True))
+        paths = [entry.path for entry in entries if entry.is_file and not _HADOOP_MARK.fullmatch(entry.base_name)]
+        yield pd.DataFrame({"archive": [folder + quote(found.removeprefix(path)) for found in paths]}, dtype=object)
+
 
 def list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The files in each `archive`, or one null member if its directory can't be read."""

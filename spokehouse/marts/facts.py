@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import hash_key
+from spokehouse.functions.sql_text import select_sql
 from spokehouse.functions.times import HOUR, MINUTE, floor_time, seconds_between, utc_date, wall_clock_minutes
 from spokehouse.marts.dimensions import DIM_STATION
 from spokehouse.operators.temporal_joins import period_join
 from spokehouse.sources.scratch import checkpoint, lookup_table
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_listings
-from spokehouse.staging.trips import CUTOFF, is_staged, with_station_codes
+from spokehouse.staging.trips import is_staged, with_station_codes
 from spokehouse.vault.history import station_versions
 from spokehouse.vault.models import LINK_TRIP_END, LINK_TRIP_START, SAT_TRIP, STATION_KEY, TRIP_KEY
 
@@ -32,27 +34,25 @@ def expose_trip_fact(warehouse: Warehouse) -> DataFrame:
     """
     details, starts, ends = (warehouse.read(model.name) for model in TRIP_INPUTS)
     trips = details.join(starts.hint("merge"), TRIP_KEY, "left").join(ends.hint("merge"), TRIP_KEY, "left")
-    stations = lookup_table(warehouse.read(DIM_STATION).select(STATION_KEY, "station_id", "station_name", "lat", "lon"))
-    station_columns = []
+    stations = lookup_table(warehouse.read(DIM_STATION).select(*_role_names("start")))
     for side in _SIDES:
-        key = f"h_{side}_station_hashkey"
-        role = stations.toDF(key, *(f"{side}_station_{name}" for name in ("id", "name_clean", "lat", "lng")))
-        trips = trips.join(role, key, "left")
-        station_columns += role.columns
-    fact = trips.select(
-        TRIP_KEY,
-        "rideable_type",
-        "started_at",
-        "ended_at",
-        wall_clock_minutes("started_at", "ended_at").alias("duration_minutes"),
-        *station_columns,
-        "member_casual",
-    )
+        trips = trips.join(stations.toDF(*_role_names(side).values()), _role_names(side)[STATION_KEY], "left")
+    fact = trips.select(*_fact_columns())
     fact.createOrReplaceTempView(FCT_TRIPS)
     return fact
 
 
-def current_trip_fact(raw_trips: DataFrame, stations: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+def trip_fact_sql(spark: SparkSession, name_of: Callable[[str], str]) -> str:
+    """The same fact as SQL for a lasting view; `name_of` gives the catalog's name of a model."""
+    joined = f"SELECT * FROM {name_of(SAT_TRIP.name)}"
+    for side, link in zip(_SIDES, (LINK_TRIP_START, LINK_TRIP_END)):
+        key, role = _role_names(side)[STATION_KEY], ", ".join(map(" AS ".join, _role_names(side).items()))
+        joined += f" LEFT JOIN (SELECT {TRIP_KEY}, {key} FROM {name_of(link.name)}) USING ({TRIP_KEY})"
+        joined += f" LEFT JOIN (SELECT {role} FROM {name_of(DIM_STATION)}) USING ({key})"
+    return select_sql(spark, joined, *_fact_columns())
+
+
+def current_trip_fact(raw_trips: DataFrame, stations: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Exactly one row per staged trip, with the names that `current_stations` gives its two ends."""
     names = lookup_table(stations.select("station_code", "station_name", "region_name"))
     trips = with_station_codes(raw_trips.where(is_staged(cutoff))).drop("start_station_name", "end_station_name")
@@ -100,3 +100,16 @@ def hourly_availability(readings: DataFrame) -> DataFrame:
         F.expr("count_if(bikes = 0) / count(*) AS empty_share"),
         F.max_by("bikes", "ts").alias("last_bikes"),
     )
+
+
+def _role_names(side: str) -> dict[str, str]:
+    """What the fact calls the dimension's columns at one end of a trip."""
+    attributes = {"station_id": "id", "station_name": "name_clean", "lat": "lat", "lon": "lng"}
+    renamed = {column: f"{side}_station_{name}" for column, name in attributes.items()}
+    return {STATION_KEY: f"h_{side}_station_hashkey", **renamed}
+
+
+def _fact_columns() -> list[Column | str]:
+    duration = wall_clock_minutes("started_at", "ended_at").alias("duration_minutes")
+    stations = [name for side in _SIDES for name in _role_names(side).values()]
+    return [TRIP_KEY, "rideable_type", "started_at", "ended_at", duration, *stations, "member_casual"]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.marts import dimensions, facts
 from spokehouse.sources.datasets import INFORMATION, REGIONS, STATUS, TRIPS, dataset, read_source
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import readings_by_feed_id
+from spokehouse.staging.trips import QUERY_CUTOFF
 from spokehouse.vault.loading import temporary_vault
 
 
@@ -31,21 +34,22 @@ def dim_station_current(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.temporary(spark).publish("dim_station_current", stations)
 
 
-def fct_trips(spark: SparkSession, folder: str) -> DataFrame:
+def fct_trips(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """The trip fact: a view over the stored trip satellite, both station links and the station dimension.
 
     A trip has a row for each pair of dimension rows of its two stations, so sum over `fct_trips_current`.
     """
-    warehouse = temporary_vault(spark, folder, (*facts.TRIP_INPUTS, *dimensions.STATION_INPUTS))
+    warehouse = temporary_vault(spark, folder, (*facts.TRIP_INPUTS, *dimensions.STATION_INPUTS), cutoff)
     dimensions.rebuild_station_dimension(warehouse)
     return facts.expose_trip_fact(warehouse)
 
 
-def fct_trips_current(spark: SparkSession, folder: str) -> DataFrame:
+def fct_trips_current(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """A trip fact that is safe to sum, with each station's newest name and region."""
     source = dataset(spark, folder)
     stations = dimensions.current_stations(source(INFORMATION.table), source(REGIONS.table))
-    return Warehouse.temporary(spark).publish("fct_trips_current", facts.current_trip_fact(source(TRIPS), stations))
+    fact = facts.current_trip_fact(source(TRIPS), stations, cutoff)
+    return Warehouse.temporary(spark).publish("fct_trips_current", fact)
 
 
 def fct_trips_as_of(spark: SparkSession, folder: str) -> DataFrame:

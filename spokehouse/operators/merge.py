@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.table import Table
+from spokehouse.sources.scratch import materialize
+from spokehouse.sources.table import FOLDER, Partition, Progress, Table
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,19 +42,44 @@ def collapse_deliveries(rows: DataFrame, key: str, order: Sequence[str], updatab
     return ends.select(key, "first.*", *(f"last.{name}" for name in updatable))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str, updatable: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, key: str, updatable: Sequence[str], places: tuple[str, str] | None = None
+) -> DataFrame:
     """Insert the batch's unknown keys; for known ones replace only the `updatable` columns.
 
-    Both sides have one row per key, and no null key.
+    Both sides have one row per key, and no null key. The batch counts as the later one, unless `places` names the
+    columns that tell where a row's first and last delivery stand; the order of batches then makes no difference.
     """
+    pairs = stored.alias("stored").join(batch.alias("batch"), F.expr(f"stored.{key} = batch.{key}"), "full")
+    return pairs.selectExpr(*(f"{_merged(name, key, updatable, places)} AS {name}" for name in stored.columns))
+
+
+def upsert_into(
+    table: Table,
+    partitions: Sequence[Partition],
+    batch: DataFrame,
+    key: str,
+    updatable: Sequence[str],
+    places: tuple[str, str] | None = None,
+    progress: Progress | None = None,
+) -> None:
+    """`upsert` a batch whose keys lie in these partitions, rewriting just the folders in which a row changes."""
+    if table.is_blank(partitions):
+        table.append(batch, progress)
+        return
+    stored = table.locate(partitions)
+    same = (f"{_merged(name, key, updatable, places)} <=> stored.{name}" for name in stored.drop(FOLDER).columns)
+    matches = F.expr(f"stored.{key} = batch.{key}")
+    pairs = batch.alias("batch").join(stored.hint("merge").alias("stored"), matches, "left")
+    changes = materialize(pairs.where(f"NOT ({' AND '.join(same)})").select("batch.*", FOLDER))
+    folders = _folders_of(changes)
+    table.replace_folders(folders, upsert(table.read_folders(folders), changes, key, updatable, places), progress)
 
-    def merged(name: str) -> str:
-        winner, other = ("batch", "stored") if name in updatable else ("stored", "batch")
-        return f"IF({winner}.{key} IS NOT NULL, {winner}.{name}, {other}.{name}) AS {name}"
 
-    matches = F.expr(f"stored.{key} = batch.{key}")
-    pairs = stored.alias("stored").join(batch.alias("batch"), matches, "full")
-    return pairs.selectExpr(*map(merged, stored.columns))
+def remove_keys(table: Table, partitions: Sequence[Partition] | None, keys: DataFrame) -> None:
+    """Remove from some or all partitions the rows that agree with one of `keys`. Only their folders are rewritten."""
+    if folders := _folders_of(table.locate(partitions).join(keys, keys.columns, "left_semi")):
+        table.replace_folders(folders, table.read_folders(folders).join(keys, keys.columns, "left_anti"))
 
 
 def not_among(stored: DataFrame, rows: DataFrame, identity: Sequence[str], nulls_match: bool = True) -> DataFrame:
@@ -81,3 +107,17 @@ def sync_columns(table: Table, schema: StructType) -> None:
     if stored.schema.simpleString() != schema.simpleString():
         values = {field: F.col(field.name) if field.name in stored.columns else F.lit(None) for field in schema}
         table.replace(stored.select(*(value.cast(field.dataType).alias(field.name) for field, value in values.items())))
+
+
+def _merged(name: str, key: str, updatable: Sequence[str], places: tuple[str, str] | None) -> str:
+    """SQL for a column's value after an upsert, from the sides `stored` and `batch`."""
+    winner, other = ("batch", "stored") if name in updatable else ("stored", "batch")
+    wins = f"{winner}.{key} IS NOT NULL"
+    if places:
+        place = places[name in updatable]
+        wins += f" AND (batch.{place} < stored.{place}) IS NOT TRUE"
+    return f"IF({wins}, {winner}.{name}, {other}.{name})"
+
+
+def _folders_of(rows: DataFrame) -> list[str]:
+    return [row[0] for row in rows.select(FOLDER).dropna().distinct().collect()]

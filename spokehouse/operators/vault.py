@@ -7,18 +7,44 @@ as if each of them had been a run of its own, oldest first.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
+from datetime import date
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import exact_hash, hash_key, link_key, text_hash
 from spokehouse.operators.merge import sync_columns
+from spokehouse.session import run_together
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.table import Layout, Table
 from spokehouse.sources.warehouse import Warehouse
 
+# A table is rewritten once a load could use this many times its buckets, so all rewrites cost less than two of it.
+_BUCKET_GROWTH = 4
+
+
+@dataclass(frozen=True)
+class Period:
+    """A date that follows from a row's identity. A table partitioned by it is searched only where a load has rows.
+
+    If `null_is_unknown`, a row without a date may be stored under any date, and any row under none.
+    """
+
+    name: str
+    of_staged_row: Callable[[], Column]
+    null_is_unknown: bool = False
+
+    def to_search(self, staged: DataFrame) -> list[date | None] | None:
+        """The partitions in which the rows could be stored; None for all."""
+        dates = [row[0] for row in staged.select(self.of_staged_row()).distinct().collect()]
+        if self.null_is_unknown and dates:
+            return None if None in dates else [None, *dates]
+        return dates
+
 
 @dataclass(frozen=True)
 class VaultModel(ABC):
@@ -36,6 +62,7 @@ class VaultModel(ABC):
     hash_key: str
     _: KW_ONLY
     bucket_by: str | None = None
+    period: Period | None = None
     syncs_columns: bool = False
 
     @property
@@ -59,20 +86,22 @@ class VaultModel(ABC):
 
     def load(self, warehouse: Warehouse, staged: DataFrame) -> None:
         """Append what is new. Stored rows never change, so a rerun or a replayed batch adds nothing."""
-        table = self._table(warehouse, staged)
-        # One shuffle by hash serves the de-duplication, the anti join and the write.
         if self.bucket_by:
-            keyed = staged.withColumn(self.bucket_by, hash_key(self.hub_keys[self.bucket_by]))
-            hashed = self._hashed(keyed.repartition(table.layout.n_buckets, self.bucket_by))
-        else:
-            first_sightings = staged.groupBy(*self.inputs).agg(F.min("load_dts").alias("load_dts"))
-            hashed = self._hashed(first_sightings).repartition(*self.identity)
+            load_in_buckets(warehouse, [self], staged)
+            return
+        table, partitions = self._table(warehouse, staged), None
+        first_sightings = staged.groupBy(*self.inputs).agg(F.min("load_dts").alias("load_dts"))
+        if self.period and not table.is_blank():
+            first_sightings = materialize(first_sightings)
+            partitions = self.period.to_search(first_sightings)
+        self._append_unknown(table, partitions, self._hashed(first_sightings).repartition(*self.identity))
+
+    def _append_unknown(self, table: Table, partitions: list[date | None] | None, hashed: DataFrame) -> None:
+        """The shuffle that `hashed` has had serves the de-duplication, the anti join and the write."""
         rows = self._earliest(hashed)
-        if table.exists():
-            if self.syncs_columns:
-                sync_columns(table, rows.schema)
-            rows = self._unknown_to(table.read(), rows)
-        table.append(rows)
+        if self.syncs_columns:
+            sync_columns(table, rows.schema)
+        table.append(rows if table.is_blank(partitions) else self._unknown_to(table.read(partitions), rows))
 
     @property
     def _keys(self) -> tuple[str, ...]:
@@ -81,13 +110,28 @@ class VaultModel(ABC):
 
     def _table(self, warehouse: Warehouse, staged: DataFrame) -> Table:
         table = warehouse.table(self.name)
-        if self.bucket_by and not table.exists():
-            return warehouse.table(self.name, Layout(bucket_by=self.bucket_by, n_buckets=warehouse.buckets_for(staged)))
-        return table
+        if table.exists():
+            return table
+        layout = Layout(
+            partition_by=self.period and self.period.name,
+            rebalance=bool(self.period) and not self.bucket_by,
+            bucket_by=self.bucket_by,
+            n_buckets=self.bucket_by and warehouse.buckets_for(staged),
+            hidden=self._hidden,
+        )
+        return warehouse.table(self.name, layout)
+
+    @property
+    def _hidden(self) -> list[str]:
+        return [self.period.name] if self.period else []
+
+    def _keyed(self, staged: DataFrame) -> DataFrame:
+        derived = {name: hash_key(column) for name, column in self.hub_keys.items()}
+        derived |= {name: self.period.of_staged_row() for name in self._hidden}
+        return staged.withColumns({name: value for name, value in derived.items() if name not in staged.columns})
 
     def _hashed(self, staged: DataFrame) -> DataFrame:
-        missing = {name: hash_key(column) for name, column in self.hub_keys.items() if name not in staged.columns}
-        return self._table_rows(staged.withColumns(missing))
+        return self._table_rows(self._keyed(staged))
 
     @abstractmethod
     def _table_rows(self, keyed: DataFrame) -> DataFrame:
@@ -113,7 +157,34 @@ class VaultModel(ABC):
         return keyed.where(" AND ".join(f"{column} IS NOT NULL" for column in self.hub_keys.values()))
 
     def _stamps(self) -> list[Column]:
-        return [F.col("load_dts"), F.lit(self.source).alias("record_source")]
+        return [F.col("load_dts"), F.lit(self.source).alias("record_source"), *map(F.col, self._hidden)]
+
+
+def load_in_buckets(warehouse: Warehouse, models: Sequence[VaultModel], staged: DataFrame) -> None:
+    """Load models with the same bucket key and period from one batch, which is hashed and shuffled once for all."""
+    lead = models[0]
+    tables = [model._table(warehouse, staged) for model in models]
+    filled = [table for table in tables if not table.is_blank()]
+    partitions = lead.period.to_search(staged) if lead.period and filled else None
+    if partitions == [] and len(filled) == len(tables):
+        return
+
+    n_buckets = max(table.layout.n_buckets for table in tables)
+    if not warehouse.n_buckets and any(table.exists() for table in tables):
+        suitable = warehouse.buckets_for(staged, *(table.read(partitions) for table in filled[-1:]))
+        n_buckets = suitable if suitable >= n_buckets * (_BUCKET_GROWTH if filled else 1) else n_buckets
+        outgrown = [table for table in tables if table.exists() and table.layout.n_buckets < n_buckets]
+        run_together(warehouse.spark, [partial(table.compact, n_buckets) for table in outgrown])
+
+    needed = dict.fromkeys([lead.bucket_by, *lead._hidden, "load_dts", *(name for m in models for name in m.inputs)])
+    batch = lead._keyed(staged).select(*needed).repartition(n_buckets, lead.bucket_by)
+    if len(models) > 1:
+        batch.persist()
+    try:
+        loads = [partial(m._append_unknown, table, partitions, m._hashed(batch)) for m, table in zip(models, tables)]
+        run_together(warehouse.spark, loads)
+    finally:
+        batch.unpersist()
 
 
 @dataclass(frozen=True)
@@ -178,6 +249,21 @@ class Satellite(VaultModel):
             NewWhen.VERSION_IS_NEW_TO_TABLE: ("hash_diff",),
         }[self.new_when]
 
+    def merge(self, warehouse: Warehouse, staged: DataFrame) -> None:
+        """Like `load`, for batches in any order: rows that an earlier sighting would have kept out give way to it.
+
+        This reads the whole table, so it is meant for satellites with a row per version rather than per event.
+        """
+        self.create(warehouse, staged)
+        table = warehouse.table(self.name)
+        stored = table.read()
+        first_sightings = staged.groupBy(*self.inputs).agg(F.min("load_dts").alias("load_dts"))
+        merged = materialize(self._earliest(stored.unionByName(self._hashed(first_sightings))))
+        if stored.subtract(merged).isEmpty():
+            table.append(merged.subtract(stored))
+        else:
+            table.replace(merged)
+
     def _table_rows(self, keyed: DataFrame) -> DataFrame:
         columns = [self.hash_key, *self.attributes, *self._stamps()]
         fields = [keyed.schema[name] for name in self.attributes]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -17,36 +17,23 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.marts import dimensions, facts
+from spokehouse.plans.models import DEFAULT_MODELS, READS, UPSTREAM, VAULT_MODELS, VIEWS
 from spokehouse.quality.column_tests import STAGING_TESTS, columns_under_test, run_tests
 from spokehouse.session import run_together, small_frame, union_all
 from spokehouse.sources.datasets import Sources
 from spokehouse.sources.warehouse import Warehouse, row_counts
+from spokehouse.staging.feeds import N_COPIES
 from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS, Staging
-from spokehouse.staging.trips import CUTOFF
 from spokehouse.vault.loading import information_inputs, load_vault
-from spokehouse.vault.models import CORE_MODELS, SAT_STATUS
 
 log = logging.getLogger(__name__)
 
 _STRANDS = ((STG_INFORMATION, STG_STATUS, STG_REGIONS), (STG_TRIPS,))
-_VAULT_MODELS = (*CORE_MODELS, SAT_STATUS)
 _DIMENSIONS = {
     dimensions.DIM_REGION: dimensions.rebuild_region_dimension,
     dimensions.DIM_STATION: dimensions.rebuild_station_dimension,
 }
 
-# Every model in build order, with the staging models that it reads, directly or not.
-UPSTREAM: dict[str, set[str]] = {
-    **{name: {STG_INFORMATION} if name == STG_STATUS else set() for name in STAGING_MODELS},
-    **{model.name: {model.source} for model in CORE_MODELS},
-    SAT_STATUS.name: {STG_STATUS, STG_INFORMATION},
-    dimensions.DIM_REGION: {model.source for model in dimensions.REGION_INPUTS},
-    dimensions.DIM_STATION: {model.source for model in dimensions.STATION_INPUTS},
-    facts.FCT_TRIPS: {model.source for model in (*facts.TRIP_INPUTS, *dimensions.STATION_INPUTS)},
-}
-
-DEFAULT_MODELS = tuple(name for name in UPSTREAM if name != SAT_STATUS.name)
-
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -61,9 +48,13 @@ class BuildReport:
     def passed(self) -> bool:
         return all(test.passed for test in self.tests)
 
+    @property
+    def failed_models(self) -> set[str]:
+        return _failed_models(self.tests)
+
     def statuses(self) -> DataFrame:
         """Per model: 'skipped' if an upstream model blocked it, 'failed' if its own tests did, else 'built'."""
-        failed = _failed_models(self.tests)
+        failed = self.failed_models
 
         def status(model: str) -> tuple[str, str, list[str]]:
             if model not in self.outputs:
@@ -86,24 +77,31 @@ def build_warehouse(
     *,
     gate: bool = True,
     models: Collection[str] = DEFAULT_MODELS,
-    cutoff: date = CUTOFF,
+    cutoff: date | None = None,
+    increment: Staging | None = None,
 ) -> BuildReport:
     """Append to the vault, replace the dimensions and define the views, for the chosen `models`.
 
     With `gate`, a staging model with a failing test blocks all that reads it, and the stored tables of
-    blocked models stay as they are. Without it, failures are only reported, and the tests run alongside.
+    blocked models stay as they are. Without it, the chosen staging models are tested alongside, and failures are only
+    reported. If an `increment` is given, only its rows are tested and loaded, while the views show all of `sources`.
     """
     if unknown := set(models) - set(UPSTREAM):
         raise ValueError(f"Unknown models: {sorted(unknown)}")
     chosen = [name for name in UPSTREAM if name in models]
+    inputs = set().union(*(READS[name] for name in chosen)) - {*chosen, *VIEWS}
+    if missing := sorted(name for name in inputs if not warehouse.table(name).exists()):
+        raise ValueError(f"{missing} were never built; put a + before a model to choose what it reads as well")
 
     def run_strand(strand: Sequence[str]) -> tuple[list[Row], dict[str, DataFrame]]:
         names = [name for name in chosen if (UPSTREAM[name] or {name}) <= set(strand)]
-        staging = Staging(sources, cutoff)
-        if STG_INFORMATION in strand:
-            needed = [*columns_under_test(STG_INFORMATION), *information_inputs(_VAULT_MODELS)]
+        tested = [name for name in strand if name in chosen or gate and any(name in UPSTREAM[c] for c in chosen)]
+        staging = increment or Staging(sources, cutoff)
+        if STG_INFORMATION in strand and (names or tested):
+            needed = [*columns_under_test(STG_INFORMATION), *information_inputs(VAULT_MODELS)]
             staging = staging.sharing_information(needed)
-        test, build = partial(_test_models, staging, strand), partial(_build_models, warehouse, staging, load_time)
+        test = partial(_test_models, staging, tested)
+        build = partial(_build_models, warehouse, staging, sources, load_time)
         if not gate:
             return tuple(run_together(warehouse.spark, [test, partial(build, names)]))
         tests = test()
@@ -129,8 +127,15 @@ def growth(reports: Sequence[BuildReport]) -> DataFrame:
 
 
 def _test_models(staging: Staging, models: Collection[str]) -> list[Row]:
-    tested = {name: staging.shared_rows(name, columns_under_test(name)) for name in models}
-    outcomes = sorted(run_tests(tested, [test for test in STAGING_TESTS if test.model in models]).collect())
+    if not (tests := [test for test in STAGING_TESTS if test.model in models]):
+        return []
+    read = {*models, *(test.parent for test in tests if test.parent)}
+    tested = {name: staging.shared_rows(name, columns_under_test(name)) for name in read}
+    if staging.known_names is not None and STG_INFORMATION in tested:
+        # With no copies, the stations of earlier snapshots serve as parents and fail no test of their own.
+        parents = staging.known_names.withColumn(N_COPIES, F.lit(0))
+        tested[STG_INFORMATION] = union_all([tested[STG_INFORMATION], parents])
+    outcomes = sorted(run_tests(tested, tests).collect())
     for model, column, test, n_failures, passed in outcomes:
         if not passed:
             log.warning("Test %s of %s.%s has %d failures", test, model, column, n_failures)
@@ -138,17 +143,18 @@ def _test_models(staging: Staging, models: Collection[str]) -> list[Row]:
 
 
 def _build_models(
-    warehouse: Warehouse, staging: Staging, load_time: datetime, names: Collection[str]
+    warehouse: Warehouse, staging: Staging, sources: Sources, load_time: datetime, names: Collection[str]
 ) -> dict[str, DataFrame]:
-    vault = [model for model in _VAULT_MODELS if model.name in names]
+    vault = [model for model in VAULT_MODELS if model.name in names]
     load_vault(warehouse, vault, staging, load_time)
     outputs = {model.name: warehouse.read(model.name) for model in vault}
 
     rebuilds = {name: partial(rebuild, warehouse) for name, rebuild in _DIMENSIONS.items() if name in names}
     outputs.update(zip(rebuilds, run_together(warehouse.spark, rebuilds.values())))
 
+    whole = staging if staging.sources is sources else replace(staging, sources=sources)
     for name in STAGING_MODELS.keys() & set(names):
-        outputs[name] = staging.rows(name)
+        outputs[name] = whole.rows(name)
         outputs[name].createOrReplaceTempView(name)
     return outputs
 

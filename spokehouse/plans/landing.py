@@ -2,26 +2,79 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from spokehouse.ingest.raw_layer import load_raw_layer
+from spokehouse.ingest.feeds import backfill_snapshots
+from spokehouse.ingest.ledger import load_new_trip_files
+from spokehouse.ingest.raw_layer import create_raw_tables, load_raw_layer
 from spokehouse.ingest.trips import TripBatch, trips_table
 from spokehouse.marts.ridership import RIDERSHIP, rebuild_ridership, refresh_ridership
-from spokehouse.plans.build import BuildReport, build_warehouse
+from spokehouse.plans.build import BuildReport
+from spokehouse.plans.models import DEFAULT_MODELS, READS, raw_sources
+from spokehouse.plans.updates import update_warehouse
+from spokehouse.quality.sources import stale_sources
+from spokehouse.session import run_together, small_frame
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.staging.trips import CUTOFF
 
+log = logging.getLogger(__name__)
 
-def load_and_build(warehouse: Warehouse, landing: Landing, run_time: datetime, cutoff: date = CUTOFF) -> BuildReport:
-    """Load the landed files into the raw tables and build everything from those.
 
-    Tests are reported but don't block, since the uniqueness tests fail as soon as two snapshots are stored.
+@dataclass(frozen=True)
+class RunReport:
+    """What a scheduled run found and did. It has failed if a source is stale."""
+
+    stale: set[str]
+    build: BuildReport
+
+    @property
+    def passed(self) -> bool:
+        return not self.stale
+
+    def summary(self) -> DataFrame:
+        """Per model: its `status`, the `stale_sources` that held it back, and its `n_rows` if it was built."""
+        causes = {model: sorted(raw_sources(model) & self.stale) for model in READS}
+        rows = [(model, "skipped" if stale else "built", stale) for model, stale in causes.items()]
+        statuses = small_frame(self.build.spark, rows, "model string, status string, stale_sources array<string>")
+        return statuses.join(self.build.sizes(), "model", "left")
+
+
+def load_and_build(
+    warehouse: Warehouse,
+    landing: Landing,
+    run_time: datetime,
+    cutoff: date | None = None,
+    models: Collection[str] = DEFAULT_MODELS,
+) -> BuildReport:
+    """Load the landed trip files and the newest snapshot into the raw tables, and update the models from those.
+
+    Tests are reported but don't block, since the uniqueness tests fail as soon as a build sees two snapshots.
     """
     load_raw_layer(warehouse, landing, run_time)
-    return build_warehouse(warehouse, warehouse.read, run_time, gate=False, cutoff=cutoff)
+    return update_warehouse(warehouse, run_time, gate=False, models=models, cutoff=cutoff)
+
+
+def scheduled_run(
+    warehouse: Warehouse, landing: Landing, checked_at: datetime, cutoff: date | None = None
+) -> RunReport:
+    """The recurring job: load whatever has landed since the last run, and update every model whose sources are fresh.
+
+    The status satellite is included. Stored tables of the other models stay as they are, and catch up once their
+    sources are fresh again. Tests are reported but don't block.
+    """
+    create_raw_tables(warehouse)
+    loads = (load_new_trip_files, backfill_snapshots)
+    run_together(warehouse.spark, [partial(load, warehouse, landing) for load in loads])
+    if stale := stale_sources(warehouse.read, checked_at):
+        log.error("The run has failed, since these sources are stale: %s", ", ".join(sorted(stale)))
+    models = [model for model in READS if not raw_sources(model) & stale]
+    return RunReport(stale, update_warehouse(warehouse, checked_at, gate=False, models=models, cutoff=cutoff))
 
 
 def load_and_refresh_ridership(warehouse: Warehouse, landing: Landing) -> DataFrame:

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.plans.build import build_warehouse
 from spokehouse.sources.datasets import dataset
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.models import newest_snapshots
+from spokehouse.staging.trips import QUERY_CUTOFF
 from spokehouse.vault.loading import DEFAULT_SCHEDULE
 
 
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """Each model's status and size after a build from all trips and the newest snapshot of each feed."""
     sources = newest_snapshots(dataset(spark, folder))
-    report = build_warehouse(Warehouse.temporary(spark), sources, DEFAULT_SCHEDULE.catch_up)
+    report = build_warehouse(Warehouse.temporary(spark), sources, DEFAULT_SCHEDULE.catch_up, cutoff=cutoff)
     return report.statuses().drop("blocked_by").join(report.sizes(), "model", "left")
 
 
-def dq_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+def dq_quality_gate(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """Which models a build from all snapshots publishes, and which failed model blocks each of the others."""
-    return build_warehouse(Warehouse.temporary(spark), dataset(spark, folder), DEFAULT_SCHEDULE.catch_up).statuses()
+    sources = dataset(spark, folder)
+    return build_warehouse(Warehouse.temporary(spark), sources, DEFAULT_SCHEDULE.catch_up, cutoff=cutoff).statuses()

@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from spokehouse.marts.dimensions import DIM_STATION
-from spokehouse.marts.facts import FCT_TRIPS, TRIP_INPUTS, expose_trip_fact
+from pyspark.sql import DataFrame
+
+from spokehouse.marts.facts import FCT_TRIPS, expose_trip_fact
+from spokehouse.plans.models import READS, VIEWS, raw_sources
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.models import STAGING_MODELS, Staging
-from spokehouse.staging.trips import CUTOFF
 
 
-def define_views(warehouse: Warehouse, cutoff: date = CUTOFF) -> list[str]:
-    """Define a temporary view for each stored table, and for the staging models and the fact. Returns the names."""
-    views = {name: warehouse.read(name) for name in warehouse.table_names()}
-    if views.keys() >= set(STAGING_MODELS.values()):
-        staging = Staging(warehouse.read, cutoff)
-        views |= {name: staging.rows(name) for name in STAGING_MODELS}
-    if views.keys() >= {DIM_STATION, *(model.name for model in TRIP_INPUTS)}:
-        views[FCT_TRIPS] = expose_trip_fact(warehouse)
+def current_models(warehouse: Warehouse, names: Iterable[str], cutoff: date | None = None) -> dict[str, DataFrame]:
+    """Those of the named tables and views that exist: a table as stored, and a view over its input as it is now."""
+    stored, staging, found = set(warehouse.table_names()), Staging(warehouse.read, cutoff), {}
+    for name in names:
+        if name in stored:
+            found[name] = warehouse.read(name)
+        elif name in STAGING_MODELS and raw_sources(name) <= stored:
+            found[name] = staging.rows(name)
+        elif name == FCT_TRIPS and READS[name] <= stored:
+            found[name] = expose_trip_fact(warehouse)
+    return found
+
+
+def define_views(warehouse: Warehouse, cutoff: date | None = None) -> list[str]:
+    """Define a temporary view for each stored table, and for the staging models and the fact. Returns the names.
+
+    These show the warehouse as it is now, to this session alone; `publish_layers` gives names that last.
+    """
+    views = current_models(warehouse, [*warehouse.table_names(), *VIEWS], cutoff)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)

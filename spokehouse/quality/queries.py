@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +12,19 @@ from spokehouse.quality import column_tests, keys, sources, vault
 from spokehouse.sources.datasets import INFORMATION, TRIPS, dataset, read_source
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, Staging
+from spokehouse.staging.trips import QUERY_CUTOFF
 from spokehouse.vault.loading import stamped, temporary_vault
 from spokehouse.vault.models import CORE_MODELS, SAT_STATION
 
 
-def dq_staging_tests(spark: SparkSession, folder: str) -> DataFrame:
+def dq_staging_tests(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """The outcome of each not-null, unique and relationship test on the staging models."""
-    return column_tests.run_tests(_tested_models(spark, folder))
+    return column_tests.run_tests(_tested_models(spark, folder, cutoff))
 
 
-def dq_staging_failures(spark: SparkSession, folder: str) -> DataFrame:
+def dq_staging_failures(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """The values behind the failing staging tests, for whoever has to fix them."""
-    return column_tests.failing_values(_tested_models(spark, folder))
+    return column_tests.failing_values(_tested_models(spark, folder, cutoff))
 
 
 def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +82,9 @@ def dq_trip_station_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return sources.station_mismatches(source(TRIPS), source(INFORMATION.table))
 
 
-def dq_vault_integrity(spark: SparkSession, folder: str) -> DataFrame:
+def dq_vault_integrity(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """Null and orphaned keys between the stored hubs, links and satellites."""
-    return vault.vault_integrity(temporary_vault(spark, folder, CORE_MODELS))
+    return vault.vault_integrity(temporary_vault(spark, folder, CORE_MODELS, cutoff))
 
 
 def dq_unstored_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,16 +95,16 @@ def dq_unstored_versions(spark: SparkSession, folder: str) -> DataFrame:
     return vault.unstored_versions(SAT_STATION, warehouse.read(SAT_STATION.name), listed)
 
 
-def dq_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def dq_layer_reconciliation(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """Each source file's trips, accounted for from the raw layer to the fact.
 
     It explains why the fact's size differs from the raw table's: the cut-off drops trips, and history adds rows.
     """
     stations = rebuild_station_dimension(temporary_vault(spark, folder, STATION_INPUTS))
-    return vault.reconcile_layers(read_source(spark, folder, TRIPS), stations)
+    return vault.reconcile_layers(read_source(spark, folder, TRIPS), stations, cutoff)
 
 
-def _tested_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _tested_models(spark: SparkSession, folder: str, cutoff: date | None) -> dict[str, DataFrame]:
     columns = {model: column_tests.columns_under_test(model) for model in STAGING_MODELS}
-    staging = Staging(dataset(spark, folder)).sharing_information(columns[STG_INFORMATION])
+    staging = Staging(dataset(spark, folder), cutoff).sharing_information(columns[STG_INFORMATION])
     return {model: staging.shared_rows(model, columns[model]) for model in STAGING_MODELS}

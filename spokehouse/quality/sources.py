@@ -17,16 +17,15 @@ from spokehouse.sources.datasets import FEEDS, TRIPS, Sources
 from spokehouse.sources.scratch import checkpoint
 from spokehouse.staging.feeds import station_listings
 
+MAX_AGE = timedelta(hours=36)
+
 # The column that dates the rows of each source.
 _TIME_COLUMNS = {TRIPS: "started_at", **{feed.table: "ts" for feed in FEEDS}}
 
 
-def freshness(sources: Sources, checked_at: datetime, max_age: timedelta = timedelta(hours=36)) -> DataFrame:
+def freshness(sources: Sources, checked_at: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
     """Each source's newest time and its age, and the longest gap between two of its times."""
-    times = union_all(
-        sources(name).select(F.lit(name).alias("source"), F.col(column).alias("time"))
-        for name, column in _TIME_COLUMNS.items()
-    )
+    times = _source_times(sources)
     found = _longest_gaps(times.dropna())
     expected = small_frame(times.sparkSession, [(name,) for name in _TIME_COLUMNS], "source string")
     age = seconds_between("newest", F.lit(checked_at))
@@ -40,6 +39,12 @@ def freshness(sources: Sources, checked_at: datetime, max_age: timedelta = timed
     )
 
 
+def stale_sources(sources: Sources, checked_at: datetime, max_age: timedelta = MAX_AGE) -> set[str]:
+    """The sources that `freshness` wouldn't call fresh. The scans skip all row groups of older times."""
+    recent = _source_times(sources).where(F.col("time") >= F.lit(checked_at - max_age))
+    return _TIME_COLUMNS.keys() - {row.source for row in recent.select("source").distinct().collect()}
+
+
 def monthly_profile(trips: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct values of every column, per start month.
 
@@ -92,6 +97,13 @@ def station_mismatches(trips: DataFrame, information_documents: DataFrame, toler
     )
 
 
+def _source_times(sources: Sources) -> DataFrame:
+    return union_all(
+        sources(name).select(F.lit(name).alias("source"), F.col(column).alias("time"))
+        for name, column in _TIME_COLUMNS.items()
+    )
+
+
 def _longest_gaps(times: DataFrame) -> DataFrame:
     """Per source, its exact longest gap. Ticks of a minute settle it, except for a source that never pauses."""
     coarse = _gaps_between_ticks(times, MINUTE * MICROS)

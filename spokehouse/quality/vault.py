@@ -14,7 +14,7 @@ from spokehouse.session import union_all
 from spokehouse.sources.scratch import lookup_table
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import N_COPIES
-from spokehouse.staging.trips import CUTOFF, is_staged
+from spokehouse.staging.trips import is_staged
 from spokehouse.vault import models
 
 _HUB_SATELLITES = (
@@ -72,7 +72,7 @@ def unstored_versions(satellite: Satellite, stored: DataFrame, condensed: DataFr
     return not_among(stored, versions, identity)
 
 
-def reconcile_layers(raw_trips: DataFrame, station_dimension: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+def reconcile_layers(raw_trips: DataFrame, station_dimension: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Follow each source file's trips through staging and the links into the fact.
 
     A trip has as many fact rows as its two stations have pairs of dimension rows, so the fact is counted
@@ -87,7 +87,7 @@ def reconcile_layers(raw_trips: DataFrame, station_dimension: DataFrame, cutoff:
     by_file = trips.withColumn("n_fact_rows", n_fact_rows).fillna({"source_file": ""}).groupBy("source_file")
     return by_file.agg(
         F.expr("count(*) AS n_raw"),
-        F.expr("count_if(started_at IS NULL) AS n_no_start"),
+        F.expr("count_if(is_staged IS NULL) AS n_no_start"),
         F.expr("count_if(NOT is_staged) AS n_after_cutoff"),
         F.expr("count_if(is_staged) AS n_staged"),
         F.expr("count_if(is_staged AND start_station_id IS NOT NULL) AS n_start_links"),

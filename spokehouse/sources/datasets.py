@@ -47,6 +47,7 @@ TRIP_SCHEMA = (
 SCHEMAS = {
     TRIPS: TRIP_SCHEMA,
     **{feed.table: DOCUMENT_SCHEMA for feed in FEEDS},
+    "information_deliveries": f"delivery_id bigint, arrived_at timestamp, {DOCUMENT_SCHEMA}",
     "trip_csv_lines": "file_path string, line_no bigint, line_text string",
     "trip_archives": "archive_name string, zip_bytes binary",
     "feed_files": "snapshot_dir string, file_name string, file_text string",

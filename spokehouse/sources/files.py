@@ -64,11 +64,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
     """The files directly in a folder whose names match; none if the folder is missing."""
-    return [
+    system, location = _resolve(spark, folder)
+    # Hadoop's globbing would fail on any name in the folder that has a colon in it.
+    is_wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    statuses = system.listStatus(location, is_wanted) if system.exists(location) else []
+    return sorted(
         FileInfo(status.getPath().getName(), status.getLen(), status.getModificationTime())
-        for status in _matches(spark, folder, pattern)
+        for status in statuses
         if status.isFile()
-    ]
+    )
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:

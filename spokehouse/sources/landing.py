@@ -3,7 +3,8 @@
     <landing>/NAME.csv, <landing>/trips/NAME.csv      trip files
     <landing>/feeds/YYYYMMDDTHHMMSSZ/<feed>.json      one folder per poll
 
-As everywhere in Spark, a file whose name starts with '.' or '_' is hidden.
+Spark's readers skip names that start with '.' or '_' and can't open those with a colon; such trip files are read
+through Arrow instead.
 """
 
 from __future__ import annotations
@@ -11,26 +12,33 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spokehouse.functions import ColumnOrName, as_column
 from spokehouse.session import small_frame
-from spokehouse.sources import files
+from spokehouse.sources import files, line_tasks
 from spokehouse.sources.datasets import FEEDS
 from spokehouse.sources.files import FileInfo
 
 TRIPS_FOLDER = "trips"
 FEEDS_FOLDER = "feeds"
 
-# A stream works off a backlog in batches of about two splits per core.
+# A stream works off a backlog in batches of about two splits per core. No job's result depends on the batches.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 _SNAPSHOT_FOLDERS = "[0-9]" * 8 + "T" + "[0-9]" * 6 + "Z"
 _FEED_FILES = "{" + ",".join(feed.name for feed in FEEDS) + "}.json"
 _FEED_FILE_SCHEMA = "snapshot_dir string, feed string, doc string"
+_AWKWARD_NAME = re.compile(r"(^|/)[._][^/]*$|:")
+_ARROW_SPLIT_BYTES = 128 * 1024 * 1024
+
+# The task functions travel with the job, so the executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(line_tasks)
 
 
 def is_trip_file(file_path: ColumnOrName, trips_folder: str = TRIPS_FOLDER) -> Column:
@@ -38,6 +46,11 @@ def is_trip_file(file_path: ColumnOrName, trips_folder: str = TRIPS_FOLDER) -> C
     return as_column(file_path).rlike(rf"^({re.escape(trips_folder)}/)?[^/]+\.csv\z")
 
 
+def has_awkward_name(file_path: str) -> bool:
+    """Whether Spark's own readers would skip the file or fail on it."""
+    return bool(_AWKWARD_NAME.search(file_path))
+
+
 @dataclass(frozen=True)
 class Landing:
     """Lists and reads what has landed under `root`, as a batch or as a stream."""
@@ -53,19 +66,24 @@ class Landing:
         return sorted(
             found._replace(name=prefix + found.name)
             for prefix in ("", f"{self.trips_folder}/")
-            for found in files.list_files(self.spark, f"{self.root}/{prefix}", "[!._]*.csv")
+            for found in files.list_files(self.spark, f"{self.root}/{prefix}", "*.csv")
         )
 
     def scan_lines(self, file_paths: Iterable[str]) -> DataFrame:
         """`file_path`, `split_start` and `line_text` of the given files. Large files are read in parallel."""
-        paths = [files.literal_glob(f"{self.root}/{path}") for path in file_paths]
-        return self._locate_lines(self.spark.read.text(paths))
+        file_paths = list(file_paths)
+        plain = [files.literal_glob(f"{self.root}/{path}") for path in file_paths if not has_awkward_name(path)]
+        lines = self._locate_lines(self.spark.read.text(plain))
+        if awkward := list(filter(has_awkward_name, file_paths)):
+            return lines.union(self._scan_with_arrow(awkward))
+        return lines
 
     def trip_line_stream(self) -> DataFrame:
-        """The rows of `scan_lines` for the accepted trip files, as they land."""
+        """The rows of `scan_lines` for the accepted trip files without awkward names, as they land."""
         files.make_folder(self.spark, self.root)
         reader = file_stream_reader(self.spark, self.batch_bytes_per_core)
         text = reader.text(self.root, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        text = text.where(~F.col("_metadata.file_name").contains(":"))
         return self._locate_lines(text).where(is_trip_file("file_path", self.trips_folder))
 
     def newest_snapshot(self) -> str | None:
@@ -87,6 +105,14 @@ class Landing:
     def _feeds(self) -> str:
         return f"{self.root}/{self.feeds_folder}"
 
+    def _scan_with_arrow(self, file_paths: list[str]) -> DataFrame:
+        place = files.for_arrow(files.as_uri(self.spark, self.root)), _ARROW_SPLIT_BYTES
+        split = "file_path string, split_start bigint"
+        names = small_frame(self.spark, zip(file_paths), "file_path string")
+        splits = names.mapInArrow(partial(line_tasks.list_splits, *place), split)
+        spread = splits.repartition(self.spark.sparkContext.defaultParallelism)
+        return spread.mapInArrow(partial(line_tasks.read_splits, *place), f"{split}, line_text string")
+
     def _locate_lines(self, text: DataFrame) -> DataFrame:
         return text.select(
             files.path_below(self.spark, self.root, "_metadata.file_path").alias("file_path"),

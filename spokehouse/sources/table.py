@@ -11,11 +11,10 @@ No file is ever rewritten or removed. A table has one writer at a time.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -26,10 +25,11 @@ from pyspark.sql.types import StructType
 from spokehouse.functions import ColumnOrName
 from spokehouse.session import small_frame
 from spokehouse.sources import files
+from spokehouse.sources.catalog_tables import NULL_PARTITION, CatalogEntry
 
 Partition = date | str | None
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FOLDER = "stored_in"
 
 
 class Progress(NamedTuple):
@@ -41,10 +41,10 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged: by a partition column, or hashed into buckets. Fixed at creation.
+    """How a table's rows are arranged: by a partition column, hashed into buckets, or both.
 
     Where a batch spans many partitions, `rebalance` spends a shuffle to give a small partition one file and to
-    spread a large one over many tasks.
+    spread a large one over many tasks. `hidden` columns serve the loads, and `Warehouse.read` leaves them out.
     """
 
     partition_by: str | None = None
@@ -52,6 +52,7 @@ class Layout:
     bucket_by: str | None = None
     n_buckets: int | None = None
     write_options: Mapping[str, str] = field(default_factory=dict)
+    hidden: Sequence[str] = ()
 
 
 @dataclass
@@ -61,9 +62,12 @@ class _Version:
     layout: Layout
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    catalog_name: str | None = None
 
-    def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    def folders_of(self, partitions: Iterable[Partition] | None) -> list[str]:
+        if partitions is None:
+            return self.folders
+        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if _last_value(folder) in wanted]
 
 
@@ -92,20 +96,32 @@ class Table:
         """The last step that a writer recorded here, or -1."""
         return self._current().steps.get(writer, -1)
 
+    def n_writes(self) -> int:
+        return self._current().number
+
+    def dates(self) -> list[date]:
+        """The dates that have rows, if the table is partitioned by one."""
+        return sorted(map(date.fromisoformat, set(map(_last_value, self._current().folders)) - {NULL_PARTITION}))
+
+    def is_blank(self, partitions: Iterable[Partition] | None = None) -> bool:
+        """Whether nothing has been written, to these partitions or at all."""
+        return not self._current().folders_of(partitions)
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they stand now; with `partitions`, no other partition is even listed."""
+        return self.locate(partitions).drop(FOLDER)
+
+    def locate(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of `read`, each with the folder that holds it in the column `FOLDER`."""
         version = self._current()
-        if version.number == 0:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromDDL(version.columns)
-        folders = version.folders if partitions is None else version.folders_of(partitions)
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        if version.layout.bucket_by:
-            return self._read_buckets(version).select(*schema.names)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        paths = [files.literal_glob(f"{self.path}/data/{folder}") for folder in folders]
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read(version, version.folders_of(partitions))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        return self._read(self._current(), folders).drop(FOLDER)
+
+    def written_after(self, n_writes: int) -> DataFrame:
+        """The present rows that later writes than the first `n_writes` added or rewrote."""
+        return self.read_folders([folder for folder in self._current().folders if _write_number(folder) > n_writes])
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows. Columns that the table lacks are left out, and those the rows lack are null."""
@@ -115,8 +131,12 @@ class Table:
         self, partitions: Iterable[Partition], rows: DataFrame, progress: Progress | None = None
     ) -> None:
         """Drop the rows of the partitions and add `rows` in one step. The other partitions' files stay."""
+        self.replace_folders(self._current().folders_of(partitions), rows, progress)
+
+    def replace_folders(self, folders: Iterable[str], rows: DataFrame, progress: Progress | None = None) -> None:
+        """Drop the rows in the folders and add `rows` in one step."""
         version = self._current()
-        version.folders = sorted(set(version.folders) - set(version.folders_of(partitions)))
+        version.folders = sorted(set(version.folders) - set(folders))
         self._add(rows, version, progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -125,9 +145,18 @@ class Table:
         version.columns, version.folders = "", []
         self._add(rows, version, progress)
 
-    def compact(self) -> None:
-        """Rewrite the many small batches that frequent appends leave as one."""
-        self.replace(self.read())
+    def compact(self, n_buckets: int | None = None) -> None:
+        """Rewrite the many small batches that frequent appends leave as one, if wanted into a new number of buckets."""
+        rows, version = self.read(), self._current()
+        version.folders, version.layout = [], replace(version.layout, n_buckets=n_buckets or version.layout.n_buckets)
+        self._add(rows, version, None)
+
+    def show_in_catalog(self, name: str) -> None:
+        """Make the table known as `database.table`. Each later write by a session of that catalog updates it."""
+        version = self._current()
+        self._catalog_entry(version).show_as(name, version.folders)
+        if version.catalog_name != name:
+            self._publish(replace(version, catalog_name=name))
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never published, for the storage's retention rule to remove."""
@@ -155,36 +184,38 @@ class Table:
         batch = f"batch={name}"
         if layout.bucket_by:
             in_buckets = rows.repartition(layout.n_buckets, layout.bucket_by)
-            insert = f"INSERT INTO {self._catalog_table(version)} PARTITION (batch = '{name}')"
-            rows.sparkSession.sql(insert + " SELECT * FROM {rows}", rows=in_buckets)
-            return [batch] if files.exists(self.spark, f"{self.path}/data/{batch}") else []
-        if layout.rebalance:
-            rows = rows.hint("rebalance", layout.partition_by)
-        rows.write.options(**layout.write_options).parquet(f"{self.path}/data/{batch}", partitionBy=layout.partition_by)
-        return self._partition_folders(batch) if layout.partition_by else [batch]
+            rows.sparkSession.sql(self._catalog_entry(version).insert_statement(name), rows=in_buckets)
+        else:
+            writer = (rows.hint("rebalance", layout.partition_by) if layout.rebalance else rows).write
+            writer.options(**layout.write_options).parquet(f"{self.path}/data/{batch}", partitionBy=layout.partition_by)
+        if layout.partition_by:
+            return self._partition_folders(batch)
+        return [batch] if files.exists(self.spark, f"{self.path}/data/{batch}") else []
 
     def _partition_folders(self, batch: str) -> list[str]:
         return [f"{batch}/{name}" for name in files.list_names(self.spark, f"{self.path}/data/{batch}", "*=*")]
 
-    def _read_buckets(self, version: _Version) -> DataFrame:
-        name, batches = self._catalog_table(version), list(map(_last_value, version.folders))
-        partitions = " ".join(f"PARTITION (batch = '{batch}')" for batch in batches)
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-        return self.spark.table(name).where(F.col("batch").isin(batches))
-
-    def _catalog_table(self, version: _Version) -> str:
-        """Describe the folders to the session catalog, the only place where Spark learns of buckets."""
+    def _read(self, version: _Version, folders: Collection[str]) -> DataFrame:
+        if version.number == 0:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        schema, partition = StructType.fromDDL(version.columns), version.layout.partition_by
+        if not folders:
+            return small_frame(self.spark, [], schema.add(FOLDER, "string"))
+        below_batch = f", '/{partition}=', coalesce(string({partition}), '{NULL_PARTITION}')" if partition else ""
+        folder = F.expr(f"concat('batch=', batch{below_batch})")
+        if version.layout.bucket_by:
+            entry = self._catalog_entry(version)
+            entry.add_folders(name := entry.private_name(), folders)
+            rows = self.spark.table(name).where(folder.isin(*folders))
+        else:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+            rows = reader.parquet(*(files.literal_glob(f"{self.path}/data/{name}") for name in folders))
+        return rows.select(*schema.names, folder.alias(FOLDER))
+
+    def _catalog_entry(self, version: _Version) -> CatalogEntry:
         location, layout = files.absolute(self.spark, f"{self.path}/data"), version.layout
-        name = "spokehouse_" + hashlib.md5(f"{location} {version.columns} {layout}".encode()).hexdigest()
-        if not self.spark.catalog.tableExists(name):
-            files.make_folder(self.spark, location)
-            escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({version.columns}, batch string) USING parquet "
-                f"PARTITIONED BY (batch) CLUSTERED BY ({layout.bucket_by}) INTO {layout.n_buckets} BUCKETS "
-                f"LOCATION '{escaped}'"
-            )
-        return name
+        arrangement = layout.partition_by, layout.bucket_by, layout.n_buckets
+        return CatalogEntry(self.spark, location, version.columns, *arrangement)
 
     def _current(self) -> _Version:
         """The newest version, or for a missing table an empty one numbered 0."""
@@ -198,6 +229,8 @@ class Table:
         version.number += 1
         path = f"{self.path}/versions/{version.number:010d}.json"
         files.write_new_text(self.spark, path, json.dumps(asdict(version)))
+        if version.catalog_name and self.spark.catalog.tableExists(version.catalog_name):
+            self._catalog_entry(version).show_as(version.catalog_name, version.folders)
 
 
 def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[date]:
@@ -207,3 +240,7 @@ def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[date]:
 
 def _last_value(folder: str) -> str:
     return folder.rsplit("=", 1)[1]
+
+
+def _write_number(folder: str) -> int:
+    return int(folder.removeprefix("batch=b").partition("_")[0])

@@ -21,8 +21,9 @@ _MAX_BUCKETS = 100_000
 class Warehouse:
     """Tables by name under `root`.
 
-    `n_buckets` applies to bucketed tables when they are created. By default it follows the size of their first
-    load; set it if that load is small beside what is to come, aiming at a few gigabytes of trips per bucket.
+    `n_buckets` applies to bucketed tables when they are created. By default their buckets follow the size of their
+    loads, and they are rewritten when they have outgrown them; set it to spare that, at a gigabyte of a month's trips
+    per bucket.
     """
 
     spark: SparkSession
@@ -42,7 +43,9 @@ class Warehouse:
         return [name for name in folders if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """A table's rows, without the columns that only its loads need."""
+        table = self.table(name)
+        return table.read().drop(*table.layout.hidden)
 
     def publish(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace a table's content and return it as stored."""
@@ -50,11 +53,11 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def buckets_for(self, first_load: DataFrame) -> int:
-        """How many buckets a new table gets: about one per gigabyte of its first load, and at least one per core."""
+    def buckets_for(self, *frames: DataFrame) -> int:
+        """How many buckets suit a load that handles these rows: about one per gigabyte, and at least one per core."""
         if self.n_buckets:
             return self.n_buckets
-        n_splits = 0 if first_load.isStreaming else first_load.rdd.getNumPartitions()
+        n_splits = sum(frame.rdd.getNumPartitions() for frame in frames if not frame.isStreaming)
         return min(max(n_splits // _SPLITS_PER_BUCKET, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
 
     def checkpoint_folder(self, job: str) -> str:

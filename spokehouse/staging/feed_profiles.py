@@ -9,8 +9,9 @@ from spokehouse.session import union_all
 from spokehouse.sources.datasets import FEEDS, INFORMATION, Feed, Sources
 from spokehouse.staging.feeds import elements
 
-# The first character of a JSON value tells its kind; any other starts a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object", "n": "null"}
+# Once strings are emptied, the first character of a JSON value's text tells its kind; any other starts a number.
+_JSON_TYPES = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object", "n": "null"}
+_KEY_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+"'
 
 
 def pooled_rental_methods(information_documents: DataFrame) -> DataFrame:
@@ -34,11 +35,16 @@ def schema_drift(sources: Sources) -> DataFrame:
 
 
 def _field_types(documents: DataFrame, feed: Feed) -> DataFrame:
-    objects = F.try_variant_get(F.try_parse_json("doc"), f"$.data.{feed.array}", "array<map<string, variant>>")
-    members = documents.select("ts", F.explode(objects).alias("element"))
-    members = members.select("ts", F.explode("element").alias("field", "value"))
+    emptied = F.regexp_replace("doc", _KEY_OR_STRING, "$1$2$2")
+    texts = F.from_json(emptied, f"data struct<{feed.array}: array<string>>")["data"][feed.array]
+    objects = documents.select("ts", F.explode(texts).alias("text")).where(F.col("text").startswith("{"))
+    entries = objects.select("ts", F.map_entries(F.from_json("text", "map<string, string>")).alias("entries"))
+    # Of a repeated key the last value counts, as it does in staging.
+    last_ones = "filter(entries, (entry, at) -> !array_contains(slice(entries.key, at + 2, size(entries)), entry.key))"
+    unique = F.expr(f"IF(size(array_distinct(entries.key)) = size(entries), entries, {last_ones})")
+    members = entries.select("ts", F.inline_outer(unique).alias("field", "value")).where("field IS NOT NULL")
     kinds = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    json_type = F.coalesce(F.try_element_at(kinds, F.substring(F.to_json("value"), 1, 1)), F.lit("number"))
+    json_type = F.coalesce(F.try_element_at(kinds, F.expr("left(coalesce(value, 'null'), 1)")), F.lit("number"))
     return members.groupBy(F.lit(feed.name).alias("feed"), "field", json_type.alias("json_type")).agg(
         F.count("*").alias("n_elements"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

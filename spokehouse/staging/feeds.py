@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import key_code
 from spokehouse.functions.parsing import blank_to_null, epoch_to_time, to_count, to_double, to_flag
+from spokehouse.functions.sql_text import quoted, select_sql
 from spokehouse.operators.merge import latest_per_key
 from spokehouse.sources.datasets import INFORMATION, REGIONS, STATUS, Feed
 from spokehouse.sources.scratch import lookup_table
@@ -60,19 +61,16 @@ _STATUS_COLUMNS = {
 }
 _REGION_COLUMNS = {"region_id": _Field(), "region_name": _Field(json_name="name")}
 
+# A text field written as a number with a fraction or an exponent. Parsers would respell it, and 6140.10 is not 6140.1.
+_NUMBER_AS_TEXT = r'((?:_id|name|_type)"\s*+:\s*+)(-?\d++[.eE][\d.eE+-]*+)'
+
 STATUS_ATTRIBUTES = tuple(_STATUS_COLUMNS)
 N_COPIES = "n_copies"
 
 
 def element_array(feed: Feed, *fields: str) -> Column:
     """The feed's array in `doc`, with the verbatim text of the named fields; null in place of a non-object."""
-    members = ", ".join(f"{name}: {_NESTED_TYPES.get(name, 'string')}" for name in dict.fromkeys(fields))
-    array = f"array<struct<{members}>>"
-    # The fast parser gives up on an array with a stray non-object; only then is the slower one asked.
-    return F.coalesce(
-        F.expr(f"from_json(doc, 'data struct<{feed.array}: {array}>').data.{feed.array}"),
-        F.try_variant_get(F.try_parse_json("doc"), f"$.data.{feed.array}", array),
-    )
+    return F.expr(_element_array_sql(feed, fields))
 
 
 def elements(documents: DataFrame, feed: Feed, *fields: str) -> DataFrame:
@@ -107,10 +105,15 @@ def status_reports(documents: DataFrame, *columns: str) -> DataFrame:
     return _typed(documents, STATUS, _STATUS_COLUMNS, columns, required="station_id")
 
 
-def short_names(information: DataFrame) -> DataFrame:
-    """A lookup from the feeds' `station_id` to the latest `short_name` that staged information rows give it."""
+def latest_short_names(information: DataFrame) -> DataFrame:
+    """Each `station_id` of staged information rows, with the latest `short_name` that they give it and its `ts`."""
     named = information.where("station_id IS NOT NULL AND short_name IS NOT NULL")
-    return lookup_table(latest_per_key(named, "station_id", ["short_name"]).drop("ts"))
+    return latest_per_key(named, "station_id", ["short_name"])
+
+
+def short_names(information: DataFrame) -> DataFrame:
+    """A lookup from the feeds' `station_id` to its latest `short_name`."""
+    return lookup_table(latest_short_names(information).drop("ts"))
 
 
 def station_status(documents: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
@@ -150,6 +153,43 @@ def readings_by_code(status_documents: DataFrame, information_documents: DataFra
     return bike_readings(reports, "station_code")
 
 
+def station_information_sql(spark: SparkSession, documents: str) -> str:
+    """`station_information` as SQL over a named table."""
+    return _typed_sql(spark, documents, INFORMATION, _INFORMATION_COLUMNS, "element.short_name")
+
+
+def system_regions_sql(spark: SparkSession, documents: str) -> str:
+    """`system_regions` as SQL over a named table."""
+    return _typed_sql(spark, documents, REGIONS, _REGION_COLUMNS, "element")
+
+
+def station_status_sql(spark: SparkSession, documents: str, information: str) -> str:
+    """`station_status` as SQL over a named table and the named view of the staged information."""
+    return f"""
+        SELECT ts, short_name, {", ".join(STATUS_ATTRIBUTES)}
+        FROM ({_typed_sql(spark, documents, STATUS, _STATUS_COLUMNS, "element.station_id")})
+        JOIN (
+            SELECT station_id, max(struct(ts, short_name)).short_name AS short_name
+            FROM {information} WHERE short_name IS NOT NULL GROUP BY station_id
+        ) USING (station_id)"""
+
+
+def _element_array_sql(feed: Feed, fields: Sequence[str]) -> str:
+    members = ", ".join(f"{name}: {_NESTED_TYPES.get(name, 'string')}" for name in dict.fromkeys(fields))
+    array, doc = f"array<struct<{members}>>", f"""regexp_replace(doc, {quoted(_NUMBER_AS_TEXT)}, '$1"$2"')"""
+    # The fast parser gives up on an array with a stray non-object; only then is the slower one asked.
+    fast = f"from_json({doc}, 'data struct<{feed.array}: {array}>').data.{feed.array}"
+    return f"coalesce({fast}, try_variant_get(try_parse_json({doc}), '$.data.{feed.array}', '{array}'))"
+
+
+def _typed_sql(spark: SparkSession, documents: str, feed: Feed, known: Mapping[str, _Field], required: str) -> str:
+    sources = {column: field.json_name or column for column, field in known.items()}
+    exploded = f"SELECT ts, explode({_element_array_sql(feed, list(sources.values()))}) AS element FROM {documents}"
+    texts = f"SELECT ts, element.* FROM ({exploded}) WHERE {required} IS NOT NULL"
+    typed = (known[column].convert(source).alias(column) for column, source in sources.items())
+    return select_sql(spark, texts, "ts", *typed)
+
+
 def _typed(
     documents: DataFrame,
     feed: Feed,

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.session import run_together
 from spokehouse.sources.datasets import FEEDS, INFORMATION, REGIONS, STATUS, TRIPS, Sources, overriding
 from spokehouse.sources.scratch import checkpoint, materialize
 from spokehouse.staging import feeds
-from spokehouse.staging.trips import CUTOFF, stage_trips
+from spokehouse.staging.trips import stage_trips, stage_trips_sql
 
 STG_TRIPS = "stg_trips"
 STG_INFORMATION = "stg_station_information"
@@ -34,10 +34,15 @@ _NAME_COLUMNS = ("station_id", "short_name")
 
 @dataclass(frozen=True)
 class Staging:
-    """The staging models over one set of raw sources."""
+    """The staging models over one set of raw sources.
+
+    If these hold only the newer information snapshots, `known_names` has the `station_id`, `short_name` and last `ts`
+    of all.
+    """
 
     sources: Sources
-    cutoff: date = CUTOFF
+    cutoff: date | None = None
+    known_names: DataFrame | None = None
     condensed_information: DataFrame | None = None
 
     def rows(self, model: str, columns: Iterable[str] = ()) -> DataFrame:
@@ -64,11 +69,25 @@ class Staging:
 
     @cached_property
     def _short_names(self) -> DataFrame:
+        if self.known_names is not None:
+            return feeds.short_names(self.known_names)
         if self.condensed_information is None:
             return feeds.short_names(self.rows(STG_INFORMATION, _NAME_COLUMNS))
         return feeds.short_names(self.condensed_information.withColumn("ts", F.col("last_ts")))
 
 
+def staging_sql(spark: SparkSession, model: str, name_of: Callable[[str], str], cutoff: date | None = None) -> str:
+    """A staging model as SQL for a lasting view; `name_of` gives the catalog's name of a raw table or a model."""
+    raw = name_of(STAGING_MODELS[model])
+    if model == STG_TRIPS:
+        return stage_trips_sql(spark, raw, cutoff)
+    if model == STG_INFORMATION:
+        return feeds.station_information_sql(spark, raw)
+    if model == STG_STATUS:
+        return feeds.station_status_sql(spark, raw, name_of(STG_INFORMATION))
+    return feeds.system_regions_sql(spark, raw)
+
+
 def newest_snapshots(sources: Sources) -> Sources:
     """The sources with one document per feed: the latest, and of several the greatest text.
 

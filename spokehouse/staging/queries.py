@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.sources.datasets import INFORMATION, dataset, read_source
 from spokehouse.staging import feed_profiles
 from spokehouse.staging.models import STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS, Staging
+from spokehouse.staging.trips import QUERY_CUTOFF
 
 
-def stg_trips(spark: SparkSession, folder: str) -> DataFrame:
+def stg_trips(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """Typed trips started before the cut-off."""
-    return Staging(dataset(spark, folder)).rows(STG_TRIPS)
+    return Staging(dataset(spark, folder), cutoff).rows(STG_TRIPS)
 
 
 def stg_station_information(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_m, is_place
 from spokehouse.functions.keys import key_code
-from spokehouse.functions.times import utc, wall_clock
+from spokehouse.functions.sql_text import select_sql
+from spokehouse.functions.times import wall_clock
 
-# Trips that start on or after this UTC date are not staged, unless a job is given another.
-CUTOFF = date(2024, 1, 3)
+# The cut-off that the ready-made queries pass unless they are given another. Jobs have none by default.
+QUERY_CUTOFF = date(2024, 1, 3)
 
 _COPIED_COLUMNS = (
     "start_station_name",
@@ -27,15 +28,19 @@ _COPIED_COLUMNS = (
 )
 
 
-def is_staged(cutoff: date = CUTOFF) -> Column:
-    """Whether a raw trip started on a UTC date before the cut-off, in a form that reaches the Parquet scan."""
-    return F.col("started_at") < F.lit(utc(cutoff.year, cutoff.month, cutoff.day))
+def is_staged(cutoff: date | None = None) -> Column:
+    """Whether a raw trip started on a UTC date before the cut-off. Without one, every trip is staged."""
+    return F.expr(_staging_condition(cutoff))
 
 
-def stage_trips(raw_trips: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """The trips started before the cut-off, with zone-less UTC times and without the loader's own columns."""
-    times = [wall_clock(name).alias(name) for name in ("started_at", "ended_at")]
-    return raw_trips.where(is_staged(cutoff)).select("trip_id", "rideable_type", *times, *_COPIED_COLUMNS)
+def stage_trips(raw_trips: DataFrame, cutoff: date | None = None) -> DataFrame:
+    """The staged trips, with zone-less UTC times and without the loader's own columns."""
+    return raw_trips.where(is_staged(cutoff)).select(*_staged_columns())
+
+
+def stage_trips_sql(spark: SparkSession, raw_trips: str, cutoff: date | None = None) -> str:
+    """`stage_trips` as SQL over a named table."""
+    return select_sql(spark, f"SELECT * FROM {raw_trips} WHERE {_staging_condition(cutoff)}", *_staged_columns())
 
 
 def with_station_codes(trips: DataFrame) -> DataFrame:
@@ -81,3 +86,13 @@ def has_both_places() -> Column:
 def trip_distance_km() -> Column:
     """Straight-line distance between the places that a trip recorded, null without both."""
     return F.when(has_both_places(), distance_m("start_lat", "start_lng", "end_lat", "end_lng") / 1000)
+
+
+def _staging_condition(cutoff: date | None) -> str:
+    """In a form that reaches the Parquet scan."""
+    return f"started_at < TIMESTAMP '{cutoff} 00:00:00Z'" if cutoff else "true"
+
+
+def _staged_columns() -> list[Column | str]:
+    times = [wall_clock(name).alias(name) for name in ("started_at", "ended_at")]
+    return ["trip_id", "rideable_type", *times, *_COPIED_COLUMNS]

@@ -7,9 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.sources.datasets import DOCUMENT_SCHEMA, INFORMATION, STATUS, TRIPS
-from spokehouse.staging.feeds import coded_status
-from spokehouse.staging.trips import CUTOFF, stage_trips
+from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS
+from spokehouse.staging.trips import stage_trips
 from spokehouse.streaming import loads, stations, trips
 from spokehouse.streaming.batches import source_stream
 
@@ -20,7 +19,7 @@ class Inbox:
 
     spark: SparkSession
     root: str
-    cutoff: date = CUTOFF
+    cutoff: date | None = None
 
     def raw_trips(self) -> DataFrame:
         return self._stream(TRIPS)
@@ -34,12 +33,6 @@ class Inbox:
     def status(self) -> DataFrame:
         return self._stream(STATUS.table)
 
-    def status_reports(self) -> DataFrame:
-        """Reports under the station codes of the information snapshots that have arrived by now."""
-        reader = self.spark.read.schema(DOCUMENT_SCHEMA)
-        known = reader.parquet(f"{self.root}/{INFORMATION.table}", recursiveFileLookup=True)
-        return coded_status(self.status(), known, "last_reported", "num_bikes_available")
-
     def _stream(self, name: str) -> DataFrame:
         return source_stream(self.spark, f"{self.root}/{name}", name)
 
@@ -51,5 +44,5 @@ INBOX_JOBS = {
     "latest-status": (stations.stream_latest_status, [Inbox.status]),
     "empty-alerts": (stations.stream_empty_alerts, [Inbox.status]),
     "departures": (trips.stream_sliding_departures, [Inbox.raw_trips]),
-    "trip-supply": (trips.stream_trip_supply, [Inbox.raw_trips, Inbox.status_reports]),
+    "trip-supply": (trips.stream_trip_supply, [Inbox.raw_trips, Inbox.status, Inbox.information]),
 }

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.functions.parsing import folder_time
 from spokehouse.ingest.feeds import append_documents, document_table, quarantine_table, stamp_documents
 from spokehouse.ingest.trips import TripBatch, trips_table
+from spokehouse.operators.vault import load_in_buckets
 from spokehouse.session import run_together
 from spokehouse.sources.datasets import FEEDS, use_all_cores
-from spokehouse.sources.landing import Landing
+from spokehouse.sources.landing import Landing, has_awkward_name
 from spokehouse.sources.table import Progress
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_information
@@ -23,12 +24,24 @@ from spokehouse.vault.models import SAT_STATION, TRIP_MODELS
 
 
 def stream_trip_files(warehouse: Warehouse, landing: Landing, once: bool = False) -> StreamingQuery:
-    """Upsert trip files of any layout into the raw trips as they land. No trip is ever too late."""
-    table = trips_table(warehouse)
+    """Upsert trip files of any layout into the raw trips as they land. No trip is ever too late.
+
+    Lines count in order of path and line number, however the files fall into batches. A file with a name that Spark's
+    file source passes over is loaded when the job starts and with the next batch.
+    """
+    table, loaded_aside = trips_table(warehouse), set()
+
+    def upsert_awkward_files() -> None:
+        waiting = {file for file in landing.trip_files() if has_awkward_name(file.name)} - loaded_aside
+        if waiting:
+            TripBatch.from_scan(table, landing.scan_lines(file.name for file in waiting)).apply(by_path=True)
+            loaded_aside.update(waiting)
 
     def upsert(lines: DataFrame, progress: Progress) -> None:
-        TripBatch.from_scan(table, lines).apply(progress)
+        TripBatch.from_scan(table, lines).apply(progress, by_path=True)
+        upsert_awkward_files()
 
+    upsert_awkward_files()
     return start_job(landing.trip_line_stream(), warehouse, "trip_files", upsert, once)
 
 
@@ -55,10 +68,14 @@ def stream_feed_files(warehouse: Warehouse, landing: Landing, once: bool = False
 
 
 def stream_station_satellite(warehouse: Warehouse, documents: DataFrame, once: bool = False) -> StreamingQuery:
-    """Append new station versions to the satellite as information snapshots arrive, oldest first."""
+    """Append new station versions to the satellite as information snapshots arrive.
+
+    Stored rows change only if a batch brings an earlier sighting of their version, as when a backlog is cut up by
+    the files' modification times. So the satellite doesn't depend on the batches.
+    """
 
     def load(batch: DataFrame, _: Progress) -> None:
-        SAT_STATION.load(warehouse, stamped(station_information(use_all_cores(batch), *SAT_STATION.inputs)))
+        SAT_STATION.merge(warehouse, stamped(station_information(use_all_cores(batch), *SAT_STATION.inputs)))
 
     SAT_STATION.create(warehouse, stamped(station_information(documents, *SAT_STATION.inputs)))
     return start_job(documents, warehouse, "station_satellite", load, once)
@@ -68,11 +85,11 @@ def stream_trip_vault(warehouse: Warehouse, staged_trips: DataFrame, once: bool
     """Load the trip hub, both links and the satellite from a stream of staged trips.
 
     Each table skips the keys it has, which covers a stop between two of them as well as trips sent twice.
+    A batch is compared only with its own months, and the tables get more buckets as these grow.
     """
 
     def load(batch: DataFrame, _: Progress) -> None:
-        trips = stamped(batch, datetime.now(timezone.utc))
-        run_together(warehouse.spark, [partial(model.load, warehouse, trips) for model in TRIP_MODELS])
+        load_in_buckets(warehouse, TRIP_MODELS, stamped(batch, datetime.now(timezone.utc)))
 
     for model in TRIP_MODELS:
         model.create(warehouse, stamped(staged_trips))

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from spokehouse.functions.times import date_of_micros, utc_date
 from spokehouse.operators.merge import greatest_per_key
+from spokehouse.operators.sequences import with_previous
+from spokehouse.session import union_all
 from spokehouse.sources.datasets import use_all_cores
-from spokehouse.sources.scratch import materialize
-from spokehouse.sources.table import Progress
+from spokehouse.sources.scratch import lookup_table, materialize
+from spokehouse.sources.table import Layout, Progress, Table
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.staging.feeds import status_reports
+from spokehouse.staging.feeds import readings_by_feed_id, status_reports
 from spokehouse.streaming.batches import start_job
 
 LATEST_STATUS = "station_latest_status"
 EMPTY_ALERTS = "station_empty_alerts"
+ALERT_READINGS = "station_alert_readings"
+ALERT_STATES = "station_alert_states"
+
+_BY_DAY = Layout(partition_by="day", rebalance=True, hidden=["day"])
 
 # In this order the values decide which of two reports is the newer.
 _LATEST_COLUMNS = (
@@ -44,33 +48,57 @@ def stream_latest_status(warehouse: Warehouse, documents: DataFrame, once: bool
 def stream_empty_alerts(warehouse: Warehouse, documents: DataFrame, once: bool = False) -> StreamingQuery:
     """Append an 'empty' alert when a station runs out of bikes, and a 'cleared' one when they are back.
 
-    The state store keeps two values per station, and a task sees a station's readings of one micro-batch.
-    Snapshots are expected oldest first; one that is no newer than the station's last changes nothing.
+    Readings are stored, and a batch works out the alerts from its earliest reading on. While snapshots come in order
+    that is just the batch; one that is late or cut in two corrects the alerts after it. So the result doesn't depend on
+    the batches. A task sees one station's readings of one day.
     """
-
-    def changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bikes = pd.concat(chunk.groupby("micros")["bikes"].min() for chunk in chunks).groupby(level=0).min()
-        was_empty = False
-        if state.exists:
-            last_micros, was_empty = state.get
-            bikes = bikes[bikes.index > last_micros]
-        if not bikes.empty:
-            is_empty = bikes == 0
-            state.update((int(bikes.index[-1]), bool(is_empty.iloc[-1])))
-            yield bikes[is_empty != is_empty.shift(fill_value=was_empty)].reset_index().assign(station_id=key[0])
-
-    reports = status_reports(documents, "station_id", "num_bikes_available").dropna()
-    readings = reports.selectExpr("station_id", "unix_micros(ts) AS micros", "num_bikes_available AS bikes")
-    changed = readings.groupBy("station_id").applyInPandasWithState(
-        changes, readings.schema, "last_micros bigint, is_empty boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    alerts = changed.selectExpr(
-        "station_id", "timestamp_micros(micros) AS ts", "IF(bikes = 0, 'empty', 'cleared') AS alert", "bikes"
-    )
-    table = warehouse.table(EMPTY_ALERTS).create("station_id string, ts timestamp, alert string, bikes int")
-
-    def append(batch: DataFrame, progress: Progress) -> None:
-        # A repeated batch must be computed even though its write is skipped, or the state would fall behind.
-        table.append(materialize(batch), progress)
-
-    return start_job(alerts, warehouse, EMPTY_ALERTS, append, once)
+    readings = warehouse.table(ALERT_READINGS, _BY_DAY).create("station_id string, ts timestamp, bikes int, day date")
+    states = warehouse.table(ALERT_STATES).create("station_id string, is_empty boolean, before_micros bigint")
+    alerts = warehouse.table(EMPTY_ALERTS, _BY_DAY)
+    alerts.create("station_id string, ts timestamp, alert string, bikes int, day date")
+
+    def update(batch: DataFrame, progress: Progress) -> None:
+        new = materialize(readings_by_feed_id(use_all_cores(batch)).withColumn("day", utc_date("ts")))
+        if (since := new.agg(F.min(F.unix_micros("ts"))).first()[0]) is None:
+            return
+        known = _from_to(readings, since).unionByName(new)
+        replayed = known.groupBy("station_id", "ts", "day").agg(F.min("bikes").alias("bikes"))
+        paired = with_previous(replayed, ["station_id"], ["ts"], ["bikes"])
+        paired = paired.join(lookup_table(_states_before(since, states, alerts, new)), "station_id")
+        changes = paired.where("(bikes = 0) != coalesce(previous.bikes = 0, is_empty)")
+        raised = changes.selectExpr("station_id", "ts", "IF(bikes = 0, 'empty', 'cleared') AS alert", "bikes", "day")
+
+        first_day = date_of_micros(since)
+        settled = alerts.read([first_day]).where(F.col("ts") < _instant(since))
+        readings.append(new, progress)
+        alerts.replace_partitions([day for day in alerts.dates() if day >= first_day], settled.union(raised), progress)
+
+    return start_job(documents, warehouse, EMPTY_ALERTS, update, once)
+
+
+def _states_before(micros: int, states: Table, alerts: Table, readings: DataFrame) -> DataFrame:
+    """Move the stored row of each station to just before an instant, and return its `station_id` and `is_empty`.
+
+    Alerts alternate, so each one between the old instant and the new flips the state, forwards or backwards.
+    """
+    old_micros = states.read().agg(F.coalesce(F.max("before_micros"), F.lit(micros))).first()[0]
+    flips = [
+        states.read().selectExpr("station_id", "is_empty AS flips"),
+        _from_to(alerts, *sorted([old_micros, micros])).selectExpr("station_id", "true AS flips"),
+        readings.selectExpr("station_id", "false AS flips"),
+    ]
+    moved = union_all(flips).groupBy("station_id").agg(F.expr("count_if(flips) % 2 = 1 AS is_empty"))
+    states.replace(moved.withColumn("before_micros", F.lit(micros).cast("bigint")))
+    return states.read().drop("before_micros")
+
+
+def _from_to(table: Table, first_micros: int, end_micros: int | None = None) -> DataFrame:
+    """The rows from one instant on and before another, for which no other day's files are listed."""
+    days, is_within = [day for day in table.dates() if day >= date_of_micros(first_micros)], F.lit(True)
+    if end_micros is not None:
+        days, is_within = [day for day in days if day <= date_of_micros(end_micros)], F.col("ts") < _instant(end_micros)
+    return table.read(days).where((F.col("ts") >= _instant(first_micros)) & is_within)
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))

@@ -2,7 +2,7 @@
 
 Trips come up to a month late and every one of them counts. A watermark would drop some and hold back the
 newest, and without one the state store would grow for ever. So the stored table is the state, and a batch
-rewrites only the part that can still change.
+rewrites only the part that it can change.
 """
 
 from __future__ import annotations
@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions import ColumnOrName
-from spokehouse.functions.times import HOUR, MICROS, seconds_between, shift_time, utc_date
+from spokehouse.functions.keys import key_code
+from spokehouse.functions.times import HOUR, seconds_between, shift_time, utc_date
 from spokehouse.operators.temporal_joins import trailing_summary
 from spokehouse.session import union_all
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import lookup_table, materialize
 from spokehouse.sources.table import Layout, Progress, Table, distinct_dates
 from spokehouse.sources.warehouse import Warehouse
+from spokehouse.staging.feeds import latest_short_names, station_information, status_reports
 from spokehouse.staging.trips import departures
 from spokehouse.streaming.batches import start_job
 
 DEPARTURES = "station_departures_sliding"
 TRIP_SUPPLY = "trip_supply"
 SUPPLY_REPORTS = "trip_supply_reports"
+SUPPLY_NAMES = "trip_supply_names"
 
 _BY_MONTH = Layout(partition_by="month")
 
@@ -53,43 +56,54 @@ def stream_sliding_departures(warehouse: Warehouse, trips: DataFrame, once: bool
 
 
 def stream_trip_supply(
-    warehouse: Warehouse, trips: DataFrame, status_reports: DataFrame, once: bool = False
+    warehouse: Warehouse, trips: DataFrame, status: DataFrame, information: DataFrame, once: bool = False
 ) -> StreamingQuery:
     """Keep, per trip, the number of status reports of its start station in the hour before, and their low.
 
-    Both inputs are streams, and either may run ahead. The reports come from `coded_status`, in order of their
-    polls. One counts only if it was polled within an hour of being made, so a trip's answer is 'final' once the
-    polls are an hour past its start. Until then it is 'open', and each batch works it out anew.
+    Trips, status documents and information documents are streams, and may come in any order. A report counts only if
+    it was polled within an hour of being made, under its station's latest short name. A batch answers its own trips,
+    and again those of the days for which it brings reports or changes the name of a reporting station.
     """
+    names = warehouse.table(SUPPLY_NAMES).create("station_id string, ts timestamp, short_name string")
     reports = warehouse.table(SUPPLY_REPORTS, _BY_MONTH).create(
-        "station_code string, last_reported timestamp, num_bikes_available int, month date"
+        "station_id string, last_reported timestamp, num_bikes_available int, month date"
     )
-    supply = warehouse.table(TRIP_SUPPLY, Layout(partition_by="state")).create(
-        "trip_id string, station_code string, started_at timestamp, n_reports bigint, min_bikes int, state string"
+    supply = warehouse.table(TRIP_SUPPLY, Layout(partition_by="day", rebalance=True, hidden=["day"])).create(
+        "trip_id string, station_code string, started_at timestamp, n_reports bigint, min_bikes int, day date"
     )
-    starts = departures(trips).select("trip_id", "station_code", "started_at")
-    status = status_reports.select("station_code", "ts", "last_reported", "num_bikes_available").dropna()
 
     def match(batch: DataFrame, progress: Progress) -> None:
         batch = materialize(batch)
-        polled = batch.where("trip_id IS NULL").select(*status.columns)
-        reports.append(polled.drop("ts").distinct().withColumn("month", _month("last_reported")), progress)
-
-        asked = union_all(rows.select(*starts.columns) for rows in (supply.read(["open"]), batch.where("ts IS NULL")))
-        answers = trailing_summary(
-            asked, _reports_near(asked, reports), "station_code", "started_at", "last_reported", "num_bikes_available"
-        )
-        newest_poll = polled.agg(F.max(F.unix_micros("ts"))).first()[0]
-        state = F.when(F.unix_micros("started_at") + HOUR * MICROS < F.lit(newest_poll), "final").otherwise("open")
-        rows = answers.withColumnsRenamed({"n_samples": "n_reports", "lowest": "min_bikes"}).withColumn("state", state)
-        supply.replace_partitions(["open"], rows, progress)
-
-    timely = status.where(seconds_between("last_reported", "ts") <= HOUR)
-    return start_job(union_all([starts, timely]), warehouse, TRIP_SUPPLY, match, once)
+        started, polled, listed = (batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in batch.columns)
+        reports.append(polled.distinct().withColumn("month", _month("last_reported")), progress)
+
+        known = materialize(latest_short_names(names.read().unionByName(listed)))
+        renamed = known.drop("ts").subtract(names.read().drop("ts"))
+        if not renamed.isEmpty():
+            polled = union_all([polled, reports.read().join(renamed, "station_id", "left_semi")])
+        reach = polled.select(F.explode(F.array("last_reported", shift_time("last_reported", HOUR))))
+        days = distinct_dates(started.select("started_at").union(reach), utc_date("started_at"))
+
+        asked = supply.read(days).select(*started.columns).union(started)
+        codes = lookup_table(known.select("station_id", key_code("short_name").alias("station_code")))
+        near = _reports_near(asked, reports).join(codes, "station_id").drop("station_id").distinct()
+        answers = trailing_summary(asked, near, "station_code", "started_at", "last_reported", "num_bikes_available")
+        rows = answers.withColumnsRenamed({"n_samples": "n_reports", "lowest": "min_bikes"})
+        supply.replace_partitions(days, rows.withColumn("day", utc_date("started_at")), progress)
+        names.replace(known, progress)
+
+    reported = status_reports(status, "station_id", "last_reported", "num_bikes_available").dropna()
+    inputs = {
+        "trip": departures(trips).select("trip_id", "station_code", "started_at"),
+        "report": reported.where(seconds_between("last_reported", "ts") <= HOUR).drop("ts"),
+        "listing": station_information(information, "station_id", "short_name"),
+    }
+    stream = union_all(rows.select(F.struct("*").alias(kind)) for kind, rows in inputs.items())
+    return start_job(stream, warehouse, TRIP_SUPPLY, match, once)
 
 
 def _reports_near(trips: DataFrame, reports: Table) -> DataFrame:
-    """The distinct stored reports from an hour before the earliest of the trips up to the latest."""
+    """The stored reports from an hour before the earliest of the trips up to the latest."""
     earliest, latest = shift_time("started_at", -HOUR), F.col("started_at")
     first, last, months = trips.agg(
         F.unix_micros(F.min(earliest)),
@@ -97,7 +111,7 @@ def _reports_near(trips: DataFrame, reports: Table) -> DataFrame:
         F.array_union(F.collect_set(_month(earliest)), F.collect_set(_month(latest))),
     ).first()
     bounds = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
-    return reports.read(months).where(F.col("last_reported").between(*bounds)).distinct()
+    return reports.read(months).where(F.col("last_reported").between(*bounds))
 
 
 def _month(time: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from spokehouse.functions.keys import hash_key, key_code, link_key
 from spokehouse.operators.merge import greatest_per_key
 from spokehouse.operators.sequences import runs, with_following, with_row_number
 from spokehouse.sources.scratch import lookup_table, materialize
-from spokehouse.sources.table import Progress
+from spokehouse.sources.table import Progress, Table
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging.feeds import station_listings
 from spokehouse.vault.models import LINK_STATION_REGION, REGION_KEY, STATION_KEY
@@ -20,6 +20,8 @@ HISTORY = "sat_station_history"
 SIGHTINGS = "station_sightings"
 TRACKED = ("name", "lat", "lon", "capacity", "region_id")
 
+_TRACKED_COLUMNS = "name string, lat double, lon double, capacity int, region_id string"
+
 
 def station_versions(listings: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """Per station, the periods `valid_from` to `valid_to` in which the tracked values stayed the same.
@@ -38,29 +40,36 @@ def merge_station_history(warehouse: Warehouse, information_documents: DataFrame
     So sightings are kept too, and those from the earliest new one on are replayed on top of the versions
     that began before it. For snapshots that come in order, that is just the new ones.
     """
-    sightings, history = warehouse.table(SIGHTINGS), warehouse.table(HISTORY)
+    return merge_listings(warehouse, station_listings(information_documents, *TRACKED))
+
+
+def merge_listings(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
+    """`merge_station_history` for snapshots that have been parsed already."""
+    sightings, history = _tables(warehouse)
     load_no = sightings.last_step(HISTORY) + 1
-    listings = station_listings(information_documents, *TRACKED)
     sightings.append(listings.withColumn("load_no", F.lit(load_no)), Progress(HISTORY, load_no))
 
-    replayed = sightings.read()
-    if history.exists():
-        # This includes the loads of a run that stopped before it wrote the history.
-        unmerged = replayed.where(F.col("load_no") > history.last_step(HISTORY))
-        earliest = unmerged.agg(F.min(F.unix_micros("ts"))).first()[0]
-        if earliest is None:
-            return history.read()
-        is_affected = F.col("ts") >= F.timestamp_micros(F.lit(earliest))
-        settled = history.read().withColumnRenamed("valid_from", "ts").where(~is_affected)
-        replayed = replayed.where(is_affected).select(*listings.columns).union(settled.select(*listings.columns))
-
-    versions = materialize(station_versions(replayed, TRACKED))
+    versions = materialize(station_versions(sightings_from(warehouse), TRACKED))
     numbered = with_row_number(versions, ["station_code"], "valid_from", "version_no")
     columns = ["station_code", "CAST(version_no AS int) AS version_no", "valid_from", "valid_to", *TRACKED]
     history.replace(numbered.selectExpr(*columns), Progress(HISTORY, load_no))
     return history.read()
 
 
+def sightings_from(warehouse: Warehouse, earliest_micros: int | None = None) -> DataFrame:
+    """The stored sightings from a time on, and before it only the starts of versions, which say as much.
+
+    The time is moved back to the earliest sighting that the history lacks, such as those of a run that stopped.
+    """
+    sightings, history = _tables(warehouse)
+    unmerged = sightings.read().where(F.col("load_no") > history.last_step(HISTORY))
+    earliest = unmerged.agg(F.least(F.min(F.unix_micros("ts")), F.lit(earliest_micros).cast("long"))).first()[0]
+    is_replayed = F.lit(False) if earliest is None else F.col("ts") >= F.timestamp_micros(F.lit(earliest))
+    settled = history.read().withColumnRenamed("valid_from", "ts").where(~is_replayed)
+    columns = ["station_code", "ts", *TRACKED]
+    return sightings.read().where(is_replayed).select(*columns).union(settled.select(*columns))
+
+
 def region_memberships(information_documents: DataFrame) -> DataFrame:
     """The effectivity satellite of the station-region link: the periods in which each of its pairs held."""
     listings = station_listings(information_documents, "region_id").withColumn("region_id", key_code("region_id"))
@@ -86,3 +95,12 @@ def listing_periods(information_documents: DataFrame) -> DataFrame:
     return stretches.selectExpr(
         "station_code", "first_ts", "last_ts", "n_rows AS n_snapshots", "next_ts AS missing_from"
     )
+
+
+def _tables(warehouse: Warehouse) -> tuple[Table, Table]:
+    """The sightings and the history, created empty if they are missing."""
+    period = "version_no int, valid_from timestamp, valid_to timestamp"
+    return (
+        warehouse.table(SIGHTINGS).create(f"station_code string, ts timestamp, {_TRACKED_COLUMNS}, load_no int"),
+        warehouse.table(HISTORY).create(f"station_code string, {period}, {_TRACKED_COLUMNS}"),
+    )

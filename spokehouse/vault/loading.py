@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import utc
-from spokehouse.operators.vault import VaultModel
+from spokehouse.operators.vault import VaultModel, load_in_buckets
 from spokehouse.session import run_together
 from spokehouse.sources.datasets import TRIPS, Sources, dataset, overriding
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, STG_STATUS, Staging
+from spokehouse.staging.models import STAGING_MODELS, STG_INFORMATION, STG_STATUS, STG_TRIPS, Staging
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,12 @@ class Schedule:
             return sources(name).where(F.col("source_file") < f"{self.initial_load:%Y%m}")
         return sources(name).where(F.col("ts") < F.lit(self.initial_load))
 
+    def later_rows(self, sources: Sources, name: str) -> DataFrame:
+        """All that `initial_rows` leaves out."""
+        if name == TRIPS:
+            return sources(name).where(F.isnull("source_file") | (F.col("source_file") >= f"{self.initial_load:%Y%m}"))
+        return self.catch_up_rows(sources, name)
+
     def catch_up_rows(self, sources: Sources, name: str) -> DataFrame:
         """The later snapshots, and all trips, since a redelivery moves a trip to a later file."""
         return sources(name) if name == TRIPS else sources(name).where(F.col("ts") >= F.lit(self.initial_load))
@@ -52,16 +58,25 @@ def load_vault(warehouse: Warehouse, models: Sequence[VaultModel], staging: Stag
         run_together(warehouse.spark, [partial(load, model, shared) for model in of_stations])
 
     of_stations = [model for model in models if model.source in (STG_INFORMATION, STG_STATUS)]
-    others = [partial(load, model, staging) for model in models if model not in of_stations]
+    of_trips = [model for model in models if model.source == STG_TRIPS and model.bucket_by]
+    others = [partial(load, model, staging) for model in models if model not in (*of_stations, *of_trips)]
+    if of_trips:
+        others.append(partial(load_in_buckets, warehouse, of_trips, stamped(staging.rows(STG_TRIPS), load_time)))
     run_together(warehouse.spark, [load_station_models, *others])
 
 
-def backfill(warehouse: Warehouse, model: VaultModel, sources: Sources, schedule: Schedule = DEFAULT_SCHEDULE) -> None:
+def backfill(
+    warehouse: Warehouse,
+    model: VaultModel,
+    sources: Sources,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    cutoff: date | None = None,
+) -> None:
     """Load a model in full as of the initial load, then append what came later.
 
     Only the model's own source is divided between the runs. What it merely looks up is known in full to both.
     """
-    own_source, staging = STAGING_MODELS[model.source], Staging(sources)
+    own_source, staging = STAGING_MODELS[model.source], Staging(sources, cutoff)
     if model.source == STG_STATUS:
         staging = staging.sharing_information()
     runs = {
@@ -72,10 +87,12 @@ def backfill(warehouse: Warehouse, model: VaultModel, sources: Sources, schedule
         load_vault(warehouse, [model], replace(staging, sources=overriding(sources, {own_source: rows})), load_time)
 
 
-def temporary_vault(spark: SparkSession, folder: str, models: Sequence[VaultModel]) -> Warehouse:
+def temporary_vault(
+    spark: SparkSession, folder: str, models: Sequence[VaultModel], cutoff: date | None = None
+) -> Warehouse:
     """A temporary warehouse with the models loaded in one run from a dataset folder."""
     warehouse = Warehouse.temporary(spark)
-    load_vault(warehouse, models, Staging(dataset(spark, folder)), DEFAULT_SCHEDULE.catch_up)
+    load_vault(warehouse, models, Staging(dataset(spark, folder), cutoff), DEFAULT_SCHEDULE.catch_up)
     return warehouse
 
 

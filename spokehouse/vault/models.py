@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from spokehouse.operators.vault import Hub, Link, NewWhen, Satellite
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spokehouse.functions.keys import trip_id
+from spokehouse.functions.times import from_wall_clock, utc_date
+from spokehouse.operators.vault import Hub, Link, NewWhen, Period, Satellite
 from spokehouse.staging.feeds import STATUS_ATTRIBUTES
 from spokehouse.staging.models import STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS
 
@@ -10,7 +15,17 @@ TRIP_KEY = "h_trip_hashkey"
 STATION_KEY = "h_station_hashkey"
 REGION_KEY = "h_region_hashkey"
 
-HUB_TRIP = Hub("hub_trip", STG_TRIPS, TRIP_KEY, "trip_id", "bk_trip_id", bucket_by=TRIP_KEY)
+
+def _trip_month() -> Column:
+    """A trip's start month, if its id is the hash of its values and so can't come with another month."""
+    start = from_wall_clock("started_at")
+    return F.when(F.col("trip_id") == trip_id(start, from_wall_clock("ended_at")), F.trunc(utc_date(start), "month"))
+
+
+TRIP_MONTH = Period("trip_month", _trip_month, null_is_unknown=True)
+REPORT_DAY = Period("report_day", lambda: utc_date("last_reported"))
+
+HUB_TRIP = Hub("hub_trip", STG_TRIPS, TRIP_KEY, "trip_id", "bk_trip_id", bucket_by=TRIP_KEY, period=TRIP_MONTH)
 HUB_STATION = Hub("hub_station", STG_INFORMATION, STATION_KEY, "short_name", "bk_station_id")
 HUB_REGION = Hub("hub_region", STG_REGIONS, REGION_KEY, "region_id", "bk_region_id")
 
@@ -21,6 +36,7 @@ LINK_TRIP_START, LINK_TRIP_END = (
         f"l_trip_{side}_station_hashkey",
         hubs={TRIP_KEY: "trip_id", f"h_{side}_station_hashkey": f"{side}_station_id"},
         bucket_by=TRIP_KEY,
+        period=TRIP_MONTH,
     )
     for side in ("start", "end")
 )
@@ -50,6 +66,7 @@ SAT_TRIP = Satellite(
     ),
     new_when=NewWhen.KEY_IS_NEW,
     bucket_by=TRIP_KEY,
+    period=TRIP_MONTH,
 )
 SAT_STATION = Satellite(
     "sat_station_information",
@@ -84,6 +101,7 @@ SAT_STATUS = Satellite(
     column="short_name",
     attributes=STATUS_ATTRIBUTES,
     new_when=NewWhen.VERSION_IS_NEW_TO_KEY,
+    period=REPORT_DAY,
 )
 
 TRIP_MODELS = (HUB_TRIP, LINK_TRIP_START, LINK_TRIP_END, SAT_TRIP)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.vault import VaultModel
 from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, dataset, read_source, scan_source
 from spokehouse.sources.warehouse import Warehouse
+from spokehouse.staging.trips import QUERY_CUTOFF
 from spokehouse.vault import derived, history, models
 from spokehouse.vault.loading import DEFAULT_SCHEDULE, backfill, temporary_vault
 
 
-def hub_trip(spark: SparkSession, folder: str) -> DataFrame:
+def hub_trip(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """One hashed business key per staged trip."""
-    return _backfilled(spark, folder, models.HUB_TRIP)
+    return _backfilled(spark, folder, models.HUB_TRIP, cutoff)
 
 
 def hub_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,14 +32,14 @@ def hub_region(spark: SparkSession, folder: str) -> DataFrame:
     return _backfilled(spark, folder, models.HUB_REGION)
 
 
-def link_trip_start_station(spark: SparkSession, folder: str) -> DataFrame:
+def link_trip_start_station(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """Each trip with the station where it starts."""
-    return _backfilled(spark, folder, models.LINK_TRIP_START)
+    return _backfilled(spark, folder, models.LINK_TRIP_START, cutoff)
 
 
-def link_trip_end_station(spark: SparkSession, folder: str) -> DataFrame:
+def link_trip_end_station(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """Each trip with the station where it ends."""
-    return _backfilled(spark, folder, models.LINK_TRIP_END)
+    return _backfilled(spark, folder, models.LINK_TRIP_END, cutoff)
 
 
 def link_station_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +47,9 @@ def link_station_region(spark: SparkSession, folder: str) -> DataFrame:
     return _backfilled(spark, folder, models.LINK_STATION_REGION)
 
 
-def sat_trip_details(spark: SparkSession, folder: str) -> DataFrame:
+def sat_trip_details(spark: SparkSession, folder: str, cutoff: date | None = QUERY_CUTOFF) -> DataFrame:
     """Each trip's attributes as first loaded."""
-    return _backfilled(spark, folder, models.SAT_TRIP)
+    return _backfilled(spark, folder, models.SAT_TRIP, cutoff)
 
 
 def sat_station_information(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,9 +129,9 @@ def pit_station_daily(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.publish("pit_station_daily", rows)
 
 
-def _backfilled(spark: SparkSession, folder: str, model: VaultModel) -> DataFrame:
+def _backfilled(spark: SparkSession, folder: str, model: VaultModel, cutoff: date | None = None) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    backfill(warehouse, model, dataset(spark, folder))
+    backfill(warehouse, model, dataset(spark, folder), cutoff=cutoff)
     return warehouse.read(model.name)
 
 

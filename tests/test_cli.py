@@ -9,7 +9,8 @@ from tests.support.inputs import document, trip_file, write_files, zip_archive
 
 QUAY = {"station_id": "1", "short_name": "A", "name": "Quay", "lat": 1, "lon": 2}
 POLLS = {f"polls/2024010{day}T000000Z/station_information.json": document(QUAY, last_updated=day) for day in (1, 2)}
-TRIPS = trip_file((1, "a", "Old name"), (5, "A", "After the usual cut-off")) + "one,field,too,many,here\n"
+TRIPS = trip_file((1, "a", "Old name"), (5, "A", "Years later")).replace("2024-01-05", "2026-01-05")
+TRIPS = TRIPS.replace("1/5/2024", "1/5/2026") + "one,field,too,many,here\n"
 
 
 @pytest.fixture
@@ -25,14 +26,17 @@ def test_from_an_archive_to_an_answer_in_sql(spark, warehouse, landing, places,
     assert rows_of(warehouse.read("trip_quarantine"), "line_no", "reason") == [(4, "malformed")]
 
     for _ in range(2):
-        assert main(["run", *places, "--cutoff", "2024-02-01"]) == 0
+        assert main(["run", *places, "--with-status"]) == 0
+    assert "sat_station_status" in warehouse.table_names()
     spark.catalog.dropTempView("fct_trips")
     statement = "SELECT start_station_name_clean AS name, sum(duration_minutes) AS minutes FROM fct_trips GROUP BY 1"
     assert main(["sql", statement, "--warehouse", warehouse.root, "--output", f"{tmp_path}/answer"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [("Quay", 20)]
 
-    assert main(["query", "fct_trips_current", "--dataset", warehouse.root, "--output", f"{tmp_path}/fact"]) == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/fact"), "start_station_name") == [("Quay",)]
+    for n_trips, cutoff in ((2, []), (1, ["--cutoff", "2024-01-03"])):
+        output = f"{tmp_path}/fact of {n_trips}"
+        assert main(["query", "fct_trips_current", "--dataset", warehouse.root, "--output", output, *cutoff]) == 0
+        assert rows_of(spark.read.parquet(output), "start_station_name") == [("Quay",)] * n_trips
 
 
 @pytest.mark.parametrize(("command", "n_documents"), [(["load"], 1), (["catch-up"], 2), (["stream", "--once"], 2)])
@@ -45,7 +49,7 @@ def test_each_way_of_loading_fills_the_raw_tables(warehouse, landing, places, co
 
 def test_a_gated_build_of_recent_migrated_trips_fails_with_its_tests(warehouse, rough_city, capsys):
     assert main(["migrate", "--dataset", rough_city, "--warehouse", warehouse.root]) == 0
-    choice = ["--models", "hub_trip", "hub_station", "--since", "2023-12-24"]
+    choice = ["--models", "hub_trip", "hub_station", "--since", "2023-12-24", "--cutoff", "2024-01-03"]
     assert main(["build", "--warehouse", warehouse.root, *choice]) == TESTS_FAILED
     assert "skipped" in capsys.readouterr().out
     recent = select(rough_city, "SELECT trip_id FROM stg_trips WHERE started_at >= DATE '2023-12-24'")
@@ -55,7 +59,7 @@ def test_a_gated_build_of_recent_migrated_trips_fails_with_its_tests(warehouse,
 def test_every_job_can_follow_an_inbox_in_which_nothing_has_arrived(warehouse, tmp_path):
     for job in INBOX_JOBS:
         assert main(["follow", job, "--inbox", f"{tmp_path}/inbox", "--warehouse", warehouse.root, "--once"]) == 0
-    assert [warehouse.read(name).count() for name in warehouse.table_names()] == [0] * 10
+    assert [warehouse.read(name).count() for name in warehouse.table_names()] == [0] * 13
 
 
 def test_queries_and_exports_write_their_results(spark, rough_city, tmp_path):

@@ -9,11 +9,13 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.functions.times import utc
 from spokehouse.ingest import feeds, raw_layer, zip_members
 from spokehouse.ingest.archives import unpack_archives
 from spokehouse.ingest.weather import city_weather, export_weather
+from spokehouse.session import small_frame
 from spokehouse.sources.datasets import INFORMATION, STATUS, dataset
 from tests.support.compare import rows_of
 from tests.support.conditions import dying_before_commit
@@ -134,6 +136,20 @@ def test_no_flipped_or_missing_byte_crashes_a_task_or_yields_wrong_content(tmp_p
     assert set(digests.content_md5) == {None, hashlib.md5(content).hexdigest()}
 
 
+def test_only_a_text_that_is_one_json_object_is_readable(spark):
+    invalid = ['{"last_updated":5},"x":1', "{},{}", '{}],"parts":[{},{}', '{},{"seal":1}]}', "{} x", "[]", "null", ""]
+    valid = [" {} ", '{"seal": [1], "last_updated": 5, "last_updated": 6}']
+    stamped = feeds.stamp_documents(small_frame(spark, zip(invalid + valid), "doc string"), F.lit(RUN_TIME))
+    assert rows_of(stamped.where("is_readable"), "doc", "ts") == list(zip(valid, [RUN_TIME, utc(1970, 1, 1, 0, 0, 6)]))
+
+
+def test_archives_are_unpacked_whatever_their_names(landing, tmp_path):
+    names = [".y.zip", "_x.zip", "a:b %20.zip"]
+    write_files(tmp_path / "downloads", {name: zip_archive((f"{name}.csv", b"text")) for name in names})
+    assert rows_of(unpack_archives(f"{tmp_path}/downloads", landing), "archive_name") == list(zip(names))
+    assert [file.name for file in landing.trip_files()] == [f"{name}.csv" for name in names]
+
+
 def test_no_downloads_are_no_error(landing, tmp_path):
     assert unpack_archives(f"{tmp_path}/downloads", landing).count() == 0
 

@@ -89,7 +89,12 @@ def test_csv_fields_undo_a_csv_writer(spark, records, quote_all):
 
 
 def test_broken_quoting_leaves_an_unread_rest(spark):
-    assert all(fields[-1] for fields in apply(spark, parsing.csv_fields, ['a,"open', '"a"b,c', 'a"b', '"""']))
+    assert all(fields[-1] for fields in apply(spark, parsing.csv_fields, ['a,"open', '"a"b,c', '"""']))
+
+
+def test_quotes_inside_an_unquoted_field_are_ordinary_text(spark):
+    expected = [['Pier 5 "North"', 'a""b', 'c"d', ' "e', ""]]
+    assert apply(spark, parsing.csv_fields, ['Pier 5 "North",a""b,"c""d", "e']) == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):

@@ -3,7 +3,10 @@
 import os
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,7 @@ from spokehouse.ingest.trips import stored_trips
 from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, read_source
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.table import Table
-from spokehouse.staging.feeds import coded_status
-from spokehouse.staging.trips import stage_trips
+from spokehouse.staging.trips import QUERY_CUTOFF, stage_trips
 from spokehouse.streaming import loads, stations, trips
 from spokehouse.streaming.batches import source_stream
 from spokehouse.vault.models import TRIP_MODELS
@@ -22,6 +24,10 @@ from tests.support.compare import assert_same_rows, rows_of, select
 from tests.support.conditions import dying_after_commit, dying_before_commit
 from tests.support.inputs import document, documents_frame, trip, trip_file, trips_frame, write_files
 
+SUPPLY_SOURCES = (TRIPS, STATUS.table, INFORMATION.table)
+
+any_batch_size = pytest.mark.parametrize("batch_bytes", [None, 1], ids=["one batch", "a batch per file"])
+
 
 def at(hour: int, minute: int = 0):
     return utc(2024, 1, 1, hour, minute)
@@ -40,6 +46,16 @@ def arriving(folder, *batches: DataFrame) -> list[Callable]:
     return [partial(rows.write.mode("append").parquet, str(folder)) for rows in batches]
 
 
+def backlog(folder: Path, *files: DataFrame) -> str:
+    """A folder of waiting files, which a stream takes last file first."""
+    folder.mkdir(exist_ok=True)
+    for number, rows in enumerate(files):
+        pq.write_table(rows.toArrow(), folder / f"{number}.parquet")
+    for age, path in enumerate(sorted(folder.iterdir())):
+        os.utime(path, (10**9 - age, 10**9 - age))
+    return str(folder)
+
+
 def feed(start: Callable, deliveries: list[Callable], fatal_table: Table) -> None:
     """Run the job after each delivery. The second batch is tried three times, dying around the table's commit."""
     for number, deliver in enumerate(deliveries):
@@ -92,7 +108,7 @@ def test_the_streamed_satellite_equals_the_batch_one(spark, warehouse, rough_cit
 
 def test_the_trip_vault_survives_a_stop_between_its_tables(spark, warehouse, rough_city, tmp_path):
     raw = read_source(spark, rough_city, TRIPS)
-    stream = stage_trips(source_stream(spark, f"{tmp_path}/inbox", TRIPS))
+    stream = stage_trips(source_stream(spark, f"{tmp_path}/inbox", TRIPS), QUERY_CUTOFF)
     deliveries = arriving(tmp_path / "inbox", raw.where("trip_id < 'a'"), raw.where("trip_id > '5'"))
     feed(partial(loads.stream_trip_vault, warehouse, stream), deliveries, warehouse.table("link_trip_end_station"))
     for model in TRIP_MODELS:
@@ -115,7 +131,8 @@ def test_alerts_alternate_across_batches_stops_and_replays(spark, warehouse, tmp
     polls = [status(spark, *((at(hour), at(hour), bikes) for hour, bikes in batch.items())) for batch in batches]
     table = warehouse.table(stations.EMPTY_ALERTS)
     feed(partial(stations.stream_empty_alerts, warehouse, stream), arriving(tmp_path / "inbox", *polls), table)
-    assert rows_of(table.read(), "ts", "alert") == [(at(2), "empty"), (at(5), "cleared"), (at(7), "empty")]
+    alerts = {0: "empty", 1: "cleared", 2: "empty", 5: "cleared", 7: "empty"}
+    assert rows_of(table.read(), "ts", "alert") == [(at(hour), alert) for hour, alert in alerts.items()]
 
 
 def test_a_trip_counts_in_four_windows_once_however_late_it_is(spark, warehouse, tmp_path):
@@ -129,10 +146,10 @@ def test_a_trip_counts_in_four_windows_once_however_late_it_is(spark, warehouse,
     assert [counts for _, *counts in windows] == [[1, 1], *[[2, 1]] * 3, *[[1, 0]] * 5]
 
 
-def test_a_trips_supply_stays_open_until_no_later_poll_can_change_it(spark, warehouse, tmp_path):
+def test_a_trips_supply_follows_later_polls_and_a_station_that_is_listed_late(spark, warehouse, tmp_path):
     information = documents_frame(spark, (at(0), document({"station_id": "1", "short_name": "a"})))
-    trip_stream, documents = (source_stream(spark, f"{tmp_path}/{name}", name) for name in (TRIPS, STATUS.table))
-    reports = coded_status(documents, information, "last_reported", "num_bikes_available")
+    streams = [source_stream(spark, f"{tmp_path}/{name}", name) for name in SUPPLY_SOURCES]
+    (listing,) = arriving(tmp_path / INFORMATION.table, information)
     starts = {"early": at(0, 30), "ahead": at(9), "late": at(0, 10)}
     early, ahead, late = (trip(trip_id=name, started_at=time, start_station_id="A") for name, time in starts.items())
     rides = arriving(tmp_path / TRIPS, trips_frame(spark, early, ahead), trips_frame(spark, late))
@@ -143,7 +160,48 @@ def test_a_trips_supply_stays_open_until_no_later_poll_can_change_it(spark, ware
         status(spark, (at(0, 20), hour_before, 4), (at(1, 30), at(0, 30), 2), (at(2), at(0), 0), (at(3), at(3), 9)),
     )
     table = warehouse.table(trips.TRIP_SUPPLY)
-    feed(partial(trips.stream_trip_supply, warehouse, trip_stream, reports), [rides[0], *polls, rides[1]], table)
+    feed(partial(trips.stream_trip_supply, warehouse, *streams), [rides[0], *polls, listing, rides[1]], table)
     answers = rows_of(table.read(), "trip_id", "n_reports", "min_bikes")
     assert answers == [("ahead", 0, None), ("early", 2, 2), ("late", 1, 4)]
-    assert rows_of(table.read(["final"]), "trip_id") == [("early",)]
+
+
+@any_batch_size
+def test_trip_files_count_in_path_order_whatever_their_names_and_ages(spark, warehouse, tmp_path, batch_bytes):
+    files = {name: trip_file((1, "A", name)) for name in ("a.csv", "b.csv")}
+    write_files(tmp_path / "in", files | {name: trip_file((2, "A", name)) for name in ("_c.csv", "d:e.csv")})
+    landing = Landing(spark, backlog(tmp_path / "in"), batch_bytes_per_core=batch_bytes)
+    loads.stream_trip_files(warehouse, landing, once=True).awaitTermination()
+    stored = rows_of(stored_trips(warehouse), "start_station_name", "source_file")
+    assert stored == [("_c.csv", "d:e.csv"), ("a.csv", "b.csv")]
+
+
+@any_batch_size
+def test_the_satellite_keeps_the_earliest_sightings_of_a_backlog(spark, warehouse, tmp_path, batch_bytes):
+    sightings = [(at(1), "A"), (at(1), "B"), (at(2), "C")]
+    files = (documents_frame(spark, (ts, document({"short_name": code, "name": "Quay"}))) for ts, code in sightings)
+    stream = source_stream(spark, backlog(tmp_path / "in", *files), INFORMATION.table, batch_bytes)
+    loads.stream_station_satellite(warehouse, stream, once=True).awaitTermination()
+    assert rows_of(warehouse.read("sat_station_information"), "load_dts") == [(at(1),)] * 2
+
+
+@any_batch_size
+def test_alerts_follow_the_times_of_a_backlog(spark, warehouse, tmp_path, batch_bytes):
+    batches = [{1: 0, 2: 0}, {2: 4, 3: 0}, {4: 0, 5: 2}]
+    files = (status(spark, *((utc(2024, 1, day), at(0), bikes) for day, bikes in batch.items())) for batch in batches)
+    stream = source_stream(spark, backlog(tmp_path / "in", *files), STATUS.table, batch_bytes)
+    stations.stream_empty_alerts(warehouse, stream, once=True).awaitTermination()
+    expected = [("1", utc(2024, 1, 1), "empty", 0), ("1", utc(2024, 1, 5), "cleared", 2)]
+    assert rows_of(warehouse.read(stations.EMPTY_ALERTS)) == expected
+
+
+@any_batch_size
+def test_a_trips_supply_counts_all_reports_of_a_backlog(spark, warehouse, tmp_path, batch_bytes):
+    files = [
+        [trips_frame(spark, trip(trip_id="t", started_at=at(1), start_station_id="A"))],
+        [status(spark, (at(0, 30), at(0, 30), 2)), status(spark, (at(1), at(1), 5), (at(9), at(9), 0))],
+        [documents_frame(spark, (at(0), document({"station_id": "1", "short_name": "a"})))],
+    ]
+    folders = {name: backlog(tmp_path / name, *own) for name, own in zip(SUPPLY_SOURCES, files)}
+    streams = [source_stream(spark, folder, name, batch_bytes) for name, folder in folders.items()]
+    trips.stream_trip_supply(warehouse, *streams, once=True).awaitTermination()
+    assert rows_of(warehouse.read(trips.TRIP_SUPPLY), "trip_id", "n_reports", "min_bikes") == [("t", 2, 2)]

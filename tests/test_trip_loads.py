@@ -64,6 +64,17 @@ def test_the_first_delivery_keeps_its_values_and_the_last_names_the_file(warehou
     before = stored_trips(warehouse)
     assert rows_of(load_trip_files(warehouse, landing), "n_inserted") == [(0,)] * 3
     assert_same_rows(stored_trips(warehouse), before)
+    assert sorted(stored_trips(warehouse).inputFiles()) == sorted(before.inputFiles())
+
+
+def test_files_that_spark_would_skip_or_fail_on_are_loaded_in_splits(warehouse, landing, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.landing._ARROW_SPLIT_BYTES", 53)
+    names = [".b.csv", "2024-01-01T10:00.csv", "_a.csv", "trips/a:b é.csv"]
+    texts = {name: trip_file(*((day, name, f"line {n}") for day in (1, 2) for n in (9, 8, 7))) for name in names}
+    write_files(landing.root, texts | {"_a.csv": texts["_a.csv"].replace("\n", "\r\n").strip(), "_empty.csv": ""})
+    counts = [(name, 6, 2, 4) for name in names] + [("_empty.csv", 0, 0, 0)]
+    assert rows_of(load_trip_files(warehouse, landing), *COUNTS) == sorted(counts)
+    assert rows_of(stored_trips(warehouse), "start_station_name") == [("line 9",)] * 8
 
 
 def test_line_order_holds_across_splits(spark, warehouse, landing):

@@ -1,12 +1,16 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import utc
+from spokehouse.operators.vault import load_in_buckets
 from spokehouse.sources.datasets import INFORMATION, read_source
 from spokehouse.sources.table import Table
+from spokehouse.sources.warehouse import Warehouse
 from spokehouse.staging import feeds
+from spokehouse.staging.feed_profiles import schema_drift
 from spokehouse.staging.queries import stg_trips
 from spokehouse.staging.trips import stage_trips
 from spokehouse.vault import history, models, queries
@@ -27,6 +31,15 @@ def staged_stations(spark, ts, *stations):
     return stamped(feeds.station_information(documents_frame(spark, (ts, document(*stations)))))
 
 
+def spoil(table: Table, *partitions: str) -> None:
+    """Corrupt the files of some partitions on purpose, so that a load that opens one fails."""
+    for partition in partitions:
+        paths = list(Path(table.path).glob(f"data/*/*={partition}/*.parquet"))
+        assert paths
+        for path in paths:
+            path.write_bytes(bytes(path.stat().st_size))
+
+
 def test_the_cut_off_and_the_choice_of_columns_reach_the_scan(spark, sample_city):
     plan = plan_of(stg_trips(spark, sample_city).select("trip_id"))
     assert "LessThan(started_at" in plan
@@ -45,6 +58,56 @@ def test_one_ill_typed_field_or_element_costs_no_others(spark):
     ]
 
 
+@pytest.mark.parametrize("stray", ["", "7, "], ids=["objects only", "with a stray element"])
+def test_an_id_written_as_a_number_keeps_its_digits(spark, stray):
+    element = r'{"short_name" : 6140.10, "region_id":12345678.50, "name": "\"name\": 1.50", "lat": 1.50}'
+    documents = documents_frame(spark, (JANUARY, f'{{"data": {{"stations": [{stray}{element}]}}}}'))
+    staged = feeds.station_information(documents, "short_name", "region_id", "name", "lat")
+    assert rows_of(staged) == [(JANUARY, "6140.10", "12345678.50", '"name": 1.50', 1.5)]
+
+
+def test_of_a_repeated_key_the_last_counts_for_the_drift_too(spark):
+    text = r'{"v": 1, "v": 2, "data": {"regions": [{"a": 1, "a": "true", "b\":": {"c": 1}}, "{\"d\": 1}", {"a": -1}]}}'
+    drift = schema_drift(lambda _: documents_frame(spark, (JANUARY, text)))
+    expected = [("a", "number", 1), ("a", "string", 1), ('b":', "object", 1)]
+    assert rows_of(drift, "field", "json_type", "n_elements") == expected
+
+
+def test_a_trip_load_opens_only_the_months_of_its_batch(spark, warehouse):
+    def load(*starts):
+        rows = [trip(started_at=start, start_station_id="A", end_station_id="B") for start in starts]
+        load_in_buckets(warehouse, models.TRIP_MODELS, stamped(stage_trips(trips_frame(spark, *rows)), MARCH))
+
+    load(utc(2024, 2, 29, 23, 59), MARCH)
+    tables = [warehouse.table(model.name) for model in models.TRIP_MODELS]
+    for table in tables:
+        spoil(table, "2024-02-01")
+    load(MARCH, utc(2024, 3, 10, 2, 30, 0, 5))
+    assert [table.read([MARCH.date()]).count() for table in tables] == [2] * 4
+
+
+def test_a_trip_whose_start_was_edited_is_found_in_any_month_and_buckets_grow(spark, warehouse, monkeypatch):
+    original = trip(started_at=JANUARY)
+    for n_buckets, rows in ((2, [original]), (9, [trip(trip_id=original[0], started_at=MARCH), trip()])):
+        monkeypatch.setattr(Warehouse, "buckets_for", lambda *_, n=n_buckets: n)
+        models.HUB_TRIP.load(warehouse, stamped(stage_trips(trips_frame(spark, *rows)), MARCH))
+        assert warehouse.table("hub_trip").layout.n_buckets == n_buckets
+    assert warehouse.read("hub_trip").count() == 2
+
+
+def test_a_status_load_opens_only_the_days_of_its_reports(spark, warehouse):
+    def load(*times):
+        text = document(*({"station_id": "1", "last_reported": seconds} for seconds in times))
+        reports = feeds.status_reports(documents_frame(spark, (MARCH, text)))
+        models.SAT_STATUS.load(warehouse, stamped(reports.withColumn("short_name", F.lit("A"))))
+
+    load(None, 0, JANUARY.timestamp())
+    spoil(table := warehouse.table("sat_station_status"), "2024-01-01")
+    load(None, 0, 1)
+    expected = [(utc(1970, 1, 1),), (utc(1970, 1, 1, 0, 0, 1),), (None,)]
+    assert rows_of(table.read([None, "1970-01-01"]), "last_reported") == expected
+
+
 def test_trip_tables_take_each_key_once_and_never_change_a_row(spark, warehouse):
     first = staged_trips(spark, JANUARY, ("a", "S1", "member"), (" A", "s1 ", "member"), ("b", None, None))
     second = staged_trips(spark, FEBRUARY, ("a", "S2", "casual"), ("c", "S1", "casual"), (None, "S1", "no key"))
