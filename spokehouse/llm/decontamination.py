@@ -40,7 +40,8 @@ class LeakRule:
     A passage retrieves a piece of an item if it gets `min_score` of the piece's greatest BM25 score. The overlap of a
     question or answer is the share of its words in runs of `run_words` that also occur around such a passage.
     The item has leaked if all its parts reach `min_overlap`, with `min_words` words between them, or if one part does
-    with `min_words_alone`. So items of fewer than `min_words` words, which any text may hold, never leak.
+    with `min_words_alone`, or if an excerpt shares `min_excerpt_words` whatever the item's length. So items of fewer
+    than `min_words` words, which any text may hold, never leak.
     """
 
     min_score: float = 0.5
@@ -48,6 +49,7 @@ class LeakRule:
     run_words: int = 3
     min_words: int = 5
     min_words_alone: int = 10
+    min_excerpt_words: int = 13
 
 
 def find_leaks(
@@ -159,7 +161,8 @@ class ItemMatcher:
         parts = [self._terms[start:middle].tolist(), self._terms[middle:end].tolist()]
         shared = [_words_in_shared_runs(part, around, self._rule.run_words) for part in parts]
         reached = [n for n, part in zip(shared, parts) if n >= self._rule.min_overlap * len(part)]
-        if sum(reached) < (self._rule.min_words if len(reached) == len(parts) else self._rule.min_words_alone):
+        needed = self._rule.min_words if len(reached) == len(parts) else self._rule.min_words_alone
+        if sum(reached) < needed and sum(shared) < self._rule.min_excerpt_words:
             return None
         return [n / len(part) if part else None for n, part in zip(shared, parts)]
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from spokehouse.llm.corpus import SCHEMAS, WORD
 from spokehouse.session import small_frame
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "ÉCOLE Straße\u00a0\u2003😀 \x00 x\x1cy\x85z", "A b C d E", "a\n\na\n \n a"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "ÉCOLE Straße\u00a0\u2003😀 \x00 x\x1cy\x85z"]
+ODD_TEXTS += ["A b C d E", "a\n\na\n \n a"]
 
 CLASHING_NAMES = """row key group rank size counts spans fingerprint component pool kept reasons fences blocks carried
     sums word n score position block digest leak start ids count col n_words threshold budget""".split()

@@ -55,7 +55,7 @@ def test_copies_are_caught_and_everything_else_is_left_alone(spark, index_bytes)
 
     leaked = [amid(f"{question} {answer}", n_before) for n_before in (0, 17, 31, 45, 150_000)]
     leaked += [amid(f"Q: {question.upper()}?\nA: “{answer.replace(' ', ' | ')}”"), amid(" ".join(edited)), question]
-    leaked += [amid(known[30][1])]
+    leaked += [amid(known[30][1]), amid(" ".join(known[30][1].split()[95:140]))]
     clean = [*ODD_TEXTS, amid(answer), amid(" ".join(sorted(edited))), amid("yes it is"), prose(random, 5000)]
     rows = [*enumerate(leaked), *enumerate(clean, 100), (0, leaked[0]), (1, "clean"), (None, question), (None, "clean")]
     frame = documents(spark, rows)
@@ -64,7 +64,8 @@ def test_copies_are_caught_and_everything_else_is_left_alone(spark, index_bytes)
 
     report = contamination_report(frame, leaks).where("contaminated")
     whole = [(doc_id, 1, 7, 1.0, 1.0) for doc_id in (0, 0, 1, 2, 3, 4, 5)]
-    partial = [(6, 1, 7, 24 / 25, 1.0), (7, 1, 7, 1.0, 0.0), (8, 1, 30, 1.0, None), (None, 1, 7, 1.0, 0.0)]
+    partial = [(6, 1, 7, 24 / 25, 1.0), (7, 1, 7, 1.0, 0.0), (8, 1, 30, 1.0, None), (9, 1, 30, 45 / 300, None)]
+    partial += [(None, 1, 7, 1.0, 0.0)]
     assert rows_of(report, "doc_id", "n_items", "item_id", "question_overlap", "answer_overlap") == whole + partial
     kept = drop_contaminated(frame, leaks)
     assert kept.columns == frame.columns
