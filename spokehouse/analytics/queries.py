@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import anomalies, availability, flows, network, ridership, rides, sketches
+from spokehouse.analytics.count_faults import count_faults
 from spokehouse.ingest.weather import city_weather
 from spokehouse.marts.dimensions import current_regions
 from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, dataset, read_source
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.staging.feeds import coded_status, readings_by_code, readings_by_feed_id, station_listings
+from spokehouse.staging.feeds import (
+    bike_readings,
+    coded_status,
+    readings_by_code,
+    readings_by_feed_id,
+    station_listings,
+)
+from spokehouse.staging.pilot import pilot_reports, pilot_trips
 
 
 def ridership_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +124,12 @@ def station_status_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.status_anomalies(source(TRIPS), reports, station_listings(source(INFORMATION.table), "capacity"))
 
 
+def pilot_count_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """When each pilot station's count froze, spiked or was noisy."""
+    source = dataset(spark, folder)
+    return count_faults(pilot_trips(source), bike_readings(pilot_reports(source), "station_code"))
+
+
 def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct routes per day, per week and overall, from stored daily sketches."""
     daily = sketches.daily_route_sketches(read_source(spark, folder, TRIPS))

@@ -11,6 +11,7 @@ from spokehouse.ingest.weather import city_weather
 from spokehouse.prediction import demand, outages, rides, stockouts
 from spokehouse.sources.datasets import INFORMATION, STATUS, TRIPS, dataset, read_source
 from spokehouse.staging.feeds import coded_status, readings_by_feed_id
+from spokehouse.staging.pilot import pilot_reports, pilot_trips
 
 TRAIN_BEFORE = utc(2023, 12, 25)
 
@@ -29,6 +30,12 @@ def lost_demand_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return outages.lost_demand(source(TRIPS), reports, city_weather(source))
 
 
+def pilot_lost_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips lost at each pilot station, whose polls cover nearly all the time."""
+    source = dataset(spark, folder)
+    return outages.lost_demand(pilot_trips(source), pilot_reports(source), city_weather(source))
+
+
 def trip_duration_model(spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Predicted and actual seconds of the rides after the training period."""
     return rides.predict_durations(read_source(spark, folder, TRIPS), train_before)

@@ -51,6 +51,10 @@ SCHEMAS = {
     "trip_csv_lines": "file_path string, line_no bigint, line_text string",
     "trip_archives": "archive_name string, zip_bytes binary",
     "feed_files": "snapshot_dir string, file_name string, file_text string",
+    "pilot_trips": (
+        "trip_key bigint, started_at timestamp, ended_at timestamp, start_station_key bigint, end_station_key bigint"
+    ),
+    "pilot_status": "station_key bigint, ts timestamp, num_bikes_available int, is_renting boolean",
     "weather_stations": (
         "wx_station_id string, station_name string, latitude double, longitude double, elevation double"
     ),

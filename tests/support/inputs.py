@@ -20,6 +20,7 @@ from spokehouse.sources.datasets import DOCUMENT_SCHEMA, SCHEMAS, TRIP_SCHEMA
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),

@@ -8,6 +8,7 @@ import pytest
 
 from spokehouse.analytics import queries, sketches
 from spokehouse.analytics.anomalies import status_anomalies
+from spokehouse.analytics.count_faults import count_faults
 from spokehouse.functions.times import utc
 from spokehouse.prediction.outages import lost_demand
 from spokehouse.session import small_frame
@@ -159,3 +160,19 @@ def test_a_change_across_a_gap_in_polling_is_judged_with_more_leeway(spark):
     )
     expected = [("LONG GAP", [], 39 / 87), ("SHORT GAP", ["jumping"], 39 / 41)]
     assert rows_of(found, "station_code", "anomalies", "closely_polled_share") == expected
+
+
+def test_faulty_counts_are_told_from_visits_by_staff(spark):
+    """A bike leaves after every poll, and staff bring twenty at poll 10."""
+    counts = [100 - poll + 20 * (poll >= 10) for poll in range(90)]
+    counts[21:27] = [counts[20]] * 6
+    counts[40] = -5
+    counts[60:75] = [count + 2 * (-1) ** poll for poll, count in enumerate(counts[60:75])]
+    readings = [("A", after(10 * poll), count) for poll, count in enumerate(counts)]
+    rides = trips_frame(spark, *(trip(start_station_id="A", started_at=after(10 * poll + 5)) for poll in range(90)))
+    found = count_faults(rides, small_frame(spark, readings, "station_code string, ts timestamp, bikes int"))
+    assert rows_of(found) == [
+        ("A", "frozen", after(210), after(260), 6),
+        ("A", "noisy", after(600), after(740), 16),
+        ("A", "spike", after(400), after(400), 2),
+    ]
