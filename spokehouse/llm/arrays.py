@@ -22,6 +22,12 @@ def text_chunks(batches: Iterable[Texts], max_bytes: int = CHUNK_BYTES) -> Itera
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         for start, end in even_slices(byte_lengths(texts), max_bytes):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed. An executor keeps several Python workers, and idle ones would hold it."""
+    pa.default_memory_pool().release_unused()
 
 
 def even_slices(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokehouse.llm.arrays import filled_lists, run_starts
+from spokehouse.llm.arrays import filled_lists, release_memory, run_starts
 
 FAN_OUT_BITS = 12
 
@@ -52,12 +52,14 @@ def group_records(
     first_shift, *later_shifts = [*range(group_bits - fan_out_bits, 0, -fan_out_bits), 0]
 
     def deal_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _deal(produce(batches), first_shift)
+        yield from _deal(produce(batches), first_shift)
+        release_memory()
 
     def consume_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tables in _groups(batches):
             for result in consume(tables):
                 yield from result.to_batches()
+        release_memory()
 
     bundles = rows.mapInArrow(deal_first, _BUNDLES)
     for shift in later_shifts:
@@ -78,11 +80,11 @@ def _deal_finer(bundles: DataFrame, shift: int) -> DataFrame:
 def _deal(tables: Iterable[pa.Table], shift: int) -> Iterator[pa.RecordBatch]:
     for table in filter(len, tables):
         table = table.combine_chunks()
-        groups = table["group"].to_numpy().astype(np.int64) >> shift
+        groups = table["group"].to_numpy() >> shift
         order = np.argsort(groups, kind="stable")
         starts = run_starts(groups[order])
         bundles = [pack(table.take(members)) for members in np.split(order, starts[1:])]
-        yield pa.record_batch({"group": groups[order[starts]], "bundle": bundles})
+        yield pa.record_batch({"group": groups[order[starts]].astype(np.int64), "bundle": bundles})
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Tables]:

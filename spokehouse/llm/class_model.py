@@ -34,7 +34,6 @@ DISCOUNT = 0.6
 TRANSITION_PRIOR = 200.0
 """The weight, in tokens, of the classes' overall frequencies in each row of transitions."""
 
-_SCORING_CHUNK_BYTES = 4 << 20
 _PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, score double, unlisted array<string>"
 
 
@@ -128,7 +127,7 @@ class ClassModel:
         unigram model. `n_known` counts the tokens seen in training. A null or empty text is its end token alone.
         Rows are scored one by one, so repeated rows repeat and an empty table gives no rows.
         """
-        partial_scores = over_texts(self.tables.score_texts, _PARTIAL_SCORES, "text", _SCORING_CHUNK_BYTES)
+        partial_scores = over_texts(self.tables.score_texts, _PARTIAL_SCORES, "text")
         row = F.monotonically_increasing_id().alias("row")
         scored = materialize(documents.select(F.struct(row, *carried).alias("carried"), partial_scores.alias("sums")))
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import CHUNK_BYTES, split_words, text_chunks
+from spokehouse.llm.arrays import split_words, text_chunks
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -28,13 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def over_texts(
-    function: Callable[[pa.Array], pa.Array], result_type: str, texts: Column | str, max_bytes: int = CHUNK_BYTES
-) -> Column:
+def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts: Column | str) -> Column:
     """A column that `function` computes from whole texts, a few megabytes of them at a time."""
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, text_chunks(batches, max_bytes))
+        return map(function, text_chunks(batches))
 
     return F.arrow_udf(over_chunks, result_type)(texts)
 

@@ -26,7 +26,7 @@ MIN_GAIN = 1e-3
 """Clustering has converged when a sweep adds less than this to the log-likelihood per token."""
 
 _BLOCK_CELLS = 1 << 22
-_TOKENS_AT_ONCE = 1 << 21
+_TOKENS_AT_ONCE = 1 << 20
 _TASKS_PER_SUM = 256
 
 
@@ -124,16 +124,15 @@ def _count_in_task(
     for parts in filled_lists((to_units(chunk["text"]) for chunk in text_chunks(batches)), len, _TOKENS_AT_ONCE):
         units = np.concatenate(parts).astype(row_starts.dtype)
         before = np.roll(units, 1)
-        both_sides = np.concatenate([row_starts[before] + units, row_starts[units] + layout.n_units + before])
-        cells, counts = count_values(both_sides)
-        blocks, cells = np.divmod(cells, layout.block_cells)
-        yield pa.table({"group": blocks.astype(np.int32) + first_group, "cell": cells.astype(np.int32), "n": counts})
+        cells, counts = count_values(np.append(row_starts[before] + units, row_starts[units] + layout.n_units + before))
+        blocks, cells, counts = (column.astype(np.int32) for column in (*np.divmod(cells, layout.block_cells), counts))
+        yield pa.table({"group": blocks + first_group, "cell": cells, "n": counts})
 
 
 def _sum_block(layout: Layout, tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
     totals = np.zeros(layout.block_cells, np.int64)
     for table in tables:
-        np.add.at(totals, table["cell"].to_numpy(), table["n"].to_numpy())
+        np.add.at(totals, table["cell"].to_numpy(), table["n"].to_numpy().astype(np.int64))
         block = table["group"][0].as_py() % layout.n_blocks
     cells = np.flatnonzero(totals)
     yield pa.table({"block": [block], "counts": [pack(pa.table({"cell": cells.astype(np.int32), "n": totals[cells]}))]})
