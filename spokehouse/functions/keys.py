@@ -28,12 +28,13 @@ def link_key(first: ColumnOrName, *others: ColumnOrName) -> Column:
     return hash_key(F.concat(first, *(F.concat(F.lit("-"), other) for other in others)))
 
 
-def trip_id(started_at: ColumnOrName = "started_at", ended_at: ColumnOrName = "ended_at") -> Column:
+def trip_id(has_wall_clock_times: bool = False) -> Column:
     """Content-derived id of a trip: the same ride gets the same id in whichever file it comes."""
+    on_clock = F.col if has_wall_clock_times else wall_clock
     # The values that identify a trip, in the order in which they are hashed.
     parts = [
-        _instant_text(started_at),
-        _instant_text(ended_at),
+        _clock_text(on_clock("started_at")),
+        _clock_text(on_clock("ended_at")),
         "start_station_id",
         "end_station_id",
         "member_casual",
@@ -74,8 +75,7 @@ def _field_text(field: StructField) -> Column:
     return F.col(field.name).cast("string")
 
 
-def _instant_text(time: str) -> Column:
+def _clock_text(time: Column) -> Column:
     """'2024-01-02 03:04:05+00:00', with six fraction digits only when the fraction isn't zero."""
-    text = wall_clock(time).cast("string")
-    whole_second = F.unix_micros(time) % 1_000_000 == 0
-    return F.concat(F.rpad(text, F.when(whole_second, 19).otherwise(26), F.lit("0")), F.lit("+00:00"))
+    text = time.cast("string")
+    return F.concat(F.rpad(text, F.when(text.contains("."), 26).otherwise(19), F.lit("0")), F.lit("+00:00"))

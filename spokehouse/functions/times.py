@@ -72,11 +72,6 @@ def wall_clock(time: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("timestamp_ntz '1970-01-01'"))
 
 
-def from_wall_clock(time: ColumnOrName) -> Column:
-    """The instant at which a UTC clock shows a zone-less time."""
-    return F.timestamp_seconds((as_column(time) - F.expr("timestamp_ntz '1970-01-01'")).cast("decimal(18, 6)"))
-
-
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Unrounded seconds from one instant to another."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS

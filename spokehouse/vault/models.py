@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import trip_id
-from spokehouse.functions.times import from_wall_clock, utc_date
+from spokehouse.functions.times import utc_date
 from spokehouse.operators.vault import Hub, Link, NewWhen, Period, Satellite
 from spokehouse.staging.feeds import STATUS_ATTRIBUTES
 from spokehouse.staging.models import STG_INFORMATION, STG_REGIONS, STG_STATUS, STG_TRIPS
@@ -18,8 +18,7 @@ REGION_KEY = "h_region_hashkey"
 
 def _trip_month() -> Column:
     """A trip's start month, if its id is the hash of its values and so can't come with another month."""
-    start = from_wall_clock("started_at")
-    return F.when(F.col("trip_id") == trip_id(start, from_wall_clock("ended_at")), F.trunc(utc_date(start), "month"))
+    return F.when(F.col("trip_id") == trip_id(has_wall_clock_times=True), F.trunc(F.to_date("started_at"), "month"))
 
 
 TRIP_MONTH = Period("trip_month", _trip_month, null_is_unknown=True)
