@@ -20,21 +20,12 @@ class Split:
     above: Split | bool
 
 
-def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_leaf: int) -> Split | bool:
-    """Split greedily by Gini impurity. Ties go to the first feature; a leaf with no majority of true is false."""
-    verdict = bool(2 * labels.sum() > len(labels))
-    if not max_depth or labels.all() or not labels.any():
-        return verdict
-    cuts = {name: cut for name, values in features.items() if (cut := _best_cut(values, labels, min_leaf))}
-    if not cuts:
-        return verdict
-    feature = min(cuts, key=lambda name: cuts[name][0])
-    is_below = features[feature] <= cuts[feature][1]
-    below, above = (
-        fit_tree({name: values[side] for name, values in features.items()}, labels[side], max_depth - 1, min_leaf)
-        for side in (is_below, ~is_below)
-    )
-    return below if below == above else Split(feature, cuts[feature][1], below, above)
+def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_gain: int) -> Split | bool:
+    """Split greedily by Gini impurity, and prune each branch that doesn't put `min_gain` rows right per split.
+
+    Ties go to the first feature, and a leaf with no majority of true is false.
+    """
+    return _grow(features, labels, max_depth, min_gain)[0]
 
 
 def predict(tree: Split | bool, features: Mapping[str, Column]) -> Column:
@@ -44,12 +35,31 @@ def predict(tree: Split | bool, features: Mapping[str, Column]) -> Column:
     return F.when(is_below, predict(tree.below, features)).otherwise(predict(tree.above, features))
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float] | None:
+def _grow(
+    features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, min_gain: int
+) -> tuple[Split | bool, int]:
+    """A pruned tree, and its cost: the rows that it gets wrong, and `min_gain` for each split."""
+    verdict = bool(2 * labels.sum() > len(labels))
+    n_wrong = int((labels != verdict).sum())
+    worth_splitting = features.items() if depth and n_wrong > min_gain else ()
+    cuts = {name: cut for name, values in worth_splitting if (cut := _best_cut(values, labels))}
+    if not cuts:
+        return verdict, n_wrong
+    feature = min(cuts, key=lambda name: cuts[name][0])
+    is_below = features[feature] <= cuts[feature][1]
+    (below, cost_below), (above, cost_above) = (
+        _grow({name: values[side] for name, values in features.items()}, labels[side], depth - 1, min_gain)
+        for side in (is_below, ~is_below)
+    )
+    cost = cost_below + cost_above + min_gain
+    return (Split(feature, cuts[feature][1], below, above), cost) if cost < n_wrong else (verdict, n_wrong)
+
+
+def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float] | None:
     """The least impurity that a threshold on these values leaves, and that threshold."""
     order = np.argsort(values)
     values, n_true = values[order], np.cumsum(labels[order])
     n_below = np.flatnonzero(values[1:] > values[:-1]) + 1
-    n_below = n_below[(n_below >= min_leaf) & (len(values) - n_below >= min_leaf)]
     if not len(n_below):
         return None
     true_below, true_above = n_true[n_below - 1], n_true[-1] - n_true[n_below - 1]

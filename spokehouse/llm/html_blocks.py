@@ -22,7 +22,7 @@ BLOCKS = pa.list_(
             "is_paragraph": pa.bool_(),
             "in_furniture": pa.bool_(),
             "in_main": pa.bool_(),
-            "main_is_marked": pa.bool_(),
+            "main_clarity": pa.int32(),
         }
     )
 )
@@ -88,8 +88,8 @@ def page_blocks(html: str) -> list[tuple]:
     """The page's blocks in order, with the fields of `BLOCKS`.
 
     `in_furniture` tells that an enclosing element's tag or name is that of a menu, advert or the like. `in_main` tells
-    that the block lies in the article around the title or, failing that, in the element with the most prose;
-    `main_is_marked` that this is an `article` or `main` element.
+    that the block lies in the article around the title or, failing that, in the element with the most prose.
+    `main_clarity` is 2 if this is an `article` or `main` element, 0 if it is just the whole page, and else 1.
     """
     page = _Page(html)
     _spread_furniture(page.elements)
@@ -105,7 +105,7 @@ def page_blocks(html: str) -> list[tuple]:
             block.element.tag in PARAGRAPH_TAGS,
             block.element.is_furniture,
             block.element.in_main,
-            main.tag in ARTICLE_TAGS,
+            2 if main.tag in ARTICLE_TAGS else int(main.n_words < page.elements[0].n_words),
         )
         for block in page.blocks
     ]
@@ -143,7 +143,7 @@ class _Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         in_article = self._current.article is not None
-        is_furniture = tag not in VOID_TAGS and _is_furniture(tag, attributes, in_article)
+        is_furniture = tag not in VOID_TAGS and not self._n_open["pre"] and _is_furniture(tag, attributes, in_article)
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         if tag in INLINE_TAGS and not is_furniture:
@@ -213,6 +213,7 @@ def _spread_furniture(elements: list[_Element]) -> None:
 
 
 def _main_element(page: _Page) -> _Element:
+    title_holder = None
     for block in page.blocks:
         holder = block.element
         if holder.is_furniture:
@@ -224,5 +225,8 @@ def _main_element(page: _Page) -> _Element:
             if holder.parent and (holder.tag in PARAGRAPH_TAGS or is_lone_block):
                 holder = holder.parent
         holder.prose += block.n_words * (1 - block.link_density)
+        title_holder = title_holder or (holder if block.element.tag == "h1" else None)
     best = max(page.elements, key=lambda element: element.prose * 3 ** (element.has_title + bool(element.article)))
-    return best.article or best
+    # The most prose may be in one of several sections below the title.
+    is_section = title_holder and best.parent is title_holder and title_holder.n_words < page.elements[0].n_words
+    return best.article or (title_holder if is_section else best)

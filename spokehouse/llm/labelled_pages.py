@@ -1,24 +1,27 @@
 """A small table of made-up pages with their main text, to train the block classifier on when no better one is at hand.
 
 The pages follow a rule. They vary in the parts around the article, in their lengths, and in how much their markup
-gives away: semantic tags, telling class names, or nothing.
+gives away: semantic tags, telling class names, only an element around the article, or not even that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.session import small_frame
 
-MARKUP_STYLES = ("tags", "names", "bare")
+MARKUP_STYLES = ("tags", "names", "bare", "flat")
 
 
-def made_up_pages(spark: SparkSession, n_pages: int = 240, seed: int = 0) -> DataFrame:
+def made_up_pages(
+    spark: SparkSession, n_pages: int = 600, seed: int = 0, styles: Sequence[str] = MARKUP_STYLES
+) -> DataFrame:
     """Pages as `(html, main_text)`."""
     random = Random(seed)
-    pages = (_PageMaker(random, MARKUP_STYLES[number % len(MARKUP_STYLES)]).page() for number in range(n_pages))
+    pages = (_PageMaker(random, styles[number % len(styles)]).page() for number in range(n_pages))
     return small_frame(spark, pages, "html string, main_text string")
 
 
@@ -41,10 +44,11 @@ class _PageMaker:
             self._part("form", "newsletter", f"<p>{self._filler(3, 15)}</p>"),
             self._part("footer", "footer", f"{self._filler(3, 25)} {self._link(1, 3)}"),
         ]
-        before, after = ("".join(part for part in side if self._random.random() < 0.7) for side in (before, after))
+        clutter = self._random.choice([0, 0.5, 0.7, 0.9])
+        before, after = ("".join(part for part in side if self._random.random() < clutter) for side in (before, after))
         tag = "article" if self._style == "tags" else "div"
-        html = f"<html><body>{before}<{tag}>{self._article()}</{tag}>{after}</body></html>"
-        return html, " ".join(self._main_blocks)
+        article = self._article() if self._style == "flat" else f"<{tag}>{self._article()}</{tag}>"
+        return f"<html><body>{before}{article}{after}</body></html>", " ".join(self._main_blocks)
 
     def _article(self) -> str:
         kinds = {
@@ -63,7 +67,7 @@ class _PageMaker:
 
     def _part(self, tag: str, name: str, content: str) -> str:
         """Even well-marked pages leave some of their parts unmarked."""
-        if self._style == "bare" or self._random.random() < 0.2:
+        if self._random.random() < {"bare": 1, "flat": 0.6}.get(self._style, 0.2):
             return f"<div>{content}</div>"
         tag = tag if self._style == "tags" else "div"
         return f'<{tag} class="{name}">{content}</{tag}>'

@@ -17,8 +17,8 @@ from spokehouse.llm.decision_tree import Split, fit_tree, predict
 from spokehouse.llm.html_blocks import BLOCKS, blocks_of_pages
 
 MAX_TRAINING_BLOCKS = 50_000
-MAX_DEPTH = 7
-MIN_LEAF_BLOCKS = 5
+MAX_DEPTH = 10
+MIN_GAIN_BLOCKS = 8
 
 _NEIGHBOURS = {"previous": -1, "next": 1}
 _SHALLOW_FEATURES = ("n_words", "link_density")
@@ -54,12 +54,12 @@ def train_block_classifier(
     labelled_blocks: DataFrame,
     max_blocks: int = MAX_TRAINING_BLOCKS,
     max_depth: int = MAX_DEPTH,
-    min_leaf_blocks: int = MIN_LEAF_BLOCKS,
+    min_gain_blocks: int = MIN_GAIN_BLOCKS,
 ) -> Split | bool:
     """Fit a tree on at most `max_blocks` rows of `label_blocks`, drawn at random. Without any it keeps nothing."""
     sample = labelled_blocks.orderBy(F.rand(0)).limit(max_blocks).toArrow()
     features = {name: sample[name].to_numpy() for name in sample.column_names if name != "is_content"}
-    return fit_tree(features, sample["is_content"].to_numpy(), max_depth, min_leaf_blocks)
+    return fit_tree(features, sample["is_content"].to_numpy(), max_depth, min_gain_blocks)
 
 
 def _blocks(html: str) -> Column:

@@ -34,6 +34,7 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div>{STORY}</div><div><div><a href='/u'>Sam</a><p>{REMARK}</p></div></div><div>© Paper</div>",
     f"<form action='/'><table><tr><td>{LINKS}<td>{STORY}<td>Sign up <button>now</button></table></form>",
     f"<article>{STORY}{LINKS}<form><p>Your name</p></form><p hidden>{REMARK}</p></article><p>{REMARK}</p>",
+    f"{LINKS}<div><h1>Bridge to grow</h1><section><p>{FIRST}<p>Good.</section><section><p>{SECOND}</section></div>",
 ]
 
 
@@ -89,8 +90,10 @@ def test_odd_pages(spark, classifier):
 
 
 def test_accuracy_on_held_out_pages(spark, classifier, corpus):
-    htmls, wanted = zip(*made_up_pages(spark, seed=1).collect())
+    htmls, wanted = zip(*made_up_pages(spark, seed=1, styles=["tags", "names", "bare"]).collect())
     assert word_f1(extract(spark, classifier, htmls), wanted) > 0.97
+    htmls, wanted = zip(*made_up_pages(spark, seed=1, styles=["flat"]).collect())
+    assert word_f1(extract(spark, classifier, htmls), wanted) > 0.93
 
     htmls = pq.read_table(f"{corpus}/pages.parquet")["html"].to_pylist()
     unmarked = [re.sub("<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", html) for html in htmls]
