@@ -82,7 +82,8 @@ def stream_trip_supply(
         if not renamed.isEmpty():
             polled = union_all([polled, reports.read().join(renamed, "station_id", "left_semi")])
         reach = polled.select(F.explode(F.array("last_reported", shift_time("last_reported", HOUR))))
-        days = distinct_dates(started.select("started_at").union(reach), utc_date("started_at"))
+        # As text, because the hour after a placeholder time may lie beyond Python's last date.
+        days = distinct_dates(started.select("started_at").union(reach), utc_date("started_at").cast("string"))
 
         asked = supply.read(days).select(*started.columns).union(started)
         codes = lookup_table(known.select("station_id", key_code("short_name").alias("station_code")))

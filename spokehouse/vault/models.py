@@ -17,8 +17,12 @@ REGION_KEY = "h_region_hashkey"
 
 
 def _trip_month() -> Column:
-    """A trip's start month, if its id is the hash of its values and so can't come with another month."""
-    return F.when(F.col("trip_id") == trip_id(has_wall_clock_times=True), F.trunc(F.to_date("started_at"), "month"))
+    """A trip's start month, if its id is the hash of its values and so can't come with another month.
+
+    Such a trip without a start goes under January 1970, so that it doesn't make its load search every month.
+    """
+    month = F.coalesce(F.trunc(F.to_date("started_at"), "month"), F.expr("DATE '1970-01-01'"))
+    return F.when(F.col("trip_id") == trip_id(has_wall_clock_times=True), month)
 
 
 TRIP_MONTH = Period("trip_month", _trip_month, null_is_unknown=True)

@@ -82,7 +82,7 @@ def test_a_trip_load_opens_only_the_months_of_its_batch(spark, warehouse):
     tables = [warehouse.table(model.name) for model in models.TRIP_MODELS]
     for table in tables:
         spoil(table, "2024-02-01")
-    load(MARCH, utc(2024, 3, 10, 2, 30, 0, 5))
+    load(MARCH, utc(2024, 3, 10, 2, 30, 0, 5), None)
     assert [table.read([MARCH.date()]).count() for table in tables] == [2] * 4
 
 
