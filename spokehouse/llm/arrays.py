@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -22,12 +24,14 @@ def text_chunks(batches: Iterable[Texts], max_bytes: int = CHUNK_BYTES) -> Itera
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         for start, end in even_slices(byte_lengths(texts), max_bytes):
             yield batch.slice(start, end - start)
-        release_memory()
+    release_memory()
 
 
 def release_memory() -> None:
-    """Give back what Arrow has freed. An executor keeps several Python workers, and idle ones would hold it."""
+    """Hand freed memory back to the system as a task ends. Its Python worker lives on, and would keep it."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def even_slices(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:

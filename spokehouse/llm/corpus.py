@@ -20,7 +20,8 @@ SCHEMAS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_COUNTING_CHUNK_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,12 +29,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    By default a batch is ten thousand documents, and is held in several copies outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts: Column | str) -> Column:
     """A column that `function` computes from whole texts, a few megabytes of them at a time."""
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(function, text_chunks(batches))
 
+    limit_text_batches(SparkSession.active())
     return F.arrow_udf(over_chunks, result_type)(texts)
 
 
@@ -49,6 +60,7 @@ def row_key() -> Column:
 
 def count_words(documents: DataFrame) -> DataFrame:
     """Each distinct `word` of all texts, with A-Z in lower case, and its number of occurrences `n`."""
+    limit_text_batches(documents.sparkSession)
     partial_counts = documents.select("text").mapInArrow(_count_in_chunks, "word string, n bigint")
     return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -71,6 +83,6 @@ def most_frequent(word_counts: DataFrame, max_words: int, max_word_bytes: int =
 
 
 def _count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _COUNTING_CHUNK_BYTES):
+    for chunk in text_chunks(batches, _BATCH_BYTES * 9 // 8):
         words, _ = split_words(pc.ascii_lower(chunk["text"]))
         yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "n"])
