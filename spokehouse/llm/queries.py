@@ -12,6 +12,7 @@ from spokehouse.llm.chat import format_chats
 from spokehouse.llm.class_model import train_class_model
 from spokehouse.llm.corpus import read_table
 from spokehouse.llm.decontamination import contamination_report, find_leaks, split_items
+from spokehouse.llm.encoder import Encoder
 from spokehouse.llm.labelled_pages import made_up_pages
 from spokehouse.llm.main_text import extract_main_text, label_blocks, train_block_classifier
 from spokehouse.llm.mixing import Mix, cyclic_weights
@@ -19,7 +20,7 @@ from spokehouse.llm.quality_rules import judge_quality
 from spokehouse.llm.repeats import remove_repeats
 from spokehouse.llm.secret_scan import GRADES, PATTERNS, ordinary_words, scan_secrets, spans_as_text, spans_of_kinds
 from spokehouse.llm.simhash import near_duplicate_groups
-from spokehouse.llm.token_files import Encoder, read_token_files, write_token_files
+from spokehouse.llm.token_files import read_token_files, write_token_files
 from spokehouse.sources.datasets import use_all_cores
 from spokehouse.sources.scratch import scratch_path
 

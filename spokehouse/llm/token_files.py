@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain, count, islice
-from pathlib import Path
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +14,10 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from spokehouse.llm.arrays import byte_buffer, even_slices, split_words, text_chunks
+from spokehouse.llm.arrays import even_slices, text_chunks
+from spokehouse.llm.corpus import limit_text_batches
+from spokehouse.llm.encoder import Encoder
 from spokehouse.llm.token_format import TokenReader, TokenWriter
 from spokehouse.sources.files import as_uri, exists, for_arrow, literal_glob, make_folder
 from spokehouse.sources.scratch import materialize
@@ -27,64 +26,9 @@ MANIFEST = "manifest.parquet"
 FILE_TOKENS = 1 << 27
 FILE_DOCUMENTS = 1 << 18
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_LENGTH = 32
 _TOKENS_AT_ONCE = 1 << 21
 
 
-class Encoder:
-    """Turns texts into ids, with no special tokens but `end_id` after each, by a file of the `tokenizers` library.
-
-    The file is needed only where the job is submitted. Pass `word_by_word` for a tokenizer that drops white space and
-    never looks across it: each Python worker then encodes a word once and remembers its ids, with the same result.
-    """
-
-    def __init__(self, spark: SparkSession, tokenizer_file: str | Path, end_id: int, word_by_word: bool = False):
-        definition = Path(tokenizer_file).read_text("utf-8")
-        greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.id_bytes = 2 if greatest_id < 1 << 16 else 4
-        self._end_id, self._word_by_word = end_id, word_by_word
-        # A worker keeps a broadcast value from task to task, and with it what is added to it.
-        self._worker_state = spark.sparkContext.broadcast({"definition": definition, "words": {}})
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text, in the byte order of a token file. Null is empty."""
-        end = self._end_id.to_bytes(self.id_bytes, "little")
-        if not self._word_by_word:
-            return [ids + end for ids in self._encode_each(texts.fill_null("").to_pylist())]
-        words, n_words = split_words(texts)
-        words = words.dictionary_encode()
-        distinct = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
-        data, offsets = byte_buffer(distinct.take(words.indices))
-        return [ids.tobytes() + end for ids in np.split(data, offsets[np.cumsum(n_words)[:-1]])]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        state = self._worker_state.value
-        if len(state["words"]) > _REMEMBERED_WORDS:
-            # The words met first are the most frequent ones.
-            state["words"] = dict(islice(state["words"].items(), _REMEMBERED_WORDS * 3 // 4))
-        found = list(map(state["words"].get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_each([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= _REMEMBERED_WORD_LENGTH:
-                state["words"][words[place]] = ids
-        return found
-
-    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
-        state = self._worker_state.value
-        if "tokenizer" not in state:
-            # Spark runs a task per core already.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        id_type = np.dtype(f"<u{self.id_bytes}")
-        for first in range(0, len(texts), 1024):
-            for encoding in state["tokenizer"].encode_batch_fast(texts[first : first + 1024], add_special_tokens=False):
-                yield np.array(encoding.ids, id_type).tobytes()
-
-
 def write_token_files(documents: DataFrame, folder: str, encoder: Encoder, file_tokens: int = FILE_TOKENS) -> None:
     """Write the ids of every row's whole `text` into a folder, in ascending order of `doc_id`, null last.
 
@@ -99,6 +43,7 @@ def write_token_files(documents: DataFrame, folder: str, encoder: Encoder, file_
     if exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} holds token files already")
     make_folder(spark, folder)
+    limit_text_batches(spark)
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     rows = documents.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order)
     rows = rows.sortWithinPartitions(*order).select("doc_id", F.make_valid_utf8("text").alias("text"))

@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spokehouse.llm.elias_fano import EliasFano, encode
+from spokehouse.llm.encoder import Encoder
 from spokehouse.llm.queries import TOKENIZER_FILE, token_file_index
-from spokehouse.llm.token_files import Encoder, open_token_file, read_token_files, write_token_files
+from spokehouse.llm.token_files import open_token_file, read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import rows_of
 
@@ -53,7 +54,8 @@ def test_boundaries_take_little_more_than_the_least_possible_space():
 )
 def test_odd_rows_come_back_in_order_with_the_tokenizers_own_ids(spark, tmp_path, name, end_id, by_word):
     random = Random(7)
-    parts = ["e", "\u0301", " ", "\n", "'s", "ΟΣ", "İ", "12", "!", "<|endoftext|>", "\u2028", "\u1100", "\u1161", "漢"]
+    parts = ["e", "\u0301", " ", "\n", "'s", "ΟΣ", "İ", "12", "!", "<|endoftext|>", "\u2028"]
+    parts += [".", ",", "É", "S", "<|EndOfText|>", "\u00d7", "\u1100", "\u1161", "漢"]
     texts = [*ODD_TEXTS, prose(random, 100_000), "x" * 50_000]
     texts += ["".join(random.choices(parts, k=30)) for _ in range(300)]
     rows = [*zip(random.sample(range(-999, 999), len(texts)), texts), (None, "no id"), (None, None)]
@@ -79,6 +81,11 @@ def test_odd_rows_come_back_in_order_with_the_tokenizers_own_ids(spark, tmp_path
         write_token_files(documents(spark, rows), str(folder), encoder)
 
 
+def test_a_tokenizer_that_looks_across_spaces_cannot_go_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        Encoder(spark, tokenizer_path("byte_bpe_50k.json"), 1, word_by_word=True)
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), Encoder(spark, tokenizer_path(), 1))
     assert read_token_files(spark, str(tmp_path)).collect() == []
