@@ -176,7 +176,8 @@ def train_class_model(
     bigrams = count_bigrams(documents, own_words.units_of_texts, layout)
     classes, pairs = exchange_classes(bigrams, layout, n_classes, max_sweeps)
 
-    vocabulary = word_counts.withColumn("unit", over_texts(own_words.units_of_words, "int", "word"))
+    # Unless the unit is known not to be null, a join on it starts a second Python worker just to check.
+    vocabulary = word_counts.withColumn("unit", F.zeroifnull(over_texts(own_words.units_of_words, "int", "word")))
     unit_sizes = vocabulary.groupBy("unit").count().toArrow()
     n_class_words = np.bincount(classes[unit_sizes["unit"].to_numpy()], unit_sizes["count"].to_numpy(), n_classes)
     return ClassModel(vocabulary, ClassTables(lexicon, classes, pairs, n_class_words))
