@@ -28,7 +28,7 @@ def text_chunks(batches: Iterable[Texts], max_bytes: int = CHUNK_BYTES) -> Itera
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system as a task ends. Its Python worker lives on, and would keep it."""
+    """Hand freed memory back to the system. A Python worker outlives its tasks, and would keep it."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)

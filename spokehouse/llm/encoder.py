@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spokehouse.llm.arrays import byte_buffer, byte_lengths, split_words
+from spokehouse.llm.arrays import byte_buffer, byte_lengths, release_memory, split_words
 
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_WORD_BYTES = 32
@@ -47,6 +47,7 @@ class Encoder:
         """The ids of each text, in the byte order of a token file. Null is empty."""
         if not self._word_by_word:
             return [self._ids_of(text or "").tobytes() + self._end for text in texts.to_pylist()]
+        release_memory()
         words, n_words = split_words(_with_marks_detached(texts))
         words = words.dictionary_encode()
         data, offsets = byte_buffer(self._encode_distinct(words.dictionary).take(words.indices))
@@ -86,7 +87,7 @@ class Encoder:
         kept = np.flatnonzero(byte_lengths(known["word"]) <= _REMEMBERED_WORD_BYTES)
         if len(kept) > _REMEMBERED_WORDS:
             kept = kept[np.argsort(known["n_uses"].to_numpy()[kept], kind="stable")[-_REMEMBERED_WORDS * 7 // 8 :]]
-        self._memory.value["known"] = known.take(kept)
+        self._memory.value["known"] = known.take(kept) if len(kept) < len(known) else known
         return known["ids"].take(rows).combine_chunks()
 
     def _encode_letter_runs(self, words: np.ndarray) -> pa.Array:

@@ -126,8 +126,8 @@ def _with_verdicts(counted: DataFrame, limits: DataFrame) -> DataFrame:
     fences = lookup_table(limits.groupBy(group).agg(by_signal.alias("fences")))
     reasons = F.array_compact(F.array(*(F.when(_is_beyond_fence(signal), signal.name) for signal in SIGNALS)))
     judged = counted.select("*", group).join(fences, "group", "left").withColumn("reasons", reasons)
-    # One condition, not two joined by AND: the optimizer would push half of that down and count every text again.
-    return judged.withColumn("kept", F.size("reasons") + F.col("base_failed").cast("int") == 0)
+    # If the optimizer could derive a filter on the counts from this, it would push that down and count each text twice.
+    return judged.withColumn("kept", F.expr("size(reasons) + IF(base_failed, 1, 0) = 0"))
 
 
 def _value(signal: Signal) -> Column:
