@@ -30,6 +30,7 @@ from spokehouse.llm.arrays import (
     text_chunks,
 )
 from spokehouse.llm.bundles import group_records
+from spokehouse.llm.corpus import limit_text_batches
 from spokehouse.llm.suffix_sort import SuffixArray
 from spokehouse.sources.scratch import lookup_table, materialize
 
@@ -38,6 +39,7 @@ SHARD_WINDOWS = 1 << 20
 MAX_ANCHOR_DOCUMENTS = 2048
 
 _CROWDED = -1
+_MAX_SHARD_BITS = 26
 _SORT_BYTES = 8 << 20
 _DEAL_BYTES = 24 << 20
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -48,7 +50,7 @@ _PIECES = pa.schema(
     {
         "group": pa.int32(),
         "doc_id": pa.int64(),
-        "text_hash": pa.int64(),
+        "text_hash": pa.int32(),
         "n_bytes": pa.int32(),
         "bytes": pa.binary(),
         "starts": pa.list_(pa.int32()),
@@ -74,28 +76,32 @@ def remove_repeats(
     """
     if window_bytes < 8:
         raise ValueError("A window has at least eight bytes")
+    limit_text_batches(documents.sparkSession)
     texts = documents.select(
         F.col("doc_id").cast("bigint"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
-        F.xxhash64("text").alias("text_hash"),
+        F.hash("text").alias("text_hash"),
     )
     stretches = materialize(shared_stretches(texts, window_bytes))
-    shard_bits = ((stretches.agg(F.sum("n_windows")).first()[0] or 0) // shard_windows).bit_length()
+    n_windows = stretches.agg(F.sum("n_windows")).first()[0] or 0
+    shard_bits = min((n_windows // shard_windows).bit_length(), _MAX_SHARD_BITS)
     crowded = stretches.where(F.col("n_docs") > max_anchor_documents).select("anchor", F.lit(_CROWDED).alias("group"))
-    group = F.coalesce("group", F.pmod("anchor", F.lit(1 << shard_bits)).cast("int")).alias("group")
+    group = F.coalesce("group", F.pmod("anchor", F.lit(1 << shard_bits)))
+    # One number for its shard, size and start takes a third of the space that a struct would.
+    stretch = F.shiftleft(group, 37) + F.shiftleft(F.col("n_windows").cast("bigint"), 31) + F.col("start")
     routed = stretches.join(lookup_table(crowded.distinct()), "anchor", "left")
-    per_text = routed.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_windows", group)).alias("stretches"))
+    per_text = routed.groupBy("doc_id").agg(F.collect_set(stretch).alias("stretches"))
 
     # Both joins are outer joins on the id alone, so that they share one shuffle of the texts.
     found = group_records(
         texts.join(per_text.hint("merge"), "doc_id", "left"),
         partial(_cut_pieces, window_bytes, 1 << shard_bits),
         partial(_search_shard, window_bytes),
-        "doc_id bigint, text_hash bigint, start int, end int",
+        "doc_id bigint, text_hash int, span bigint",
         shard_bits,
     )
     spans = found.repartition("doc_id").groupBy("doc_id", "text_hash")
-    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")).groupBy("doc_id")
+    spans = spans.agg(F.collect_set("span").alias("spans")).groupBy("doc_id")
     spans = spans.agg(F.map_from_entries(F.collect_list(F.struct("text_hash", "spans"))).alias("spans_by_text"))
     marked = texts.join(spans.hint("merge"), "doc_id", "left")
     marked = marked.select("doc_id", "text", F.col("spans_by_text")[F.col("text_hash")].alias("spans"))
@@ -116,9 +122,10 @@ def _cut_pieces(window_bytes: int, n_shards: int, batches: Iterator[pa.RecordBat
 def _pieces_of(chunk: pa.RecordBatch, window_bytes: int) -> pa.Table:
     data, offsets = byte_buffer(chunk["text"])
     rows = owners_of(chunk["stretches"].value_lengths().fill_null(0).to_numpy())
-    starts, n_windows, groups = (column.to_numpy() for column in chunk["stretches"].flatten().flatten())
+    packed = chunk["stretches"].flatten().to_numpy()
+    groups, n_windows, starts = (part.astype(np.int32) for part in (packed >> 37, packed >> 31 & 63, packed % 2**31))
     # Texts that share an id get each other's stretches too. That does no harm as long as these lie inside them.
-    n_bytes = np.minimum(n_windows.astype(np.int64) + window_bytes - 1, np.diff(offsets)[rows] - starts)
+    n_bytes = np.minimum(n_windows + window_bytes - 1, np.diff(offsets)[rows] - starts)
     rows, starts, groups, n_bytes = (column[n_bytes >= window_bytes] for column in (rows, starts, groups, n_bytes))
     owners = chunk.select(["doc_id", "text_hash"]).take(rows).columns
     columns = [groups, *owners, n_bytes.astype(np.int32), _substrings(data, offsets[rows] + starts, n_bytes), starts]
@@ -153,7 +160,9 @@ def _search_shard(window_bytes: int, tables: Iterator[pa.Table]) -> Iterator[pa.
         settled, pieces = pieces.filter(is_settled), pieces.filter(pc.invert(is_settled)).combine_chunks()
         is_repeat, is_earliest = _compare_windows(pieces, window_bytes)
         earliest = _parts(pieces, *_true_runs(is_earliest), window_bytes)
-        yield _merged_spans(pa.concat_tables([settled, _parts(pieces, *_true_runs(is_repeat), window_bytes)]))
+        spans = _merged_spans(pa.concat_tables([settled, _parts(pieces, *_true_runs(is_repeat), window_bytes)]))
+        packed = spans["start"].to_numpy().astype(np.int64) << 32 | spans["end"].to_numpy()
+        yield spans.select(["doc_id", "text_hash"]).append_column("span", [packed])
 
 
 def _compare_windows(pieces: pa.Table, window_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,7 +243,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         data, offsets = byte_buffer(chunk["text"])
         lines = owners_of(chunk["spans"].value_lengths().fill_null(0).to_numpy()) << 32
-        starts, ends = _union(*(lines | column.to_numpy() for column in chunk["spans"].flatten().flatten()))
+        starts, ends = _union(*(lines | bound for bound in np.divmod(chunk["spans"].flatten().to_numpy(), 2**32)))
         rows, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
         edges = (np.column_stack([starts, ends]) + offsets[rows, None]).ravel()
