@@ -26,6 +26,9 @@ from spokehouse.sources.warehouse import Warehouse
 # A table is rewritten once a load could use this many times its buckets, so all rewrites cost less than two of it.
 _BUCKET_GROWTH = 4
 
+# Each batch is measured, but the stored rows that it meets grow slowly and are measured only now and then.
+_WRITES_PER_MEASURE = 8
+
 
 @dataclass(frozen=True)
 class Period:
@@ -171,7 +174,8 @@ def load_in_buckets(warehouse: Warehouse, models: Sequence[VaultModel], staged:
 
     n_buckets = max(table.layout.n_buckets for table in tables)
     if not warehouse.n_buckets and any(table.exists() for table in tables):
-        suitable = warehouse.buckets_for(staged, *(table.read(partitions) for table in filled[-1:]))
+        measured = [table.read(partitions) for table in filled[-1:] if table.n_writes() % _WRITES_PER_MEASURE == 0]
+        suitable = warehouse.buckets_for(staged, *measured)
         n_buckets = suitable if suitable >= n_buckets * (_BUCKET_GROWTH if filled else 1) else n_buckets
         outgrown = [table for table in tables if table.exists() and table.layout.n_buckets < n_buckets]
         run_together(warehouse.spark, [partial(table.compact, n_buckets) for table in outgrown])

@@ -62,7 +62,7 @@ _STATUS_COLUMNS = {
 _REGION_COLUMNS = {"region_id": _Field(), "region_name": _Field(json_name="name")}
 
 # A text field written as a number with a fraction or an exponent. Parsers would respell it, and 6140.10 is not 6140.1.
-_NUMBER_AS_TEXT = r'((?:_id|name|_type)"\s*+:\s*+)(-?\d++[.eE][\d.eE+-]*+)'
+_NUMBER_AS_TEXT = r'("(?<=_id"|name"|_type")\s*+:\s*+)(-?\d++[.eE][\d.eE+-]*+)'
 
 STATUS_ATTRIBUTES = tuple(_STATUS_COLUMNS)
 N_COPIES = "n_copies"
