@@ -116,8 +116,9 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     links = materialize(link_fingerprints(distinct, max_distance))
     members = materialize(connected_components(distinct.withColumnRenamed("fingerprint", "node"), links))
     names = materialize(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    labels = members.join(names, "component").select(F.col("node").alias("fingerprint"), "component", "component_id")
-    return hashed.join(lookup_table(labels), "fingerprint")
+    labels = members.selectExpr("node AS fingerprint", "component").join(names.hint("merge"), "component")
+    # Adaptive execution splits the rows of a fingerprint that many copies share.
+    return hashed.join(labels.hint("merge"), "fingerprint")
 
 
 def _forest_masks(n_points: int, max_distance: int, tree_size: int) -> list[int]:
