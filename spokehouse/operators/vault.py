@@ -42,8 +42,9 @@ class Period:
     null_is_unknown: bool = False
 
     def to_search(self, staged: DataFrame) -> list[date | None] | None:
-        """The partitions in which the rows could be stored; None for all."""
-        dates = [row[0] for row in staged.select(self.of_staged_row()).distinct().collect()]
+        """The partitions in which the rows could be stored; None for all. Dates that the rows carry are reused."""
+        day = self.name if self.name in staged.columns else self.of_staged_row()
+        dates = [row[0] for row in staged.select(day).distinct().collect()]
         if self.null_is_unknown and dates:
             return None if None in dates else [None, *dates]
         return dates
@@ -168,29 +169,41 @@ def load_in_buckets(warehouse: Warehouse, models: Sequence[VaultModel], staged:
     lead = models[0]
     tables = [model._table(warehouse, staged) for model in models]
     filled = [table for table in tables if not table.is_blank()]
-    partitions = lead.period.to_search(staged) if lead.period and filled else None
-    if partitions == [] and len(filled) == len(tables):
-        return
-
-    n_buckets = max(table.layout.n_buckets for table in tables)
-    if not warehouse.n_buckets and any(table.exists() for table in tables):
-        measured = [table.read(partitions) for table in filled[-1:] if table.n_writes() % _WRITES_PER_MEASURE == 0]
-        suitable = warehouse.buckets_for(staged, *measured)
-        n_buckets = suitable if suitable >= n_buckets * (_BUCKET_GROWTH if filled else 1) else n_buckets
-        outgrown = [table for table in tables if table.exists() and table.layout.n_buckets < n_buckets]
-        run_together(warehouse.spark, [partial(table.compact, n_buckets) for table in outgrown])
+    is_pruned = bool(lead.period and filled)
 
     needed = dict.fromkeys([lead.bucket_by, *lead._hidden, "load_dts", *(name for m in models for name in m.inputs)])
+    n_buckets = _fit_buckets(warehouse, tables, staged)
     batch = lead._keyed(staged).select(*needed).repartition(n_buckets, lead.bucket_by)
-    if len(models) > 1:
+    if is_pruned or len(models) > 1:
         batch.persist()
     try:
-        loads = [partial(m._append_unknown, table, partitions, m._hashed(batch)) for m, table in zip(models, tables)]
+        partitions = lead.period.to_search(batch) if is_pruned else None
+        if partitions == [] and len(filled) == len(tables):
+            return
+        rows = batch
+        if filled and filled[-1].n_writes() % _WRITES_PER_MEASURE == 0:
+            n_buckets = _fit_buckets(warehouse, tables, staged, filled[-1].read(partitions))
+            rows = batch.repartition(n_buckets, lead.bucket_by)
+        loads = [partial(m._append_unknown, table, partitions, m._hashed(rows)) for m, table in zip(models, tables)]
         run_together(warehouse.spark, loads)
     finally:
         batch.unpersist()
 
 
+def _fit_buckets(warehouse: Warehouse, tables: Sequence[Table], *handled: DataFrame) -> int:
+    """The number of buckets for a load that handles these rows. Tables that have outgrown theirs are rewritten."""
+    n_buckets = max(table.layout.n_buckets for table in tables)
+    existing = [table for table in tables if table.exists()]
+    if warehouse.n_buckets or not existing:
+        return n_buckets
+    suitable = warehouse.buckets_for(*handled)
+    if suitable >= n_buckets * (1 if all(table.is_blank() for table in existing) else _BUCKET_GROWTH):
+        n_buckets = suitable
+    outgrown = [table for table in existing if table.layout.n_buckets < n_buckets]
+    run_together(warehouse.spark, [partial(table.compact, n_buckets) for table in outgrown])
+    return n_buckets
+
+
 @dataclass(frozen=True)
 class Hub(VaultModel):
     """One row per business key in the staged `column`, under its earliest and then smallest spelling."""
