@@ -61,8 +61,9 @@ _STATUS_COLUMNS = {
 }
 _REGION_COLUMNS = {"region_id": _Field(), "region_name": _Field(json_name="name")}
 
-# A text field written as a number with a fraction or an exponent. Parsers would respell it, and 6140.10 is not 6140.1.
-_NUMBER_AS_TEXT = r'("(?<=_id"|name"|_type")\s*+:\s*+)(-?\d++[.eE][\d.eE+-]*+)'
+# These may be written as a number with a fraction or an exponent. Parsers would respell it, and 6140.10 is not 6140.1.
+_TEXT_FIELDS = ("station_id", "name", "short_name", "region_id", "station_type")
+_FRACTIONAL_VALUE = r"\s*+:\s*+(-?\d++[.eE][\d.eE+-]*+)"
 
 STATUS_ATTRIBUTES = tuple(_STATUS_COLUMNS)
 N_COPIES = "n_copies"
@@ -176,12 +177,20 @@ def station_status_sql(spark: SparkSession, documents: str, information: str) ->
 
 def _element_array_sql(feed: Feed, fields: Sequence[str]) -> str:
     members = ", ".join(f"{name}: {_NESTED_TYPES.get(name, 'string')}" for name in dict.fromkeys(fields))
-    array, doc = f"array<struct<{members}>>", f"""regexp_replace(doc, {quoted(_NUMBER_AS_TEXT)}, '$1"$2"')"""
+    array, doc = f"array<struct<{members}>>", _quote_numbers_sql(fields)
     # The fast parser gives up on an array with a stray non-object; only then is the slower one asked.
     fast = f"from_json({doc}, 'data struct<{feed.array}: {array}>').data.{feed.array}"
     return f"coalesce({fast}, try_variant_get(try_parse_json({doc}), '$.data.{feed.array}', '{array}'))"
 
 
+def _quote_numbers_sql(fields: Sequence[str]) -> str:
+    """`doc` with such numbers quoted. A search per field is faster than one for all: it skips by the name's length."""
+    doc = "doc"
+    for key in (f'"{name}"' for name in _TEXT_FIELDS if name in fields):
+        doc = f"""regexp_replace({doc}, {quoted(key + _FRACTIONAL_VALUE)}, '{key}:"$1"')"""
+    return doc
+
+
 def _typed_sql(spark: SparkSession, documents: str, feed: Feed, known: Mapping[str, _Field], required: str) -> str:
     sources = {column: field.json_name or column for column, field in known.items()}
     exploded = f"SELECT ts, explode({_element_array_sql(feed, list(sources.values()))}) AS element FROM {documents}"
