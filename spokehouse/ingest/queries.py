@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.ingest import trip_csv
 from spokehouse.ingest.trips import redelivery_conflicts
 from spokehouse.ingest.weather import city_weather, export_weather
-from spokehouse.sources.datasets import TRIPS, dataset, read_source
+from spokehouse.sources.datasets import TRIPS, dataset, read_source, use_all_cores
 from spokehouse.sources.landing import is_trip_file
 from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.warehouse import Warehouse
@@ -57,4 +57,4 @@ def weather_daily_extract(
 
 
 def _accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_source(spark, folder, "trip_csv_lines").where(is_trip_file("file_path"))
+    return use_all_cores(read_source(spark, folder, "trip_csv_lines")).where(is_trip_file("file_path"))

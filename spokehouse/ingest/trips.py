@@ -60,7 +60,7 @@ class TripBatch:
         identified = {"trip_id": trip_id(), TRIP_DAY: utc_date("started_at")}
         deliveries = lines.where("line_no > 1 AND is_trip").drop("is_trip").withColumns(identified)
         days = [None, *distinct_dates(deliveries, TRIP_DAY)]
-        return cls(table, deliveries, days, table.read(days))
+        return cls(table, deliveries, days, table.locate(days))
 
     def apply(self, progress: Progress | None = None, by_path: bool = False) -> None:
         """Upsert the lines in order of file path and line number, all of them or none.
@@ -70,7 +70,10 @@ class TripBatch:
         placed = self.deliveries.withColumns(dict.fromkeys(_PLACES, F.struct(*LINE_ORDER)))
         updatable = (*UPDATABLE, _PLACES[1])
         batch = collapse_deliveries(placed, "trip_id", LINE_ORDER, updatable).drop(*LINE_ORDER)
-        upsert_into(self.table, self.days, batch, "trip_id", updatable, _PLACES if by_path else None, progress)
+        if self.table.is_blank(self.days):
+            self.table.append(batch, progress)
+        else:
+            upsert_into(self.table, self.stored, batch, "trip_id", updatable, _PLACES if by_path else None, progress)
 
     def report(self, files: list[FileInfo]) -> DataFrame:
         """Per file, the trips read from it, and how many of them were new."""

@@ -56,18 +56,17 @@ def upsert(
 
 def upsert_into(
     table: Table,
-    partitions: Sequence[Partition],
+    stored: DataFrame,
     batch: DataFrame,
     key: str,
     updatable: Sequence[str],
     places: tuple[str, str] | None = None,
     progress: Progress | None = None,
 ) -> None:
-    """`upsert` a batch whose keys lie in these partitions, rewriting just the folders in which a row changes."""
-    if table.is_blank(partitions):
-        table.append(batch, progress)
-        return
-    stored = table.locate(partitions)
+    """`upsert` a batch, rewriting just the folders in which a row changes.
+
+    `stored` is what `Table.locate` gives for the partitions in which the batch's keys can lie.
+    """
     same = (f"{_merged(name, key, updatable, places)} <=> stored.{name}" for name in stored.drop(FOLDER).columns)
     matches = F.expr(f"stored.{key} = batch.{key}")
     pairs = batch.alias("batch").join(stored.hint("merge").alias("stored"), matches, "left")
