@@ -67,17 +67,17 @@ def count_bigrams(
     """Count all pairs of adjacent units into a table of `(block, counts)`.
 
     `to_units` gives the units of some texts in order, with a zero after each text. The number of blocks is fixed, so
-    the counts of more than `tasks_per_sum` tasks are salted and summed in two steps.
+    the counts of more than `tasks_per_sum` tasks are salted. The shuffle that grows with the corpus takes a pair only
+    to its first unit's row; it is the sums that are copied to the row of the second.
     """
     texts = documents.select("text")
     n_tasks = texts.rdd.getNumPartitions()
     n_salts = isqrt(n_tasks) if n_tasks > tasks_per_sum else 1
     add_up = partial(group_records, consume=partial(_sum_block, layout), result_schema="block bigint, counts binary")
     group_bits = (n_salts * layout.n_blocks).bit_length()
-    blocks = add_up(texts, partial(_count_in_task, to_units, layout, n_salts), group_bits=group_bits, fan_out_bits=64)
-    if n_salts > 1:
-        blocks = add_up(blocks, _without_salt, group_bits=layout.n_blocks.bit_length())
-    return materialize(blocks)
+    sums = add_up(texts, partial(_count_in_task, to_units, layout, n_salts), group_bits=group_bits, fan_out_bits=64)
+    # Without a table in between, each task would need two Python workers at once.
+    return materialize(add_up(materialize(sums), partial(_both_ways, layout), group_bits=layout.n_blocks.bit_length()))
 
 
 def exchange_classes(
@@ -123,8 +123,7 @@ def _count_in_task(
     row_starts = layout.row_starts()
     for parts in filled_lists((to_units(chunk["text"]) for chunk in text_chunks(batches)), len, _TOKENS_AT_ONCE):
         units = np.concatenate(parts).astype(row_starts.dtype)
-        before = np.roll(units, 1)
-        cells, counts = count_values(np.append(row_starts[before] + units, row_starts[units] + layout.n_units + before))
+        cells, counts = count_values(row_starts[np.roll(units, 1)] + units)
         blocks, cells, counts = (column.astype(np.int32) for column in (*np.divmod(cells, layout.block_cells), counts))
         yield pa.table({"group": blocks + first_group, "cell": cells, "n": counts})
 
@@ -138,9 +137,15 @@ def _sum_block(layout: Layout, tables: Iterator[pa.Table]) -> Iterator[pa.Table]
     yield pa.table({"block": [block], "counts": [pack(pa.table({"cell": cells.astype(np.int32), "n": totals[cells]}))]})
 
 
-def _without_salt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _both_ways(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The counts of each unit's followers, without their salt, and the same counts in the rows of those followers."""
+    row_starts = layout.row_starts()
     for block, cells, counts in _blocks(batches):
         yield pa.table({"group": np.full(len(cells), block, np.int32), "cell": cells, "n": counts})
+        rows, followers = np.divmod(cells, layout.row_cells)
+        leaders = rows * layout.n_blocks + block
+        blocks, cells = np.divmod(row_starts[followers] + (layout.n_units + leaders), layout.block_cells)
+        yield pa.table({"group": blocks.astype(np.int32), "cell": cells.astype(np.int32), "n": counts})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
