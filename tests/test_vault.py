@@ -86,6 +86,28 @@ def test_a_trip_load_opens_only_the_months_of_its_batch(spark, warehouse):
     assert [table.read([MARCH.date()]).count() for table in tables] == [2] * 4
 
 
+def test_a_later_trip_load_reads_its_batch_once(spark, warehouse):
+    staged, n_reads = staged_trips(spark, JANUARY, ("a", "S1", "member")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    models.HUB_TRIP.load(warehouse, staged)
+    models.HUB_TRIP.load(warehouse, staged.mapInArrow(counted, staged.schema))
+    assert (n_reads.value, warehouse.read("hub_trip").count()) == (1, 1)
+
+
+def test_buckets_grow_with_the_stored_rows_too(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("spokehouse.operators.vault._WRITES_PER_MEASURE", 1)
+    monkeypatch.setattr(Warehouse, "buckets_for", lambda _, batch, *stored: 9 if stored else 2)
+    for keys in ("ab", "bc"):
+        models.HUB_TRIP.load(warehouse, staged_trips(spark, JANUARY, *((key, None, None) for key in keys)))
+    assert warehouse.table("hub_trip").layout.n_buckets == 9
+    assert rows_of(warehouse.read("hub_trip"), "bk_trip_id") == [("a",), ("b",), ("c",)]
+
+
 def test_a_trip_whose_start_was_edited_is_found_in_any_month_and_buckets_grow(spark, warehouse, monkeypatch):
     original = trip(started_at=JANUARY)
     for n_buckets, rows in ((2, [original]), (9, [trip(trip_id=original[0], started_at=MARCH), trip()])):
