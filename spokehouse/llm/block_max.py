@@ -31,7 +31,7 @@ class BlockMaxIndex:
     """
 
     def __init__(self, terms: np.ndarray, lengths: np.ndarray, threshold: float, block_size: int = BLOCK_SIZE):
-        self._threshold = threshold - _ROUNDING
+        self._threshold, self._block_size = threshold - _ROUNDING, block_size
         self._n_terms, self._n_blocks = int(terms.max()) + 1, -(-len(lengths) // block_size)
         postings, frequencies = count_values(owners_of(lengths) * self._n_terms + terms)
         entries, terms = np.divmod(postings, self._n_terms)
@@ -71,6 +71,15 @@ class BlockMaxIndex:
                 for entry, score in self._search_block(terms[start:end], block):
                     yield query, entry, score
 
+    def best_score(self, terms: np.ndarray, first: int, end: int) -> float:
+        """The highest score of one query among the entries from `first` up to `end`, even if below the threshold."""
+        keys = np.unique(terms).astype(np.int64) * self._n_blocks
+        wanted = keys + first // self._block_size, keys + (end - 1) // self._block_size + 1
+        starts, ends = self._run_bounds[np.searchsorted(self._run_keys, wanted)]
+        places = ranges(starts, ends - starts)
+        places = places[(self._entries[places] >= first) & (self._entries[places] < end)]
+        return float(np.bincount(self._entries[places] - first, self._impacts[places], 1).max())
+
     def _live_blocks(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The queries and blocks for which the block maxima of the query's terms could reach the threshold."""
         n_runs = self._n_rare_runs[terms]

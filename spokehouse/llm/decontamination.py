@@ -2,12 +2,14 @@
 
 The items are indexed for BM25, and every passage of every document is a query. Retrieval ignores word order, so
 it finds edited and reformatted copies; whatever it finds is then verified by the word runs that the document shares
-with the item's question and with its answer. The texts are read where they lie and never shuffled.
+with the item's question and with its answer. An excerpt of common words can have any score, however low, so an index
+of those runs adds every other passage that holds a leak. The texts are read where they lie and never shuffled.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from spokehouse.llm.arrays import owners_of, ranges, split_words, starts_of
 from spokehouse.llm.block_max import BlockMaxIndex
 from spokehouse.llm.corpus import over_texts, row_key, whole_row
+from spokehouse.llm.word_runs import RunIndex
 from spokehouse.session import union_all
 from spokehouse.sources.scratch import lookup_table, materialize
 
@@ -42,6 +45,9 @@ class LeakRule:
     The item has leaked if all its parts reach `min_overlap`, with `min_words` words between them, or if one part does
     with `min_words_alone`, or if an excerpt shares `min_excerpt_words` whatever the item's length. So items of fewer
     than `min_words` words, which any text may hold, never leak.
+
+    A passage around which the item has leaked is retrieved whatever its score. "Around" reaches as many words to
+    either side as the item has. The runs of an excerpt may lead from the question into the answer.
     """
 
     min_score: float = 0.5
@@ -51,6 +57,16 @@ class LeakRule:
     min_words_alone: int = 10
     min_excerpt_words: int = 13
 
+    def is_met(self, shared: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether so many shared words of parts of these lengths make a leak.
+
+        The last axis has the question, the answer, and then any words that only runs across their seam share.
+        """
+        in_parts = shared[..., :2]
+        is_reached = in_parts >= self.min_overlap * lengths[..., :2]
+        needed = np.where(is_reached.all(axis=-1), self.min_words, self.min_words_alone)
+        return ((in_parts * is_reached).sum(axis=-1) >= needed) | (shared.sum(axis=-1) >= self.min_excerpt_words)
+
 
 def find_leaks(
     documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES
@@ -121,6 +137,7 @@ class ItemMatcher:
         self._piece_items = owners_of(n_pieces)
         piece_lengths = (lengths[self._piece_items] + ranges(0, n_pieces)) // n_pieces[self._piece_items]
         self._index = BlockMaxIndex(self._terms, piece_lengths, rule.min_score) if len(words) else None
+        self._runs = RunIndex(self._terms, part_lengths.reshape(-1, 2), rule.run_words) if len(words) else None
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         words, n_words = _plain_words(texts)
@@ -129,15 +146,29 @@ class ItemMatcher:
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (row, item), hits in self._retrieve(terms, n_words).items():
             text = terms[first_words[row] : first_words[row] + n_words[row]]
-            if overlaps := self._verify(item, text, [start for start, _ in hits]):
-                leaks[row].append((self._item_ids[item], round(max(score for _, score in hits), 9), *overlaps))
+            if overlaps := self._verify(item, text, sorted(hits)):
+                leaks[row].append((self._item_ids[item], round(max(hits.values()), 9), *overlaps))
         return pa.array(leaks, _LEAKS)
 
-    def _retrieve(self, terms: np.ndarray, n_words: np.ndarray) -> dict[tuple[int, int], list[tuple[int, float]]]:
-        """Per text and item: the first word and the score of each passage that retrieves a piece of the item."""
-        hits = defaultdict(list)
+    def _retrieve(self, terms: np.ndarray, n_words: np.ndarray) -> dict[tuple[int, int], dict[int, float]]:
+        """Per text and item: the first word and the best score of each passage that retrieves the item."""
+        hits = defaultdict(dict)
         if self._index is None:
             return hits
+        for row, item, start, score in self._high_scores(terms, n_words):
+            hits[row, item][start] = max(score, hits[row, item].get(start, 0.0))
+        first_words = starts_of(n_words)
+        for row, item, starts in self._runs.search(terms, n_words, PIECE_WORDS, self._rule.is_met):
+            text = terms[first_words[row] : first_words[row] + n_words[row]]
+            pieces = np.searchsorted(self._piece_items, (item, item + 1))
+            for start in starts:
+                if start not in hits.get((row, item), ()) and self._verify(item, text, [start]):
+                    passage = text[start : start + 2 * PIECE_WORDS]
+                    hits[row, item][start] = self._index.best_score(passage[passage >= 0], *pieces)
+        return hits
+
+    def _high_scores(self, terms: np.ndarray, n_words: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """The text, item, passage start and score wherever a passage gets the rule's `min_score` of a piece."""
         n_passages = -(-n_words // PIECE_WORDS)
         first_passages, passage_rows = starts_of(n_passages), owners_of(n_passages)
         is_indexed = terms >= 0
@@ -146,8 +177,7 @@ class ItemMatcher:
         queries = np.concatenate([passages, passages[steps > 0] - 1])
         for passage, piece, score in self._index.search(queries, np.concatenate([terms, terms[steps > 0]])):
             row = passage_rows[passage]
-            hits[row, self._piece_items[piece]].append(((passage - first_passages[row]) * PIECE_WORDS, score))
-        return hits
+            yield row, self._piece_items[piece], (passage - first_passages[row]) * PIECE_WORDS, score
 
     def _verify(self, item: int, text: np.ndarray, passage_starts: list[int]) -> list[float | None] | None:
         """The overlaps of question and answer with the text around the passages, if they make a leak."""
@@ -159,10 +189,10 @@ class ItemMatcher:
             read_to = last
 
         parts = [self._terms[start:middle].tolist(), self._terms[middle:end].tolist()]
-        shared = [_words_in_shared_runs(part, around, self._rule.run_words) for part in parts]
-        reached = [n for n, part in zip(shared, parts) if n >= self._rule.min_overlap * len(part)]
-        needed = self._rule.min_words if len(reached) == len(parts) else self._rule.min_words_alone
-        if sum(reached) < needed and sum(shared) < self._rule.min_excerpt_words:
+        question, answer = (_words_in_shared_runs(part, around, self._rule.run_words) for part in parts)
+        whole = _words_in_shared_runs(parts[0] + parts[1], around, self._rule.run_words)
+        shared = [len(question), len(answer), len(whole - question - {len(parts[0]) + place for place in answer})]
+        if not self._rule.is_met(np.array(shared), np.array([middle - start, end - middle])):
             return None
         return [n / len(part) if part else None for n, part in zip(shared, parts)]
 
@@ -171,8 +201,8 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM \n]+", " "))
 
 
-def _words_in_shared_runs(part: list[int], text: list[int], run_words: int) -> int:
+def _words_in_shared_runs(part: list[int], text: list[int], run_words: int) -> set[int]:
     width = min(run_words, len(part))
     runs_of_text = set(zip(*(text[shift:] for shift in range(width))))
     runs = enumerate(zip(*(part[shift:] for shift in range(width))))
-    return len({start + shift for start, run in runs if run in runs_of_text for shift in range(width)})
+    return {start + shift for start, run in runs if run in runs_of_text for shift in range(width)}

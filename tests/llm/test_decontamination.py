@@ -8,11 +8,20 @@ from math import log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.llm.block_max import K1, B, BlockMaxIndex
-from spokehouse.llm.decontamination import contamination_report, drop_contaminated, find_leaks, split_items
+from spokehouse.llm.decontamination import (
+    PIECE_WORDS,
+    ItemMatcher,
+    LeakRule,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+    split_items,
+)
 from spokehouse.llm.queries import benchmark_contamination
 from spokehouse.session import small_frame
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -23,6 +32,11 @@ def items(spark, rows):
     return with_clashing_columns(small_frame(spark, rows, "item_id bigint, question string, answer string"))
 
 
+def matcher_of(parts, rule=LeakRule()):
+    rows = [{"item_id": at, "question": question, "answer": answer} for at, (question, answer) in enumerate(parts)]
+    return ItemMatcher(pa.Table.from_pylist(rows), rule)
+
+
 @pytest.mark.parametrize(("threshold", "block_size"), [(0.2, 4), (0.5, 1), (0.5, 16), (1.0, 7)])
 def test_pruning_finds_exactly_what_scoring_everything_finds(threshold, block_size):
     random = np.random.default_rng(4)
@@ -72,6 +86,49 @@ def test_copies_are_caught_and_everything_else_is_left_alone(spark, index_bytes)
     assert rows_of(kept, "doc_id") == [(1,), *((100 + at,) for at in range(len(clean))), (None,)]
 
 
+def test_excerpts_leak_at_every_offset():
+    random = Random(5)
+    parts = [(prose(random, n), prose(random, m)) for n, m in ((64, 0), (32, 0), (45, 10), (10, 50))]
+    excerpts = [(2, parts[2][1]), (3, parts[3][0])]
+    for item, words in enumerate(" ".join(both).split() for both in parts):
+        excerpts += [(item, " ".join(words[at : at + n])) for n in range(13, 31) for at in range(len(words) - n + 1)]
+    texts = [f"{prose(random, at % 70)} {excerpt} {prose(random, 20)}" for at, (_, excerpt) in enumerate(excerpts)]
+    found = matcher_of(parts).leaks_in(pa.array(texts)).to_pylist()
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[item] for item, _ in excerpts]
+    all_scored = matcher_of(parts, LeakRule(min_score=1e-6)).leaks_in(pa.array(texts)).to_pylist()
+    assert [leak["score"] for (leak,) in found] == pytest.approx([leak["score"] for (leak,) in all_scored])
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(run_words=5, min_words=2)])
+def test_retrieval_loses_nothing_that_verifying_every_passage_finds(rule):
+    random = Random(6)
+    lengths = ((40, 20), (12, 1), (3, 2), (2, 2), (0, 0), (0, 7), (130, 9))
+    parts = [(prose(random, n), prose(random, m)) for n, m in lengths] + [("la " * 14, prose(random, 30))]
+    texts = []
+    for _ in range(300):
+        words = " ".join(random.choice(parts)).split()
+        starts = [random.randint(0, max(len(words) - 3, 0)) for _ in range(random.randint(1, 5))]
+        scraps = [" ".join(words[at : at + random.randint(2, 14)]) for at in starts]
+        texts.append(" ".join(f"{prose(random, random.randint(0, 60))} {scrap}" for scrap in scraps))
+
+    def n_shared(part: list[str], around: str) -> int:
+        width = min(rule.run_words, len(part))
+        starts = [at for at in range(len(part) - width + 1) if f" {' '.join(part[at : at + width])} " in around]
+        return len({at + shift for at in starts for shift in range(width)})
+
+    def holds(words: list[str], item: list[list[str]]) -> bool:
+        reach = sum(map(len, item))
+        starts = range(0, len(words), PIECE_WORDS)
+        arounds = [" ".join(words[max(at - reach, 0) : at + 2 * PIECE_WORDS + reach]) for at in starts]
+        shared = [[n_shared(part, f" {around} ") for part in item] for around in arounds]
+        return bool(shared) and rule.is_met(np.array(shared), np.array(list(map(len, item)))).any()
+
+    split = [[part.split() for part in both] for both in parts]
+    expected = {(row, at) for row, text in enumerate(texts) for at, x in enumerate(split) if holds(text.split(), x)}
+    found = matcher_of(parts, rule).leaks_in(pa.array(texts)).to_pylist()
+    assert expected and expected <= {(row, leak["item_id"]) for row, leaks in enumerate(found) for leak in leaks}
+
+
 def test_either_table_may_be_empty(spark):
     assert find_leaks(documents(spark, [(1, "some text")]), items(spark, [])).collect() == []
     empty = documents(spark, [])
