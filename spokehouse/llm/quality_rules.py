@@ -75,8 +75,9 @@ def drop_low_quality(
 
 
 def count_documents(documents: DataFrame, *carried: Column | str) -> DataFrame:
-    """The `carried` columns, `lang`, `source`, the text's counts and `base_failed`."""
-    counted = documents.select(*carried, "lang", "source", text_counts("text").alias("counts"))
+    """The `carried` columns, `lang`, `source`, the `text_hash`, the text's counts and `base_failed`."""
+    text_hash = F.xxhash64("text").alias("text_hash")
+    counted = documents.select(*carried, "lang", "source", text_hash, text_counts("text").alias("counts"))
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return counted.select("*", "counts.*").drop("counts").withColumn("base_failed", base_failed)
 
@@ -84,9 +85,9 @@ def count_documents(documents: DataFrame, *carried: Column | str) -> DataFrame:
 def sketch_signals(counted: DataFrame) -> DataFrame:
     """A sketch per `lang`, `source` and `signal` of the documents that pass the base rule.
 
-    Documents with equal counts enter once, so that a flood of copies doesn't become its group's norm.
+    Every distinct text of a group enters once, so that a flood of copies doesn't become the group's norm.
     """
-    distinct = counted.select("lang", "source", "base_failed", *COUNTS).distinct()
+    distinct = counted.select("lang", "source", "text_hash", "base_failed", *COUNTS).distinct()
     values = F.create_map(*(part for signal in SIGNALS for part in (F.lit(signal.name), _value(signal))))
     signals = distinct.select("lang", "source", F.explode(values).alias("signal", "value"))
     return build_sketches(signals, ["lang", "source", "signal"], "value")

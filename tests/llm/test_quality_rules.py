@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from spokehouse.llm.quality_rules import drop_low_quality, judge_quality
+from spokehouse.llm.quality_rules import count_documents, drop_low_quality, judge_quality, sketch_signals
 from spokehouse.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from spokehouse.llm.queries import quality_verdicts
 from spokehouse.session import small_frame
@@ -74,6 +74,20 @@ def test_limits_follow_each_source_and_ignore_floods_of_copies(spark):
     assert rows_of(kept, "doc_id") == [(0,), *((at,) for at in range(364))]
 
 
+@pytest.mark.parametrize("n_rows", [2_000, 200_000])
+def test_short_texts_get_the_same_verdicts_in_a_group_of_any_size(spark, n_rows):
+    # All texts differ, but the clean ones have few distinct counts. Three in forty are junk, with varied counts.
+    words = "transform(sequence(1, 10 + id % 21), at -> CAST(10000000 + 31 * id + at AS string))"
+    symbols = "repeat('#', IF(id % 40 < 3, 20 + pmod(hash(id), 40), 0))"
+    text = f"array_join({words}, ' ') || {symbols} AS text"
+    frame = spark.range(n_rows).selectExpr("id AS doc_id", text, "'en' AS lang", "'web' AS source")
+
+    verdicts = judge_quality(frame).selectExpr("doc_id % 40 < 3 AS is_junk", "kept").distinct()
+    assert rows_of(verdicts) == [(False, True), (True, False)]
+    sizes = sketch_signals(count_documents(frame)).groupBy("signal").sum("n")
+    assert {n for _, n in sizes.collect()} == {n_rows}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
