@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,21 +24,38 @@ _POSTINGS_AT_ONCE = 1 << 21
 _ROUNDING = 1e-9
 
 
+class Collection(NamedTuple):
+    """What BM25 takes from all entries together. `n_holders` says for each term how many entries hold it."""
+
+    n_entries: int
+    mean_length: float
+    n_holders: np.ndarray
+
+
 class BlockMaxIndex:
     """Entries are given as their term numbers, one entry after another, and their `lengths`; none is empty.
 
     A query is a set of terms. An entry's score is its BM25 score as a share of what a query of all its own terms
-    would get, so one `threshold` in (0, 1] suits entries of all lengths.
+    would get, so one `threshold` in (0, 1] suits entries of all lengths. If the entries are a share of a larger
+    `collection`, they score as they would in one index of it all.
     """
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, threshold: float, block_size: int = BLOCK_SIZE):
+    def __init__(
+        self,
+        terms: np.ndarray,
+        lengths: np.ndarray,
+        threshold: float,
+        block_size: int = BLOCK_SIZE,
+        collection: Collection | None = None,
+    ):
         self._threshold, self._block_size = threshold - _ROUNDING, block_size
         self._n_terms, self._n_blocks = int(terms.max()) + 1, -(-len(lengths) // block_size)
         postings, frequencies = count_values(owners_of(lengths) * self._n_terms + terms)
         entries, terms = np.divmod(postings, self._n_terms)
-        n_holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - n_holders + 0.5) / (n_holders + 0.5))
-        weights = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * lengths[entries] / lengths.mean()))
+        n_entries, mean_length, n_holders = collection or Collection(len(lengths), lengths.mean(), np.bincount(terms))
+        n_holders = n_holders[terms]
+        rarity = np.log1p((n_entries - n_holders + 0.5) / (n_holders + 0.5))
+        weights = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * lengths[entries] / mean_length))
         impacts = weights / np.bincount(entries, weights)[entries]
         is_common = _among_commonest(entries, n_holders, impacts, threshold / 4)
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from spokehouse.llm.arrays import owners_of, ranges, split_words, starts_of
-from spokehouse.llm.block_max import BlockMaxIndex
+from spokehouse.llm.arrays import list_array, owners_of, ranges, split_words, starts_of
+from spokehouse.llm.block_max import BlockMaxIndex, Collection
 from spokehouse.llm.corpus import over_texts, row_key, whole_row
 from spokehouse.llm.word_runs import RunIndex
 from spokehouse.session import union_all
@@ -78,15 +78,19 @@ def find_leaks(
     searched to their end, and repeated rows or items give one row. Either table may be empty.
 
     The items are measured first. One index takes about `index_bytes` of their text, and each index is one pass.
+    All indexes weigh words by the whole benchmark, so their number doesn't change the result.
     """
     parts = (F.make_valid_utf8(part).alias(part) for part in ("question", "answer"))
     items = items.select(F.col("item_id").cast("bigint"), *parts)
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")) + 16)).first()[0] or 0
     n_indexes = n_bytes // index_bytes + 1
+    index_number = F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))
+    statistics = _word_statistics(items.distinct().withColumn("index", index_number)) if n_indexes > 1 else None
     found = []
     for number in range(n_indexes):
-        own_items = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number).distinct().toArrow()
-        matcher = ItemMatcher(own_items.sort_by([(name, "ascending") for name in items.columns]), rule)
+        own_items = items.where(index_number == number).distinct().toArrow()
+        own_words = None if statistics is None else statistics.where(F.col("index") == number).toArrow()
+        matcher = ItemMatcher(own_items.sort_by([(name, "ascending") for name in items.columns]), rule, own_words)
         leaks = over_texts(matcher.leaks_in, from_arrow_type(_LEAKS).simpleString(), F.make_valid_utf8("text"))
         # An inner explode would make the optimizer filter on the list first, and so search every text twice.
         searched = documents.select(row_key(), F.explode_outer(leaks).alias("leak"))
@@ -122,9 +126,12 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 
 class ItemMatcher:
-    """The index over some items, and their words for verifying what it retrieves."""
+    """The index over some items, and their words for verifying what it retrieves.
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    Unless the items are the whole benchmark, `statistics` has the rows of `_word_statistics` for their words.
+    """
+
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: pa.Table | None = None):
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
         parts = [part for item in zip(items["question"].to_pylist(), items["answer"].to_pylist()) for part in item]
         words, part_lengths = _plain_words(pa.array(parts, pa.string()))
@@ -132,12 +139,13 @@ class ItemMatcher:
         self._vocabulary, self._terms = encoded.dictionary, encoded.indices.to_numpy()
         self._part_bounds = np.append(0, np.cumsum(part_lengths))
 
-        lengths = part_lengths.reshape(-1, 2).sum(axis=1)
-        n_pieces = -(-lengths // PIECE_WORDS)
+        n_pieces, piece_lengths = _cut_pieces(part_lengths.reshape(-1, 2).sum(axis=1))
         self._piece_items = owners_of(n_pieces)
-        piece_lengths = (lengths[self._piece_items] + ranges(0, n_pieces)) // n_pieces[self._piece_items]
-        self._index = BlockMaxIndex(self._terms, piece_lengths, rule.min_score) if len(words) else None
-        self._runs = RunIndex(self._terms, part_lengths.reshape(-1, 2), rule.run_words) if len(words) else None
+        self._index = self._runs = None
+        if len(words):
+            collection = None if statistics is None else _collection(statistics, self._vocabulary)
+            self._index = BlockMaxIndex(self._terms, piece_lengths, rule.min_score, collection=collection)
+            self._runs = RunIndex(self._terms, part_lengths.reshape(-1, 2), rule.run_words)
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         words, n_words = _plain_words(texts)
@@ -197,6 +205,35 @@ class ItemMatcher:
         return [n / len(part) if part else None for n, part in zip(shared, parts)]
 
 
+def _word_statistics(items: DataFrame) -> DataFrame:
+    """Each `index` and `word` of it, with the word's `n_holders` among all `n_pieces` pieces of `n_words` in all."""
+    cut = over_texts(_pieces_of, "array<array<string>>", F.concat_ws(" ", "question", "answer"))
+    pieces = materialize(items.select("index", F.explode_outer(cut).alias("words"))).where("words IS NOT NULL")
+    n_pieces, n_words = pieces.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()
+    held = pieces.select("index", F.explode(F.array_distinct("words")).alias("word")).groupBy("index", "word").count()
+    statistics = held.selectExpr("index", "word", "sum(count) OVER (PARTITION BY word) AS n_holders")
+    return materialize(statistics.withColumns({"n_pieces": F.lit(n_pieces), "n_words": F.lit(n_words)}))
+
+
+def _collection(statistics: pa.Table, vocabulary: pa.Array) -> Collection:
+    places = pc.index_in(vocabulary, statistics["word"].combine_chunks().cast(vocabulary.type))
+    n_pieces, n_words = (statistics[name][0].as_py() for name in ("n_pieces", "n_words"))
+    return Collection(n_pieces, n_words / n_pieces, statistics["n_holders"].take(places).to_numpy())
+
+
+def _cut_pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many pieces items of these lengths have, and the length of each piece."""
+    n_pieces = -(-lengths // PIECE_WORDS)
+    items = owners_of(n_pieces)
+    return n_pieces, (lengths[items] + ranges(0, n_pieces)) // n_pieces[items]
+
+
+def _pieces_of(texts: pa.Array) -> pa.Array:
+    words, lengths = _plain_words(texts)
+    n_pieces, piece_lengths = _cut_pieces(lengths)
+    return list_array(list_array(words, piece_lengths), n_pieces)
+
+
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM \n]+", " "))
 

@@ -129,6 +129,15 @@ def test_retrieval_loses_nothing_that_verifying_every_passage_finds(rule):
     assert expected and expected <= {(row, leak["item_id"]) for row, leaks in enumerate(found) for leak in leaks}
 
 
+def test_the_number_of_indexes_changes_no_score(spark):
+    random = Random(7)
+    known = [(at, prose(random, 20 + 3 * at), prose(random, 6)) for at in range(12)]
+    frame = documents(spark, [(at, " ".join(question.split()[2:18])) for at, question, _ in known])
+    benchmark = items(spark, [*known, known[0], (12, None, None)])
+    one, several = (sorted(find_leaks(frame, benchmark, index_bytes=n).collect()) for n in (10**6, 2000))
+    assert len(one) == len(known) and several == one
+
+
 def test_either_table_may_be_empty(spark):
     assert find_leaks(documents(spark, [(1, "some text")]), items(spark, [])).collect() == []
     empty = documents(spark, [])
