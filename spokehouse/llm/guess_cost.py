@@ -7,6 +7,7 @@ logarithms of a number of guesses, so the costs of a value's pieces add up.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from math import inf, log10
 from typing import NamedTuple
@@ -40,14 +41,13 @@ JOIN_COST = 0.5
 """What each piece after the first adds, since its kind must be guessed as well."""
 
 _SHORTEST_PIECE = 3
-_LONGEST_WALK = 16
+_LONGEST_DATE = 10
 _YEARS = 140
 _DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19\d\d|20[0-3]\d)"
 _DATE = re.compile(
     rf"(?:{_DAY}([-/._]?){_MONTH}\1|{_MONTH}([-/._]?){_DAY}\2)(?:{_YEAR}|\d\d)|{_YEAR}([-/._]?){_MONTH}\3{_DAY}", re.A
 )
 _LONE_YEAR = re.compile(_YEAR, re.A)
-_REPEATS = (re.compile(r"(.{1,12}?)\1{1,255}", re.S), re.compile(r"(.{1,12})\1{1,255}", re.S))
 _PLAIN_LETTERS = str.maketrans(LOOK_ALIKES)
 _KEYS = {
     key: (row, indent + column, shifted)
@@ -66,6 +66,10 @@ class Piece(NamedTuple):
     cost: float
 
 
+Growing = tuple[Piece, Iterator[Piece]]
+"""A walk or repeat, and the ever longer ones with the same start."""
+
+
 class GuessModel:
     """Prices values. `ranked_words` are a language's ordinary words in lower case, most common first."""
 
@@ -73,19 +77,36 @@ class GuessModel:
         lists = (("word", ranked_words), ("placeholder", PLACEHOLDER_WORDS), ("password", COMMON_PASSWORDS))
         self._entries = {word: (kind, log10(rank)) for kind, words in lists for rank, word in enumerate(words, 2)}
         self._prefixes = {word[:length] for word in self._entries for length in range(_SHORTEST_PIECE, len(word) + 1)}
+        self._longest_pattern = max(_LONGEST_DATE, *map(len, self._entries))
 
     def segment(self, value: str) -> tuple[float, list[Piece]]:
-        """The least cost of a value, and the pieces that reach it. Time and memory are linear in its length."""
+        """The least cost of a value, and the pieces that reach it.
+
+        Work is nearly linear in its length, but each distinct rotation of a repeated unit is segmented on its own.
+        """
+        return self._segment(value, {})
+
+    def _segment(self, value: str, unit_costs: dict[str, float]) -> tuple[float, list[Piece]]:
         best = [-JOIN_COST] + [inf] * len(value)
         last_pieces: list[Piece | None] = [None] * (len(value) + 1)
-        unit_costs: dict[str, float] = {}
+        repeats = _find_repeats(value)
+        # The walks and repeats that have reached an end, by that end and then by their period.
+        reached: dict[int, dict[int, list[Growing]]] = defaultdict(lambda: defaultdict(list))
         brute = Piece("brute", 0, 0, 0.0)
         for start, character in enumerate(value):
             # The cheapest brute-force span that covers this character extends the previous one or starts here.
             if best[start] < best[brute.start] + brute.cost:
                 brute = Piece("brute", start, start, 0.0)
             brute = Piece("brute", brute.start, start + 1, brute.cost + character_cost(character))
-            for piece in (brute, *self.patterns_at(value, start, unit_costs)):
+            options = [brute, *self._words_at(value, start), *_dates_at(value, start)]
+            ended = reached.pop(start, {})
+            series = [(period, longer) for period, rivals in ended.items() for longer in _worth_growing(rivals, best)]
+            series += self._series_at(value, start, repeats.get(start, ()), unit_costs)
+            for period, longer in series:
+                if piece := next(longer, None):
+                    options.append(piece)
+                    reached[piece.end][period].append((piece, longer))
+            for piece in options:
                 total = best[piece.start] + JOIN_COST + piece.cost
                 if total < best[piece.end]:
                     best[piece.end], last_pieces[piece.end] = total, piece
@@ -99,14 +120,27 @@ class GuessModel:
         """The pieces other than brute force that begin at `start`. `unit_costs` remembers what repeats are made of."""
         yield from self._words_at(value, start)
         yield from _dates_at(value, start)
-        yield from _walks_at(value, start)
-        for pattern in _REPEATS:
-            if not (repeat := pattern.match(value, start)):
-                break
-            unit = repeat[1]
-            if unit not in unit_costs:
-                unit_costs[unit] = self.segment(unit)[0]
-            yield Piece("repeat", start, repeat.end(), unit_costs[unit] + log10(len(repeat[0]) // len(unit)))
+        for _, pieces in self._series_at(value, start, _find_repeats(value).get(start, ()), unit_costs):
+            yield from pieces
+
+    def _series_at(
+        self, value: str, start: int, repeats: Sequence[tuple[int, int]], unit_costs: dict[str, float]
+    ) -> Iterator[tuple[int, Iterator[Piece]]]:
+        """The period and the ever longer pieces of each repeat from `start`, and of the walk, whose period is zero."""
+        yield 0, _walks_at(value, start)
+        for period, end in repeats:
+            cost = self._unit_cost(value[start : start + period], unit_costs)
+            yield period, _copies(start, end, period, cost)
+            # Several copies that a word or date spans, as in 2020, can make a cheaper unit than one copy.
+            for length in range(2 * period, min(period + self._longest_pattern, (end - start) // 2) + 1, period):
+                joint_cost = self._unit_cost(value[start : start + length], unit_costs)
+                if joint_cost < cost + log10(length // period):
+                    yield length, _copies(start, end, length, joint_cost)
+
+    def _unit_cost(self, unit: str, unit_costs: dict[str, float]) -> float:
+        if unit not in unit_costs:
+            unit_costs[unit] = self._segment(unit, unit_costs)[0]
+        return unit_costs[unit]
 
     def _words_at(self, value: str, start: int) -> Iterator[Piece]:
         for end in range(start + _SHORTEST_PIECE, len(value) + 1):
@@ -127,12 +161,57 @@ def character_cost(character: str) -> float:
     return 1.0 if character.isdigit() else log10(26)
 
 
+def _worth_growing(rivals: list[Growing], best: list[float]) -> list[Iterator[Piece]]:
+    """Of pieces with the same period and end, the continuations of those that can still become the cheapest.
+
+    From here on their costs rise alike but for the logarithm of their length, which rises less for a longer piece.
+    """
+    kept: list[tuple[float, float, Iterator[Piece]]] = []
+    for piece, longer in sorted(rivals, key=lambda rival: rival[0].start):
+        total = best[piece.start] + piece.cost
+        without_length = total - log10(piece.end - piece.start)
+        while kept and without_length < kept[-1][1]:
+            kept.pop()
+        if not kept or total < kept[-1][0]:
+            kept.append((total, without_length, longer))
+    return [longer for _, _, longer in kept]
+
+
+def _find_repeats(value: str) -> dict[int, list[tuple[int, int]]]:
+    """Per place where two copies of a unit begin, the unit being no repeat itself: its length and where copying ends.
+
+    Two copies match in as many consecutive places as the unit is long, so one probe per period meets them all.
+    """
+    found = defaultdict(list)
+    for period in range(1, len(value) // 2 + 1):
+        for probe in range(0, len(value) - period, period):
+            start, end = probe, probe + period
+            if value[start] != value[end]:
+                continue
+            # A repeat that is already known was listed at this probe or at the one before.
+            known = (*found.get(probe, ()), *found.get(probe - period, ()))
+            if any(period % known_period == 0 and end < known_end for known_period, known_end in known):
+                continue
+            while start and value[start - 1] == value[start - 1 + period]:
+                start -= 1
+            while end < len(value) and value[end] == value[end - period]:
+                end += 1
+            for place in range(start, end - 2 * period + 1):
+                found[place].append((period, end))
+    return found
+
+
+def _copies(start: int, end: int, period: int, unit_cost: float) -> Iterator[Piece]:
+    for count in range(2, (end - start) // period + 1):
+        yield Piece("repeat", start, start + count * period, unit_cost + log10(count))
+
+
 def _dates_at(value: str, start: int) -> Iterator[Piece]:
     if not value[start].isdigit():
         return
     if _LONE_YEAR.match(value, start):
         yield Piece("date", start, start + 4, log10(_YEARS))
-    for end in range(start + 6, min(start + 10, len(value)) + 1):
+    for end in range(start + 6, min(start + _LONGEST_DATE, len(value)) + 1):
         if _DATE.fullmatch(value, start, end):
             n_separators = 1 if value[start:end].isdigit() else 4
             yield Piece("date", start, end, log10(365 * _YEARS * n_separators))
@@ -141,7 +220,7 @@ def _dates_at(value: str, start: int) -> Iterator[Piece]:
 def _walks_at(value: str, start: int) -> Iterator[Piece]:
     """Runs of neighbouring keys. Their first key, their length, each turn and each change of shift is guessed."""
     cost, heading = log10(len(_KEYS) / 2), None
-    for end in range(start + 2, min(start + _LONGEST_WALK, len(value)) + 1):
+    for end in range(start + 2, len(value) + 1):
         here, there = _KEYS.get(value[end - 2]), _KEYS.get(value[end - 1])
         if not here or not there:
             return
