@@ -1,5 +1,8 @@
+import pytest
+
 from spokehouse.operators import merge
 from spokehouse.session import small_frame
+from spokehouse.sources.table import Layout
 from tests.support.compare import rows_of
 from tests.support.conditions import plan_of
 
@@ -22,3 +25,22 @@ def test_an_upsert_keeps_first_values_and_takes_last_updates_even_if_they_are_nu
     batch = small_frame(spark, deliveries, "key string, line_no int, name string, size int")
     merged = merge.upsert(stored, merge.collapse_deliveries(batch, "key", ["line_no"], ["size"]), "key", ["size"])
     assert rows_of(merged) == [("known", None, None), ("new", None, 8), ("untouched", "old", 2)]
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 20])
+def test_a_key_filter_of_any_size_loses_no_row_and_no_match(spark, monkeypatch, n_words):
+    monkeypatch.setattr(merge, "_FILTER_WORDS", n_words)
+    rows = small_frame(spark, zip([*range(300), 7, None]), "key int")
+    candidates, others = merge.split_by_keys(rows, rows.where("key < 20"))
+    assert rows_of(candidates.union(others)) == rows_of(rows)
+    assert others.where("key < 20").isEmpty() and others.count() > 150
+
+
+@pytest.mark.parametrize("layout", [Layout("part", rebalance=True), Layout("part", bucket_by="key", n_buckets=2)])
+def test_removed_keys_are_not_broadcast(spark, warehouse, monkeypatch, layout):
+    table, searches, folders_of = warehouse.table("numbers", layout), [], merge._folders_of
+    table.append(spark.range(50).selectExpr("id AS key", "string(id % 2) AS part"))
+    monkeypatch.setattr(merge, "_folders_of", lambda rows: searches.append(plan_of(rows)) or folders_of(rows))
+    merge.remove_keys(table, None, small_frame(spark, zip([4, 4, 6, 99, None]), "key bigint"))
+    assert rows_of(table.read(), "key") == rows_of(spark.range(50).where("id NOT IN (4, 6)"))
+    assert len(searches) == 1 and "Broadcast" not in searches[0]
