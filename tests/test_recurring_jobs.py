@@ -16,7 +16,7 @@ from spokehouse.plans.views import current_models
 from spokehouse.plans.withdrawal import WITHDRAWN, withdraw_trip_files
 from spokehouse.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.conditions import dying_before_commit
+from tests.support.conditions import dying_before_commit, plan_of
 from tests.support.inputs import document, trip_file, write_files
 
 NOW = utc(2024, 1, 10)
@@ -126,6 +126,25 @@ def test_published_layers_follow_later_loads_in_other_sessions(spark, warehouse,
         publish_layers(other, "city_")
 
 
+def test_published_views_parse_only_the_keys_for_a_count_and_shuffle_no_trip(spark, warehouse, load):
+    numeric = {
+        path: text.replace('"station_id": "1"', '"station_id": 1.50').replace('"A"', "6140.10").replace('"R"', "1e2")
+        for path, text in poll(8).items()
+    }
+    load({"a.csv": trip_file((1, "A", "Quay")), **poll(7)})
+    load(numeric)
+    update_warehouse(warehouse, NOW, gate=False)
+    views = {view.relation: spark.table(view.full_name) for view in publish_layers(warehouse, "lean_")}
+    information, status = views["stg_station_information"], views["stg_station_status"]
+    ids = ("station_id", "short_name")
+    assert set(rows_of(information, *ids, "region_id")) == {("1", "A", "R"), ("1.50", "6140.10", "1e2")}
+    assert set(rows_of(status, *ids, "num_bikes_available")) == {("1", "A", 7), ("1.50", "6140.10", 8)}
+    for view in (information, status):
+        plan = plan_of(view.groupBy().count())
+        assert view.count() == 2 and "capacity" not in plan and "num_bikes_available" not in plan
+    assert "hashpartitioning" not in plan_of(views["fct_trips"])
+
+
 def test_a_withdrawal_that_stopped_is_finished_by_running_it_again(warehouse, load):
     load({"bad.csv": trip_file((1, "A", "x"), (2, "A", "x")), "good.csv": trip_file((2, "A", "y"), (3, "A", "y"))})
     update_warehouse(warehouse, NOW, models=select_models(["+fct_trips", "hub_trip"]))
