@@ -7,8 +7,9 @@ import pytest
 
 from spokehouse.functions.times import utc
 from spokehouse.ingest import ledger, trip_csv
-from spokehouse.ingest.trips import import_trips, load_trip_files, stored_trips, trips_table
+from spokehouse.ingest.trips import TripBatch, import_trips, load_trip_files, stored_trips, trips_table
 from spokehouse.marts.ridership import RIDERSHIP, daily_ridership, rebuild_ridership
+from spokehouse.operators import merge
 from spokehouse.plans.landing import load_and_refresh_ridership
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.conditions import TINY_SPLITS, dying_before_commit, settings
@@ -93,6 +94,19 @@ def test_an_upsert_rewrites_only_the_days_of_its_files(spark, warehouse, landing
     assert stored_trips(warehouse).count() == 4
 
 
+def test_only_redelivered_trips_are_joined_and_the_rest_of_their_day_is_copied(warehouse, landing, monkeypatch):
+    write_files(landing.root, {"a.csv": trip_file(*((1, f"S{number}", "first") for number in range(100)))})
+    load_trip_files(warehouse, landing)
+    write_files(landing.root, {"b.csv": trip_file((1, "S7", "again"), (1, "T", "new"))})
+    joined, upsert = [], merge.upsert
+    monkeypatch.setattr(merge, "upsert", lambda stored, *rest: joined.append(stored.count()) or upsert(stored, *rest))
+    batch = TripBatch.from_scan(trips_table(warehouse), landing.scan_lines(["b.csv"]))
+    batch.apply()
+    assert joined == [1] and batch.stored.count() == 1
+    expected = [*[("first", "a.csv")] * 99, ("first", "b.csv"), ("new", "b.csv")]
+    assert rows_of(stored_trips(warehouse), *OUTCOME) == expected
+
+
 def test_an_imported_trip_is_found_by_its_id_even_if_its_start_was_edited(spark, warehouse, landing):
     delivered = trip(started_at=utc(2024, 1, 3, 8), ended_at=utc(2024, 1, 3, 8, 10), start_station_id="B")
     import_trips(warehouse, trips_frame(spark, trip(trip_id=delivered[0], started_at=utc(2020, 5, 5))))
