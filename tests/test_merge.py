@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.operators import merge
 from spokehouse.session import small_frame
@@ -44,3 +45,12 @@ def test_removed_keys_are_not_broadcast(spark, warehouse, monkeypatch, layout):
     merge.remove_keys(table, None, small_frame(spark, zip([4, 4, 6, 99, None]), "key bigint"))
     assert rows_of(table.read(), "key") == rows_of(spark.range(50).where("id NOT IN (4, 6)"))
     assert len(searches) == 1 and "Broadcast" not in searches[0]
+
+
+def test_an_upsert_finds_its_changes_without_reading_the_columns_that_stay(spark, warehouse):
+    table, columns = warehouse.table("sizes"), "key string, name string, size int"
+    table.append(small_frame(spark, [("changed", "old", 1), ("same", "old", 2)], columns))
+    batch = small_frame(spark, [("changed", "other", None), ("new", None, None), ("same", "other", 2)], columns)
+    guarded = table.locate().withColumn("name", F.raise_error(F.col("name")).cast("string"))
+    merge.upsert_into(table, guarded, batch, "key", ["size"])
+    assert rows_of(table.read()) == [("changed", "old", None), ("new", None, None), ("same", "old", 2)]
