@@ -15,6 +15,7 @@ from spokehouse.plans.updates import build_selected, update_warehouse
 from spokehouse.plans.views import current_models
 from spokehouse.plans.withdrawal import WITHDRAWN, withdraw_trip_files
 from spokehouse.sources.warehouse import Warehouse
+from spokehouse.staging import feeds
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.conditions import dying_before_commit, plan_of
 from tests.support.inputs import document, trip_file, write_files
@@ -62,6 +63,22 @@ def test_a_selective_build_writes_only_what_is_selected(warehouse, load):
     assert len(rows) == 16 and READS.keys() & set(warehouse.table_names()) == {"hub_region"}
 
 
+def test_a_selective_build_parses_only_the_fields_that_it_tests_loads_or_counts(warehouse, load, monkeypatch):
+    parsed, elements = set(), feeds.elements
+
+    def note_and_parse(documents, feed, *fields):
+        parsed.update(fields)
+        return elements(documents, feed, *fields)
+
+    load(poll(8))
+    build_selected(warehouse, ["stg_station_information"], NOW)
+    load(poll(9, {"short_name": "without an id"}))
+    monkeypatch.setattr(feeds, "elements", note_and_parse)
+    rows = set(rows_of(build_selected(warehouse, ["hub_station"], NOW)))
+    assert {("hub_station", True, 2), ("stg_station_information", False, 2)} < rows
+    assert parsed == {"station_id", "short_name"}
+
+
 def test_an_update_feeds_only_new_rows_and_keeps_those_that_a_test_held_back(warehouse, load, monkeypatch):
     fed, load_vault = {}, build.load_vault
 
