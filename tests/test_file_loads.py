@@ -18,7 +18,7 @@ from spokehouse.ingest.weather import city_weather, export_weather
 from spokehouse.session import small_frame
 from spokehouse.sources.datasets import INFORMATION, STATUS, dataset
 from tests.support.compare import rows_of
-from tests.support.conditions import dying_before_commit
+from tests.support.conditions import TINY_SPLITS, dying_before_commit, settings
 from tests.support.inputs import document, trip_file, write_files, zip_archive
 
 RUN_TIME = utc(2024, 2, 1)
@@ -67,6 +67,16 @@ def test_a_backfill_stores_each_time_once_even_across_a_stop(warehouse, landing)
     assert rows_of(warehouse.read(feeds.QUARANTINE), "snapshot_dir") == [(SECOND,), (THIRD,)]
 
 
+def test_a_backfill_stores_many_polls_in_a_file_per_core(spark, warehouse, landing):
+    texts = {f"20240101T00{n:02d}00Z": document({"name": "Quay" * 300}, last_updated=60 + n) for n in range(30)}
+    write_files(landing.root, {f"feeds/{poll}/station_status.json": text for poll, text in texts.items()})
+    with settings(spark, TINY_SPLITS):
+        feeds.backfill_snapshots(warehouse, landing)
+    stored = warehouse.read(STATUS.table)
+    assert rows_of(stored, "snapshot_dir", "doc") == sorted(texts.items())
+    assert len(stored.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_an_empty_landing_folder_gives_five_empty_tables(warehouse, landing):
     report = raw_layer.load_raw_layer(warehouse, landing, RUN_TIME)
     assert rows_of(report.table_sizes) == [(name, 0, 0) for name in sorted(raw_layer.RAW_TABLES)]
